@@ -1 +1,157 @@
-"""Time-series ingest, query and export as PySpark DataFrame jobs."""
+"""Time-series ingest, query and export as PySpark DataFrame jobs.
+
+``pointframe.model`` describes the two shapes that these functions work on: points and tables.
+"""
+
+from pointframe.operators.batching import assign_chunks, batch_lines, pack_lines
+from pointframe.operators.encode import encode_lines, encode_table
+from pointframe.operators.parse import audit_round_trip, malformed, parse_lines, well_formed
+from pointframe.operators.points import (
+    clean_points,
+    count_points,
+    default_tags,
+    describe_points,
+    edit_fields,
+    edit_tags,
+    extract_columns,
+    from_entry_lists,
+    order_tags,
+    point_values,
+    rename_measurements,
+    with_measurement,
+)
+from pointframe.operators.query import (
+    distinct_keys,
+    filter_equals,
+    filter_points,
+    filter_recent,
+    latest,
+    sort_by_time,
+)
+from pointframe.operators.replies import failure_reasons, response_rejects, retry_decisions, unsent_lines
+from pointframe.operators.results import (
+    Naming,
+    chunk_points,
+    coerce_by_role,
+    map_batches,
+    result_points,
+    row_maps,
+)
+from pointframe.operators.rollup import bucket_aggregate, bucket_selectors, fill_buckets, mean_by_time
+from pointframe.operators.schema import atomic_write, infer_columns, partial_write
+from pointframe.operators.series import asof_join, find_gaps, last_values, moving_window, rate_of_change
+from pointframe.operators.tables import as_table, table_points, to_points, to_table
+from pointframe.operators.times import date_bin, to_precision, with_time
+from pointframe.session import get_session
+from pointframe.sources.columnar import layout_tables, read_arrow, save_by_layout
+from pointframe.sources.database import Database, compact_files, create_database, query_sql, scan_measurement
+from pointframe.sources.line_files import read_lines, split_bodies, write_lines
+from pointframe.sources.maintenance import downsample, export_database, upsert_points
+from pointframe.sources.push import Reply, Request, push_batches
+from pointframe.sources.remote import extract_remote, time_slices
+from pointframe.sources.store import WriteConflictError, WriteId
+from pointframe.sources.transports import FlightFetcher, HttpSender
+from pointframe.sources.writer import (
+    ingest_files,
+    ingest_lines,
+    replace_table,
+    replay_rejects,
+    write_points,
+    write_table,
+)
+from pointframe.streaming.lines import read_line_stream, stream_export, stream_ingest
+from pointframe.streaming.rollups import stream_downsample, stream_rollup
+
+__all__ = [
+    "Database",
+    "FlightFetcher",
+    "HttpSender",
+    "Naming",
+    "Reply",
+    "Request",
+    "WriteConflictError",
+    "WriteId",
+    "as_table",
+    "asof_join",
+    "assign_chunks",
+    "atomic_write",
+    "audit_round_trip",
+    "batch_lines",
+    "bucket_aggregate",
+    "bucket_selectors",
+    "chunk_points",
+    "clean_points",
+    "coerce_by_role",
+    "compact_files",
+    "count_points",
+    "create_database",
+    "date_bin",
+    "default_tags",
+    "describe_points",
+    "distinct_keys",
+    "downsample",
+    "edit_fields",
+    "edit_tags",
+    "encode_lines",
+    "encode_table",
+    "export_database",
+    "extract_columns",
+    "extract_remote",
+    "failure_reasons",
+    "fill_buckets",
+    "filter_equals",
+    "filter_points",
+    "filter_recent",
+    "find_gaps",
+    "from_entry_lists",
+    "get_session",
+    "infer_columns",
+    "ingest_files",
+    "ingest_lines",
+    "last_values",
+    "latest",
+    "layout_tables",
+    "malformed",
+    "map_batches",
+    "mean_by_time",
+    "moving_window",
+    "order_tags",
+    "pack_lines",
+    "parse_lines",
+    "partial_write",
+    "point_values",
+    "push_batches",
+    "query_sql",
+    "rate_of_change",
+    "read_arrow",
+    "read_line_stream",
+    "read_lines",
+    "rename_measurements",
+    "replace_table",
+    "replay_rejects",
+    "response_rejects",
+    "result_points",
+    "retry_decisions",
+    "row_maps",
+    "save_by_layout",
+    "scan_measurement",
+    "sort_by_time",
+    "split_bodies",
+    "stream_downsample",
+    "stream_export",
+    "stream_ingest",
+    "stream_rollup",
+    "table_points",
+    "time_slices",
+    "to_points",
+    "to_precision",
+    "to_table",
+    "unsent_lines",
+    "upsert_points",
+    "well_formed",
+    "with_measurement",
+    "with_time",
+    "write_lines",
+    "write_points",
+    "write_table",
+]

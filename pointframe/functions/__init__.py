@@ -1 +1,5 @@
-"""Column expressions, all made of Spark's built-in functions."""
+"""Column expressions, all made of Spark's built-in functions.
+
+Building an expression takes a call into the JVM for each of its nodes, so large ones that never
+vary are built once and cached.
+"""

@@ -28,14 +28,20 @@ def plain_float(column: ColumnOrName) -> Column:
 def _scientific_forms(size: Column) -> Column:
     """Spellings like ``2.000e+23`` that read back as ``size``, shortest first.
 
-    Older JVMs print surplus digits for some doubles, so the lengths are tried out.
+    Older JVMs print surplus digits for some doubles. So where the JVM's own spelling is long,
+    each length is tried out, both rounded and cut off.
     """
+    own = F.lower(size.cast("string"))
+    mantissa, exponent = F.substring_index(own, "e", 1), F.substring_index(own, "e", -1)
     fewest = F.when(size < sys.float_info.min, 1).otherwise(_SAFE_DIGITS)
-    spellings = F.transform(
-        F.sequence(fewest - 1, F.lit(_FULL_DIGITS - 1)),
-        lambda decimals: F.printf(F.format_string("%%.%de", decimals), size),
-    )
-    return F.filter(spellings, lambda text: text.cast("double") == size)
+
+    def of_length(digits: Column) -> Column:
+        rounded = F.printf(F.format_string("%%.%de", digits - 1), size)
+        return F.array(rounded, F.concat_ws("e", F.left(mantissa, digits + 1), exponent))
+
+    spellings = F.flatten(F.transform(F.sequence(fewest, F.lit(_FULL_DIGITS)), of_length))
+    exact = F.filter(spellings, lambda text: text.cast("double") == size)
+    return F.when(F.length(mantissa) <= fewest + 1, F.array(own)).otherwise(exact)
 
 
 def _without_exponent(scientific: Column) -> Column:

@@ -1,10 +1,11 @@
 """The text form of a point: ``measurement[,tag=value]... field=value[,field=value]...[ time]``.
 
-The patterns are valid in both Java and Python. All repeats are possessive, so matching takes
-linear time and constant stack on strings of any length.
+The patterns are valid in both Java and Python. Every group is possessive or atomic, so matching
+takes linear time and constant stack on strings of any length.
 """
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,11 +16,11 @@ from pointframe.functions.time import in_unit, unit_name
 from pointframe.functions.values import ColumnOrName, as_column, non_empty
 from pointframe.model import KINDS, SLOT_OF
 
-MEASUREMENT = r"(?:[^ ,\n\\]++|\\[ ,=]?+)++"
-NAME = r"(?:[^ ,=\n\\]++|\\[ ,=]?+)++"
-OPEN_STRING = r'"(?:[^"\\]++|\\["\\]?+)*+'
-FLOAT = r"-?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-VALUE = rf'(?>-?[0-9]++i|[0-9]++u|{FLOAT}|{OPEN_STRING}"|true|false)'
+MEASUREMENT = r"(?:[^ ,\n\\]+|\\[ ,=]?)++"
+NAME = r"(?:[^ ,=\n\\]+|\\[ ,=]?)++"
+OPEN_STRING = r'"(?:[^"\\]+|\\["\\]?)*+'
+FLOAT = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+VALUE = rf'(?>(?>{FLOAT})(?![iu])|-?[0-9]+i|[0-9]+u|{OPEN_STRING}"|true|false)'
 SERIES = rf"{MEASUREMENT}(?:,{NAME}={NAME})*+"
 FIELDS_AND_TIME = rf"{NAME}={VALUE}(?:,{NAME}={VALUE})*+(?: -?[0-9]++)?+"
 
@@ -48,12 +49,9 @@ def escape_measurement(text: ColumnOrName) -> Column:
     return _replace_each(text, (pair for pair in NAME_ESCAPES.items() if pair[0] != "="))
 
 
-def unescape_names(names: Column) -> Column:
-    """An array of measurements, keys or tag values with their escapes resolved."""
-    pairs = [(escaped, plain) for plain, escaped in NAME_ESCAPES.items()]
-    return F.transform(
-        names, lambda name: F.when(name.contains("\\"), _replace_each(name, pairs)).otherwise(name)
-    )
+def unescape_name(text: ColumnOrName) -> Column:
+    """The measurement, key or tag value that a line's text stands for."""
+    return _replace_each(text, ((escaped, plain) for plain, escaped in NAME_ESCAPES.items()))
 
 
 def value_text(kind: str, value: Column) -> Column:
@@ -67,16 +65,31 @@ def value_text(kind: str, value: Column) -> Column:
     return F.concat(value.cast("string"), F.lit(SUFFIXES[kind]))
 
 
-def read_value(text: Column) -> Column:
-    """The field that text matching ``VALUE`` stands for. A number out of range has no value."""
-    between_quotes = F.substr(text, F.lit(2), F.length(text) - 2)
+def read_tag(pair: Column) -> Column:
+    """The entry that a valid ``key=value`` among the tags stands for."""
+    escaped = F.when(pair.contains("\\"), unescape_name(F.regexp_extract(pair, f"{NAME}=({NAME})", 1)))
+    return F.struct(_read_key(pair), escaped.otherwise(F.substring_index(pair, "=", -1)).alias("value"))
+
+
+def read_field(pair: Column) -> Column:
+    """The entry that a valid ``key=value`` among the fields stands for.
+
+    The last character tells the kind. A number out of range gives a field without a value.
+    """
+    between_quotes = F.regexp_extract(pair, f'(?s){NAME}="(.*)"', 1)
     string = F.regexp_replace(between_quotes, r'\\(["\\])', "$1")
-    field = F.when(text.startswith('"'), field_value("string", string))
+    text = F.substring_index(pair, "=", -1)
+    field = F.when(pair.endswith('"'), field_value("string", string))
     for kind, suffix in SUFFIXES.items():
-        number = F.rtrim(text, F.lit(suffix)).try_cast("bigint")
-        field = field.when(text.endswith(suffix), field_value(kind, number))
-    field = field.when(text.isin("true", "false"), field_value("boolean", text == "true"))
-    return field.otherwise(field_value("float", text.cast("double")))
+        number = F.substring_index(text, suffix, 1).try_cast("bigint")
+        field = field.when(pair.endswith(suffix), field_value(kind, number))
+    field = field.when(pair.endswith("e"), field_value("boolean", text == "true"))
+    return F.struct(_read_key(pair), field.otherwise(field_value("float", text)).alias("value"))
+
+
+def _read_key(pair: Column) -> Column:
+    escaped = F.when(pair.contains("\\"), unescape_name(F.regexp_extract(pair, NAME, 0)))
+    return escaped.otherwise(F.substring_index(pair, "=", 1)).alias("key")
 
 
 def tag_text(entries: ColumnOrName) -> Column:
@@ -98,8 +111,10 @@ def field_text(fields: ColumnOrName) -> Column:
     return F.array_join(F.transform(sorted_entries(fields), pair), ",")
 
 
-def untimed_line(tag_entries: ColumnOrName) -> Column:
-    """The line of a cleaned point up to its last field, with the tags in the order given."""
+@cache
+def untimed_line(ordered_tags: str | None = None) -> Column:
+    """The line of a cleaned point up to its last field; tags are sorted, or taken from the named list."""
+    tag_entries = ordered_tags or sorted_entries("tags")
     series = F.concat_ws(",", escape_measurement("measurement"), non_empty(tag_text(tag_entries)))
     return F.concat_ws(" ", series, field_text("fields"))
 

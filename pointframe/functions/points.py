@@ -2,19 +2,27 @@
 
 import math
 from collections.abc import Callable, Mapping
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pointframe.functions.values import ColumnOrName, as_column
-from pointframe.model import SLOT_OF, SLOT_TYPES, TAG, TAGS_TYPE, TIME_COLUMNS, VALUE_TYPE
+from pointframe.model import SLOT_OF, SLOT_TYPES, TAG, TAGS_TYPE, TIME_COLUMNS
 
 
-def field_value(kind: str, value: Column) -> Column:
-    """A field of the given kind that holds ``value``."""
-    nothing = F.lit(None)
-    slots = (value if slot == SLOT_OF[kind] else nothing for slot in SLOT_TYPES)
-    return F.struct(F.lit(kind), *slots).cast(VALUE_TYPE)
+def field_value(kind: str | None, value: Column | None) -> Column:
+    """A field of the given kind that holds ``value``; without a kind, a field that holds nothing."""
+    slots = (
+        value.cast(data_type.simpleString()).alias(slot) if slot == SLOT_OF.get(kind) else _empty_slot(slot)
+        for slot, data_type in SLOT_TYPES.items()
+    )
+    return F.struct(F.lit(kind).cast("string").alias("kind"), *slots)
+
+
+@cache
+def _empty_slot(slot: str) -> Column:
+    return F.lit(None).cast(SLOT_TYPES[slot]).alias(slot)
 
 
 def first_set_slot(entry: Column) -> Column:
@@ -23,8 +31,7 @@ def first_set_slot(entry: Column) -> Column:
         F.when(entry[SLOT_OF[kind]].isNotNull(), field_value(kind, entry[SLOT_OF[kind]]))
         for kind in ("float", "integer", "string", "boolean")
     )
-    no_value = F.struct(*[F.lit(None)] * (1 + len(SLOT_TYPES))).cast(VALUE_TYPE)
-    return F.coalesce(*candidates, no_value)
+    return F.coalesce(*candidates, field_value(None, None))
 
 
 def has_value(field: Column) -> Column:
@@ -70,15 +77,17 @@ def overlay(base: ColumnOrName, changes: Column) -> Column:
     return F.when(F.size(changes) > 0, F.map_concat(kept, changes)).otherwise(as_column(base))
 
 
-def clean_tags(tags: ColumnOrName = "tags") -> Column:
+@cache
+def clean_tags() -> Column:
     """The tags that have both a key and a value."""
-    kept = F.map_filter(tags, lambda key, value: (key != "") & (value != ""))
+    kept = F.map_filter("tags", lambda key, value: (key != "") & (value != ""))
     return F.coalesce(kept, F.create_map())
 
 
-def clean_fields(fields: ColumnOrName = "fields") -> Column:
+@cache
+def clean_fields() -> Column:
     """The fields that have both a key and a value."""
-    kept = F.map_filter(fields, lambda key, field: (key != "") & has_value(field))
+    kept = F.map_filter("fields", lambda key, field: (key != "") & has_value(field))
     return F.coalesce(kept, F.create_map())
 
 
@@ -98,23 +107,33 @@ def preferred_first(tags: ColumnOrName, order: Column) -> Column:
     return F.when(F.size(order) > 0, reordered).otherwise(sorted_entries(tags))
 
 
-def used_columns() -> Column:
-    """A point's tags and fields as a list of (``column_name``, ``column_type``)."""
+@cache
+def point_shape() -> Column:
+    """A point without its values: its ``tag_keys``, ``field_keys`` and field ``kinds``."""
+    return F.struct(
+        F.map_keys("tags").alias("tag_keys"),
+        F.map_keys("fields").alias("field_keys"),
+        F.map_values("fields")["kind"].alias("kinds"),
+    )
+
+
+def used_columns(shape: Column) -> Column:
+    """The tags and fields of a ``point_shape`` as a list of (``column_name``, ``column_type``)."""
 
     def use(name: Column, column_type: Column) -> Column:
         return F.struct(name.alias("column_name"), column_type.alias("column_type"))
 
-    # Reading only keys and kinds lets a Parquet scan skip the values.
-    kinds = F.map_values("fields")["kind"]
     return F.concat(
-        F.transform(F.map_keys("tags"), lambda key: use(key, F.lit(TAG))),
-        F.zip_with(F.map_keys("fields"), kinds, use),
+        F.transform(shape["tag_keys"], lambda key: use(key, F.lit(TAG))),
+        F.zip_with(shape["field_keys"], shape["kinds"], use),
     )
 
 
 def key_error(keys: Column) -> Column:
     """Why a point with these tag and field keys cannot become a table row; null if it can."""
-    reserved = F.arrays_overlap(keys, F.lit(list(TIME_COLUMNS)))
-    return F.when(reserved, "a tag or field is named time or time_ns").when(
-        ~all_distinct(keys), "a key is used twice among the tags and fields"
+    reserved = F.lit(list(TIME_COLUMNS))
+    reason = F.when(F.arrays_overlap(keys, reserved), "a tag or field is named time or time_ns")
+    usable = F.array_except(keys, reserved)
+    return F.when(
+        F.size(usable) < F.size(keys), reason.otherwise("a key is used twice among the tags and fields")
     )

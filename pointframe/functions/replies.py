@@ -1,13 +1,14 @@
 """Expressions over a server's replies: ``status``, ``headers`` (a list of entries) and ``body``."""
 
 import string
+from functools import cache
 from http import HTTPStatus
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pointframe.functions.time import MILLISECOND, zoneless_wide_nanos
-from pointframe.functions.values import has_text, non_empty, sql_text
+from pointframe.functions.time import zoneless_micros
+from pointframe.functions.values import flooring_div, has_text, non_empty, sql_text
 
 # The statuses with which a server asks for a pause, and the margin added to the pause it names.
 THROTTLED = (429, 503)
@@ -64,6 +65,7 @@ def header(name: str) -> Column:
     return F.get(named, 0)["value"]
 
 
+@cache
 def json_members() -> Column:
     """The ``message`` and ``error`` of a JSON body as text; null for any other body."""
     content_type = header("content-type")
@@ -80,6 +82,7 @@ def mentions(text: Column, *phrases: str) -> Column:
     return F.lower(text).rlike("|".join(rf"\Q{phrase}\E" for phrase in phrases)).eqNullSafe(True)
 
 
+@cache
 def line_errors() -> Column:
     """The refused lines in a JSON body's ``data``, which is a list of items or a single one.
 
@@ -132,11 +135,10 @@ def _is_sound(item: Column) -> Column:
 
 def retry_wait_ms(retry_after: Column, responded_at: Column) -> Column:
     """How long to wait after a reply, margin included; null unless the header's value is valid."""
-
-    def whole_millis(moment: Column) -> Column:
-        return F.floor(zoneless_wide_nanos(moment) / MILLISECOND).cast("bigint")
-
-    until_moment = whole_millis(retry_after.try_cast("timestamp_ntz")) - whole_millis(responded_at)
+    until, since = (
+        flooring_div(zoneless_micros(moment), 1_000)
+        for moment in (retry_after.try_cast("timestamp_ntz"), responded_at)
+    )
     pause = F.when(retry_after.rlike(rf"\A{RETRY_SECONDS}\z"), retry_after.try_cast("bigint") * 1_000)
-    pause = pause.when(retry_after.rlike(rf"\A{RETRY_DATE_TIME}\z"), until_moment)
+    pause = pause.when(retry_after.rlike(rf"\A{RETRY_DATE_TIME}\z"), until - since)
     return F.when(pause < -RETRY_MARGIN_MS, 0).otherwise(pause + RETRY_MARGIN_MS)

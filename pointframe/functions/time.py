@@ -107,29 +107,44 @@ def nanos_per(precision: str | Column) -> Column:
     return translate_values(F.coalesce(precision, F.lit("ns")), _NANOS_PER_SPELLING)
 
 
-def epoch_wide_nanos(epoch: ColumnOrName, precision: str | Column) -> Column:
+def epoch_wide_nanos(epoch: ColumnOrName, data_type: T.DataType, precision: str | Column) -> Column:
     """An epoch number, truncated toward zero and then scaled: 1.9 seconds is 10^9 nanoseconds."""
     number = as_column(epoch)
-    whole = (number - number % 1).try_cast(WIDE_NANOS)
-    return F.try_multiply(whole, nanos_per(precision)).cast(WIDE_NANOS)
+    if isinstance(data_type, T.DecimalType):
+        whole = F.when(number < 0, F.ceil(number)).otherwise(F.floor(number))
+    else:
+        whole = number - number % 1
+    return F.try_multiply(whole.try_cast(WIDE_NANOS), nanos_per(precision)).cast(WIDE_NANOS)
 
 
-def zoneless_wide_nanos(timestamp: ColumnOrName) -> Column:
-    """A ``timestamp_ntz`` as nanoseconds, in full whatever its year."""
+def zoneless_micros(timestamp: ColumnOrName) -> Column:
+    """A ``timestamp_ntz`` as microseconds. A cast to ``timestamp`` would apply the session's zone."""
     since_epoch = as_column(timestamp) - F.expr("TIMESTAMP_NTZ '1970-01-01'")
-    return (since_epoch.cast("decimal(19,6)") * SECOND).cast(WIDE_NANOS)
+    seconds = since_epoch.cast("bigint")
+    fraction = since_epoch - seconds.cast("interval second")
+    return seconds * 1_000_000 + (fraction * 1_000_000).cast("bigint")
 
 
 def zoneless_nanos(timestamp: ColumnOrName) -> Column:
     """A ``timestamp_ntz`` as 64-bit nanoseconds; null where it does not fit."""
-    return zoneless_wide_nanos(timestamp).try_cast("bigint")
+    return F.try_multiply(zoneless_micros(timestamp), F.lit(MICROSECOND))
 
 
-def datetime_wide_nanos(column: ColumnOrName, data_type: T.DataType) -> Column:
-    """A column of any of the ``DATETIME_TYPES`` as nanoseconds, in full."""
+def datetime_micros(column: ColumnOrName, data_type: T.DataType) -> Column:
+    """A column of any of the ``DATETIME_TYPES`` as microseconds."""
     if isinstance(data_type, T.TimestampType):
-        return epoch_wide_nanos(F.unix_micros(column), "us")
-    return zoneless_wide_nanos(as_column(column).cast("timestamp_ntz"))
+        return F.unix_micros(column)
+    return zoneless_micros(as_column(column).cast("timestamp_ntz"))
+
+
+def datetime_nanos(column: ColumnOrName, data_type: T.DataType) -> Column:
+    """A column of any of the ``DATETIME_TYPES`` as 64-bit nanoseconds; null where it does not fit."""
+    return F.try_multiply(datetime_micros(column, data_type), F.lit(MICROSECOND))
+
+
+def datetime_wide_nanos(column: ColumnOrName, data_type: T.DataType) -> Column:
+    """A column of any of the ``DATETIME_TYPES`` as nanoseconds, in full whatever its year."""
+    return (datetime_micros(column, data_type).cast("decimal(19,0)") * MICROSECOND).cast(WIDE_NANOS)
 
 
 def as_timestamp(time_ns: ColumnOrName) -> Column:

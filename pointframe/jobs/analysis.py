@@ -11,7 +11,7 @@ from pointframe.operators.profile import lower_median
 from pointframe.operators.series import asof_join, moving_window, rate_of_change
 from pointframe.plans.joins import lookup
 from pointframe.plans.ordering import quantile_cuts
-from pointframe.plans.scratch import save
+from pointframe.plans.scratch import materialize, save
 
 MOTION_FEATURES = ("h_vel", "h_accel", "v_vel", "v_accel")
 
@@ -68,10 +68,10 @@ def motion_state_clusters(
 ) -> DataFrame:
     """Find typical motion states, save their centres in ``output``, and label every reading."""
     readings = read_input(spark, data_dir, "sensor_readings").where(all_of(map(is_finite, MOTION_FEATURES)))
-    once_each = readings.select("reading_id", "sensor_id", *MOTION_FEATURES).distinct()
+    once_each = materialize(readings.select("reading_id", "sensor_id", *MOTION_FEATURES).distinct(), "motion")
     centres = save(models.fit_states(once_each, MOTION_FEATURES, n_states), output_folder(spark, output))
     state = models.nearest_state(centres, MOTION_FEATURES).alias("motion_state")
-    return readings.select("reading_id", "sensor_id", state).distinct()
+    return once_each.select("reading_id", "sensor_id", state)
 
 
 def temperature_forecast(

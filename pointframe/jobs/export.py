@@ -2,11 +2,10 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointframe.functions.time import datetime_wide_nanos, unit_names
-from pointframe.functions.values import has_text
 from pointframe.jobs.inputs import output_folder, parsed_lines, raw_points, read_input
 from pointframe.model import LINE_ORDER
 from pointframe.operators.encode import encode_at_precisions, encode_lines, encode_table
@@ -15,7 +14,7 @@ from pointframe.operators.points import extract_columns
 from pointframe.operators.tables import as_table
 from pointframe.plans.execution import run_together, spread, union_all
 from pointframe.plans.scratch import materialize, save
-from pointframe.sources.line_files import read_lines, write_lines
+from pointframe.sources.line_files import count_copies, read_lines, read_records, write_lines
 
 # measurement -> (tags, fields, time)
 BUSINESS_TABLES = {
@@ -61,13 +60,8 @@ def export_business_tables(spark: SparkSession, data_dir: str, output: str | Non
         time_ns = datetime_wide_nanos(time, rows.schema[time].dataType)
         exports.append(encode_table(as_table(rows, tags, fields, time_ns), measurement))
     write_lines(union_all(exports), folder)
-    measurement = F.regexp_extract("line", "^[^, ]+", 0).alias("measurement")
-    return count_lines(spark, folder).select(measurement, "line", "copies")
-
-
-def count_lines(spark: SparkSession, folder: str, *by: Column) -> DataFrame:
-    """Each distinct ``line`` in a folder of line files, with its number of ``copies``."""
-    return read_lines(spark, folder).groupBy("line", *by).agg(F.count("*").alias("copies"))
+    name = F.substring_index(F.substring_index("line", " ", 1), ",", 1).alias("measurement")
+    return count_copies(read_records(spark, folder)).select(name, "line", "copies")
 
 
 def write_line_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -83,8 +77,8 @@ def write_line_files(spark: SparkSession, data_dir: str, output: str | None = No
         spark,
         [partial(write_lines, lines, f"{folder}/form={form}", gzip, ["unit"]) for form, gzip in forms.items()],
     )
-    pieces = spark.read.schema("piece string, form string, unit string").text(folder, lineSep="\n")
-    return pieces.where(has_text("piece")).groupBy("form", "unit", "piece").agg(F.count("*").alias("copies"))
+    pieces = read_records(spark, folder, ["form", "unit"]).selectExpr("form", "unit", "line AS piece")
+    return count_copies(pieces)
 
 
 def multiline_text_round_trip(

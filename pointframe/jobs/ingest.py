@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from pointframe.functions.values import has_text
 from pointframe.jobs.inputs import (
+    LINE_ORIGIN,
     arrival_ns,
     output_folder,
     parsed_lines,
     raw_lines,
     raw_points,
     read_input,
+    seeded_database,
     with_call_options,
     with_call_tags,
 )
@@ -23,7 +25,7 @@ from pointframe.operators.sequential import replay_in_order
 from pointframe.operators.tables import pick_columns
 from pointframe.plans.joins import lookup
 from pointframe.plans.scratch import materialize
-from pointframe.sources.database import Database, create_database, points_by_database
+from pointframe.sources.database import Database, points_by_database
 from pointframe.sources.line_files import read_lines, split_bodies
 from pointframe.sources.writer import (
     ingest_lines,
@@ -33,7 +35,6 @@ from pointframe.sources.writer import (
     write_points,
 )
 
-LINE_ORIGIN = "batch_id bigint, line_number bigint"
 VALUE_COLUMNS = ("measurement", "time_ns", "column_name", "column_type", *SLOT_TYPES)
 
 MACHINE_COLUMNS = {
@@ -50,12 +51,6 @@ MACHINE_COLUMNS = {
 }
 
 
-def seeded_database(spark: SparkSession, data_dir: str, output: str | None) -> str:
-    """The path of a database in which the types of ``known_columns`` are fixed."""
-    known = read_input(spark, data_dir, "known_columns")
-    return create_database(spark, output_folder(spark, output), known).path
-
-
 def _ingested(
     spark: SparkSession, data_dir: str, output: str | None, accept_partial: bool = True
 ) -> Database:
@@ -191,14 +186,14 @@ def sequential_type_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_conflict_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that receive the wrong type: how often, in how many batches, from how many writers."""
-    uses = materialize(schema.uses_per_batch(parsed_lines(spark, data_dir)), "column-uses")
+    uses = materialize(schema.column_uses(parsed_lines(spark, data_dir), by=["batch_id"]), "column-uses")
     conflicts = schema.conflicting_uses(uses, read_input(spark, data_dir, "known_columns"))
     return (
         with_call_options(conflicts, data_dir, "writer")
         .groupBy("measurement", "column_name", "found_type", "expected_type")
         .agg(
             F.sum("n_uses").alias("n_lines"),
-            F.count("*").alias("n_batches"),
+            F.count_distinct("batch_id").alias("n_batches"),
             F.count_distinct("writer").alias("n_writers"),
             F.min("batch_id").alias("first_batch_id"),
         )

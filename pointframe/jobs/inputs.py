@@ -17,12 +17,14 @@ from pointframe.operators.times import with_time
 from pointframe.plans.execution import spread
 from pointframe.plans.joins import lookup
 from pointframe.plans.scratch import scratch_path
+from pointframe.sources.database import create_database
 
 # The moment up to which the inputs are complete. Jobs that need a present use it by default.
 NOW = "2025-03-15 00:00"
 
 MOTION_FIELDS = ("h_accel", "h_vel", "h_bearing", "v_accel", "v_vel", "v_bearing")
 SENSOR_TAGS = ("location", "model", "name")
+LINE_ORIGIN = "batch_id bigint, line_number bigint"
 
 _ENTRIES = "array<struct<key: string, value: string>>"
 _ARRIVAL = "received_at timestamp_ntz"
@@ -75,6 +77,12 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return scratch_path(spark, "job") if output is None else output
 
 
+def seeded_database(spark: SparkSession, data_dir: str, output: str | None) -> str:
+    """The path of a database in ``output`` in which the types of ``known_columns`` are fixed."""
+    known = read_input(spark, data_dir, "known_columns")
+    return create_database(spark, output_folder(spark, output), known).path
+
+
 def arrival_ns() -> Column:
     """A row's arrival in nanoseconds."""
     return zoneless_nanos("received_at")

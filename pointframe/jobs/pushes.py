@@ -6,9 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pointframe.functions.replies import THROTTLED, header, succeeded
-from pointframe.functions.time import zoneless_wide_nanos
+from pointframe.functions.time import datetime_wide_nanos
 from pointframe.functions.values import has_text
 from pointframe.jobs.inputs import (
     output_folder,
@@ -18,11 +19,16 @@ from pointframe.jobs.inputs import (
     with_call_tags,
 )
 from pointframe.model import LINE_ORDER
-from pointframe.operators.batching import batch_lines as pack_in_order
-from pointframe.operators.batching import pack_lines
+from pointframe.operators import batching
 from pointframe.operators.encode import encode_lines, encode_table
 from pointframe.operators.points import order_tags
-from pointframe.operators.replies import failure_reasons, refused_lines, retry_decisions, unsent_lines
+from pointframe.operators.replies import (
+    failure_reasons,
+    refused_lines,
+    response_rejects,
+    retry_decisions,
+    unsent_lines,
+)
 from pointframe.operators.tables import as_table
 from pointframe.plans.scratch import materialize, save
 from pointframe.sources.push import (
@@ -46,7 +52,7 @@ def _gzip_threshold() -> Column:
 
 def batch_lines(spark: SparkSession, data_dir: str, max_lines: int = 100) -> DataFrame:
     """Pack each batch's lines, in order, into request bodies of ``max_lines`` lines."""
-    return pack_in_order(read_input(spark, data_dir, "raw_lines"), max_lines)
+    return batching.batch_lines(read_input(spark, data_dir, "raw_lines"), max_lines)
 
 
 def send_point_batches(
@@ -60,7 +66,7 @@ def send_point_batches(
     points = with_call_tags(raw_points(spark, data_dir), data_dir, "tag_order")
     encoded = encode_lines(order_tags(points, F.col("tag_order")))
     lines = materialize(encoded.selectExpr("batch_id", "point_id AS line_number", "line"), "lines")
-    requests = with_call_options(pack_in_order(lines), data_dir, "db_name", "gzip_threshold")
+    requests = with_call_options(batching.batch_lines(lines), data_dir, "db_name", "gzip_threshold")
     requests = materialize(with_compression(requests, _gzip_threshold()), "requests")
     addressed = requests.where(F.isnotnull("db_name"))
     push_batches(addressed, send, output_folder(spark, output), _gzip_threshold())
@@ -86,7 +92,7 @@ def push_lines_with_retry(
     """
     replies = read_input(spark, data_dir, "write_responses").where(F.col("attempt").between(1, retries + 1))
     logged = F.collect_set(F.struct("attempt", "status", "headers", "body")).alias("logged_replies")
-    bodies = pack_in_order(read_input(spark, data_dir, "raw_lines"))
+    bodies = batching.batch_lines(read_input(spark, data_dir, "raw_lines"))
     requests = with_call_options(bodies, data_dir, "gzip_threshold").join(
         replies.groupBy("batch_id").agg(logged), "batch_id", "left"
     )
@@ -126,10 +132,11 @@ def load_battery_reports(
             "totalCells": "total_cells",
             "percent": "charge_percent",
         },
-        time=zoneless_wide_nanos("measured_at"),
+        time=datetime_wide_nanos("measured_at", T.TimestampNTZType()),
     )
-    bodies = pack_lines(encode_table(table, "bpack"), max_lines).withColumn("db_name", F.lit(database))
-    return push_batches(bodies, send, output_folder(spark, output), retries=retries, sleep=sleep)
+    bodies = batching.pack_lines(encode_table(table, "bpack"), max_lines)
+    requests = bodies.withColumns({"db_name": F.lit(database), "time_unit": F.lit("ns")})
+    return push_batches(requests, send, output_folder(spark, output), retries=retries, sleep=sleep)
 
 
 def response_line_errors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -139,6 +146,12 @@ def response_line_errors(spark: SparkSession, data_dir: str, output: str | None
     return save(letters, output_folder(spark, output))
 
 
+def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One list of everything that the server refused: single lines where it names them, else requests."""
+    letters = response_rejects(read_input(spark, data_dir, "write_responses"))
+    return letters.select(*REPLY_KEY, "line_number", "error_message", "original_line")
+
+
 def response_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """One readable reason for every failed request, from its body, headers or status."""
     failures = failure_reasons(read_input(spark, data_dir, "write_responses"))

@@ -22,18 +22,29 @@ from pointframe.jobs.inputs import (
 from pointframe.model import SLOT_TYPES
 from pointframe.operators import rollup
 from pointframe.operators.parse import malformed, well_formed
+from pointframe.operators.points import edit_fields, extract_columns, with_measurement
 from pointframe.operators.query import sort_by_time
+from pointframe.operators.results import result_points
 from pointframe.operators.series import fold_corrections
 from pointframe.operators.tables import as_table, clean_table
+from pointframe.operators.times import with_time
 from pointframe.plans.execution import run_together, union_all
 from pointframe.plans.scratch import materialize, save, working_table
 from pointframe.sources import maintenance
-from pointframe.sources.database import create_database, scan_measurement
-from pointframe.sources.writer import replace_table, write_points, write_table
+from pointframe.sources.database import create_database, query_sql, scan_measurement
+from pointframe.sources.store import WriteId
+from pointframe.sources.writer import replace_table, write_points
 
 TIERS = ("5m", "1h", "1d")
 SCHEDULE = ("2025-03-14 23:02", "2025-03-14 23:31", NOW)
 
+TRAILING_HOUR = """
+SELECT date_bin('5 minutes', "time") AS window_start, "unit", avg("avg") AS avg, max("max") AS max
+FROM "stat"
+WHERE "time" >= timestamp($now) - INTERVAL '1 hour'
+GROUP BY window_start, "unit"
+"""
+
 
 def stat_table(stats: DataFrame) -> DataFrame:
     """Unit statistics as the table of measurement ``stat``."""
@@ -68,6 +79,22 @@ def downsample_write_back(
     )
 
 
+def downsample_by_sql(
+    spark: SparkSession, data_dir: str, output: str | None = None, sql: str = TRAILING_HOUR, now: str = NOW
+) -> DataFrame:
+    """Write the result of any rollup query back as points, timed at its ``window_start``.
+
+    Tags that the query groups by stay tags, and its aggregates become fields.
+    """
+    path = create_database(spark, output_folder(spark, output)).path
+    replace_table(stat_table(read_input(spark, data_dir, "unit_stats")), path, "stat")
+    results = result_points(query_sql(spark, path, sql, {"now": now}))
+    timed = with_time(extract_columns(results, fields={"window_start": "integer"}), "window_start")
+    named = with_measurement(edit_fields(timed, remove=["window_start"]), "stat_downsampled")
+    write_points(named.where(F.isnotnull("time_ns")), path, order=["time_ns"], write_id=WriteId(f"rollup {now}"))
+    return scan_measurement(spark, path, "stat_downsampled").drop("time")
+
+
 def refresh_rollup_on_schedule(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

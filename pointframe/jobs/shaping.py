@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointframe.functions.time import datetime_wide_nanos
+from pointframe.functions.line_format import tag_text
+from pointframe.functions.points import clean_tags
+from pointframe.functions.time import datetime_nanos
 from pointframe.functions.values import non_empty
-from pointframe.jobs.inputs import raw_points, read_input
+from pointframe.jobs.inputs import raw_points, read_input, with_call_options, with_call_tags
 from pointframe.model import SLOT_TYPES
 from pointframe.operators import points
 from pointframe.operators.tables import to_points
@@ -23,7 +25,7 @@ def table_to_points(spark: SparkSession, data_dir: str) -> DataFrame:
         "events",
         tags=["event_type", "user_id"],
         fields=["event_id", "value", "props"],
-        time=datetime_wide_nanos("ts", events.schema["ts"].dataType).try_cast("bigint"),
+        time=datetime_nanos("ts", events.schema["ts"].dataType),
         keep=["event_id"],
     )
     return points.point_values(mapped).select(
@@ -58,6 +60,29 @@ def edit_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.select("point_id", "field_key", "field.kind", *(f"field.{slot}" for slot in SLOT_TYPES))
 
 
+def default_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tags that a write call's defaults add, override or erase, to review before they apply."""
+    stamped = with_call_tags(raw_points(spark, data_dir).withColumn("own_tags", clean_tags()), data_dir)
+    both = F.map_zip_with(
+        "own_tags", clean_tags(), lambda _, own, new: F.struct(own.alias("own_value"), new.alias("new_value"))
+    )
+    tags = stamped.select("point_id", F.explode(both).alias("tag_key", "values"))
+    return tags.select("point_id", "tag_key", "values.*").where("own_value IS DISTINCT FROM new_value")
+
+
+def order_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each point's tags as its line lists them, with those that its write call prefers first."""
+    with_order = with_call_options(raw_points(spark, data_dir), data_dir, "tag_order")
+    ordered = points.order_tags(with_order, F.col("tag_order"))
+    return ordered.select("point_id", tag_text("ordered_tags").alias("tag_text"))
+
+
+def clean_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tag and field that is left of the points after cleaning."""
+    values = points.point_values(points.clean_points(raw_points(spark, data_dir)))
+    return values.select("point_id", "column_name", "column_type", *SLOT_TYPES)
+
+
 def extract_typed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull the commonly charted tags and fields into columns, and report values of the wrong kind."""
     kinds = {"value": "float", "disk_free": "integer", "message": "string", "isActive": "boolean"}

@@ -8,25 +8,28 @@ from pyspark.sql import functions as F
 
 from pointframe.functions.time import duration_ns, zoneless_nanos
 from pointframe.functions.values import has_text, is_finite, non_empty
-from pointframe.jobs.export import count_lines
-from pointframe.jobs.ingest import LINE_ORIGIN, seeded_database
 from pointframe.jobs.inputs import (
+    LINE_ORIGIN,
     MOTION_FIELDS,
     SENSOR_TAGS,
     arrival_ns,
     output_folder,
+    read_input,
+    seeded_database,
     sensor_table,
     stream_input,
     timed_samples,
 )
 from pointframe.model import TAG
 from pointframe.operators.encode import encode_table
+from pointframe.plans.execution import spread
 from pointframe.sources.database import Database, create_database, scan_measurement
+from pointframe.sources.line_files import count_copies, read_records
 from pointframe.sources.store import Store
-from pointframe.streaming.batches import await_all
+from pointframe.streaming import rollups
+from pointframe.streaming.batches import await_all, stream_writer
 from pointframe.streaming.keyed import stream_first_deliveries, stream_latest
 from pointframe.streaming.lines import stream_ingest, stream_lines, stream_table
-from pointframe.streaming.rollups import stream_rollup
 
 SENSOR_COLUMNS = dict.fromkeys(("id", *SENSOR_TAGS), TAG) | dict.fromkeys(MOTION_FIELDS, "float")
 
@@ -36,9 +39,11 @@ def stream_export_points(
 ) -> DataFrame:
     """Append arriving sensor readings to line files, and count the lines written so far."""
     folder = output_folder(spark, output)
-    lines = encode_table(sensor_table(stream_input(spark, data_dir, "sensor_readings"), data_dir), "sensor")
+    arrived = read_input(spark, data_dir, "sensor_readings")
+    readings = spread(stream_input(spark, data_dir, "sensor_readings"), sized_like=arrived)
+    lines = encode_table(sensor_table(readings, data_dir), "sensor")
     await_all(stream_lines(lines, f"{folder}/lines", f"{folder}/progress", interval))
-    return count_lines(spark, f"{folder}/lines")
+    return count_copies(read_records(spark, f"{folder}/lines"))
 
 
 def stream_ingest_lines(
@@ -121,13 +126,32 @@ def stream_downsample(
     stats = stream_input(spark, data_dir, "unit_stats").where(
         in_time & (is_finite("avg_value") | is_finite("max_value"))
     )
-    fields = ["avg_value", "max_value"]
-    await_all(stream_rollup(stats, path, target, "5 minutes", fields, f"{path}/progress", interval=interval))
+    fields, progress = ["avg_value", "max_value"], f"{path}/progress"
+    await_all(rollups.stream_rollup(stats, path, target, "5 minutes", fields, progress, interval=interval))
     return scan_measurement(spark, path, target).selectExpr(
         "time_ns", "n_rows", "avg_avg_value AS avg_value", "max_max_value AS max_value"
     )
 
 
+def stream_closed_buckets(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Append each battery pack's hourly charge once it is final, for readers that cannot take revisions.
+
+    The packs' clocks are right, so a watermark can tell: an hour is final one hour after its end.
+    """
+    folder = output_folder(spark, output)
+    reports = (
+        stream_input(spark, data_dir, "battery_readings")
+        .where(has_text("pack_id") & is_finite("charge_percent"))
+        .withColumn("time_ns", zoneless_nanos("measured_at"))
+    )
+    aggs = {"avg_percent": F.avg("charge_percent"), "max_percent": F.max("charge_percent")}
+    hours = rollups.stream_downsample(reports, "1 hour", aggs, lateness="1 hour", by=["pack_id"])
+    await_all(stream_writer(hours, f"{folder}/progress", interval).start(f"{folder}/hours", "parquet"))
+    return spark.read.schema(hours.schema).parquet(f"{folder}/hours").select("pack_id", "time_ns", *aggs)
+
+
 def stream_rollup_with_late_rows(
     spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
@@ -135,9 +159,8 @@ def stream_rollup_with_late_rows(
     path, target = create_database(spark, output_folder(spark, output)).path, "temperature_hourly"
     samples = timed_samples(stream_input(spark, data_dir, "temperatures")).where(is_finite("value"))
     located = samples.withColumn("location", non_empty("location"))
-    await_all(
-        stream_rollup(located, path, target, "1 hour", ["value"], f"{path}/progress", ["location"], interval)
-    )
+    fields, by, progress = ["value"], ["location"], f"{path}/progress"
+    await_all(rollups.stream_rollup(located, path, target, "1 hour", fields, progress, by, interval))
     return scan_measurement(spark, path, target).selectExpr(
         "location", "time_ns", "count_value AS n_values", "avg_value", "max_value"
     )

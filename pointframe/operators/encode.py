@@ -1,6 +1,7 @@
 """Writing points and tables as canonical lines. Nothing here shuffles or runs Python."""
 
 from collections.abc import Mapping
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,6 @@ from pointframe.functions.line_format import (
     untimed_line,
     value_text,
 )
-from pointframe.functions.points import sorted_entries
 from pointframe.model import TAG, declared_type, role_of
 from pointframe.operators.points import writable_points
 from pointframe.operators.tables import by_position, clean_table
@@ -30,7 +30,7 @@ def encode_lines(points: DataFrame, precision: str = "ns") -> DataFrame:
 
 def encode_at_precisions(points: DataFrame, precisions: Mapping[str, str]) -> DataFrame:
     """Like ``encode_lines``, with a line column for each entry of ``{column: time unit}``."""
-    tags = "ordered_tags" if "ordered_tags" in points.columns else sorted_entries("tags")
+    tags = "ordered_tags" if "ordered_tags" in points.columns else None
     encoded = evaluate_once(writable_points(points), _untimed=untimed_line(tags))
     time = exact_time(points)
     lines = {name: timed_line("_untimed", time, unit) for name, unit in precisions.items()}
@@ -50,10 +50,8 @@ def encode_table(table: DataFrame, measurement: str, precision: str = "ns") -> D
     time = F.lit(None).cast("bigint")
     for name, column in sorted(columns.items(), key=lambda item: item[1].name):
         column_type = declared_type(role_of(column))
-        if column_type == TAG:
-            series.append(_pair(column.name, escape_name(name)))
-        elif column_type:
-            fields.append(_pair(column.name, value_text(column_type, F.col(name))))
+        if column_type:
+            (series if column_type == TAG else fields).append(_pair(column.name, column_type, name))
         elif column.name == "time_ns":
             time = F.col(name)
         elif role_of(column) is None:
@@ -62,6 +60,8 @@ def encode_table(table: DataFrame, measurement: str, precision: str = "ns") -> D
     return evaluate_once(plain, line=timed_line(untimed, time, precision)).select(*kept, "line")
 
 
-def _pair(key: str, value: Column) -> Column:
+@lru_cache(maxsize=1_024)
+def _pair(key: str, column_type: str, column: str) -> Column:
     """``key=value``, or null for a null value, which ``concat_ws`` then skips."""
+    value = escape_name(column) if column_type == TAG else value_text(column_type, F.col(column))
     return F.concat(escape_name(F.lit(key)), F.lit("="), value)

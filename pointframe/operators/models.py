@@ -23,23 +23,16 @@ _PRIOR_SAMPLES = 0.5
 
 
 def fit_states(rows: DataFrame, features: Sequence[str], n_states: int, seed: int = 1) -> DataFrame:
-    """The ``centre`` of each ``state`` by k-means on finite features, numbered in centre order.
-
-    Equal rows are fitted once with their count as weight, so a flood of copies costs nothing.
-    """
-    combinations = rows.groupBy(*features).count()
-    samples = combinations.select(array_to_vector(F.array(*features)).alias("features"), "count").persist()
-    try:
-        first = samples.take(n_states + 1)
-        centres = [sample.features for sample in first]
-        seeding_passes = 2
-        while len(first) > n_states and len(centres) != n_states:
-            means = KMeans(k=n_states, weightCol="count", maxIter=100, tol=1e-3, seed=seed)
-            centres = means.setInitSteps(seeding_passes).fit(samples).clusterCenters()
-            # Seeding can find too few centres when outliers draw all the samples.
-            seeding_passes *= 2
-    finally:
-        samples.unpersist()
+    """The ``centre`` of each ``state`` by k-means on finite features, numbered in centre order."""
+    vectors = rows.select(array_to_vector(F.array(*features)).alias("features"))
+    means = KMeans(k=n_states, maxIter=100, tol=1e-3, seed=seed)
+    centres = [] if rows.isEmpty() else means.fit(vectors).clusterCenters()
+    if len(centres) < n_states:
+        # Either the rows are that uniform, or outliers and copies drew all the seeding samples.
+        centres = rows.select(*features).distinct().take(n_states + 1)
+        has_enough = len(centres) > n_states
+        while has_enough and len(centres) != n_states:
+            centres = means.setInitSteps(2 * means.getInitSteps()).fit(vectors).clusterCenters()
     ordered = sorted([float(x) for x in centre] for centre in centres)
     return small_table(rows.sparkSession, enumerate(ordered), _CENTRES_SCHEMA)
 

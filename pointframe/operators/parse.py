@@ -1,16 +1,18 @@
 """Reading lines into typed points with Spark's own regular expressions."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointframe.functions.line_format import (
     FIELDS_AND_TIME,
-    MEASUREMENT,
     NAME,
-    OPEN_STRING,
     SERIES,
-    read_value,
-    unescape_names,
+    VALUE,
+    read_field,
+    read_tag,
+    unescape_name,
 )
 from pointframe.functions.points import has_value, key_error, sorted_entries
 from pointframe.functions.time import Instant, instant_column, nanos_per
@@ -20,10 +22,9 @@ from pointframe.plans.execution import evaluate_once
 
 # Matches only a line of valid syntax, and captures its measurement and tags.
 _WHOLE_LINE = rf"\A({SERIES}) {FIELDS_AND_TIME}\z"
-# The words of a valid series: the measurement, then keys and values in turn.
-_SERIES_WORD = rf"\A{MEASUREMENT}|{NAME}"
-# The words after it: keys and values in turn, then the time. Only a value can be a string.
-_FIELD_WORD = rf'(?<==){OPEN_STRING}"|{NAME}'
+# The pieces between the commas of a valid line, for lines in which not every comma separates.
+_SERIES_PIECE = r"((?:[^,\\]+|\\,?)++)"
+_FIELD_PIECE = rf"\G,?({NAME}={VALUE})"
 
 
 def parse_lines(
@@ -35,58 +36,52 @@ def parse_lines(
     ``now``, a moment or a column of nanoseconds. A malformed line never fails the job: its
     point is null and ``error_message`` says what is wrong.
     """
-    series = F.col("_series")
-    rest = F.when(series != "", F.substr("line", F.length(series) + 2))
-    words = (
-        lines.where(has_text("line"))
-        .withColumn("_series", F.regexp_extract("line", _WHOLE_LINE, 1))
-        .withColumns(
-            {
-                "_names": unescape_names(_find_all(series, _SERIES_WORD)),
-                "_words": _find_all(rest, _FIELD_WORD),
-                "_scale": nanos_per(precision),
-            }
-        )
-    )
-
-    is_timed = F.size("_words") % 2 == 1
-    tag_words = F.slice("_names", 2, F.size("_names"))
-    field_words = F.slice("_words", 1, F.size("_words") - is_timed.cast("int"))
-    stated_time = F.try_element_at("_words", F.lit(-1)).try_cast("bigint")
-    parts = words.withColumns(
-        {
-            "_tag_keys": _every_other(tag_words, 0),
-            "_field_keys": unescape_names(_every_other(field_words, 0)),
-            "_values": F.transform(_every_other(field_words, 1), read_value),
-            "_time": F.when(is_timed, F.try_multiply(stated_time, "_scale")),
-        }
-    )
-
-    error = F.coalesce(
-        F.when(F.isnull("_scale"), "the time unit is unknown"),
-        F.when(F.isnull("_words"), "the text does not follow the line syntax"),
-        key_error(F.concat("_tag_keys", "_field_keys")),
-        F.when(~F.forall("_values", has_value), "a number is out of range"),
-        F.when(is_timed & F.isnull("_time"), "the time does not fit 64 bits of nanoseconds"),
-    )
+    checked = lines.where(has_text("line")).withColumn("_scale", nanos_per(precision))
+    for columns in _parsing_steps():
+        checked = checked.withColumns(columns)
     is_valid = F.isnull("_error")
     parsed = evaluate_once(
-        parts.withColumn("_error", error),
-        measurement=F.when(is_valid, F.get("_names", 0)),
-        tags=F.when(is_valid, F.map_from_arrays("_tag_keys", _every_other(tag_words, 1))),
-        fields=F.when(is_valid, F.map_from_arrays("_field_keys", "_values")),
+        checked,
+        measurement=F.when(is_valid, unescape_name(F.get("_series_pieces", 0))),
+        tags=F.when(is_valid, F.map_from_entries("_tags")),
+        fields=F.when(is_valid, F.map_from_entries("_fields")),
         time_ns=F.when(is_valid, F.coalesce("_time", instant_column(now))),
         error_message=F.col("_error"),
     )
-    return parsed.drop("_error", *(set(parts.columns) - set(lines.columns)))
+    return parsed.drop("_scale", *(name for columns in _parsing_steps() for name in columns))
 
 
-def _find_all(text: Column, pattern: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
-
-
-def _every_other(items: Column, first: int) -> Column:
-    return F.filter(items, lambda _, at: at % 2 == first)
+@cache
+def _parsing_steps() -> list[dict[str, Column]]:
+    """The working columns of a parse, in steps that each use the ones before."""
+    line, series = F.col("line"), F.col("_series")
+    rest = F.substr(line, F.length(series) + 2)
+    is_plain = ~line.contains("\\") & ~line.contains('"')
+    series_pieces = F.when(~series.contains("\\"), F.split(series, ",")).otherwise(
+        F.regexp_extract_all(series, F.lit(_SERIES_PIECE))
+    )
+    field_pieces = F.when(is_plain, F.split(F.substring_index(rest, " ", 1), ",")).otherwise(
+        F.regexp_extract_all(rest, F.lit(_FIELD_PIECE))
+    )
+    last_word = F.substring_index(line, " ", -1)
+    is_timed = ~last_word.contains("=") & ~line.endswith('"')
+    error = F.coalesce(
+        F.when(F.isnull("_scale"), "the time unit is unknown"),
+        F.when(F.isnull("_fields"), "the text does not follow the line syntax"),
+        key_error(F.concat("_tags.key", "_fields.key")),
+        F.when(~F.forall("_fields.value", has_value), "a number is out of range"),
+        F.when(F.isnull("_time") & is_timed, "the time does not fit 64 bits of nanoseconds"),
+    )
+    return [
+        {"_series": F.regexp_extract(line, _WHOLE_LINE, 1)},
+        {"_series_pieces": series_pieces},
+        {
+            "_tags": F.transform(F.filter("_series_pieces", lambda _, at: at > 0), read_tag),
+            "_fields": F.transform(F.when(series != "", field_pieces), read_field),
+            "_time": F.when(is_timed, F.try_multiply(last_word.try_cast("bigint"), "_scale")),
+        },
+        {"_error": error},
+    ]
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:

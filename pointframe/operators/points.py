@@ -1,6 +1,7 @@
 """Editing, cleaning and inspecting points. Only ``count_points`` shuffles."""
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +31,12 @@ def from_entry_lists(rows: DataFrame) -> DataFrame:
 
     A tag entry is (``key``, ``value``) and a field entry (``key``, ``f``, ``i``, ``s``, ``b``).
     """
-    return rows.withColumns(
-        {"tags": entries_to_map("tags"), "fields": entries_to_map("fields", first_set_slot)}
-    )
+    return rows.withColumns(_entry_maps())
+
+
+@cache
+def _entry_maps() -> dict[str, Column]:
+    return {"tags": entries_to_map("tags"), "fields": entries_to_map("fields", first_set_slot)}
 
 
 def with_measurement(points: DataFrame, name: str | Column | None = None) -> DataFrame:

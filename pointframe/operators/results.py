@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from pointframe.functions.floats import plain_float
 from pointframe.functions.points import entries_to_map, first_set_slot
-from pointframe.functions.time import DATETIME_TYPES, datetime_wide_nanos, nanos_per
+from pointframe.functions.time import DATETIME_TYPES, datetime_nanos, nanos_per
 from pointframe.functions.values import finite, is_finite, quoted
 from pointframe.model import (
     KINDS,
@@ -116,7 +116,7 @@ def _stored_value(name: str, column: T.StructField) -> tuple[Column, str]:
     """A table column as a float, integer, string, boolean or time in nanoseconds, and which it is."""
     value, data_type = F.col(name), column.dataType
     if isinstance(data_type, DATETIME_TYPES):
-        return datetime_wide_nanos(value, data_type).try_cast("bigint"), TIMESTAMP
+        return datetime_nanos(value, data_type), TIMESTAMP
     try:
         kind = kind_of(data_type)
     except TypeError:

@@ -6,17 +6,17 @@ parsing; those that do fix no types and are rejected as malformed.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointframe.functions.points import field_value, key_error, used_columns
+from pointframe.functions.points import field_value, key_error, point_shape, used_columns
 from pointframe.functions.time import Instant, instant_column
 from pointframe.functions.values import has_text
-from pointframe.model import LINE_ORDER, WHOLE_KINDS
+from pointframe.model import LINE_ORDER, TAG, WHOLE_KINDS
 from pointframe.operators.points import clean_points
 from pointframe.operators.times import time_state
-from pointframe.plans.execution import evaluate_once
 from pointframe.plans.scratch import materialize
 
 COLUMN_KEY = ["measurement", "column_name"]
@@ -38,10 +38,17 @@ def check_points(points: DataFrame, now: Column | Instant | None = None) -> Data
     return clean_points(points).withColumns({"error_message": error, "time_ns": time_ns})
 
 
-def column_uses(points: DataFrame, keep: Sequence[str] = LINE_ORDER) -> DataFrame:
-    """One row for each tag and field of each point that is not malformed, without the values."""
-    sound = points.where(_error_of(points).isNull())
-    return sound.select(*keep, "measurement", F.inline(used_columns()))
+def column_uses(points: DataFrame, order: Sequence[str] = LINE_ORDER, by: Sequence[str] = ()) -> DataFrame:
+    """How often (``n_uses``) and where first (``first_use``) a column is used with a type.
+
+    Points are counted by shape, of which there are few, and each shape gives a row per column.
+    """
+    sound = points.where(_error_of(points).isNull()).withColumn("shape", point_shape())
+    # Leading with a hash lets the aggregate's sort tell shapes apart without comparing arrays.
+    shapes = sound.groupBy(F.xxhash64("measurement", "shape"), *by, "measurement", "shape").agg(
+        F.count("*").alias("n_uses"), F.min(F.struct(*order)).alias("first_use")
+    )
+    return shapes.select(*by, "measurement", F.inline(used_columns(F.col("shape"))), "n_uses", "first_use")
 
 
 def _error_of(points: DataFrame) -> Column:
@@ -57,22 +64,12 @@ def infer_columns(
     The first point to use a column decides even if it conflicts in another column. Each row
     also has ``first_use``, a struct of the ``order`` columns, ``n_uses`` and ``was_known``.
     """
-    uses = column_uses(points, order).withColumns({"first_use": F.struct(*order), "n_uses": F.lit(1)})
-    return _schema_of(uses, known)
-
-
-def uses_per_batch(points: DataFrame) -> DataFrame:
-    """How often, and where first, each batch uses each column with each type."""
-    return (
-        column_uses(points)
-        .groupBy(*COLUMN_KEY, "column_type", "batch_id")
-        .agg(F.count("*").alias("n_uses"), F.min("line_number").alias("line_number"))
-    )
+    return _schema_of(column_uses(points, order), known)
 
 
 def conflicting_uses(uses: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """The rows of ``uses_per_batch`` whose ``found_type`` is not the column's ``expected_type``."""
-    columns = _schema_of(uses.withColumn("first_use", F.struct(*LINE_ORDER)), known)
+    """The rows of ``column_uses`` whose ``found_type`` is not the column's ``expected_type``."""
+    columns = _schema_of(uses, known)
     expected = columns.select(*COLUMN_KEY, F.col("column_type").alias("expected_type"))
     compared = uses.withColumnRenamed("column_type", "found_type").join(expected, COLUMN_KEY)
     return compared.where(F.col("found_type") != F.col("expected_type"))
@@ -107,49 +104,56 @@ def with_column_types(rows: DataFrame, columns: DataFrame) -> DataFrame:
     return rows.join(maps, "measurement", "left")
 
 
-def type_conflicts() -> Column:
-    """A point's columns whose type differs from ``_types``, or which ``_types`` does not list."""
-    compared = F.transform(
-        used_columns(),
-        lambda use: F.struct(
-            use["column_name"].alias("column_name"),
-            F.try_element_at("_types", use["column_name"]).alias("expected_type"),
-            use["column_type"].alias("found_type"),
-        ),
-    )
-    return F.filter(compared, lambda use: ~use["found_type"].eqNullSafe(use["expected_type"]))
+def partial_write(points: DataFrame, columns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split points into (accepted, rejects), judging each one alone.
 
+    A reject's ``outcome`` is ``malformed`` or ``conflict``. A conflict names its first differing
+    column in name order, with both types. A column that ``columns`` does not list is a conflict
+    too, so a schema can be closed to additions.
+    """
+    typed = with_column_types(points.withColumn("error_message", _error_of(points)), columns)
+    accepted = typed.where(_is_acceptable()).drop("_types", "error_message")
+    refused = typed.where(~_is_acceptable()).withColumn("_conflict", _first_conflict())
+    return accepted, refused.withColumns(_verdict()).drop("_types", "_conflict")
 
-def check_types(points: DataFrame, columns: DataFrame) -> DataFrame:
-    """Give each point an ``outcome``: ``accepted``, ``malformed`` or ``conflict``.
 
-    A conflict names its first differing column in name order, with both types. A column that
-    ``columns`` does not list is a conflict too, so a schema can be closed to additions.
-    """
-    typed = with_column_types(points, columns)
-    compared = evaluate_once(typed, _conflict=F.array_min(type_conflicts()))
-    error, conflict = _error_of(points), F.col("_conflict")
-    details = {name: conflict[name] for name in CONFLICT_COLUMNS}
+def _fixed_type(name: Column) -> Column:
+    return F.try_element_at("_types", name)
+
+
+@cache
+def _is_acceptable() -> Column:
+    shape = point_shape()
+    tags_fit = F.forall(shape["tag_keys"], lambda key: _fixed_type(key) == TAG)
+    fields_fit = F.transform(shape["field_keys"], _fixed_type) == shape["kinds"]
+    return (F.isnull("error_message") & tags_fit & fields_fit).eqNullSafe(True)
+
+
+@cache
+def _first_conflict() -> Column:
+    def compared(use: Column) -> Column:
+        values = (use["column_name"], _fixed_type(use["column_name"]), use["column_type"])
+        return F.struct(*(value.alias(name) for name, value in zip(CONFLICT_COLUMNS, values, strict=True)))
+
+    uses = F.transform(used_columns(point_shape()), compared)
+    differing = F.filter(uses, lambda use: ~use["found_type"].eqNullSafe(use["expected_type"]))
+    return F.when(F.isnull("error_message"), F.array_min(differing))
+
+
+@cache
+def _verdict() -> dict[str, Column]:
+    details = {name: F.col("_conflict")[name] for name in CONFLICT_COLUMNS}
     message = F.format_string(
         "invalid column type for column '%s', expected %s, got %s",
         details["column_name"],
         F.coalesce(details["expected_type"], F.lit("no such column")),
         details["found_type"],
     )
-    outcome = F.when(error.isNotNull(), "malformed").when(conflict.isNotNull(), "conflict")
-    verdict = {
-        "outcome": outcome.otherwise("accepted"),
-        "error_message": F.coalesce(error, F.when(conflict.isNotNull(), message)),
-        **{name: F.when(error.isNull(), value) for name, value in details.items()},
+    return {
+        "outcome": F.when(F.isnull("error_message"), "conflict").otherwise("malformed"),
+        "error_message": F.coalesce("error_message", message),
+        **details,
     }
-    return compared.withColumns(verdict).drop("_types", "_conflict")
-
-
-def partial_write(points: DataFrame, columns: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split points into (accepted, rejects), judging each one alone."""
-    judged = check_types(points, columns)
-    is_accepted = F.col("outcome") == "accepted"
-    return judged.where(is_accepted).drop(*VERDICT_COLUMNS), judged.where(~is_accepted)
 
 
 def atomic_write(

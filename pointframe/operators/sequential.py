@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pointframe.functions.points import used_columns
+from pointframe.functions.points import point_shape, used_columns
 from pointframe.model import LINE_ORDER
 from pointframe.operators.schema import with_column_types
 from pointframe.plans.scratch import materialize
@@ -31,10 +31,11 @@ def replay_in_order(
     until none is left open. The number bounds the memory of a task and never changes the result.
     """
     position = F.struct(*order).alias("position")
-    shape = F.sort_array(used_columns()).alias("shape")
-    shaped = materialize(points.select("measurement", position, shape), "shapes")
+    shaped = materialize(points.select("measurement", position, point_shape().alias("shape")), "shapes")
+    first_of_each = shaped.groupBy("measurement", "shape").agg(F.min("position").alias("position"))
+    as_columns = F.sort_array(used_columns(F.col("shape")))
+    open_shapes = first_of_each.withColumn("shape", as_columns)
     types = known.select("measurement", "column_name", "column_type")
-    open_shapes = shaped
     while True:
         open_shapes = materialize(_still_open(open_shapes, types), "open-shapes")
         fixed = _fix_types(open_shapes, shapes_per_pass)
@@ -45,7 +46,7 @@ def replay_in_order(
 
     fixers = types.where(F.isnotnull("position")).groupBy("measurement", "position").count()
     return (
-        with_column_types(shaped, types)
+        with_column_types(shaped.withColumn("shape", as_columns), types)
         .join(fixers, ["measurement", "position"], "left")
         .select(
             "position.*",

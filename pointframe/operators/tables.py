@@ -4,7 +4,7 @@ Tag and field names are arbitrary text and may differ only in case, which Spark
 apart by name. These functions therefore address a table's columns by position.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,28 +111,34 @@ def pick_columns(table: DataFrame, types: Mapping[str, str], keep: Sequence[str]
     return plain.select(*picked)
 
 
-def table_points(table: DataFrame, measurement: str | None) -> DataFrame:
-    """A table's rows as uncleaned points. Columns without a role pass through."""
-    plain, columns = by_position(table)
-    tags, fields, kept = [], [], {}
-    for name, column in columns.items():
-        column_type = declared_type(role_of(column))
+def point_maps_sql(columns: Iterable[tuple[str, str, str | None]]) -> list[str]:
+    """SQL for ``tags`` and ``fields``, given the (identifier, key, role) of a table's columns.
+
+    Tables can have hundreds of columns, and one text is much quicker to build than a tree.
+    """
+    tags, fields = [], []
+    for identifier, key, role in columns:
+        column_type = declared_type(role)
         if column_type == TAG:
-            tags.append(f"{sql_text(column.name)}, {name}")
+            tags.append(f"{sql_text(key)}, {identifier}")
         elif column_type:
-            slots = (name if slot == SLOT_OF[column_type] else "NULL" for slot in SLOT_TYPES)
-            value = f"CAST(struct('{column_type}', {', '.join(slots)}) AS {VALUE_TYPE})"
-            fields.append(f"{sql_text(column.name)}, {value}")
-        elif role_of(column) is None or column.name == "time_ns":
-            kept[name] = column.name
-    point = {
-        "tags": f"CAST(map({', '.join(tags)}) AS {TAGS_TYPE})",
-        "fields": f"CAST(map({', '.join(fields)}) AS {FIELDS_TYPE})",
-    }
-    points = plain.selectExpr(*point.values(), *kept).toDF(*point, *kept.values())
-    if measurement is None and "measurement" in kept.values():
-        return points
-    return points.withColumn("measurement", F.lit(measurement).cast("string"))
+            slots = ", ".join(identifier if slot == SLOT_OF[column_type] else "NULL" for slot in SLOT_TYPES)
+            fields.append(f"{sql_text(key)}, CAST(struct('{column_type}', {slots}) AS {VALUE_TYPE})")
+    return [
+        f"CAST(map({', '.join(tags)}) AS {TAGS_TYPE}) AS tags",
+        f"CAST(map({', '.join(fields)}) AS {FIELDS_TYPE}) AS fields",
+    ]
+
+
+def table_points(table: DataFrame, measurement: str) -> DataFrame:
+    """A table's rows as uncleaned points. Columns without a role pass through."""
+    if not measurement:
+        raise ValueError("a measurement needs a name")
+    plain, columns = by_position(table)
+    maps = point_maps_sql((name, column.name, role_of(column)) for name, column in columns.items())
+    kept = {name: c.name for name, c in columns.items() if role_of(c) is None or c.name == "time_ns"}
+    points = plain.selectExpr(sql_text(measurement), *maps, *kept)
+    return points.toDF("measurement", "tags", "fields", *kept.values())
 
 
 def to_points(

@@ -26,7 +26,7 @@ def with_time(rows: DataFrame, column: str, precision: str | Column = "ns") -> D
     if isinstance(data_type, DATETIME_TYPES):
         wide, unknown_unit = datetime_wide_nanos(column, data_type), F.lit(False)
     else:
-        wide, unknown_unit = epoch_wide_nanos(column, precision), nanos_per(precision).isNull()
+        wide, unknown_unit = epoch_wide_nanos(column, data_type, precision), nanos_per(precision).isNull()
     time_ns = F.col("wide_time_ns").try_cast("bigint")
     state = (
         F.when(unknown_unit, "unknown_unit")

@@ -33,15 +33,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work, such as parsing.
 
     An input large enough to keep every core busy by itself is left alone, without a shuffle.
+    So is a stream, which has no size, unless ``sized_like`` is a batch read of the same source.
     """
-    if rows.isStreaming:
+    measured = rows if sized_like is None else sized_like
+    if measured.isStreaming:
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows)
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(measured)
     tasks = min(cores, math.ceil(size / _WORTHWHILE_TASK_BYTES))
     return rows.repartition(tasks) if tasks > 1 and size < cores * _UNSPLITTABLE_BYTES else rows
 

@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Parquet keeps statistics for this encoding, so filters on ``time`` can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Every measurement has its own generated code, which a stream needs again in each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

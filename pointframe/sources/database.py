@@ -2,14 +2,15 @@
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pointframe.functions.points import clean_fields, clean_tags
 from pointframe.functions.time import Instant, as_timestamp, instant_ns, iso_day
-from pointframe.functions.values import quoted
+from pointframe.functions.values import quoted, sql_text
 from pointframe.model import (
     COLUMNS_SCHEMA,
     POINT_SCHEMA,
@@ -21,10 +22,19 @@ from pointframe.model import (
     role_of,
     spark_type,
 )
+from pointframe.operators.schema import VERDICT_COLUMNS
 from pointframe.operators.sql import Parameter, TableSource, query_tables
-from pointframe.operators.tables import table_points, with_role
-from pointframe.plans.execution import collect_at_most, small_table, union_all
-from pointframe.sources.store import Change, PartitionFilter, Store, by_day
+from pointframe.operators.tables import point_maps_sql, with_role
+from pointframe.plans.execution import collect_at_most, run_together, small_table, union_all
+from pointframe.sources.store import (
+    Change,
+    PartitionFilter,
+    Store,
+    by_day,
+    every_partition,
+    one_of,
+    partition_of,
+)
 
 # The columns of all measurements together. A schema has to fit into query plans, so a write
 # that would go beyond this fails before it stores anything.
@@ -34,6 +44,10 @@ REJECTS = "rejects"
 _TABLES = "tables/"
 # Where a column's name is kept if Parquet has to store it under another.
 _NAME_KEY = "name"
+_TIME_FIELDS = [
+    T.StructField("time", T.TimestampType(), metadata={ROLE_KEY: TIMESTAMP}),
+    T.StructField("time_ns", T.LongType(), metadata={ROLE_KEY: TIMESTAMP}),
+]
 
 # measurement -> column name -> column type
 ColumnTypes = dict[str, dict[str, str]]
@@ -61,6 +75,11 @@ class Database(Store):
         """``column_types`` as a DataFrame."""
         return columns_table(self.spark, self.column_types())
 
+    def origin_columns(self) -> set[str]:
+        """The columns, such as ``batch_id``, in which writes have recorded where rows came from."""
+        schemas = (self.schema(_TABLES + measurement) for measurement in self.measurements())
+        return {_true_name(column) for schema in schemas for column in schema if not role_of(column)}
+
     def scan(
         self,
         measurement: str,
@@ -90,14 +109,27 @@ class Database(Store):
     def points(self, origin: str = "") -> DataFrame:
         """The rows of all measurements as points, with the origin columns declared in DDL."""
         schema = _point_schema(origin)
+
+        def points_of(measurement: str) -> DataFrame:
+            stored = self.schema(_TABLES + measurement)
+            kept = (c for c in stored if not role_of(c) and _true_name(c) in schema.names)
+            return self.read(_TABLES + measurement).selectExpr(
+                *(f"{quoted(c.name)} AS {quoted(_true_name(c))}" for c in kept),
+                f"{sql_text(measurement)} AS measurement",
+                *point_maps_sql((quoted(c.name), _true_name(c), role_of(c)) for c in stored),
+                "time_ns",
+            )
+
         filled = (name for name in self.measurements() if self.parts(_TABLES + name))
-        tables = [table_points(self.scan(name, origin=True), name) for name in filled]
-        points = union_all([small_table(self.spark, [], schema), *tables]).select(*schema.names)
+        tables = run_together(self.spark, [partial(points_of, name) for name in filled])
+        points = union_all([small_table(self.spark, [], schema), *tables])
         return points.withColumns({"tags": clean_tags(), "fields": clean_fields()})
 
     def rejects(self) -> DataFrame:
         """The lines and points that writes have refused, each with its reason."""
-        return self.read(REJECTS)
+        if REJECTS in self.tables():
+            return self.read(REJECTS)
+        return small_table(self.spark, [], _point_schema(", ".join(f"{n} string" for n in VERDICT_COLUMNS)))
 
     def declare(self, measurement: str, types: Mapping[str, str]) -> Change:
         """Fix column types ahead of any write."""
@@ -109,29 +141,36 @@ class Database(Store):
         return Change(_TABLES + measurement, T.StructType([*_TIME_FIELDS, *stored]))
 
     def stage_measurement(
-        self, measurement: str, tables: Sequence[DataFrame], replaces: PartitionFilter | None = None
+        self,
+        measurement: str,
+        tables: Sequence[DataFrame],
+        replaces: PartitionFilter | None = None,
+        clustered: bool = False,
     ) -> Change:
         """Write the rows of cleaned, timed tables to a measurement, unseen until committed."""
         if not measurement:
             raise ValueError("a measurement needs a name")
-        known = list(self.schema(_TABLES + measurement))
-        renamed = []
+        known, written, renamed = self.schema(_TABLES + measurement), {}, []
         for table in tables:
-            stored = T.StructType(_as_stored(table.schema, known))
-            renamed.append(table.toDF(*stored.names))
-            known += [column for column in stored if column not in known]
-        rows = union_all(renamed).drop("time")
-        rows = rows.select("*", with_role(as_timestamp("time_ns"), "time", TIMESTAMP))
-        schema = {column.name: column for column in [*_TIME_FIELDS, *known]}
-        written = T.StructType([schema[name] for name in rows.columns])
-        change = self.stage(_TABLES + measurement, rows.to(written), by_day(), replaces)
-        return change._replace(schema=written)
+            stored = T.StructType(_as_stored(table.schema, [*known, *written.values()]))
+            renamed.append(table if stored.names == table.columns else table.toDF(*stored.names).to(stored))
+            written |= {column.name: column for column in [*_TIME_FIELDS, *stored]}
+        rows = union_all(renamed).drop("time").select("*", _stored_time())
+        change = self.stage(_TABLES + measurement, rows, by_day(clustered), replaces)
+        return change._replace(schema=T.StructType(list(written.values())))
 
+    def stage_compaction(self, table: str) -> Change:
+        """Rewrite the days that several writes have added to, or the rejects, in few large files."""
+        if table == REJECTS:
+            return self.stage(table, self.read(table), replaces=every_partition)
+        writes_per_day = Counter(map(partition_of, self.parts(table)))
+        scattered = {day for day, writes in writes_per_day.items() if writes > 1}
+        return self.stage(table, self.read(table, one_of(scattered)), by_day(), one_of(scattered))
 
-_TIME_FIELDS = [
-    T.StructField("time", T.TimestampType(), metadata={ROLE_KEY: TIMESTAMP}),
-    T.StructField("time_ns", T.LongType(), metadata={ROLE_KEY: TIMESTAMP}),
-]
+
+@cache
+def _stored_time() -> Column:
+    return with_role(as_timestamp("time_ns"), "time", TIMESTAMP)
 
 
 def _true_name(column: T.StructField) -> str:
@@ -140,7 +179,8 @@ def _true_name(column: T.StructField) -> str:
 
 def _as_table(stored: DataFrame, origin: bool) -> DataFrame:
     columns = sorted((c for c in stored.schema if origin or role_of(c)), key=_true_name)
-    return stored.selectExpr(*(quoted(c.name) for c in columns)).toDF(*map(_true_name, columns))
+    table = stored.selectExpr(*(quoted(column.name) for column in columns))
+    return table.toDF(*map(_true_name, columns)) if any(_NAME_KEY in c.metadata for c in columns) else table
 
 
 def _as_stored(
@@ -238,10 +278,9 @@ def query_sql(
     return query_tables(spark, {name: source(name) for name in opened.measurements()}, sql, params)
 
 
-def compact_files(spark: SparkSession, database: str, measurement: str) -> None:
-    """Merge the small files that many writes have left in the same days. Rows stay as they are."""
+def compact_files(spark: SparkSession, database: str) -> None:
+    """Merge the small files that many writes, such as a stream's, leave behind. No row changes."""
     opened = Database(spark, database)
-    table = _TABLES + measurement
-    days = [part.rpartition("=")[2] for part in opened.parts(table)]
-    scattered = {day for day, writes in Counter(days).items() if writes > 1}.__contains__
-    opened.commit([opened.stage(table, opened.read(table, scattered), by_day(), scattered)])
+    own = (table for table in opened.tables() if table == REJECTS or table.startswith(_TABLES))
+    scattered = [table for table in own if len(opened.parts(table)) > 1]
+    opened.commit(run_together(spark, [partial(opened.stage_compaction, table) for table in scattered]))

@@ -20,7 +20,7 @@ from pointframe.sources.line_scanner import (
     open_file,
 )
 
-RANGE_BYTES = 64 << 20
+_MIN_RANGE_BYTES, _MAX_RANGE_BYTES = 8 << 20, 64 << 20
 
 _BLOCK_SCHEMA = "first_line_number bigint, lines array<binary>, readable boolean"
 _RANGE_SCHEMA = "entry bigint, exit bigint, n_lines bigint, gzipped boolean, readable boolean"
@@ -36,6 +36,20 @@ def write_lines(
     writer.text(path, compression="gzip" if gzip else "none", lineSep="\n")
 
 
+def read_records(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Each non-empty ``line`` between two line feeds in a folder, unnumbered.
+
+    This is Spark's own text reader. It is the quickest way where no string spans lines.
+    """
+    schema = ", ".join(f"{quoted(name)} string" for name in ("line", *partition_by))
+    return spark.read.schema(schema).text(path, lineSep="\n").where(has_text("line"))
+
+
+def count_copies(lines: DataFrame) -> DataFrame:
+    """Each distinct row with its number of ``copies``, to compare files whose order is open."""
+    return lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
+
+
 def split_bodies(bodies: DataFrame, column: str = "payload") -> DataFrame:
     """Replace a column of plain or gzipped bodies by ``line_number``, ``line`` and ``readable``.
 
@@ -53,27 +67,31 @@ def split_bodies(bodies: DataFrame, column: str = "payload") -> DataFrame:
     return _one_row_per_line(spread(expand_rows(binary, blocks_of, _BLOCK_SCHEMA, [column])))
 
 
-def read_lines(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, range_bytes: int | None = None) -> DataFrame:
     """The lines of every ``file`` under a path, as ``split_bodies`` gives them.
 
-    Gzip is recognised by content, not by name. A plain file larger than ``range_bytes`` is read
-    by many tasks. A large gzipped one has to be unzipped by one, which streams it and deals
-    the lines out to the others.
+    Gzip is recognised by content, not by name. A plain file larger than ``range_bytes``, by
+    default a core's share of the input, is read by many tasks. A large gzipped one has to be
+    unzipped by one, which streams it and deals the lines out to the others.
     """
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    files = listed.withColumnRenamed("path", "file")
-    is_large = F.col("length") > range_bytes
+    all_bytes = estimated_bytes(listed)
+    if range_bytes is None:
+        share = all_bytes // spark.sparkContext.defaultParallelism
+        range_bytes = min(max(share, _MIN_RANGE_BYTES), _MAX_RANGE_BYTES)
+    files, is_large = listed.withColumnRenamed("path", "file"), F.col("length") > range_bytes
     lines = split_bodies(files.where(~is_large).select("file", "content"), "content")
-    if estimated_bytes(listed) <= range_bytes or not files.where(is_large).count():
-        return lines
 
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))
     ranges = files.where(is_large).select("file", F.explode(starts).alias("start"))
-    aligned = _align_to_lines(ranges.withColumn("end", F.col("start") + range_bytes))
-    return lines.unionByName(_read_ranges(aligned))
+    n_ranges = ranges.count() if all_bytes > range_bytes else 0
+    if not n_ranges:
+        return lines
+    aligned = _align_to_lines(ranges.withColumn("end", F.col("start") + range_bytes), n_ranges)
+    return lines.unionByName(_read_ranges(aligned, n_ranges))
 
 
-def _align_to_lines(ranges: DataFrame) -> DataFrame:
+def _align_to_lines(ranges: DataFrame, n_ranges: int) -> DataFrame:
     """Find each byte range's first line (``entry``) and the first line after it (``exit``).
 
     Every range guesses that its first line feed ends a line. The guess is wrong if that line
@@ -81,19 +99,19 @@ def _align_to_lines(ranges: DataFrame) -> DataFrame:
     before. Only those ranges are scanned again, until the whole chain agrees.
     """
     in_file = Window.partitionBy("file").orderBy("start")
-    scanned = materialize(_scan_ranges(ranges), "ranges")
+    scanned = materialize(_scan_ranges(ranges, n_ranges), "ranges")
     while True:
         chained = scanned.withColumn("expected", F.lag("exit", 1, 0).over(in_file))
         agrees = F.col("entry") == F.col("expected")
         wrong = chained.where(~agrees).select("file", "start", "end", F.col("expected").alias("entry"))
-        if wrong.isEmpty():
+        if not (n_wrong := wrong.count()):
             return scanned
-        corrected = chained.where(agrees).drop("expected").unionByName(_scan_ranges(wrong))
+        corrected = chained.where(agrees).drop("expected").unionByName(_scan_ranges(wrong, n_wrong))
         scanned = materialize(corrected, "ranges")
 
 
-def _scan_ranges(ranges: DataFrame) -> DataFrame:
-    return expand_rows(_dealt_out(ranges), _scan_range, _RANGE_SCHEMA)
+def _scan_ranges(ranges: DataFrame, n_ranges: int) -> DataFrame:
+    return expand_rows(ranges.repartition(n_ranges), _scan_range, _RANGE_SCHEMA)
 
 
 def _scan_range(row: dict) -> Iterator[tuple]:
@@ -116,7 +134,7 @@ def _scan_range(row: dict) -> Iterator[tuple]:
         yield (entry, min(position, stream.seek(0, io.SEEK_END)), n_lines, False, readable), 0
 
 
-def _read_ranges(ranges: DataFrame) -> DataFrame:
+def _read_ranges(ranges: DataFrame, n_ranges: int) -> DataFrame:
     earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     numbered = ranges.withColumns(
         {
@@ -125,10 +143,10 @@ def _read_ranges(ranges: DataFrame) -> DataFrame:
         }
     ).where(F.col("readable") | (F.col("start") == 0))
     plain, unzipped = (
-        expand_rows(_dealt_out(numbered.where(F.col("gzipped") == gzipped)), _read_range, _BLOCK_SCHEMA)
+        expand_rows(numbered.where(F.col("gzipped") == gzipped).repartition(n_ranges), _read_range, _BLOCK_SCHEMA)
         for gzipped in (False, True)
     )
-    blocks = plain.unionByName(_dealt_out(unzipped))
+    blocks = plain.unionByName(unzipped.repartition(shuffle_partitions(ranges.sparkSession)))
     return _one_row_per_line(blocks.select("file", "first_line_number", "lines", "readable"))
 
 
@@ -144,10 +162,6 @@ def _read_range(row: dict) -> Iterator[tuple]:
         yield from _numbered(blocks, row["first_line_number"])
 
 
-def _dealt_out(rows: DataFrame) -> DataFrame:
-    return rows.repartition(shuffle_partitions(rows.sparkSession))
-
-
 def _numbered(blocks: Iterator[list[bytes]], first_line_number: int) -> Iterator[tuple]:
     for lines in blocks:
         yield (first_line_number, lines, True), sum(map(len, lines)) + 8 * len(lines)

@@ -1,4 +1,4 @@
-"""Jobs that keep stored tables in shape: downsampling, rollup tiers and merging by series and time."""
+"""Looking after stored tables: downsampling, rollup tiers, backups and merging by series and time."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from pointframe.functions.points import sorted_entries
 from pointframe.functions.time import Duration, Instant, duration_ns, instant_column, instant_ns
+from pointframe.operators.encode import encode_table
 from pointframe.operators.points import writable_points
 from pointframe.operators.rollup import bucket_aggregate, merge_summaries, summary_mean
 from pointframe.operators.series import newest_rows
 from pointframe.operators.tables import as_table
 from pointframe.operators.times import time_state
-from pointframe.sources.database import scan_measurement
+from pointframe.plans.execution import union_all
+from pointframe.sources.database import Database, scan_measurement
+from pointframe.sources.line_files import write_lines
 from pointframe.sources.store import Store, by_day
 from pointframe.sources.writer import replace_table
 
@@ -93,6 +96,22 @@ def write_tiers(
         finer = scan_measurement(summaries.sparkSession, database, measurement)
 
 
+def export_database(
+    spark: SparkSession,
+    database: str,
+    path: str,
+    measurements: Sequence[str] | None = None,
+    since: Instant | None = None,
+    precision: str = "ns",
+    gzip: bool = False,
+) -> None:
+    """Write stored measurements, by default all, to a folder of line files, as a backup or to move them."""
+    opened = Database(spark, database)
+    names = opened.measurements() if measurements is None else measurements
+    if exports := [encode_table(opened.scan(name, since), name, precision) for name in names]:
+        write_lines(union_all(exports), path, gzip)
+
+
 def upsert_points(
     points: DataFrame, path: str, version: str, now: Column | Instant | None = None
 ) -> DataFrame:

@@ -8,13 +8,14 @@ subfolders that count::
     tables/sensor/write=5f0c.../day=2025-03-01/part-00000.parquet
 
 Readers see a write whole or not at all, and an interrupted write can simply be run again.
-Nothing is ever deleted; ``unused_folders`` lists what an operator may clear away.
+Nothing is ever deleted; ``unused_paths`` lists what an operator may clear away.
 """
 
 import copy
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import cache
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,13 +29,14 @@ from pointframe.plans.scratch import working_table
 
 # More than the number of days that 64 bits of nanoseconds can name.
 _MAX_PARTITIONS = 250_000
+_CATALOGS = "_catalog/*.json"
 
 # Chooses partitions by their value, such as "2025-03-01".
 PartitionFilter = Callable[[str], bool]
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another writer changed what this write relied on. Nothing was published; run it again."""
+class WriteConflictError(RuntimeError):
+    """A write does not fit what another has published. Nothing of it has become visible."""
 
 
 class WriteId(NamedTuple):
@@ -45,10 +47,11 @@ class WriteId(NamedTuple):
 
 
 class Partitioning(NamedTuple):
-    """The name and value of the column by which a table's files are divided."""
+    """The column by which a table's files are divided, and whether rows come grouped by it."""
 
     name: str
     value: Column
+    clustered: bool = False
 
 
 class Change(NamedTuple):
@@ -60,9 +63,10 @@ class Change(NamedTuple):
     replaces: PartitionFilter | None = None
 
 
-def by_day(time_ns: str = "time_ns") -> Partitioning:
-    """One partition per UTC day."""
-    return Partitioning("day", utc_day(time_ns))
+@cache
+def by_day(clustered: bool = False) -> Partitioning:
+    """One partition per UTC day of ``time_ns``."""
+    return Partitioning("day", utc_day("time_ns"), clustered)
 
 
 def by_hash(key: str, shards: int) -> Partitioning:
@@ -75,6 +79,16 @@ def every_partition(_: str) -> bool:
     return True
 
 
+def one_of(values: Collection[str]) -> PartitionFilter:
+    """The ``PartitionFilter`` that chooses the given values."""
+    return lambda value: value in values
+
+
+def partition_of(part: str) -> str:
+    """The partition value in the name of a table's subfolder."""
+    return part.rpartition("=")[2]
+
+
 class Store:
     """The tables of a folder, as they were when it was opened or last committed to."""
 
@@ -113,7 +127,7 @@ class Store:
     def parts(self, table: str, partitions: PartitionFilter = every_partition) -> list[str]:
         """The subfolders that hold the chosen partitions of a table."""
         parts = self._catalog["tables"].get(table, {}).get("parts", [])
-        return [part for part in parts if partitions(part.rpartition("=")[2])]
+        return [part for part in parts if partitions(partition_of(part))]
 
     def read(self, table: str, partitions: PartitionFilter = every_partition) -> DataFrame:
         """The rows of the chosen partitions. The others are not even listed."""
@@ -153,7 +167,8 @@ class Store:
             return Change(table, rows.schema, [folder], replaces)
         key = partitioning.name
         order = [key, "time_ns"] if "time_ns" in rows.columns else [key]
-        arranged = rows.withColumn(key, partitioning.value).hint("rebalance", key)
+        keyed = rows.withColumn(key, partitioning.value)
+        arranged = keyed if partitioning.clustered else keyed.hint("rebalance", key)
         arranged.sortWithinPartitions(*order).write.partitionBy(key).parquet(f"{self.path}/{folder}")
         return Change(table, rows.schema, self._folder.names(f"{folder}/{key}=*"), replaces)
 
@@ -185,33 +200,35 @@ class Store:
                 tables[change.table] = self._changed_entry(change, old_parts)
             applied = self._catalog["applied"] | dict([write_id] if write_id else [])
             catalog = {"tables": tables, "applied": applied}
-            name = f"_catalog/{self._version + 1:010d}.json"
-            if self._folder.publish_text(name, json.dumps(catalog)):
+            if self._folder.publish_text(_catalog_name(self._version + 1), json.dumps(catalog)):
                 self._version, self._catalog = self._version + 1, catalog
                 return
             self._load_catalog()
 
-    def unused_folders(self) -> list[str]:
-        """Write folders that no table refers to: replaced, abandoned or still being written."""
-        parts = (part for table in self.tables() for part in self.parts(table))
-        used = {folder for part in parts for folder in (part, part.rpartition("/")[0])}
-        written = self._folder.names("{*,*/*}/write=*")
-        return [f"{self.path}/{folder}" for folder in written if folder not in used]
+    def unused_paths(self) -> list[str]:
+        """Older catalogs, and data folders that are replaced, abandoned or still being written."""
+        used = {part for table in self.tables() for part in self.parts(table)}
+        partly_used = {part.rpartition("/")[0] for part in used}
+        writes = [name for name in self._folder.names("{*,*/*}/write=*") if name not in partly_used]
+        divisions = self._folder.names("{*,*/*}/write=*/*=*")
+        writes += [name for name in divisions if name.rpartition("/")[0] in partly_used]
+        older = (name for name in self._folder.names(_CATALOGS) if name < _catalog_name(self._version))
+        return sorted(f"{self.path}/{name}" for name in {*writes, *older} - used)
 
     def _changed_entry(self, change: Change, replaced: list[str]) -> dict:
         if change.replaces and self.parts(change.table, change.replaces) != replaced:
-            raise ConcurrentWriteError(f"{change.table} changed while it was being rewritten")
+            raise WriteConflictError(f"{change.table} changed while it was being rewritten")
         columns = {column.name.lower(): column for column in self.schema(change.table)}
         for column in change.schema.toNullable():
             if columns.setdefault(column.name.lower(), column) != column:
-                raise ConcurrentWriteError(f"{change.table} holds {column.name} with another type")
+                raise WriteConflictError(f"{change.table} holds {column.name} with another type")
         gone = set(replaced)
         kept = [part for part in self.parts(change.table) if part not in gone]
         schema = T.StructType(list(columns.values()))
         return {"schema": schema.jsonValue(), "parts": [*kept, *change.parts]}
 
     def _load_catalog(self) -> None:
-        latest = self._folder.last_name("_catalog/*.json")
+        latest = self._folder.last_name(_CATALOGS)
         if latest is None:
             self._version, self._catalog = 0, {"tables": {}, "applied": {}}
         else:
@@ -219,7 +236,11 @@ class Store:
             self._catalog = json.loads(self._folder.read_text(latest))
 
 
+def _catalog_name(version: int) -> str:
+    return _CATALOGS.replace("*", f"{version:010d}")
+
+
 def touched_partitions(rows: DataFrame, partitioning: Partitioning) -> PartitionFilter:
     """Chooses the partitions that some of the rows fall into."""
     values = rows.select(partitioning.value.cast("string")).distinct()
-    return {row[0] for row in collect_at_most(values, _MAX_PARTITIONS, "partitions")}.__contains__
+    return one_of({value for (value,) in collect_at_most(values, _MAX_PARTITIONS, "partitions")})

@@ -6,6 +6,7 @@ job that reads only its own part. Tables, schema and rejects are published toget
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +31,7 @@ from pointframe.plans.execution import collect_at_most, run_together
 from pointframe.plans.scratch import working_table
 from pointframe.sources.database import REJECTS, Database, collect_types, columns_table
 from pointframe.sources.line_files import read_lines
-from pointframe.sources.store import Change, Store, WriteId, every_partition
+from pointframe.sources.store import Change, Store, WriteId, by_day, every_partition
 
 REFUSED_BATCHES = "refused_batches"
 MAX_DATABASES = 1_000
@@ -68,13 +69,13 @@ def replace_table(
     Days before ``since`` are not rewritten. The table must have no rows before that time.
     """
     opened = Database(table.sparkSession, database)
-    tables, replaces = [_storable(table, not_before=since)], every_partition
+    tables, first_day = [_storable(table, not_before=since)], ""
     if since is not None:
         bound = instant_ns(since)
-        replaces = iso_day(bound).__le__
+        first_day = iso_day(bound)
         if measurement in opened.measurements():
             tables.append(opened.scan(measurement, bound - bound % DAY, bound, origin=True))
-    opened.commit([opened.stage_measurement(measurement, tables, replaces)])
+    opened.commit([opened.stage_measurement(measurement, tables, lambda day: day >= first_day)])
 
 
 def _storable(
@@ -174,8 +175,7 @@ def write_checked(
     opened = Database(points.sparkSession, database)
     if opened.has_applied(write_id):
         return opened.rejects().limit(0)
-    grouped = points.withColumn(_GROUP, _group_of(F.col("measurement")))
-    with working_table(grouped, "load", [_GROUP]) as load:
+    with _working_load(points) as load:
         return _store_load(load, opened, accept_partial, order, write_id, add_columns)
 
 
@@ -192,13 +192,12 @@ def ingest_routed(
     """
     spark = lines.sparkSession
     parent = Store.create(spark, root)
-    parsed = parse_for_write(lines.where(has_text("db_name")), precision, now).withColumns(
-        {_DATABASE_GROUP: _group_of(F.col("db_name")), _GROUP: _group_of(F.col("measurement"))}
-    )
+    parsed = parse_for_write(lines.where(has_text("db_name")), precision, now)
+    routed = parsed.withColumn(_DATABASE_GROUP, _group_of(F.col("db_name")))
     homeless = lines.where(~has_text("db_name") & has_text("line"))
     refused = homeless.groupBy("batch_id").agg(F.count("*").alias("n_lines"))
 
-    with working_table(parsed, "load", [_DATABASE_GROUP, _GROUP]) as load:
+    with _working_load(routed, _DATABASE_GROUP) as load:
         found = collect_at_most(load.select("db_name").distinct(), MAX_DATABASES, "databases")
         folders = {name: f"{parent.path}/databases/{folder_name(name)}" for (name,) in found}
 
@@ -215,9 +214,7 @@ def ingest_routed(
     return folders
 
 
-def replay_rejects(
-    spark: SparkSession, database: str, order: Sequence[str] = LINE_ORDER
-) -> DataFrame:
+def replay_rejects(spark: SparkSession, database: str) -> DataFrame:
     """Store the rejects that failed only because whole numbers were sent to float columns.
 
     They leave the rejects table in the same commit, so a second replay stores nothing. Returns
@@ -226,16 +223,16 @@ def replay_rejects(
     opened = Database(spark, database)
     columns, types = opened.columns(), opened.column_types()
     rejects = opened.rejects()
+    origin = [name for name in rejects.columns if name in opened.origin_columns()]
     is_conflict = F.col("outcome") == "conflict"
     retried = rejects.where(is_conflict).withColumn("_before", F.struct(*rejects.columns))
     widened = widen_integers(retried.drop(*VERDICT_COLUMNS), columns)
     repaired, failed_again = partial_write(widened, columns)
     remaining = rejects.where(~is_conflict).unionByName(failed_again.select("_before.*"))
 
-    grouped = repaired.drop("_before").withColumn(_GROUP, _group_of(F.col("measurement")))
-    with working_table(grouped, "repaired", [_GROUP]) as load:
+    with _working_load(repaired.drop("_before")) as load:
         touched = collect_at_most(load.select("measurement").distinct(), len(types), "measurements")
-        writes = [partial(_stage, load, opened, name, types[name], order) for (name,) in touched]
+        writes = [partial(_stage, load, opened, name, types[name], origin) for (name,) in touched]
         writes.append(partial(opened.stage, REJECTS, remaining, replaces=every_partition))
         opened.commit(run_together(spark, writes))
     return repaired.drop("_before")
@@ -245,6 +242,13 @@ def _group_of(name: Column) -> Column:
     return F.pmod(F.hash(name), F.lit(_GROUPS))
 
 
+def _working_load(points: DataFrame, *outer_groups: str) -> AbstractContextManager[DataFrame]:
+    """The points in a working table. Its files hold whole days, so tables need no further shuffle."""
+    groups = [*outer_groups, _GROUP]
+    keyed = points.withColumns({_GROUP: _group_of(F.col("measurement")), "_day": by_day().value})
+    return working_table(keyed.hint("rebalance", *groups, "_day").drop("_day"), "load", groups)
+
+
 def _store_load(
     load: DataFrame,
     database: Database,
@@ -280,4 +284,5 @@ def _stage(
 ) -> Change:
     own_part = accepted.where(F.col(_GROUP) == _group_of(F.lit(measurement)))
     origin = [name for name in order if name != "time_ns"]
-    return database.stage_measurement(measurement, [to_table(own_part, measurement, types, origin)])
+    table = to_table(own_part, measurement, types, origin)
+    return database.stage_measurement(measurement, [table], clustered=True)

@@ -32,4 +32,6 @@ def data_dir():
 
 @pytest.fixture
 def database(spark, tmp_path):
-    return create_database(spark, str(tmp_path / "database")).path
+    path = str(tmp_path / "database")
+    create_database(spark, path)
+    return path

@@ -1,6 +1,8 @@
 """Building small inputs, and comparing results."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -105,4 +107,6 @@ def assert_matches_sql(frame, data_dir, sql):
 
 def plan_of(frame):
     """The physical plan as text."""
-    return frame._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
