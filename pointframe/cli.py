@@ -20,7 +20,6 @@ from pointframe.jobs.pushes import load_battery_reports
 from pointframe.plans.execution import spread
 from pointframe.sources.columnar import unreadable_payloads
 from pointframe.sources.push import Sender, dry_run, final_replies
-from pointframe.sources.writer import FILE_ORDER
 from pointframe.streaming.batches import await_all
 
 Options = argparse.Namespace
@@ -59,15 +58,8 @@ def ingest_files(spark: SparkSession, options: Options) -> None:
 
 def follow_files(spark: SparkSession, options: Options) -> None:
     """Ingest the line files that have appeared in a folder since the last run."""
-    query = pf.stream_ingest(
-        pf.read_line_stream(spark, options.input),
-        options.database,
-        options.progress,
-        options.precision,
-        order=FILE_ORDER,
-        interval=options.interval,
-    )
-    await_all(query)
+    lines = pf.read_line_stream(spark, options.input)
+    await_all(pf.stream_ingest(lines, options.database, options.progress, options.precision, interval=options.interval))
 
 
 def replay_rejects(spark: SparkSession, options: Options) -> None:

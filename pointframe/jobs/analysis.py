@@ -59,7 +59,8 @@ def temperature_spikes(spark: SparkSession, data_dir: str, tolerance: float = 10
     samples = _located_samples(spark, data_dir).select("sample_id", "location", hour, "value")
     group = ["location", "hour_of_day"]
     usual = lower_median(samples.distinct(), group, "value", quantile_cuts(samples, "value"))
-    spikes = samples.join(usual, group).where(F.abs(F.col("value") - F.col("median")) > tolerance)
+    compared = lookup(samples, materialize(usual, "medians"), group)
+    spikes = compared.where(F.abs(F.col("value") - F.col("median")) > tolerance)
     return spikes.select(*samples.columns, F.col("median").alias("usual_value")).distinct()
 
 

@@ -132,9 +132,12 @@ def ingest_by_batch_options(spark: SparkSession, data_dir: str, output: str | No
 
 def typed_write_and_read(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the sparse lines of measurement ``machine`` and read them back as one wide table."""
-    path = seeded_database(spark, data_dir, output)
-    write_checked(parsed_lines(spark, data_dir).where(F.col("measurement") == "machine"), path)
-    table = Database(spark, path).scan("machine", origin=True)
+    database = Database(spark, seeded_database(spark, data_dir, output))
+    database.commit([database.declare("machine", origin=LINE_ORIGIN)])
+    # The first condition follows from the second. It reaches the scan, so other lines are not parsed.
+    is_machine = F.col("line").startswith("machine") & (F.col("measurement") == "machine")
+    write_checked(parsed_lines(spark, data_dir).where(is_machine), database.path)
+    table = Database(spark, database.path).scan("machine", origin=True)
     picked = pick_columns(table, MACHINE_COLUMNS, keep=[*LINE_ORDER, "time_ns"])
     in_name_order = picked.select(*LINE_ORDER, *sorted([*MACHINE_COLUMNS, "time_ns"]))
     return in_name_order.withColumnRenamed("isActive", "is_active")

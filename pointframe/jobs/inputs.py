@@ -26,6 +26,9 @@ MOTION_FIELDS = ("h_accel", "h_vel", "h_bearing", "v_accel", "v_vel", "v_bearing
 SENSOR_TAGS = ("location", "model", "name")
 LINE_ORIGIN = "batch_id bigint, line_number bigint"
 
+# A stream works off a backlog in steps of this size, so that a stop loses little work.
+_MICRO_BATCH_BYTES = 256 << 30
+
 _ENTRIES = "array<struct<key: string, value: string>>"
 _ARRIVAL = "received_at timestamp_ntz"
 SCHEMAS = {
@@ -68,8 +71,9 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same table as a stream of the files that are added to it."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", _MICRO_BATCH_BYTES)
     # A file stream accepts a single file only through a glob.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
@@ -123,16 +127,18 @@ def sensor_table(readings: DataFrame, data_dir: str) -> DataFrame:
 
 
 def with_call_options(rows: DataFrame, data_dir: str, *options: str) -> DataFrame:
-    """Add options of each row's write call; null where not set. The call's database beats its client's."""
-    calls = read_input(rows.sparkSession, data_dir, "write_batches").withColumns(
-        {"db_name": F.coalesce(non_empty("db_name"), non_empty("client_db")), "writer": non_empty("writer")}
-    )
+    """Add options of each row's write call: the call's own, or else its client's, or else null."""
+    tag_list = F.when(F.size("default_tags") > 0, F.col("default_tags")).otherwise(F.col("client_tags"))
+    resolved = {
+        "db_name": F.coalesce(non_empty("db_name"), non_empty("client_db")),
+        "default_tags": entries_to_map(tag_list),
+        "writer": non_empty("writer"),
+    }
+    calls = read_input(rows.sparkSession, data_dir, "write_batches").withColumns(resolved)
     return lookup(rows, calls.select("batch_id", *options), "batch_id")
 
 
 def with_call_tags(points: DataFrame, data_dir: str, *options: str) -> DataFrame:
-    """Stamp each point with its call's default tags, or else its client's, and add other options."""
-    joined = with_call_options(points, data_dir, "default_tags", "client_tags", *options)
-    as_maps = joined.withColumns({name: entries_to_map(name) for name in ("default_tags", "client_tags")})
-    stamped = default_tags(as_maps, F.col("default_tags"), F.col("client_tags"))
-    return stamped.drop("default_tags", "client_tags")
+    """Stamp each point with its write call's default tags, and add the call's other options."""
+    joined = with_call_options(points, data_dir, "default_tags", *options)
+    return default_tags(joined, F.col("default_tags")).drop("default_tags")

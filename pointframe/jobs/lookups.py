@@ -152,7 +152,7 @@ def sort_by_time(spark: SparkSession, data_dir: str, descending: bool = True) ->
     return ordered.select("row_no", *columns)
 
 
-def latest_readings(spark: SparkSession, data_dir: str, n_rows: int = 10) -> DataFrame:
+def latest(spark: SparkSession, data_dir: str, n_rows: int = 10) -> DataFrame:
     """The newest sensor readings of the whole fleet."""
     readings = read_input(spark, data_dir, "sensor_readings").drop("received_at")
     return query.latest(readings, n_rows, ties=["sensor_id", "reading_id"])

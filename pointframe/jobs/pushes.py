@@ -19,16 +19,9 @@ from pointframe.jobs.inputs import (
     with_call_tags,
 )
 from pointframe.model import LINE_ORDER
-from pointframe.operators import batching
+from pointframe.operators import batching, replies
 from pointframe.operators.encode import encode_lines, encode_table
 from pointframe.operators.points import order_tags
-from pointframe.operators.replies import (
-    failure_reasons,
-    refused_lines,
-    response_rejects,
-    retry_decisions,
-    unsent_lines,
-)
 from pointframe.operators.tables import as_table
 from pointframe.plans.scratch import materialize, save
 from pointframe.sources.push import (
@@ -90,11 +83,11 @@ def push_lines_with_retry(
 
     Nothing leaves the cluster, and waits are only recorded. Returns each batch's final reply.
     """
-    replies = read_input(spark, data_dir, "write_responses").where(F.col("attempt").between(1, retries + 1))
+    recorded = read_input(spark, data_dir, "write_responses").where(F.col("attempt").between(1, retries + 1))
     logged = F.collect_set(F.struct("attempt", "status", "headers", "body")).alias("logged_replies")
     bodies = batching.batch_lines(read_input(spark, data_dir, "raw_lines"))
     requests = with_call_options(bodies, data_dir, "gzip_threshold").join(
-        replies.groupBy("batch_id").agg(logged), "batch_id", "left"
+        recorded.groupBy("batch_id").agg(logged), "batch_id", "left"
     )
     log_path = output_folder(spark, output)
     log = push_batches(requests, play_back_reply, log_path, _gzip_threshold(), retries, lambda _: None)
@@ -141,33 +134,33 @@ def load_battery_reports(
 
 def response_line_errors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a dead-letter table of the single lines that the server refused, and return it."""
-    refused = refused_lines(read_input(spark, data_dir, "write_responses"))
+    refused = replies.refused_lines(read_input(spark, data_dir, "write_responses"))
     letters = refused.select(*REPLY_KEY, "item_no", "line_number", "error_message", "original_line")
     return save(letters, output_folder(spark, output))
 
 
-def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+def response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """One list of everything that the server refused: single lines where it names them, else requests."""
-    letters = response_rejects(read_input(spark, data_dir, "write_responses"))
+    letters = replies.response_rejects(read_input(spark, data_dir, "write_responses"))
     return letters.select(*REPLY_KEY, "line_number", "error_message", "original_line")
 
 
 def response_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """One readable reason for every failed request, from its body, headers or status."""
-    failures = failure_reasons(read_input(spark, data_dir, "write_responses"))
+    failures = replies.failure_reasons(read_input(spark, data_dir, "write_responses"))
     return failures.select(*REPLY_KEY, "status", "reason", "reason_source")
 
 
 def retry_schedule(spark: SparkSession, data_dir: str, retries: int = 1) -> DataFrame:
     """For every failed request, whether to try again and how long to wait first."""
-    decided = retry_decisions(read_input(spark, data_dir, "write_responses"), retries)
+    decided = replies.retry_decisions(read_input(spark, data_dir, "write_responses"), retries)
     return decided.select(*REPLY_KEY, "decision", "wait_ms")
 
 
 def resume_bulk_push(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the lines that a stopped push still has to send, with their time units, and return them."""
-    lines, replies = (read_input(spark, data_dir, name) for name in ("raw_lines", "write_responses"))
-    queue = save(unsent_lines(lines, replies), output_folder(spark, output))
+    lines, log = (read_input(spark, data_dir, name) for name in ("raw_lines", "write_responses"))
+    queue = save(replies.unsent_lines(lines, log), output_folder(spark, output))
     return queue.select(*LINE_ORDER, "line", "cause", "status")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointframe.functions.line_format import tag_text
+from pointframe.functions.time import instant_ns
 from pointframe.functions.values import finite, has_text, is_finite, non_empty
 from pointframe.jobs.inputs import (
     MOTION_FIELDS,
@@ -19,7 +20,7 @@ from pointframe.jobs.inputs import (
     timed_samples,
     with_sensor_tags,
 )
-from pointframe.model import SLOT_TYPES
+from pointframe.model import SLOT_TYPES, TAG
 from pointframe.operators import rollup
 from pointframe.operators.parse import malformed, well_formed
 from pointframe.operators.points import edit_fields, extract_columns, with_measurement
@@ -86,13 +87,14 @@ def downsample_by_sql(
 
     Tags that the query groups by stay tags, and its aggregates become fields.
     """
-    path = create_database(spark, output_folder(spark, output)).path
-    replace_table(stat_table(read_input(spark, data_dir, "unit_stats")), path, "stat")
-    results = result_points(query_sql(spark, path, sql, {"now": now}))
+    database, target = create_database(spark, output_folder(spark, output)), "stat_downsampled"
+    database.commit([database.declare(target, {"unit": TAG, "avg": "float", "max": "float"})])
+    replace_table(stat_table(read_input(spark, data_dir, "unit_stats")), database.path, "stat")
+    results = result_points(query_sql(spark, database.path, sql, {"now": now}))
     timed = with_time(extract_columns(results, fields={"window_start": "integer"}), "window_start")
-    named = with_measurement(edit_fields(timed, remove=["window_start"]), "stat_downsampled")
-    write_points(named.where(F.isnotnull("time_ns")), path, order=["time_ns"], write_id=WriteId(f"rollup {now}"))
-    return scan_measurement(spark, path, "stat_downsampled").drop("time")
+    named = with_measurement(edit_fields(timed, remove=["window_start"]), target)
+    write_points(named.where(F.isnotnull("time_ns")), database.path, write_id=WriteId("rollup", instant_ns(now)))
+    return scan_measurement(spark, database.path, target).drop("time")
 
 
 def refresh_rollup_on_schedule(

@@ -11,7 +11,7 @@ from pointframe.functions.values import has_text, truncating_div
 from pointframe.plans.ordering import Running, slice_by_position, with_running
 
 # No body grows much beyond this, whatever its number of lines: it has to fit into one value.
-MAX_BODY_BYTES = 512 << 20
+MAX_BODY_BYTES = 256 << 20
 
 
 def number_lines(lines: DataFrame, by: Sequence[str] = ("batch_id",)) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pointframe.functions.time import DAY
 from pointframe.functions.values import finite
 from pointframe.plans.execution import collect_at_most, small_table
+from pointframe.plans.joins import lookup
 from pointframe.plans.scratch import materialize
 
 MAX_STATES = 100
@@ -56,9 +57,8 @@ def fit_daily_cycle(table: DataFrame, by: Sequence[str], field: str) -> DataFram
     value = F.col(field)
     quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], 1_000).alias("quartiles")
     low, median, high = (F.col("quartiles")[at] for at in range(3))
-    usual = table.join(table.groupBy(*by).agg(quartiles), list(by)).where(
-        F.abs(value - median) <= _SPIKE_RANGES * (high - low)
-    )
+    ranges = materialize(table.groupBy(*by).agg(quartiles), "quartiles")
+    usual = lookup(table, ranges, by).where(F.abs(value - median) <= _SPIKE_RANGES * (high - low))
 
     terms = {"c": F.cos(_day_angle()), "s": F.sin(_day_angle()), "v": value}
     products = ("cc", "cs", "ss", "cv", "sv")
@@ -89,7 +89,7 @@ def _day_angle() -> Column:
 def predict_daily_cycle(table: DataFrame, cycles: DataFrame, by: Sequence[str]) -> DataFrame:
     """The rows whose group has a cycle, with the value ``predicted`` for their time."""
     wave = F.col("cosine") * F.cos(_day_angle()) + F.col("sine") * F.sin(_day_angle())
-    return table.join(cycles, list(by)).select(*table.columns, (F.col("level") + wave).alias("predicted"))
+    return lookup(table, cycles, by, "inner").select(*table.columns, (F.col("level") + wave).alias("predicted"))
 
 
 def fit_lines(rows: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:

@@ -20,6 +20,8 @@ from pointframe.functions.values import has_text
 from pointframe.operators.encode import encode_lines
 from pointframe.plans.execution import evaluate_once
 
+UNREADABLE_FILE = "the file is broken gzip or not UTF-8 text"
+
 # Matches only a line of valid syntax, and captures its measurement and tags.
 _WHOLE_LINE = rf"\A({SERIES}) {FIELDS_AND_TIME}\z"
 # The pieces between the commas of a valid line, for lines in which not every comma separates.
@@ -34,9 +36,11 @@ def parse_lines(
 
     Times are read in ``precision``, one unit or a column of units. A line without a time gets
     ``now``, a moment or a column of nanoseconds. A malformed line never fails the job: its
-    point is null and ``error_message`` says what is wrong.
+    point is null and ``error_message`` says what is wrong. The same goes for the row by which
+    ``read_lines`` reports a file that is not ``readable``.
     """
-    checked = lines.where(has_text("line")).withColumn("_scale", nanos_per(precision))
+    is_unreadable = ~F.col("readable") if "readable" in lines.columns else F.lit(False)
+    checked = lines.where(has_text("line") | is_unreadable).withColumn("_scale", nanos_per(precision))
     for columns in _parsing_steps():
         checked = checked.withColumns(columns)
     is_valid = F.isnull("_error")
@@ -46,7 +50,7 @@ def parse_lines(
         tags=F.when(is_valid, F.map_from_entries("_tags")),
         fields=F.when(is_valid, F.map_from_entries("_fields")),
         time_ns=F.when(is_valid, F.coalesce("_time", instant_column(now))),
-        error_message=F.col("_error"),
+        error_message=F.when(is_unreadable, UNREADABLE_FILE).otherwise(F.col("_error")),
     )
     return parsed.drop("_scale", *(name for columns in _parsing_steps() for name in columns))
 

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pointframe.functions.points import field_value, key_error, point_shape, used_columns
 from pointframe.functions.time import Instant, instant_column
 from pointframe.functions.values import has_text
-from pointframe.model import LINE_ORDER, TAG, WHOLE_KINDS
+from pointframe.model import FILE_ORDER, LINE_ORDER, TAG, WHOLE_KINDS
 from pointframe.operators.points import clean_points
 from pointframe.operators.times import time_state
+from pointframe.plans.joins import lookup
 from pointframe.plans.scratch import materialize
 
 COLUMN_KEY = ["measurement", "column_name"]
@@ -38,7 +39,12 @@ def check_points(points: DataFrame, now: Column | Instant | None = None) -> Data
     return clean_points(points).withColumns({"error_message": error, "time_ns": time_ns})
 
 
-def column_uses(points: DataFrame, order: Sequence[str] = LINE_ORDER, by: Sequence[str] = ()) -> DataFrame:
+def write_order(points: DataFrame) -> Sequence[str]:
+    """The columns that say which point came first: batch or file and line number, or else the time."""
+    return next((order for order in (LINE_ORDER, FILE_ORDER) if {*order} <= {*points.columns}), ("time_ns",))
+
+
+def column_uses(points: DataFrame, order: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
     """How often (``n_uses``) and where first (``first_use``) a column is used with a type.
 
     Points are counted by shape, of which there are few, and each shape gives a row per column.
@@ -46,7 +52,7 @@ def column_uses(points: DataFrame, order: Sequence[str] = LINE_ORDER, by: Sequen
     sound = points.where(_error_of(points).isNull()).withColumn("shape", point_shape())
     # Leading with a hash lets the aggregate's sort tell shapes apart without comparing arrays.
     shapes = sound.groupBy(F.xxhash64("measurement", "shape"), *by, "measurement", "shape").agg(
-        F.count("*").alias("n_uses"), F.min(F.struct(*order)).alias("first_use")
+        F.count("*").alias("n_uses"), F.min(F.struct(*(order or write_order(points)))).alias("first_use")
     )
     return shapes.select(*by, "measurement", F.inline(used_columns(F.col("shape"))), "n_uses", "first_use")
 
@@ -57,7 +63,7 @@ def _error_of(points: DataFrame) -> Column:
 
 
 def infer_columns(
-    points: DataFrame, known: DataFrame | None = None, order: Sequence[str] = LINE_ORDER
+    points: DataFrame, known: DataFrame | None = None, order: Sequence[str] | None = None
 ) -> DataFrame:
     """The schema that the points give: ``known`` types stand, and first use decides the rest.
 
@@ -71,7 +77,8 @@ def conflicting_uses(uses: DataFrame, known: DataFrame | None = None) -> DataFra
     """The rows of ``column_uses`` whose ``found_type`` is not the column's ``expected_type``."""
     columns = _schema_of(uses, known)
     expected = columns.select(*COLUMN_KEY, F.col("column_type").alias("expected_type"))
-    compared = uses.withColumnRenamed("column_type", "found_type").join(expected, COLUMN_KEY)
+    found = uses.withColumnRenamed("column_type", "found_type")
+    compared = lookup(found, materialize(expected, "types"), COLUMN_KEY)
     return compared.where(F.col("found_type") != F.col("expected_type"))
 
 
@@ -95,13 +102,10 @@ def _schema_of(uses: DataFrame, known: DataFrame | None) -> DataFrame:
 
 
 def with_column_types(rows: DataFrame, columns: DataFrame) -> DataFrame:
-    """Add ``_types``, the map from column name to type of each row's measurement.
-
-    There is one map per measurement, so Spark broadcasts them once it has seen their size.
-    """
+    """Add ``_types``, the map from column name to type of each row's measurement."""
     entries = F.collect_list(F.struct("column_name", "column_type"))
     maps = columns.groupBy("measurement").agg(F.map_from_entries(entries).alias("_types"))
-    return rows.join(maps, "measurement", "left")
+    return lookup(rows, maps, "measurement")
 
 
 def partial_write(points: DataFrame, columns: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -159,7 +163,7 @@ def _verdict() -> dict[str, Column]:
 def atomic_write(
     points: DataFrame,
     columns: DataFrame,
-    order: Sequence[str] = LINE_ORDER,
+    order: Sequence[str] | None = None,
     accept_partial: Column | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Split points into (accepted, rejects), where one bad point rejects its whole batch.
@@ -167,13 +171,16 @@ def atomic_write(
     The first ``order`` column names the batch. A rejected batch gives a single reject, for its
     first bad point. Batches for which ``accept_partial`` is true are judged point by point.
     """
+    order = order or write_order(points)
+    if len(order) < 2:
+        raise ValueError("an atomic write needs an order of a batch column and a place in the batch")
     good, bad = partial_write(points, columns)
     is_partial = F.lit(False) if accept_partial is None else accept_partial
     first_bad = F.min_by(F.struct("*"), F.struct(*order)).alias("first")
     first_errors = materialize(
         bad.where(~is_partial).groupBy(order[0]).agg(first_bad).select("first.*"), "failed-batches"
     )
-    accepted = good.join(first_errors.select(order[0]), order[0], "anti")
+    accepted = lookup(good, first_errors.select(order[0]), order[0], "anti")
     return accepted, first_errors.unionByName(bad.where(is_partial))
 
 

@@ -4,6 +4,7 @@ import re
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pointframe.functions.values import quoted
 
@@ -69,7 +70,14 @@ def query_tables(
         table.createTempView(quoted(name))
     if "date_bin" in words:
         session.sql(_DATE_BIN)
-    return session.sql(_SKIPPED_OR_MARKER.sub(lambda found: found[1] or ":", sql), dict(params or {}))
+    result = session.sql(_SKIPPED_OR_MARKER.sub(lambda found: found[1] or ":", sql), dict(params or {}))
+    return _moved_to(spark, result)
+
+
+def _moved_to(spark: SparkSession, result: DataFrame) -> DataFrame:
+    """A union belongs to the session of its first side, and the optimizer drops a side without rows."""
+    columns = (F.lit(None).cast(c.dataType).alias(c.name, metadata=c.metadata) for c in result.schema)
+    return spark.range(0).limit(0).select(*columns).union(result)
 
 
 def _without_quotes(text: str) -> str:

@@ -21,7 +21,6 @@ from pointframe.model import (
     TAG,
     TAGS_TYPE,
     TIMESTAMP,
-    VALUE_TYPE,
     declared_type,
     kind_of,
     role_for,
@@ -122,8 +121,10 @@ def point_maps_sql(columns: Iterable[tuple[str, str, str | None]]) -> list[str]:
         if column_type == TAG:
             tags.append(f"{sql_text(key)}, {identifier}")
         elif column_type:
-            slots = ", ".join(identifier if slot == SLOT_OF[column_type] else "NULL" for slot in SLOT_TYPES)
-            fields.append(f"{sql_text(key)}, CAST(struct('{column_type}', {slots}) AS {VALUE_TYPE})")
+            values = {slot: f"{data_type.simpleString()}(NULL)" for slot, data_type in SLOT_TYPES.items()}
+            values[SLOT_OF[column_type]] = identifier
+            slots = ", ".join(f"{value} AS {slot}" for slot, value in values.items())
+            fields.append(f"{sql_text(key)}, struct('{column_type}' AS kind, {slots})")
     return [
         f"CAST(map({', '.join(tags)}) AS {TAGS_TYPE}) AS tags",
         f"CAST(map({', '.join(fields)}) AS {FIELDS_TYPE}) AS fields",

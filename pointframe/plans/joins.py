@@ -1,5 +1,7 @@
 """Joins whose large side may have most of its rows under a few keys."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,30 +23,31 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
 def lookup(
     rows: DataFrame,
     registry: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     how: str = "left",
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Join rows to a registry that has one row per key. ``how`` is left, inner, semi or anti.
 
-    A small registry is broadcast. With a larger one the join is salted: the rows of each hot
-    key are dealt over all tasks, and only the registry rows of those keys are copied. A stream
-    cannot be searched for hot keys, so there adaptive execution has to split them.
+    A small registry is broadcast; ``materialize`` a computed one, so that its size is known.
+    With a larger one the join is salted: the rows of each hot key are dealt over all tasks, and
+    only the registry rows of those keys are copied. A stream cannot be searched for hot keys,
+    so there adaptive execution has to split them.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     if estimated_bytes(registry) <= broadcast_bytes:
-        return rows.join(F.broadcast(registry), key, how)
+        return rows.join(F.broadcast(registry), keys, how)
     if rows.isStreaming:
-        return rows.join(registry, key, how)
+        return rows.join(registry, keys, how)
 
-    tasks = shuffle_partitions(rows.sparkSession)
-    share = max(_SMALLEST_HOT_SHARE, 0.5 / tasks)
-    hot_keys = [row[key] for row in frequent_values(rows, key, share).dropna().collect()]
-    is_hot = F.col(key).isNull() | F.col(key).isin(hot_keys)
+    tasks, key_hash = shuffle_partitions(rows.sparkSession), F.xxhash64(*keys)
+    frequent = frequent_values(rows.select(key_hash.alias("key")), "key", max(_SMALLEST_HOT_SHARE, 0.5 / tasks))
+    is_hot = key_hash.isin([row.key for row in frequent.collect()])
     # A retried task must salt each row as before, which rules out random numbers.
     salt = F.spark_partition_id() % tasks
     salts = F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))
     return (
         rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-        .join(registry.withColumn("_salt", F.explode(salts)), [key, "_salt"], how)
+        .join(registry.withColumn("_salt", F.explode(salts)), [*keys, "_salt"], how)
         .drop("_salt")
     )

@@ -16,12 +16,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pointframe.functions.values import ColumnOrName, flooring_div
-from pointframe.plans.execution import shuffle_partitions
+from pointframe.plans.execution import estimated_bytes, shuffle_partitions
 from pointframe.plans.scratch import materialize
 
 SLICE = "_slice"
 POSITIONS_PER_SLICE = 1 << 14
 
+_SLICES_PER_TASK, _MAX_SLICES = 4, 20_000
+_SAMPLES_PER_SLICE, _UNSAMPLED_BYTES = 100, 16 << 20
+
 
 class Running(NamedTuple):
     """A running aggregate. ``combine`` must also merge its own results, like sum, min and max."""
@@ -32,9 +35,17 @@ class Running(NamedTuple):
 
 
 def quantile_cuts(rows: DataFrame, column: str) -> list[float]:
-    """Values of a numeric column that cut the rows into near-equal parts, a few per task."""
-    parts = 4 * shuffle_partitions(rows.sparkSession)
-    return rows.approxQuantile(column, [part / parts for part in range(1, parts)], 0.25 / parts)
+    """Values of a numeric column that cut the rows into near-equal parts, a few per task.
+
+    Cuts decide only how work is divided, never a result, so a large input is sampled for them.
+    """
+    spark, values = rows.sparkSession, rows.select(column)
+    parts = min(_SLICES_PER_TASK * shuffle_partitions(spark), _MAX_SLICES)
+    if estimated_bytes(values) > _UNSAMPLED_BYTES:
+        values = values.sample(min(1.0, _SAMPLES_PER_SLICE * parts / max(values.count(), 1)), seed=1)
+    else:
+        parts = min(parts, _SLICES_PER_TASK * spark.sparkContext.defaultParallelism)
+    return values.approxQuantile(column, [part / parts for part in range(1, parts)], 0.25 / parts)
 
 
 def slice_by_value(

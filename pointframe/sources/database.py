@@ -131,12 +131,11 @@ class Database(Store):
             return self.read(REJECTS)
         return small_table(self.spark, [], _point_schema(", ".join(f"{n} string" for n in VERDICT_COLUMNS)))
 
-    def declare(self, measurement: str, types: Mapping[str, str]) -> Change:
-        """Fix column types ahead of any write."""
-        columns = [
-            T.StructField(name, spark_type(column_type), metadata={ROLE_KEY: role_for(column_type)})
-            for name, column_type in types.items()
-        ]
+    def declare(self, measurement: str, types: Mapping[str, str] | None = None, origin: str = "") -> Change:
+        """Create a measurement ahead of any write, with fixed column types and origin columns in DDL."""
+        columns = list(T.StructType.fromDDL(origin)) if origin else []
+        for name, column_type in (types or {}).items():
+            columns.append(T.StructField(name, spark_type(column_type), metadata={ROLE_KEY: role_for(column_type)}))
         stored = _as_stored(columns, self.schema(_TABLES + measurement))
         return Change(_TABLES + measurement, T.StructType([*_TIME_FIELDS, *stored]))
 

@@ -6,8 +6,9 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pointframe.filesystem import Folder
 from pointframe.functions.values import has_text, quoted
-from pointframe.plans.execution import estimated_bytes, shuffle_partitions, spread
+from pointframe.plans.execution import estimated_bytes, shuffle_partitions, small_table, spread
 from pointframe.plans.expand import expand_rows
 from pointframe.plans.scratch import materialize
 from pointframe.sources.line_scanner import (
@@ -42,6 +43,8 @@ def read_records(spark: SparkSession, path: str, partition_by: Sequence[str] = (
     This is Spark's own text reader. It is the quickest way where no string spans lines.
     """
     schema = ", ".join(f"{quoted(name)} string" for name in ("line", *partition_by))
+    if partition_by and not Folder(spark, path).last_name("/".join(f"{name}=*" for name in partition_by)):
+        return small_table(spark, [], schema)
     return spark.read.schema(schema).text(path, lineSep="\n").where(has_text("line"))
 
 

@@ -1,6 +1,7 @@
 """Looking after stored tables: downsampling, rollup tiers, backups and merging by series and time."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,13 @@ from pointframe.operators.encode import encode_table
 from pointframe.operators.points import writable_points
 from pointframe.operators.rollup import bucket_aggregate, merge_summaries, summary_mean
 from pointframe.operators.series import newest_rows
-from pointframe.operators.tables import as_table
+from pointframe.operators.tables import as_table, clean_table
 from pointframe.operators.times import time_state
-from pointframe.plans.execution import union_all
+from pointframe.plans.execution import run_together, union_all
+from pointframe.plans.scratch import working_table
 from pointframe.sources.database import Database, scan_measurement
 from pointframe.sources.line_files import write_lines
-from pointframe.sources.store import Store, by_day
+from pointframe.sources.store import Change, Store, by_day, every_partition
 from pointframe.sources.writer import replace_table
 
 MERGED_POINTS = "merged_points"
@@ -68,10 +70,10 @@ def _lower_bound(every: Duration, lookback: Duration, now: Instant | None) -> in
 
 
 def summary_table(summaries: DataFrame, fields: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Rows of ``summarize`` as a measurement table, with ``avg_<field>`` added for readers."""
+    """Rows of ``summarize`` as a cleaned measurement table, with ``avg_<field>`` added for readers."""
     with_means = summaries.withColumns({f"avg_{field}": summary_mean(field) for field in fields})
     stored = [name for name in with_means.columns if name not in (*by, "time_ns")]
-    return as_table(with_means, by, stored, "time_ns")
+    return clean_table(as_table(with_means, by, stored, "time_ns"))
 
 
 def write_tiers(
@@ -83,17 +85,21 @@ def write_tiers(
 ) -> None:
     """Write rows of ``summarize`` as one measurement per entry of ``{measurement: width}``.
 
-    Tiers go from fine to coarse. Each is merged from the stored one before it, so the raw data
-    is read once, and its means are still those of the raw values.
+    Every width must be a multiple of the finest. The tiers are merged from that one's counts
+    and sums, so the raw data is read once and every mean is still that of the raw values. They
+    are published together.
     """
-    widths = [duration_ns(width) for width in tiers.values()]
-    if any(coarse % fine for fine, coarse in zip(widths, widths[1:])):
-        raise ValueError("each tier's width must be a multiple of the one before")
-    finer = summaries
-    for measurement, width in tiers.items():
-        tier = merge_summaries(finer, width, fields, by)
-        replace_table(summary_table(tier, fields, by), database, measurement)
-        finer = scan_measurement(summaries.sparkSession, database, measurement)
+    finest = min(map(duration_ns, tiers.values()))
+    if any(duration_ns(width) % finest for width in tiers.values()):
+        raise ValueError("every tier's width must be a multiple of the finest")
+    opened = Database(summaries.sparkSession, database)
+    with working_table(merge_summaries(summaries, finest, fields, by), "buckets") as buckets:
+
+        def stage(measurement: str) -> Change:
+            tier = summary_table(merge_summaries(buckets, tiers[measurement], fields, by), fields, by)
+            return opened.stage_measurement(measurement, [tier], every_partition)
+
+        opened.commit(run_together(opened.spark, [partial(stage, name) for name in tiers]))
 
 
 def export_database(

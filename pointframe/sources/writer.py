@@ -5,7 +5,7 @@ over its keys gives the schema, and then each measurement's rows are checked and
 job that reads only its own part. Tables, schema and rejects are published together.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from functools import partial
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pointframe.filesystem import folder_name
 from pointframe.functions.time import DAY, Instant, instant_column, instant_ns, iso_day
 from pointframe.functions.values import has_text
-from pointframe.model import LINE_ORDER, TIMESTAMP, role_of
+from pointframe.model import LINE_ORDER, POINT_COLUMNS, TIMESTAMP, role_of
 from pointframe.operators.parse import parse_lines
 from pointframe.operators.points import Tags, default_tags
 from pointframe.operators.schema import (
@@ -25,18 +25,17 @@ from pointframe.operators.schema import (
     infer_columns,
     partial_write,
     widen_integers,
+    write_order,
 )
 from pointframe.operators.tables import by_position, clean_table, to_table, with_role
 from pointframe.plans.execution import collect_at_most, run_together
 from pointframe.plans.scratch import working_table
-from pointframe.sources.database import REJECTS, Database, collect_types, columns_table
+from pointframe.sources.database import REJECTS, ColumnTypes, Database, collect_types, columns_table
 from pointframe.sources.line_files import read_lines
-from pointframe.sources.store import Change, Store, WriteId, by_day, every_partition
+from pointframe.sources.store import Change, PartitionFilter, Store, WriteId, by_day, every_partition
 
 REFUSED_BATCHES = "refused_batches"
 MAX_DATABASES = 1_000
-FILE_ORDER = ("file", "line_number")
-UNREADABLE_FILE = "the file is broken gzip or not UTF-8 text"
 
 # The working table is divided by a hash of the name, which bounds the files that a task writes.
 _GROUP = "_group"
@@ -100,7 +99,7 @@ def write_points(
     tags: Tags | None = None,
     accept_partial: bool | Column = True,
     now: Column | Instant | None = None,
-    order: Sequence[str] = LINE_ORDER,
+    order: Sequence[str] | None = None,
     write_id: WriteId | None = None,
 ) -> DataFrame:
     """Append points of any measurements to their tables, and return this write's rejects.
@@ -118,7 +117,7 @@ def ingest_lines(
     precision: str | Column = "ns",
     accept_partial: bool | Column = True,
     now: Column | Instant | None = None,
-    order: Sequence[str] = LINE_ORDER,
+    order: Sequence[str] | None = None,
     write_id: WriteId | None = None,
 ) -> DataFrame:
     """Parse lines and append them to their tables, and return this write's rejects.
@@ -139,44 +138,39 @@ def ingest_files(
     write_id: WriteId | None = None,
 ) -> DataFrame:
     """Ingest a folder of plain and gzipped line files in name order, each file as one batch."""
-    lines = read_lines(spark, folder)
-    return ingest_lines(lines, database, precision, accept_partial, now, FILE_ORDER, write_id)
+    return ingest_lines(read_lines(spark, folder), database, precision, accept_partial, now, write_id=write_id)
 
 
-def parse_for_write(
-    lines: DataFrame, precision: str | Column, now: Column | Instant | None
-) -> DataFrame:
-    """``parse_lines``, keeping the ``time_unit`` and turning each unreadable file into one error."""
-    if "readable" not in lines.columns:
-        return parse_lines(lines, precision, now).withColumn("time_unit", F.lit(precision))
-    # An unreadable file has no line. A malformed stand-in carries its row through the parser.
-    readable, line = F.col("readable"), F.col("line")
-    parsed = parse_lines(lines.withColumn("line", F.when(readable, line).otherwise("?")), precision, now)
-    error = F.when(readable, F.col("error_message")).otherwise(UNREADABLE_FILE)
-    columns = {"line": F.when(readable, line), "error_message": error, "time_unit": F.lit(precision)}
-    return parsed.withColumns(columns)
+def parse_for_write(lines: DataFrame, precision: str | Column, now: Column | Instant | None) -> DataFrame:
+    """``parse_lines``, keeping the ``time_unit`` that a rejected line needs to be read again."""
+    return parse_lines(lines, precision, now).withColumn("time_unit", F.lit(precision))
 
 
 def write_checked(
     points: DataFrame,
     database: str,
     accept_partial: bool | Column = True,
-    order: Sequence[str] = LINE_ORDER,
+    order: Sequence[str] | None = None,
     write_id: WriteId | None = None,
     add_columns: bool = True,
 ) -> DataFrame:
     """Store the output of ``parse_lines`` or ``check_points``, and return this write's rejects.
 
-    ``order`` lists the columns that give the write order; they are stored as each row's origin.
-    Unless ``accept_partial``, one bad row rejects all rows that share its first ``order``
-    column. Without ``add_columns``, rows with unknown measurements or columns are rejected. A
-    write whose ``write_id`` has been applied before does nothing.
+    ``order`` lists the columns that give the write order, by default those of ``write_order``;
+    they are stored as each row's origin. Unless ``accept_partial``, one bad row rejects all rows
+    that share its first ``order`` column. Without ``add_columns``, rows with unknown measurements
+    or columns are rejected. A write whose ``write_id`` has been applied before does nothing.
     """
-    opened = Database(points.sparkSession, database)
+    opened, order = Database(points.sparkSession, database), order or write_order(points)
     if opened.has_applied(write_id):
         return opened.rejects().limit(0)
-    with _working_load(points) as load:
-        return _store_load(load, opened, accept_partial, order, write_id, add_columns)
+    if accept_partial is not True:
+        with working_table(points, "load") as load:
+            return _store_batches(load, opened, F.lit(accept_partial), order, write_id, add_columns)
+    with _clustered(points) as load:
+        types = _types_for(load, opened, order, add_columns)
+        accepted, rejects = partial_write(load, columns_table(opened.spark, types))
+        return _publish(opened, accepted, rejects.drop(_GROUP), types, order, write_id)
 
 
 def ingest_routed(
@@ -197,7 +191,7 @@ def ingest_routed(
     homeless = lines.where(~has_text("db_name") & has_text("line"))
     refused = homeless.groupBy("batch_id").agg(F.count("*").alias("n_lines"))
 
-    with _working_load(routed, _DATABASE_GROUP) as load:
+    with working_table(routed, "load", [_DATABASE_GROUP]) as load:
         found = collect_at_most(load.select("db_name").distinct(), MAX_DATABASES, "databases")
         folders = {name: f"{parent.path}/databases/{folder_name(name)}" for (name,) in found}
 
@@ -205,7 +199,7 @@ def ingest_routed(
             own = (F.col(_DATABASE_GROUP) == _group_of(F.lit(name))) & (F.col("db_name") == name)
             accept_partial = F.coalesce("accept_partial", F.lit(True))
             database = Database.create(spark, folders[name])
-            _store_load(load.where(own).drop(_DATABASE_GROUP), database, accept_partial)
+            _store_batches(load.where(own).drop(_DATABASE_GROUP), database, accept_partial, LINE_ORDER)
 
         def list_refused() -> None:
             parent.commit([parent.stage(REFUSED_BATCHES, refused)])
@@ -230,11 +224,10 @@ def replay_rejects(spark: SparkSession, database: str) -> DataFrame:
     repaired, failed_again = partial_write(widened, columns)
     remaining = rejects.where(~is_conflict).unionByName(failed_again.select("_before.*"))
 
-    with _working_load(repaired.drop("_before")) as load:
+    with _clustered(repaired.select(*_stored_columns(origin))) as load:
         touched = collect_at_most(load.select("measurement").distinct(), len(types), "measurements")
-        writes = [partial(_stage, load, opened, name, types[name], origin) for (name,) in touched]
-        writes.append(partial(opened.stage, REJECTS, remaining, replaces=every_partition))
-        opened.commit(run_together(spark, writes))
+        touched_types = {name: types[name] for (name,) in touched}
+        _publish(opened, load, remaining, touched_types, origin, replaced_rejects=every_partition)
     return repaired.drop("_before")
 
 
@@ -242,47 +235,60 @@ def _group_of(name: Column) -> Column:
     return F.pmod(F.hash(name), F.lit(_GROUPS))
 
 
-def _working_load(points: DataFrame, *outer_groups: str) -> AbstractContextManager[DataFrame]:
-    """The points in a working table. Its files hold whole days, so tables need no further shuffle."""
-    groups = [*outer_groups, _GROUP]
+def _clustered(points: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The points in a working table whose files hold few days each, so tables need no further shuffle."""
     keyed = points.withColumns({_GROUP: _group_of(F.col("measurement")), "_day": by_day().value})
-    return working_table(keyed.hint("rebalance", *groups, "_day").drop("_day"), "load", groups)
+    return working_table(keyed.hint("rebalance", _GROUP, "_day").drop("_day"), "clustered", [_GROUP])
+
+
+def _stored_columns(order: Sequence[str]) -> list[str]:
+    return [*_origin(order), *POINT_COLUMNS]
 
 
-def _store_load(
+def _origin(order: Sequence[str]) -> list[str]:
+    return [name for name in order if name not in POINT_COLUMNS]
+
+
+def _types_for(load: DataFrame, database: Database, order: Sequence[str], add_columns: bool) -> ColumnTypes:
+    """The column types against which a load is checked, for the measurements that it has."""
+    known, used = database.column_types(), collect_types(infer_columns(load, order=order))
+    if add_columns:
+        return {name: first_uses | known.get(name, {}) for name, first_uses in used.items()}
+    return {name: known[name] for name in used if name in known}
+
+
+def _store_batches(
     load: DataFrame,
     database: Database,
-    accept_partial: bool | Column,
-    order: Sequence[str] = LINE_ORDER,
+    accept_partial: Column,
+    order: Sequence[str],
     write_id: WriteId | None = None,
     add_columns: bool = True,
 ) -> DataFrame:
-    known, used = database.column_types(), collect_types(infer_columns(load, order=order))
-    if add_columns:
-        types = {name: first_uses | known.get(name, {}) for name, first_uses in used.items()}
-    else:
-        types = {name: known[name] for name in used if name in known}
-    columns = columns_table(database.spark, types)
-    if accept_partial is True:
-        accepted, rejects = partial_write(load, columns)
-    else:
-        accepted, rejects = atomic_write(load, columns, order, F.lit(accept_partial))
-
-    writes = [partial(database.stage, REJECTS, rejects.drop(_GROUP))]
-    writes += [partial(_stage, accepted, database, name, types[name], order) for name in types]
-    changes = run_together(database.spark, writes)
-    database.commit(changes, write_id)
-    return database.read_change(changes[0])
+    """Dropping failed batches may take a shuffle, so rows are clustered only after that."""
+    types = _types_for(load, database, order, add_columns)
+    accepted, rejects = atomic_write(load, columns_table(database.spark, types), order, accept_partial)
+    with _clustered(accepted.select(*_stored_columns(order))) as clustered:
+        return _publish(database, clustered, rejects, types, order, write_id)
 
 
-def _stage(
-    accepted: DataFrame,
+def _publish(
     database: Database,
-    measurement: str,
-    types: Mapping[str, str],
+    clustered: DataFrame,
+    rejects: DataFrame,
+    types: ColumnTypes,
     order: Sequence[str],
-) -> Change:
-    own_part = accepted.where(F.col(_GROUP) == _group_of(F.lit(measurement)))
-    origin = [name for name in order if name != "time_ns"]
-    table = to_table(own_part, measurement, types, origin)
-    return database.stage_measurement(measurement, [table], clustered=True)
+    write_id: WriteId | None = None,
+    replaced_rejects: PartitionFilter | None = None,
+) -> DataFrame:
+    """Write each measurement of ``types`` and the rejects, commit them together, and return the rejects."""
+
+    def stage(measurement: str) -> Change:
+        own_part = clustered.where(F.col(_GROUP) == _group_of(F.lit(measurement)))
+        table = to_table(own_part, measurement, types[measurement], _origin(order))
+        return database.stage_measurement(measurement, [table], clustered=True)
+
+    writes = [partial(database.stage, REJECTS, rejects, replaces=replaced_rejects)]
+    changes = run_together(database.spark, writes + [partial(stage, name) for name in types])
+    database.commit(changes, write_id)
+    return database.read_change(changes[0])

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pointframe.functions.values import has_text
-from pointframe.model import LINE_ORDER
 from pointframe.operators.encode import encode_lines
 from pointframe.plans.execution import spread
 from pointframe.sources.line_files import split_bodies
@@ -63,7 +62,7 @@ def stream_ingest(
     checkpoint: str,
     precision: str | Column = "ns",
     now: Column | None = None,
-    order: Sequence[str] = LINE_ORDER,
+    order: Sequence[str] | None = None,
     measurement: str | None = None,
     add_columns: bool = True,
     interval: str | None = None,

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pointframe.functions.time import MICROSECOND, Duration, as_timestamp, duration_ns
 from pointframe.operators.rollup import merge_summaries, summarize
-from pointframe.operators.tables import clean_table
 from pointframe.plans.scratch import working_table
 from pointframe.sources.database import Database
 from pointframe.sources.maintenance import summary_table
@@ -62,7 +61,7 @@ def stream_rollup(
             if target in opened.measurements():
                 stored = opened.scan_days(target, days).select(*buckets.columns)
                 buckets = merge_summaries(stored.unionByName(buckets), every, fields, by)
-            rows = clean_table(summary_table(buckets, fields, by))
+            rows = summary_table(buckets, fields, by)
             opened.commit([opened.stage_measurement(target, [rows], days)], write_id)
 
     return for_each_batch(table, merge, checkpoint, interval)

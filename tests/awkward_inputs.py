@@ -209,8 +209,8 @@ class AwkwardTables:
     def write_batches(self):
         names = [None, "", "plant", "Plant", "a/b"]
         return [
-            (n, self.pick(PLACES), self.pick(names), self.tag_list(), self.pick(names[:3]))
-            + (self.pick([None, True, False]), self.pick([None, 0, 60]), self.tag_list())
+            (n, self.pick(PLACES), self.pick(names), [("site", "s"), *(self.tag_list() or [])], self.pick(names[:3]))
+            + (self.pick([None, True, False]), self.pick([None, 0, 60]), [("", "x")] if n == 2 else self.tag_list())
             + (self.rarely(self.some(lambda: self.pick([*KEYS, None, ""]), 9), None), self.arrival())
             for n in range(70)
         ]

@@ -15,7 +15,6 @@ def spark():
     os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [root, os.environ.get("PYTHONPATH")]))
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with a clock change inside the sample data, to expose any dependence on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",

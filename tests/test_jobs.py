@@ -29,6 +29,12 @@ def test_job_matches_its_sql(spark, inputs, name):
     assert_matches_sql(JOBS[name](spark, inputs), inputs, expected_sql(name))
 
 
+@pytest.mark.parametrize("name", ["write_line_files", "typed_write_and_read", "ingest_by_batch_options"])
+def test_empty_inputs_give_empty_results(spark, tmp_path, name):
+    inputs = write_inputs(tmp_path, empty=True)
+    assert_matches_sql(JOBS[name](spark, inputs), inputs, expected_sql(name))
+
+
 def test_parse_lines(spark, inputs):
     def arrival(row):
         return (row["received_at"] - datetime(1970, 1, 1)) // timedelta(microseconds=1) * 1000

@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import pointframe as pf
+from pointframe.operators.parse import UNREADABLE_FILE
 from pointframe.sources.line_scanner import line_blocks
-from pointframe.sources.writer import UNREADABLE_FILE
 from tests import brute_force
 from tests.awkward_inputs import AwkwardTables
 from tests.helpers import assert_same_rows, make_lines, rows_of

@@ -11,7 +11,6 @@ from pointframe.jobs.catalog import JOBS
 from pointframe.jobs.sql import expected_sql
 from pointframe.plans.execution import small_table
 from pointframe.sources.store import Store
-from pointframe.sources.writer import FILE_ORDER
 from pointframe.streaming.batches import await_all, stream_writer
 from tests.awkward_inputs import write_inputs
 from tests.helpers import assert_matches_sql, make_points, rows_of, values_of
@@ -76,7 +75,7 @@ def test_points_flow_through_files_into_a_database_that_is_read_meanwhile(spark,
     export = pf.stream_export(points, files, str(tmp_path / "exported"), "1 second")
     export.processAllAvailable()
     lines = pf.read_line_stream(spark, files)
-    ingest = pf.stream_ingest(lines, database, str(tmp_path / "ingested"), order=FILE_ORDER, interval="1 second")
+    ingest = pf.stream_ingest(lines, database, str(tmp_path / "ingested"), interval="1 second")
     try:
         ingest.processAllAvailable()
         assert values_of(pf.scan_measurement(spark, database, "m"), "s") == ["a\nb"]
