@@ -105,7 +105,8 @@ def push(spark: SparkSession, options: Options) -> int:
     texts = lines.withColumn("line", F.when(F.col("readable"), F.col("line")).otherwise(unreadable))
     address = {"db_name": F.lit(options.database), "time_unit": F.lit(options.precision)}
     requests = pf.pack_lines(texts, options.max_lines).withColumns(address)
-    return _report_push(pf.push_batches(requests, _sender(options), options.log, retries=options.retries))
+    pace = {"retries": options.retries, "concurrency": options.concurrency}
+    return _report_push(pf.push_batches(requests, _sender(options), options.log, **pace))
 
 
 def load_batteries(spark: SparkSession, options: Options) -> int:
@@ -209,6 +210,7 @@ def _arguments() -> dict[str, dict]:
         "what": {"choices": ["columns", "rejects"]},
         "--atomic": {"action": "store_true", "help": "let one bad line reject its whole batch or file"},
         "--by": _NAMES | {"help": "a tag to keep"},
+        "--concurrency": {"type": int, "help": "the number of requests under way at once"},
         "--database": from_environment("DATABASE"),
         "--database-param": {"default": "db", "help": "the URL parameter that names the database"},
         "--dry-run": {"action": "store_true", "help": "build and log the requests without sending them"},
@@ -247,7 +249,7 @@ _COMMANDS: dict[Command, str] = {
     show: "database what --result",
     export: "database output --measurement --since --precision --gzip",
     compact: "database",
-    push: f"{_PUSH_ARGUMENTS} --precision",
+    push: f"{_PUSH_ARGUMENTS} --precision --concurrency",
     load_batteries: _PUSH_ARGUMENTS,
     extract: "location database sql since until output --every --param --language --role-key --role-prefix",
     run: "job data_dir --set --result",

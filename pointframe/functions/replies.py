@@ -30,7 +30,7 @@ LINE_ERROR_PHRASES = (
 )
 _ITEM_MEMBERS = ("error_message", "line_number", "original_line")
 
-# The headers that may hold a failure's reason, in order of preference.
+# The headers that may hold a failure's reason, in order of priority.
 ERROR_HEADERS = ("X-Platform-Error-Code", "X-Store-Error", "X-Database-Error")
 
 # HTTP/1.1 status phrases; newer Python versions know four of them by later names.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pointframe.functions.time import datetime_wide_nanos, unit_names
 from pointframe.jobs.inputs import output_folder, parsed_lines, raw_points, read_input
 from pointframe.model import LINE_ORDER
-from pointframe.operators.encode import encode_at_precisions, encode_lines, encode_table
+from pointframe.operators.encode import encode_at_precisions, encode_lines, encode_table, rewrite_lines
 from pointframe.operators.parse import audit_round_trip, malformed, parse_lines, well_formed
 from pointframe.operators.points import extract_columns
 from pointframe.operators.tables import as_table
@@ -107,13 +107,13 @@ def multiline_text_round_trip(
 def migrate_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rewrite lines of mixed units and spellings as canonical ones; malformed ones go to quarantine."""
     folder = output_folder(spark, output)
-    parsed = materialize(parsed_lines(spark, data_dir), "parsed")
-    rewritten = encode_lines(well_formed(parsed)).select(*LINE_ORDER, "line")
+    lines = materialize(rewrite_lines(parsed_lines(spark, data_dir)), "lines")
+    rewritten = well_formed(lines).select(*LINE_ORDER, "line")
     run_together(
         spark,
         [
             partial(write_lines, rewritten, f"{folder}/lines"),
-            partial(save, malformed(parsed), f"{folder}/quarantine"),
+            partial(save, malformed(lines), f"{folder}/quarantine"),
         ],
     )
     return rewritten

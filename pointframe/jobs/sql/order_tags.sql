@@ -1,7 +1,7 @@
 WITH {{points}},
 to_encode AS (
     SELECT point_id AS id, 'any' AS measurement, entries.*,
-           list_position(tag_order, column_name) AS preference
+           list_position(tag_order, column_name) AS priority
     FROM points JOIN entries USING (point_id) LEFT JOIN write_batches USING (batch_id)
     WHERE is_tag AND kept
 ),

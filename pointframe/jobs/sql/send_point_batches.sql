@@ -1,6 +1,6 @@
 WITH {{stamped_points}},
 to_encode AS (
-    SELECT point_id AS id, v.*, list_position(tag_order, column_name) AS preference
+    SELECT point_id AS id, v.*, list_position(tag_order, column_name) AS priority
     FROM stamped_values v LEFT JOIN write_batches USING (batch_id)
 ),
 {{encoded}},

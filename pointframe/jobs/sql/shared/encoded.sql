@@ -12,7 +12,7 @@ escapes AS (
     )
 ),
 pairs AS (
-    SELECT id, m.as_measurement, column_name, column_type = 'tag' AS is_tag, preference,
+    SELECT id, m.as_measurement, column_name, column_type = 'tag' AS is_tag, priority,
            k.as_name || '=' || CASE column_type
                WHEN 'tag' THEN v.as_name
                WHEN 'float' THEN plain
@@ -21,7 +21,7 @@ pairs AS (
                WHEN 'string' THEN '"' || regexp_replace(s, '["\\]', '\\\0', 'g') || '"'
                ELSE b::VARCHAR
            END AS pair
-    FROM (FROM to_encode UNION ALL BY NAME SELECT 0 AS preference WHERE false)
+    FROM (FROM to_encode UNION ALL BY NAME SELECT 0 AS priority WHERE false)
     JOIN escapes m ON m.name = measurement
     JOIN escapes k ON k.name = column_name
     LEFT JOIN escapes v ON v.name = s
@@ -29,7 +29,7 @@ pairs AS (
 ),
 encoded AS (
     SELECT id,
-           coalesce(string_agg(pair, ',' ORDER BY preference NULLS LAST, column_name)
+           coalesce(string_agg(pair, ',' ORDER BY priority NULLS LAST, column_name)
                FILTER (is_tag), '') AS tag_text,
            concat_ws(',', as_measurement, nullif(tag_text, '')) || ' '
                || string_agg(pair, ',' ORDER BY column_name) FILTER (NOT is_tag) AS untimed

@@ -13,7 +13,7 @@ from pointframe.functions.line_format import (
     untimed_line,
     value_text,
 )
-from pointframe.model import TAG, declared_type, role_of
+from pointframe.model import POINT_COLUMNS, TAG, declared_type, role_of
 from pointframe.operators.points import writable_points
 from pointframe.operators.tables import by_position, clean_table
 from pointframe.operators.times import exact_time
@@ -37,6 +37,13 @@ def encode_at_precisions(points: DataFrame, precisions: Mapping[str, str]) -> Da
     return encoded.withColumns(lines).drop("_untimed")
 
 
+def rewrite_lines(parsed: DataFrame, precision: str = "ns") -> DataFrame:
+    """Replace each well-formed ``line`` of ``parse_lines`` by its canonical line; others stay as they are."""
+    canonical = timed_line(untimed_line(), "time_ns", precision)
+    line = F.when(F.isnull("error_message"), canonical).otherwise(F.col("line"))
+    return parsed.withColumn("line", line).drop(*POINT_COLUMNS)
+
+
 def encode_table(table: DataFrame, measurement: str, precision: str = "ns") -> DataFrame:
     """The canonical ``line`` of each table row that has a field, next to its role-less columns.
 

@@ -17,6 +17,7 @@ from pointframe.functions.line_format import (
 from pointframe.functions.points import has_value, key_error, sorted_entries
 from pointframe.functions.time import Instant, instant_column, nanos_per
 from pointframe.functions.values import has_text
+from pointframe.model import POINT_COLUMNS
 from pointframe.operators.encode import encode_lines
 from pointframe.plans.execution import evaluate_once
 
@@ -95,7 +96,7 @@ def well_formed(parsed: DataFrame) -> DataFrame:
 
 def malformed(parsed: DataFrame) -> DataFrame:
     """The rows of ``parse_lines`` that hold no point, with the reason."""
-    return parsed.where(F.isnotnull("error_message")).drop("measurement", "tags", "fields", "time_ns")
+    return parsed.where(F.isnotnull("error_message")).drop(*POINT_COLUMNS)
 
 
 def audit_round_trip(points: DataFrame) -> DataFrame:

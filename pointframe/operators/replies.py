@@ -24,7 +24,7 @@ from pointframe.functions.replies import (
 )
 from pointframe.functions.values import has_text, non_empty
 from pointframe.operators.batching import number_lines
-from pointframe.plans.execution import evaluate_once
+from pointframe.plans.execution import evaluate_once, spread
 from pointframe.plans.joins import lookup
 from pointframe.plans.scratch import materialize
 
@@ -34,7 +34,7 @@ def _failures(replies: DataFrame) -> DataFrame:
 
 
 def _with_members(replies: DataFrame) -> DataFrame:
-    return evaluate_once(replies, _members=F.when(~succeeded(), json_members()))
+    return evaluate_once(spread(replies), _members=F.when(~succeeded(), json_members()))
 
 
 def _line_errors() -> Column:

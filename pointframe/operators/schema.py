@@ -67,8 +67,8 @@ def infer_columns(
 ) -> DataFrame:
     """The schema that the points give: ``known`` types stand, and first use decides the rest.
 
-    The first point to use a column decides even if it conflicts in another column. Each row
-    also has ``first_use``, a struct of the ``order`` columns, ``n_uses`` and ``was_known``.
+    The first point to use a column decides even if it conflicts in another column. Each row also
+    has ``first_use``, a struct of the ``order`` columns, ``n_uses``, ``has_conflicts`` and ``was_known``.
     """
     return _schema_of(column_uses(points, order), known)
 
@@ -84,10 +84,11 @@ def conflicting_uses(uses: DataFrame, known: DataFrame | None = None) -> DataFra
 
 def _schema_of(uses: DataFrame, known: DataFrame | None) -> DataFrame:
     first = F.min(F.struct("first_use", "column_type")).alias("first")
+    is_mixed = (F.min("column_type") != F.max("column_type")).alias("has_conflicts")
     used = (
         uses.groupBy(*COLUMN_KEY)
-        .agg(first, F.sum("n_uses").alias("n_uses"))
-        .select(*COLUMN_KEY, "first.*", "n_uses")
+        .agg(first, F.sum("n_uses").alias("n_uses"), is_mixed)
+        .select(*COLUMN_KEY, "first.*", "n_uses", "has_conflicts")
     )
     if known is None:
         return used.withColumn("was_known", F.lit(False))
@@ -97,6 +98,9 @@ def _schema_of(uses: DataFrame, known: DataFrame | None) -> DataFrame:
         "first_use",
         F.coalesce("known_type", "column_type").alias("column_type"),
         F.zeroifnull("n_uses").alias("n_uses"),
+        (F.col("has_conflicts") | (F.col("column_type") != F.col("known_type")))
+        .eqNullSafe(True)
+        .alias("has_conflicts"),
         F.isnotnull("known_type").alias("was_known"),
     )
 

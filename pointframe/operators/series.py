@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointframe.functions.time import HOUR, Duration, Instant, duration_ns, instant_ns
-from pointframe.functions.values import any_of, finite, flooring_div, is_finite
+from pointframe.functions.values import any_of, finite, flooring_div, is_finite, quoted
 from pointframe.plans.execution import shuffle_partitions
 from pointframe.plans.ordering import Running, quantile_cuts, slice_by_value, with_running
 
@@ -27,7 +27,7 @@ def _with_previous(rows: DataFrame, by: Sequence[str], value: Column, cuts: Sequ
 def _turn(rows: DataFrame, stage: int) -> Column:
     """Orders rows of equal time by ``stage``, and splits each stage so that it can span tasks."""
     tasks = shuffle_partitions(rows.sparkSession)
-    hashable = (name for name, data_type in rows.dtypes if "map<" not in data_type)
+    hashable = (quoted(name) for name, data_type in rows.dtypes if "map<" not in data_type)
     return F.pmod(F.hash(*hashable), F.lit(tasks)) + stage * tasks
 
 
@@ -84,40 +84,48 @@ def moving_window(
     before. Both are running aggregates, which makes the work per row constant however dense
     the series is; a sliding frame would aggregate every window anew.
     """
-    span = duration_ns(width)
-    timed = table.where(F.isnotnull("time_ns"))
-    time, block = F.col("time_ns"), flooring_div("time_ns", span)
-    one_window_later = F.coalesce(F.try_add(time, F.lit(span)), F.lit(2**63 - 1))
-    value, nothing = finite(field).cast("double"), F.lit(None)
-
-    def part(stage: int, at: Column, in_block: Column, own=nothing, row=nothing, earlier=nothing):
-        columns = {"turn": _turn(timed, stage), "at": at, "block": in_block}
-        columns |= {"own": own, "row": row, "earlier": earlier}
-        return F.struct(*(column.alias(f"_{name}") for name, column in columns.items()))
-
-    # At equal times a row sorts between the values that enter its window and those about to leave.
-    parts = F.array(
-        part(0, time, block, own=value),
-        part(1, time, block, row=F.struct(*timed.columns)),
-        part(2, one_window_later, block + 1, earlier=value),
-    )
-    events = timed.select(*by, F.pmod(time, F.lit(span)).alias("_offset"), F.inline(parts))
+    span, timed = duration_ns(width), table.where(F.isnotnull("time_ns"))
     totals = {}
-    for side, backward in (("_own", False), ("_earlier", True)):
-        totals[f"n{side}"] = Running(F.sum, F.when(F.isnotnull(side), 1).cast("bigint"), backward)
-        totals[f"sum{side}"] = Running(F.sum, F.col(side), backward)
-        totals[f"max{side}"] = Running(F.max, F.col(side), backward)
+    for side, backward in (("own", False), ("earlier", True)):
+        value = F.col(f"_{side}")
+        totals[f"_n_{side}"] = Running(F.sum, F.when(value.isNotNull(), 1).cast("bigint"), backward)
+        totals[f"_sum_{side}"] = Running(F.sum, value, backward)
+        totals[f"_max_{side}"] = Running(F.max, value, backward)
     cuts = quantile_cuts(timed, "time_ns") if cuts is None else cuts
+    events = _window_events(timed, by, finite(field).cast("double"), span)
     sliced = slice_by_value(events, "_at", [*cuts, *(cut + span for cut in cuts)], "_turn")
     scanned = with_running(sliced, [*by, "_block"], ["_offset", "_turn"], totals)
 
-    count, total = (F.zeroifnull(f"{x}_own") + F.zeroifnull(f"{x}_earlier") for x in ("n", "sum"))
+    count = F.zeroifnull("_n_own") + F.zeroifnull("_n_earlier")
+    total = F.zeroifnull("_sum_own") + F.zeroifnull("_sum_earlier")
     return scanned.where(F.isnotnull("_row")).select(
         "_row.*",
         count.alias("n_values"),
         F.try_divide(total, count).alias(f"avg_{field}"),
-        F.greatest("max_own", "max_earlier").alias(f"max_{field}"),
+        F.greatest("_max_own", "_max_earlier").alias(f"max_{field}"),
+    )
+
+
+def _window_events(rows: DataFrame, by: Sequence[str], value: Column, span: int) -> DataFrame:
+    """Three events per row: its value enters, the row asks for its window, and the value leaves.
+
+    They sort in this order at equal times. A forward scan of a block thus sums the ``_own`` values
+    that have entered, and a backward scan the ``_earlier`` block's values that have yet to leave.
+    """
+    time, block = F.col("time_ns"), flooring_div("time_ns", span)
+    one_window_later = F.coalesce(F.try_add(time, F.lit(span)), F.lit(2**63 - 1))
+
+    def event(stage: int, at: Column, in_block: Column, **content: Column) -> Column:
+        columns = {"_turn": _turn(rows, stage), "_at": at, "_block": in_block}
+        columns |= {name: content.get(name, F.lit(None)) for name in ("_own", "_row", "_earlier")}
+        return F.struct(*(column.alias(name) for name, column in columns.items()))
+
+    events = F.array(
+        event(0, time, block, _own=value),
+        event(1, time, block, _row=F.struct(*map(quoted, rows.columns))),
+        event(2, one_window_later, block + 1, _earlier=value),
     )
+    return rows.select(*by, F.pmod(time, F.lit(span)).alias("_offset"), F.inline(events))
 
 
 def asof_join(
@@ -129,13 +137,17 @@ def asof_join(
     the greatest wins among equal times. It is null without a candidate; null keys match nothing.
     Both sides are merged in time order and scanned once, so no pairs of rows are ever formed.
     """
-    details = (name for name in right.columns if name not in (*by, "time_ns"))
-    offers = right.dropna(subset=[*by, "time_ns"]).select(
-        *by, F.col("time_ns").alias("_at"), F.lit(0).alias("_turn"), F.struct("time_ns", *details).alias("match")
+    details = (quoted(name) for name in right.columns if name not in (*by, "time_ns"))
+    candidates = right.dropna(subset=[*by, "time_ns"])
+    offers = (
+        candidates.groupBy(*by, F.col("time_ns").alias("_at"))
+        .agg(F.max(F.struct("time_ns", *details)).alias("match"))
+        .withColumn("_turn", F.lit(0))
     )
     asks = left.withColumns({"_at": F.zeroifnull("time_ns"), "_turn": _turn(left, 1)})
-    cuts = quantile_cuts(asks, "_at") if cuts is None else cuts
-    sliced = slice_by_value(asks.unionByName(offers, allowMissingColumns=True), "_at", cuts, "_turn")
+    left_cuts = quantile_cuts(asks, "_at") if cuts is None else cuts
+    both_cuts = [*left_cuts, *set(quantile_cuts(candidates, "time_ns")).difference(left_cuts)]
+    sliced = slice_by_value(asks.unionByName(offers, allowMissingColumns=True), "_at", both_cuts, "_turn")
     scanned = with_running(sliced, by, ["_at", "_turn"], {"match": Running(F.max, F.col("match"))})
     is_fresh = F.try_subtract("time_ns", "match.time_ns") <= duration_ns(tolerance)
     matched = scanned.where(F.col("_turn") > 0).withColumn("match", F.when(is_fresh, F.col("match")))

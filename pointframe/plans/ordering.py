@@ -79,6 +79,7 @@ def with_running(
 
     The row itself is not included, so a group's first row gets null. The rows must come from
     ``slice_by_value`` or ``slice_by_position``, and the first ``order`` column is never null.
+    They are read twice, so they must not be random.
     """
     rows = sliced.withColumns({name: total.value for name, total in totals.items()})
     per_slice = rows.groupBy(*by, SLICE).agg(

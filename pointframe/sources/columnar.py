@@ -19,6 +19,7 @@ from pointframe.operators.results import UNIT_KEY, Naming, chunk_keys, point_par
 from pointframe.plans.execution import collect_at_most
 from pointframe.plans.expand import expand_rows
 from pointframe.plans.scratch import save
+from pointframe.sources.files import whole_files
 
 ROWS_PER_CHUNK = 2_048
 MAX_LAYOUTS = 10_000
@@ -33,8 +34,8 @@ _CHUNK_SCHEMA = """
 
 def read_arrow(spark: SparkSession, path: str, naming: Naming = Naming()) -> DataFrame:
     """The chunks of every ``file`` under a path, each an Arrow IPC stream or file."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return decode_payloads(files.select(F.col("path").alias("file"), "content"), "content", naming)
+    files, _ = whole_files(spark, path)
+    return decode_payloads(files.select("file", "content"), "content", naming)
 
 
 def decode_payloads(

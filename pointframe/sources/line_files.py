@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from pointframe.filesystem import Folder
 from pointframe.functions.values import has_text, quoted
-from pointframe.plans.execution import estimated_bytes, shuffle_partitions, small_table, spread
+from pointframe.plans.execution import shuffle_partitions, small_table, spread
 from pointframe.plans.expand import expand_rows
 from pointframe.plans.scratch import materialize
+from pointframe.sources.files import whole_files
 from pointframe.sources.line_scanner import (
     DAMAGE,
     decompressed,
@@ -77,12 +78,11 @@ def read_lines(spark: SparkSession, path: str, range_bytes: int | None = None) -
     default a core's share of the input, is read by many tasks. A large gzipped one has to be
     unzipped by one, which streams it and deals the lines out to the others.
     """
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    all_bytes = estimated_bytes(listed)
+    files, all_bytes = whole_files(spark, path)
     if range_bytes is None:
         share = all_bytes // spark.sparkContext.defaultParallelism
         range_bytes = min(max(share, _MIN_RANGE_BYTES), _MAX_RANGE_BYTES)
-    files, is_large = listed.withColumnRenamed("path", "file"), F.col("length") > range_bytes
+    is_large = F.col("length") > range_bytes
     lines = split_bodies(files.where(~is_large).select("file", "content"), "content")
 
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))

@@ -23,6 +23,8 @@ from pointframe.functions.line_format import FIELDS_AND_TIME, NAME, OPEN_STRING,
 BLOCK_BYTES = 256 << 10
 DAMAGE = (gzip.BadGzipFile, EOFError, zlib.error, UnicodeDecodeError)
 
+# An open string may span this many blocks before the scanner checks that it is ever closed.
+_BLOCKS_ON_TRUST = 16
 _GZIP_MAGIC = b"\x1f\x8b"
 _COMPLETE = rf"{SERIES} {FIELDS_AND_TIME}(?=\n|\Z)"
 _UNFINISHED = rf"{SERIES} (?:{NAME}={VALUE},)*+{NAME}={OPEN_STRING}\Z"
@@ -70,17 +72,40 @@ def is_readable(stream: BinaryIO) -> bool:
 def line_blocks(text: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
     """The lines from the stream's position on, empty ones included, without their line feeds."""
     pending = b""
-    while block := text.read(max(block_bytes, len(pending))) + text.readline():
+    while block := _read_to_line_feed(text, max(block_bytes, len(pending))):
         pending += block
         if pending.endswith(b"\n"):
             lines = _LINES_SO_FAR.findall(pending)
             # Only a line whose string is still open can end with a line feed.
             pending = lines.pop() if lines[-1].endswith(b"\n") else b""
+            if len(pending) > _BLOCKS_ON_TRUST * block_bytes and not _ends_well(pending, text, block_bytes):
+                spoiled, _, pending = pending.partition(b"\n")
+                lines.append(spoiled)
             yield lines
     if pending:
         yield _LAST_LINES.findall(pending)
 
 
+def _read_to_line_feed(text: BinaryIO, n_bytes: int) -> bytes:
+    return text.read(n_bytes) + text.readline()
+
+
+def _ends_well(unfinished: bytes, text: BinaryIO, block_bytes: int) -> bool:
+    """Look ahead whether a line with an open string will fit the syntax.
+
+    Blocks without a quote cannot end the string and are not kept, so a stray quote in a huge
+    file of numbers does not pull the rest of it into memory.
+    """
+    position, outline = text.tell(), unfinished
+    while block := _read_to_line_feed(text, block_bytes):
+        if b'"' in block:
+            outline += block
+            if not _LINES_SO_FAR.match(outline)[1].endswith(b"\n"):
+                break
+    text.seek(position)
+    return len(_LAST_LINES.match(outline)[1]) >= len(unfinished)
+
+
 def lines_starting_within(text: BinaryIO, n_bytes: int) -> Iterator[list[bytes]]:
     """Like ``line_blocks``, up to the last line that starts in the next ``n_bytes``."""
     blocks = line_blocks(text)

@@ -72,13 +72,15 @@ def push_batches(
     gzip_threshold: int | Column = GZIP_THRESHOLD,
     retries: int = 1,
     sleep: Callable[[float], None] = time.sleep,
+    concurrency: int | None = None,
 ) -> DataFrame:
     """Send each row's ``body``, write every reply to a new table at ``log_path``, and return it.
 
     A throttled request is tried again, at most ``retries`` times, after the ``wait_ms`` that is
     logged with its reply; so a request's last reply is the one without a wait. If that is a
     failure, ``undelivered`` keeps the request's text. No failure stops the other requests, and
-    reading the log sends nothing again.
+    reading the log sends nothing again. ``concurrency`` sets how many requests are under way at
+    once; by default every task sends its own bodies, without a shuffle.
     """
 
     def deliver(row: dict) -> Iterator[tuple]:
@@ -95,7 +97,7 @@ def push_batches(
                 return
             sleep(wait_ms / 1_000)
 
-    requests = with_compression(payloads, gzip_threshold)
+    requests = with_compression(payloads.repartition(concurrency) if concurrency else payloads, gzip_threshold)
     return save(expand_rows(requests, deliver, _LOG_SCHEMA), log_path)
 
 

@@ -5,7 +5,7 @@ over its keys gives the schema, and then each measurement's rows are checked and
 job that reads only its own part. Tables, schema and rejects are published together.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from functools import partial
 
@@ -30,9 +30,9 @@ from pointframe.operators.schema import (
 from pointframe.operators.tables import by_position, clean_table, to_table, with_role
 from pointframe.plans.execution import collect_at_most, run_together
 from pointframe.plans.scratch import working_table
-from pointframe.sources.database import REJECTS, ColumnTypes, Database, collect_types, columns_table
+from pointframe.sources.database import MAX_COLUMNS, REJECTS, ColumnTypes, Database, columns_table
 from pointframe.sources.line_files import read_lines
-from pointframe.sources.store import Change, PartitionFilter, Store, WriteId, by_day, every_partition
+from pointframe.sources.store import Change, Store, WriteId, by_day, every_partition
 
 REFUSED_BATCHES = "refused_batches"
 MAX_DATABASES = 1_000
@@ -168,9 +168,7 @@ def write_checked(
         with working_table(points, "load") as load:
             return _store_batches(load, opened, F.lit(accept_partial), order, write_id, add_columns)
     with _clustered(points) as load:
-        types = _types_for(load, opened, order, add_columns)
-        accepted, rejects = partial_write(load, columns_table(opened.spark, types))
-        return _publish(opened, accepted, rejects.drop(_GROUP), types, order, write_id)
+        return _store_rows(load, opened, order, write_id, add_columns)
 
 
 def ingest_routed(
@@ -224,15 +222,59 @@ def replay_rejects(spark: SparkSession, database: str) -> DataFrame:
     repaired, failed_again = partial_write(widened, columns)
     remaining = rejects.where(~is_conflict).unionByName(failed_again.select("_before.*"))
 
-    with _clustered(repaired.select(*_stored_columns(origin))) as load:
+    with _clustered(repaired.select(*_origin(origin), *POINT_COLUMNS)) as load:
         touched = collect_at_most(load.select("measurement").distinct(), len(types), "measurements")
-        touched_types = {name: types[name] for (name,) in touched}
-        _publish(opened, load, remaining, touched_types, origin, replaced_rejects=every_partition)
+        writes = [partial(_stage, load, opened, name, types[name], origin) for (name,) in touched]
+        writes.append(partial(opened.stage, REJECTS, remaining, replaces=every_partition))
+        opened.commit(run_together(spark, writes))
     return repaired.drop("_before")
 
 
-def _group_of(name: Column) -> Column:
-    return F.pmod(F.hash(name), F.lit(_GROUPS))
+def _store_rows(
+    load: DataFrame, database: Database, order: Sequence[str], write_id: WriteId | None, add_columns: bool
+) -> DataFrame:
+    """Store a clustered load row by row. Only measurements that have a conflict are searched for it."""
+    types, disputed = _types_for(load, database, order, add_columns)
+    sound, malformed = (load.where(test("error_message")) for test in (F.isnull, F.isnotnull))
+    suspects = sound.where(F.col(_GROUP).isin([_group_of(F.lit(name)) for name in disputed]))
+    accepted, rejects = partial_write(suspects.union(malformed), columns_table(database.spark, types))
+    writes = [
+        partial(_stage, accepted if name in disputed else sound, database, name, types[name], order)
+        for name in types
+    ]
+    return _publish(database, writes, rejects.drop(_GROUP), write_id)
+
+
+def _store_batches(
+    load: DataFrame,
+    database: Database,
+    accept_partial: Column,
+    order: Sequence[str],
+    write_id: WriteId | None = None,
+    add_columns: bool = True,
+) -> DataFrame:
+    """Store a load batch by batch. Dropping failed batches may shuffle, so rows are clustered after it."""
+    types, _ = _types_for(load, database, order, add_columns)
+    accepted, rejects = atomic_write(load, columns_table(database.spark, types), order, accept_partial)
+    with _clustered(accepted.select(*_origin(order), *POINT_COLUMNS)) as clustered:
+        writes = [partial(_stage, clustered, database, name, types[name], order) for name in types]
+        return _publish(database, writes, rejects, write_id)
+
+
+def _types_for(
+    load: DataFrame, database: Database, order: Sequence[str], add_columns: bool
+) -> tuple[ColumnTypes, set[str]]:
+    """The column types of a load's measurements, and the measurements in which some row differs from them."""
+    known, disputed = database.column_types(), set()
+    used = collect_at_most(infer_columns(load, order=order), MAX_COLUMNS, "columns")
+    types = {name: known.get(name, {}) for name in sorted({column.measurement for column in used})}
+    for column in used:
+        fixed = types[column.measurement]
+        if add_columns:
+            fixed.setdefault(column.column_name, column.column_type)
+        if column.has_conflicts or fixed.get(column.column_name) != column.column_type:
+            disputed.add(column.measurement)
+    return {name: fixed for name, fixed in types.items() if fixed}, disputed
 
 
 def _clustered(points: DataFrame) -> AbstractContextManager[DataFrame]:
@@ -241,54 +283,26 @@ def _clustered(points: DataFrame) -> AbstractContextManager[DataFrame]:
     return working_table(keyed.hint("rebalance", _GROUP, "_day").drop("_day"), "clustered", [_GROUP])
 
 
-def _stored_columns(order: Sequence[str]) -> list[str]:
-    return [*_origin(order), *POINT_COLUMNS]
+def _group_of(name: Column) -> Column:
+    return F.pmod(F.hash(name), F.lit(_GROUPS))
 
 
 def _origin(order: Sequence[str]) -> list[str]:
     return [name for name in order if name not in POINT_COLUMNS]
 
 
-def _types_for(load: DataFrame, database: Database, order: Sequence[str], add_columns: bool) -> ColumnTypes:
-    """The column types against which a load is checked, for the measurements that it has."""
-    known, used = database.column_types(), collect_types(infer_columns(load, order=order))
-    if add_columns:
-        return {name: first_uses | known.get(name, {}) for name, first_uses in used.items()}
-    return {name: known[name] for name in used if name in known}
-
-
-def _store_batches(
-    load: DataFrame,
-    database: Database,
-    accept_partial: Column,
-    order: Sequence[str],
-    write_id: WriteId | None = None,
-    add_columns: bool = True,
-) -> DataFrame:
-    """Dropping failed batches may take a shuffle, so rows are clustered only after that."""
-    types = _types_for(load, database, order, add_columns)
-    accepted, rejects = atomic_write(load, columns_table(database.spark, types), order, accept_partial)
-    with _clustered(accepted.select(*_stored_columns(order))) as clustered:
-        return _publish(database, clustered, rejects, types, order, write_id)
+def _stage(
+    clustered: DataFrame, database: Database, measurement: str, types: Mapping[str, str], order: Sequence[str]
+) -> Change:
+    own_part = clustered.where(F.col(_GROUP) == _group_of(F.lit(measurement)))
+    table = to_table(own_part, measurement, types, _origin(order))
+    return database.stage_measurement(measurement, [table], clustered=True)
 
 
 def _publish(
-    database: Database,
-    clustered: DataFrame,
-    rejects: DataFrame,
-    types: ColumnTypes,
-    order: Sequence[str],
-    write_id: WriteId | None = None,
-    replaced_rejects: PartitionFilter | None = None,
+    database: Database, writes: Sequence[Callable[[], Change]], rejects: DataFrame, write_id: WriteId | None
 ) -> DataFrame:
-    """Write each measurement of ``types`` and the rejects, commit them together, and return the rejects."""
-
-    def stage(measurement: str) -> Change:
-        own_part = clustered.where(F.col(_GROUP) == _group_of(F.lit(measurement)))
-        table = to_table(own_part, measurement, types[measurement], _origin(order))
-        return database.stage_measurement(measurement, [table], clustered=True)
-
-    writes = [partial(database.stage, REJECTS, rejects, replaces=replaced_rejects)]
-    changes = run_together(database.spark, writes + [partial(stage, name) for name in types])
+    """Run the table writes and that of the rejects, commit them together, and return the rejects."""
+    changes = run_together(database.spark, [partial(database.stage, REJECTS, rejects), *writes])
     database.commit(changes, write_id)
     return database.read_change(changes[0])

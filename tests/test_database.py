@@ -10,7 +10,6 @@ import pointframe as pf
 from pointframe.functions.time import DAY, MINUTE
 from pointframe.model import role_of
 from pointframe.plans.execution import small_table
-from pointframe.sources import database as database_module
 from pointframe.sources.store import Store, every_partition
 from pointframe.sources.writer import REFUSED_BATCHES, ingest_routed
 from tests.helpers import make_lines, make_points, plain_points, rows_of, values_of
@@ -70,7 +69,7 @@ def test_a_missing_database_or_measurement_is_an_error(spark, database, tmp_path
 
 
 def test_a_runaway_schema_stores_nothing(spark, database, monkeypatch):
-    monkeypatch.setattr(database_module, "MAX_COLUMNS", 2)
+    monkeypatch.setattr("pointframe.sources.writer.MAX_COLUMNS", 2)
     with pytest.raises(ValueError, match="more than 2 columns"):
         pf.ingest_lines(make_lines(spark, ["m a=1,b=1,c=1"]), database)
     assert pf.Database(spark, database).tables() == []

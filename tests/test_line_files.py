@@ -15,16 +15,24 @@ from tests import brute_force
 from tests.awkward_inputs import AwkwardTables
 from tests.helpers import assert_same_rows, make_lines, rows_of
 
-FRAGMENTS = ["m v=1", 'm s="', '"', "\n", "\n", "\\", ",x=2", " 5", "\r", "é", 'm,t=" v=1']
+FRAGMENTS = ["m v=1", "m v=1\n" * 5, 'm s="', '"', "\n", "\n", "\\", ",x=2", " 5", "\r", "é", 'm,t=" v=1']
 
 
 @settings(max_examples=1_000, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), st.integers(1, 40))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), st.sampled_from([1, 1, 7, 40]))
 def test_lines_do_not_depend_on_the_block_size(text, block_bytes):
     blocks = line_blocks(io.BytesIO(text.encode()), block_bytes)
     assert [line.decode() for block in blocks for line in block] == brute_force.split(text)
 
 
+@pytest.mark.parametrize("ending", ["", 'm s="other"'])
+def test_a_stray_quote_does_not_pull_the_file_into_memory(ending):
+    text = 'm s="stray\n' + "m v=1\n" * 10_000 + ending
+    blocks = list(line_blocks(gzip.open(io.BytesIO(gzip.compress(text.encode()))), block_bytes=60))
+    assert [line.decode() for block in blocks for line in block] == text.splitlines()
+    assert max(map(len, blocks)) < 1_000
+
+
 @pytest.mark.parametrize("range_bytes", [150, 1_000_000])
 def test_lines_do_not_depend_on_how_files_are_divided(spark, tmp_path, range_bytes):
     generator = AwkwardTables(4)

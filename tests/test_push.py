@@ -70,7 +70,7 @@ def test_a_push_compresses_retries_and_outlives_failures(spark, tmp_path):
         return pf.Reply(429, [("Retry-After", "42")]) if throttled else pf.Reply(503 if text == "no" else 204)
 
     bodies = pf.batch_lines(make_lines(spark, ["éé"], ["once"], ["always"], ["no"], ["crash"]))
-    log = pf.push_batches(bodies, send, str(tmp_path / "log"), gzip_threshold=4, sleep=note)
+    log = pf.push_batches(bodies, send, str(tmp_path / "log"), gzip_threshold=4, sleep=note, concurrency=3)
     final = sorted(rows_of(final_replies(log), "batch_id", "attempt", "status", "undelivered"))
     assert final == [
         (1, 1, 204, None),
