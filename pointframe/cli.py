@@ -77,7 +77,8 @@ def downsample(spark: SparkSession, options: Options) -> None:
 def query(spark: SparkSession, options: Options) -> None:
     """Run SQL over the measurements of a database."""
     params = {name: _typed(text) for name, text in options.param}
-    _deliver(pf.query_sql(spark, options.database, options.sql, params), options.result)
+    result = pf.query_sql(spark, options.database, options.sql, params, options.since, options.until)
+    _deliver(result, options.result)
 
 
 def show(spark: SparkSession, options: Options) -> None:
@@ -223,6 +224,7 @@ def _arguments() -> dict[str, dict]:
         "--lookback": {"default": "1 hour"},
         "--max-lines": from_environment("MAX_LINES", 100_000) | {"type": int},
         "--measurement": _NAMES | {"help": "a measurement to export; all by default"},
+        "--now": {"help": "the end of the lookback, in ISO form; the present by default"},
         "--param": _PAIRS | {"help": "a query parameter"},
         "--precision": {"default": "ns", "choices": NANOS_PER_UNIT, "help": "the unit of the times in lines"},
         "--result": {"help": "write the whole result to this new Parquet folder instead of showing its start"},
@@ -230,7 +232,9 @@ def _arguments() -> dict[str, dict]:
         "--role-key": {"default": pf.Naming().role_key, "help": "the metadata key of a column's role"},
         "--role-prefix": {"default": "", "help": "a namespace that the store puts before roles"},
         "--set": _PAIRS | {"help": "a parameter of the job, such as output=FOLDER"},
+        "--since": {"help": "leave out rows before this time, given in ISO form"},
         "--tag": _PAIRS | {"help": "a default tag"},
+        "--until": {"help": "leave out rows from this time on"},
         "--url": from_environment("URL"),
         "--write-id": {"type": pf.WriteId, "help": "a name for this load, so that a rerun adds nothing"},
     }
@@ -245,7 +249,7 @@ _COMMANDS: dict[Command, str] = {
     follow_files: "input database progress --precision --interval",
     replay_rejects: "database",
     downsample: "database source target --field --by --every --lookback --now",
-    query: "database sql --param --result",
+    query: "database sql --param --since --until --result",
     show: "database what --result",
     export: "database output --measurement --since --precision --gzip",
     compact: "database",

@@ -28,7 +28,6 @@ from pointframe.operators.query import sort_by_time
 from pointframe.operators.results import result_points
 from pointframe.operators.series import fold_corrections
 from pointframe.operators.tables import as_table, clean_table
-from pointframe.operators.times import with_time
 from pointframe.plans.execution import run_together, union_all
 from pointframe.plans.scratch import materialize, save, working_table
 from pointframe.sources import maintenance
@@ -91,7 +90,8 @@ def downsample_by_sql(
     database.commit([database.declare(target, {"unit": TAG, "avg": "float", "max": "float"})])
     replace_table(stat_table(read_input(spark, data_dir, "unit_stats")), database.path, "stat")
     results = result_points(query_sql(spark, database.path, sql, {"now": now}))
-    timed = with_time(extract_columns(results, fields={"window_start": "integer"}), "window_start")
+    started = extract_columns(results, fields={"window_start": "integer"})
+    timed = started.drop("time_ns").withColumnRenamed("window_start", "time_ns")
     named = with_measurement(edit_fields(timed, remove=["window_start"]), target)
     write_points(named.where(F.isnotnull("time_ns")), database.path, write_id=WriteId("rollup", instant_ns(now)))
     return scan_measurement(spark, database.path, target).drop("time")

@@ -17,7 +17,7 @@ from pointframe.functions.points import (
     sorted_entries,
     tag_map,
 )
-from pointframe.functions.values import has_text, non_empty, quoted, translate_values
+from pointframe.functions.values import any_of, has_text, non_empty, quoted, translate_values
 from pointframe.model import FIELDS_TYPE, KINDS, SLOT_OF, SLOT_TYPES, TAG, kind_of
 from pointframe.operators.times import time_state
 from pointframe.plans.execution import evaluate_once
@@ -133,7 +133,7 @@ def extract_columns(
         if kind not in KINDS:
             raise ValueError(f"unknown kind {kind!r} for field {key!r}")
         field = F.try_element_at("fields", F.lit(key))
-        is_set = F.coalesce(*(field[slot].cast("string") for slot in SLOT_TYPES)).isNotNull()
+        is_set = any_of(field[slot].isNotNull() for slot in SLOT_TYPES)
         is_wrong = (field["kind"] != kind) & is_set
         instead = F.raise_error(f"field {key!r} is not of kind {kind}") if strict else None
         columns[key] = F.when(is_wrong, instead).otherwise(field[SLOT_OF[kind]])

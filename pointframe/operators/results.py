@@ -6,7 +6,9 @@ DataFrame: each row has a run of result rows, as a list of ``columns`` with thei
 """
 
 import json
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping
+from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,16 +17,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pointframe.functions.floats import plain_float
-from pointframe.functions.points import entries_to_map, first_set_slot
+from pointframe.functions.points import entries_to_map, field_value, first_set_slot
 from pointframe.functions.time import DATETIME_TYPES, datetime_nanos, nanos_per
-from pointframe.functions.values import finite, is_finite, quoted
+from pointframe.functions.values import any_of, finite, is_finite, quoted
 from pointframe.model import (
+    FIELDS_TYPE,
     KINDS,
     NUMBER_KINDS,
+    POINT_COLUMNS,
     ROLE_KEY,
     SLOT_OF,
     SLOT_TYPES,
     TAG,
+    TAGS_TYPE,
     TIMESTAMP,
     WHOLE_KINDS,
     declared_type,
@@ -85,26 +90,28 @@ def result_points(table: DataFrame) -> DataFrame:
     Columns without a role, such as aggregates, are fields; those that hold a timestamp become
     integer nanoseconds. ``time_ns`` wins over ``time``, which is less exact.
     """
-    plain, columns = by_position(table)
-    cells = []
+    plain, columns = by_position(coerce_by_role(table))
+    parts: dict[str | None, dict[str, Column]] = defaultdict(dict)
     for name, column in sorted(columns.items(), key=lambda item: item[1].name == "time_ns"):
         value, stored_as = _stored_value(name, column)
         role = role_of(column) or (TIMESTAMP if column.name == "time_ns" else None)
         part = point_part(column.name, role, stored_as)
         if part == "field" and stored_as == "other":
             raise TypeError(f"column {column.name!r} holds nested values, which no field can")
-        described = {
-            "name": column.name,
-            "stored_as": stored_as,
-            "declared": declared_type(role),
-            "part": part,
-        }
-        heading = F.struct(*(F.lit(v).cast("string").alias(k) for k, v in described.items()))
-        slots = {slot: F.lit(None).cast(data_type) for slot, data_type in SLOT_TYPES.items()}
-        if stored_as != "other":
-            slots[slot_for(stored_as)] = value
-        cells.append(_cell(heading, slots))
-    return _points_of(plain.select(F.array(*cells).alias("_cells")))
+        parts[part][column.name] = field_value(kind_of(column.dataType), value) if part == "field" else value
+
+    def as_map(part: str) -> Column:
+        return F.create_map(*(item for key, value in parts[part].items() for item in (F.lit(key), value)))
+
+    def last(part: str) -> Column:
+        return next(reversed(parts[part].values()), F.lit(None))
+
+    return plain.select(
+        last("measurement").cast("string").alias("measurement"),
+        F.map_filter(as_map(TAG).cast(TAGS_TYPE), lambda _, value: value.isNotNull()).alias("tags"),
+        as_map("field").cast(FIELDS_TYPE).alias("fields"),
+        last("time").cast("bigint").alias("time_ns"),
+    )
 
 
 def slot_for(stored_as: str) -> str:
@@ -134,7 +141,7 @@ def _truncated(number: Column) -> Column:
     return F.coalesce(number.try_cast("bigint"), nearest_end)
 
 
-def _cell(heading: Column, value: Column | dict[str, Column]) -> Column:
+def _cell(heading: Column, value: Column | Mapping[str, Column]) -> Column:
     """One value of a result, coerced to the kind that its column's role declares."""
     to_integer = heading["declared"].isin(*WHOLE_KINDS) & is_finite(value["f"])
     to_float = (heading["declared"] == "float") & (heading["stored_as"] == "integer")
@@ -148,20 +155,6 @@ def _cell(heading: Column, value: Column | dict[str, Column]) -> Column:
     )
 
 
-def _points_of(rows: DataFrame) -> DataFrame:
-    def cells(part: str) -> Column:
-        return F.filter("_cells", lambda cell: cell["part"] == part)
-
-    tags = F.filter(cells(TAG), lambda cell: cell["s"].isNotNull())
-    point = {
-        "measurement": F.try_element_at(cells("measurement"), F.lit(-1))["s"],
-        "tags": entries_to_map(tags, lambda cell: cell["s"]),
-        "fields": entries_to_map("_fields", first_set_slot),
-        "time_ns": F.try_element_at(cells("time"), F.lit(-1))["i"],
-    }
-    return rows.withColumn("_fields", cells("field")).withColumns(point).drop("_cells", "_fields")
-
-
 def chunk_keys(chunks: DataFrame) -> list[str]:
     """The columns that say which file, payload or request a chunk came from."""
     return [quoted(name) for name in chunks.columns if name not in CHUNK_COLUMNS]
@@ -169,13 +162,33 @@ def chunk_keys(chunks: DataFrame) -> list[str]:
 
 def chunk_points(chunks: DataFrame) -> DataFrame:
     """One uncleaned point per result row, with its ``row_no``; see ``result_points``."""
+    filled = chunks.where(F.col("n_rows") > 0)
+    rows = filled.select("*", F.posexplode(_cells_by_row()).alias("_at", "_cells"))
+    points = rows.withColumn("_fields", _cells_of("field")).withColumns(_point_from_cells())
+    return points.select(*chunk_keys(chunks), _row_no(), *POINT_COLUMNS)
+
 
+@cache
+def _cells_by_row() -> Column:
     def row(at: Column) -> Column:
-        return F.transform("columns", lambda c: _cell(c, {s: F.get(c[s], at) for s in SLOT_TYPES}))
+        return F.transform("columns", lambda column: _cell(column, {s: F.get(column[s], at) for s in SLOT_TYPES}))
+
+    return F.transform(F.sequence(F.lit(0), F.col("n_rows") - 1), row)
+
 
-    rows = F.transform(F.sequence(F.lit(0), F.col("n_rows") - 1), row)
-    exploded = chunks.where(F.col("n_rows") > 0).select("*", F.posexplode(rows).alias("_at", "_cells"))
-    return _points_of(exploded.select(*chunk_keys(chunks), _row_no(), "_cells"))
+def _cells_of(part: str) -> Column:
+    return F.filter("_cells", lambda cell: cell["part"] == part)
+
+
+@cache
+def _point_from_cells() -> dict[str, Column]:
+    tags = F.filter(_cells_of(TAG), lambda cell: cell["s"].isNotNull())
+    return {
+        "measurement": F.try_element_at(_cells_of("measurement"), F.lit(-1))["s"],
+        "tags": entries_to_map(tags, lambda cell: cell["s"]),
+        "fields": entries_to_map("_fields", first_set_slot),
+        "time_ns": F.try_element_at(_cells_of("time"), F.lit(-1))["i"],
+    }
 
 
 def chunk_values(chunks: DataFrame) -> DataFrame:
@@ -184,7 +197,7 @@ def chunk_values(chunks: DataFrame) -> DataFrame:
     values = F.arrays_zip(*(heading[slot].alias(slot) for slot in SLOT_TYPES))
     declared, stored_as = heading["declared"], heading["stored_as"]
     suits = (declared == stored_as) | (declared.isin(*NUMBER_KINDS) & stored_as.isin(*NUMBER_KINDS))
-    is_set = F.coalesce(*(F.when(value[slot].isNotNull(), True) for slot in SLOT_TYPES))
+    is_set = any_of(value[slot].isNotNull() for slot in SLOT_TYPES)
     cell = _cell(heading, value)
     return (
         chunks.select("*", F.posexplode("columns").alias("_position", "_column"))

@@ -11,12 +11,12 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointframe.functions.points import field_value, key_error, point_shape, used_columns
+from pointframe.functions.points import clean_fields, clean_tags, field_value, key_error, point_shape, used_columns
 from pointframe.functions.time import Instant, instant_column
 from pointframe.functions.values import has_text
 from pointframe.model import FILE_ORDER, LINE_ORDER, TAG, WHOLE_KINDS
-from pointframe.operators.points import clean_points
 from pointframe.operators.times import time_state
+from pointframe.plans.execution import evaluate_once
 from pointframe.plans.joins import lookup
 from pointframe.plans.scratch import materialize
 
@@ -26,9 +26,13 @@ VERDICT_COLUMNS = ("outcome", "error_message", *CONFLICT_COLUMNS)
 
 
 def check_points(points: DataFrame, now: Column | Instant | None = None) -> DataFrame:
-    """Clean points for a write, time the untimed at ``now``, and flag those no table can hold."""
+    """Clean points for a write, time the untimed at ``now``, and flag those no table can hold.
+
+    Points left without a field are dropped. Rows that ``parse_lines`` has flagged stay flagged.
+    """
     state = time_state(points)
     error = F.coalesce(
+        error_of(points),
         F.when(~has_text("measurement"), "the point has no measurement"),
         F.when(state == "unknown_unit", "the time unit is unknown"),
         F.when(state == "too_large", "the time does not fit 64 bits of nanoseconds"),
@@ -36,7 +40,9 @@ def check_points(points: DataFrame, now: Column | Instant | None = None) -> Data
     )
     own_time = F.col("time_ns").try_cast("bigint")
     time_ns = F.when(state == "untimed", instant_column(now)).otherwise(own_time)
-    return clean_points(points).withColumns({"error_message": error, "time_ns": time_ns})
+    cleaned = evaluate_once(points, fields=clean_fields()).withColumn("tags", clean_tags())
+    kept = cleaned.where((F.size("fields") > 0) | error_of(points).isNotNull())
+    return kept.withColumns({"error_message": error, "time_ns": time_ns})
 
 
 def write_order(points: DataFrame) -> Sequence[str]:
@@ -49,7 +55,7 @@ def column_uses(points: DataFrame, order: Sequence[str] | None = None, by: Seque
 
     Points are counted by shape, of which there are few, and each shape gives a row per column.
     """
-    sound = points.where(_error_of(points).isNull()).withColumn("shape", point_shape())
+    sound = points.where(error_of(points).isNull()).withColumn("shape", point_shape())
     # Leading with a hash lets the aggregate's sort tell shapes apart without comparing arrays.
     shapes = sound.groupBy(F.xxhash64("measurement", "shape"), *by, "measurement", "shape").agg(
         F.count("*").alias("n_uses"), F.min(F.struct(*(order or write_order(points)))).alias("first_use")
@@ -57,7 +63,8 @@ def column_uses(points: DataFrame, order: Sequence[str] | None = None, by: Seque
     return shapes.select(*by, "measurement", F.inline(used_columns(F.col("shape"))), "n_uses", "first_use")
 
 
-def _error_of(points: DataFrame) -> Column:
+def error_of(points: DataFrame) -> Column:
+    """Why each point is malformed; null if it is not, or if the points were never checked."""
     has_errors = "error_message" in points.columns
     return F.col("error_message") if has_errors else F.lit(None).cast("string")
 
@@ -119,7 +126,7 @@ def partial_write(points: DataFrame, columns: DataFrame) -> tuple[DataFrame, Dat
     column in name order, with both types. A column that ``columns`` does not list is a conflict
     too, so a schema can be closed to additions.
     """
-    typed = with_column_types(points.withColumn("error_message", _error_of(points)), columns)
+    typed = with_column_types(points.withColumn("error_message", error_of(points)), columns)
     accepted = typed.where(_is_acceptable()).drop("_types", "error_message")
     refused = typed.where(~_is_acceptable()).withColumn("_conflict", _first_conflict())
     return accepted, refused.withColumns(_verdict()).drop("_types", "_conflict")

@@ -266,13 +266,21 @@ def _point_schema(origin: str) -> T.StructType:
 
 
 def query_sql(
-    spark: SparkSession, database: str, sql: str, params: Mapping[str, Parameter] | None = None
+    spark: SparkSession,
+    database: str,
+    sql: str,
+    params: Mapping[str, Parameter] | None = None,
+    since: Instant | None = None,
+    until: Instant | None = None,
 ) -> DataFrame:
-    """Run SQL over a database's measurements, with named parameters; see ``query_tables``."""
+    """Run SQL over a database's measurements, with named parameters; see ``query_tables``.
+
+    With ``since`` or ``until`` the query sees only that time range, and other days are not touched.
+    """
     opened = Database(spark, database)
 
     def source(measurement: str) -> TableSource:
-        return lambda session: opened.in_session(session).scan(measurement)
+        return lambda session: opened.in_session(session).scan(measurement, since, until)
 
     return query_tables(spark, {name: source(name) for name in opened.measurements()}, sql, params)
 

@@ -5,8 +5,9 @@ over its keys gives the schema, and then each measurement's rows are checked and
 job that reads only its own part. Tables, schema and rejects are published together.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,7 @@ from pointframe.operators.schema import (
     VERDICT_COLUMNS,
     atomic_write,
     check_points,
+    error_of,
     infer_columns,
     partial_write,
     widen_integers,
@@ -30,7 +32,7 @@ from pointframe.operators.schema import (
 from pointframe.operators.tables import by_position, clean_table, to_table, with_role
 from pointframe.plans.execution import collect_at_most, run_together
 from pointframe.plans.scratch import working_table
-from pointframe.sources.database import MAX_COLUMNS, REJECTS, ColumnTypes, Database, columns_table
+from pointframe.sources.database import MAX_COLUMNS, REJECTS, Database, columns_table
 from pointframe.sources.line_files import read_lines
 from pointframe.sources.store import Change, Store, WriteId, by_day, every_partition
 
@@ -40,7 +42,18 @@ MAX_DATABASES = 1_000
 # The working table is divided by a hash of the name, which bounds the files that a task writes.
 _GROUP = "_group"
 _DATABASE_GROUP = "_database_group"
-_GROUPS = 64
+_GROUPS, _MALFORMED_GROUP = 64, -1
+_VALUES_WORTH_A_TASK = 50_000
+
+
+@dataclass
+class _Share:
+    """What a load holds for one measurement, and the column types that apply to it."""
+
+    measurement: str
+    types: dict[str, str]
+    n_values: int = 0
+    has_conflicts: bool = False
 
 
 def write_table(
@@ -223,8 +236,10 @@ def replay_rejects(spark: SparkSession, database: str) -> DataFrame:
     remaining = rejects.where(~is_conflict).unionByName(failed_again.select("_before.*"))
 
     with _clustered(repaired.select(*_origin(origin), *POINT_COLUMNS)) as load:
-        touched = collect_at_most(load.select("measurement").distinct(), len(types), "measurements")
-        writes = [partial(_stage, load, opened, name, types[name], origin) for (name,) in touched]
+        sizes = load.groupBy("measurement").agg(F.sum(F.size("tags") + F.size("fields")))
+        touched = collect_at_most(sizes, len(types), "measurements")
+        shares = [_Share(name, types[name], n_values) for name, n_values in touched]
+        writes = [partial(_stage, load, opened, share, origin) for share in shares]
         writes.append(partial(opened.stage, REJECTS, remaining, replaces=every_partition))
         opened.commit(run_together(spark, writes))
     return repaired.drop("_before")
@@ -234,13 +249,14 @@ def _store_rows(
     load: DataFrame, database: Database, order: Sequence[str], write_id: WriteId | None, add_columns: bool
 ) -> DataFrame:
     """Store a clustered load row by row. Only measurements that have a conflict are searched for it."""
-    types, disputed = _types_for(load, database, order, add_columns)
-    sound, malformed = (load.where(test("error_message")) for test in (F.isnull, F.isnotnull))
-    suspects = sound.where(F.col(_GROUP).isin([_group_of(F.lit(name)) for name in disputed]))
-    accepted, rejects = partial_write(suspects.union(malformed), columns_table(database.spark, types))
+    shares = _shares_of(load, database, order, add_columns)
+    disputed = [_group_of(F.lit(share.measurement)) for share in shares if share.has_conflicts]
+    suspects = load.where(F.col(_GROUP).isin(_MALFORMED_GROUP, *disputed))
+    accepted, rejects = partial_write(suspects, _columns_of(database.spark, shares))
     writes = [
-        partial(_stage, accepted if name in disputed else sound, database, name, types[name], order)
-        for name in types
+        partial(_stage, accepted if share.has_conflicts else load, database, share, order)
+        for share in shares
+        if share.types
     ]
     return _publish(database, writes, rejects.drop(_GROUP), write_id)
 
@@ -254,32 +270,33 @@ def _store_batches(
     add_columns: bool = True,
 ) -> DataFrame:
     """Store a load batch by batch. Dropping failed batches may shuffle, so rows are clustered after it."""
-    types, _ = _types_for(load, database, order, add_columns)
-    accepted, rejects = atomic_write(load, columns_table(database.spark, types), order, accept_partial)
+    shares = _shares_of(load, database, order, add_columns)
+    accepted, rejects = atomic_write(load, _columns_of(database.spark, shares), order, accept_partial)
     with _clustered(accepted.select(*_origin(order), *POINT_COLUMNS)) as clustered:
-        writes = [partial(_stage, clustered, database, name, types[name], order) for name in types]
+        writes = [partial(_stage, clustered, database, share, order) for share in shares if share.types]
         return _publish(database, writes, rejects, write_id)
 
 
-def _types_for(
-    load: DataFrame, database: Database, order: Sequence[str], add_columns: bool
-) -> tuple[ColumnTypes, set[str]]:
-    """The column types of a load's measurements, and the measurements in which some row differs from them."""
-    known, disputed = database.column_types(), set()
-    used = collect_at_most(infer_columns(load, order=order), MAX_COLUMNS, "columns")
-    types = {name: known.get(name, {}) for name in sorted({column.measurement for column in used})}
-    for column in used:
-        fixed = types[column.measurement]
+def _shares_of(load: DataFrame, database: Database, order: Sequence[str], add_columns: bool) -> list[_Share]:
+    known, shares = database.column_types(), {}
+    for column in collect_at_most(infer_columns(load, order=order), MAX_COLUMNS, "columns"):
+        name = column.measurement
+        share = shares.setdefault(name, _Share(name, known.get(name, {})))
         if add_columns:
-            fixed.setdefault(column.column_name, column.column_type)
-        if column.has_conflicts or fixed.get(column.column_name) != column.column_type:
-            disputed.add(column.measurement)
-    return {name: fixed for name, fixed in types.items() if fixed}, disputed
+            share.types.setdefault(column.column_name, column.column_type)
+        share.n_values += column.n_uses
+        share.has_conflicts |= column.has_conflicts or share.types.get(column.column_name) != column.column_type
+    return list(shares.values())
+
+
+def _columns_of(spark: SparkSession, shares: Sequence[_Share]) -> DataFrame:
+    return columns_table(spark, {share.measurement: share.types for share in shares})
 
 
 def _clustered(points: DataFrame) -> AbstractContextManager[DataFrame]:
     """The points in a working table whose files hold few days each, so tables need no further shuffle."""
-    keyed = points.withColumns({_GROUP: _group_of(F.col("measurement")), "_day": by_day().value})
+    group = F.when(error_of(points).isNull(), _group_of(F.col("measurement"))).otherwise(_MALFORMED_GROUP)
+    keyed = points.withColumns({_GROUP: group, "_day": by_day().value})
     return working_table(keyed.hint("rebalance", _GROUP, "_day").drop("_day"), "clustered", [_GROUP])
 
 
@@ -291,12 +308,11 @@ def _origin(order: Sequence[str]) -> list[str]:
     return [name for name in order if name not in POINT_COLUMNS]
 
 
-def _stage(
-    clustered: DataFrame, database: Database, measurement: str, types: Mapping[str, str], order: Sequence[str]
-) -> Change:
-    own_part = clustered.where(F.col(_GROUP) == _group_of(F.lit(measurement)))
-    table = to_table(own_part, measurement, types, _origin(order))
-    return database.stage_measurement(measurement, [table], clustered=True)
+def _stage(clustered: DataFrame, database: Database, share: _Share, order: Sequence[str]) -> Change:
+    own_part = clustered.where(F.col(_GROUP) == _group_of(F.lit(share.measurement)))
+    table = to_table(own_part, share.measurement, share.types, _origin(order))
+    most_tasks = min(share.n_values // _VALUES_WORTH_A_TASK + 1, 2**31 - 1)
+    return database.stage_measurement(share.measurement, [table.coalesce(most_tasks)], clustered=True)
 
 
 def _publish(

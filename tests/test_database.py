@@ -57,6 +57,22 @@ def test_the_schema_grows_and_binds_later_writes(spark, database):
         pf.write_table(pf.as_table(spark.range(1), fields={"v": "id"}), database, "m")
 
 
+def test_parsed_lines_can_be_written_as_points_and_their_rejects_fixed_and_ingested(spark, database):
+    parsed = pf.parse_lines(make_lines(spark, ["m v=1 1", "m v=2;5 2"]))
+    rejects = pf.write_points(parsed, database, {"env": "test"})
+    assert rows_of(rejects, "line", "error_message") == [("m v=2;5 2", "the text does not follow the line syntax")]
+    assert pf.ingest_lines(rejects.withColumn("line", F.translate("line", ";", ".")), database).isEmpty()
+    assert stored(spark, database) == [(1, 1.0), (2, 2.5)]
+
+
+def test_points_without_line_numbers_fix_types_in_time_order(spark, database):
+    points = make_points(spark, ("m", {}, {"v": "later"}, 2), ("m", {}, {"v": 1.0}, 1)).drop("line_number")
+    assert values_of(pf.write_points(points, database), "time_ns") == [2]
+    with pytest.raises(ValueError, match="batch column"):
+        pf.write_points(points, database, accept_partial=False)
+    assert stored(spark, database) == [(1, 1.0)]
+
+
 def test_a_missing_database_or_measurement_is_an_error(spark, database, tmp_path):
     points = make_points(spark, ("m", {}, {"v": 1}))
     with pytest.raises(FileNotFoundError):

@@ -57,6 +57,15 @@ def test_descriptions_are_sorted_and_count_null_fields(point):
     assert described.field_kinds == ["integer", "float", None] and described.has_fields
 
 
+def test_points_widen_to_a_table_and_back(point):
+    types = {"host": "tag", "Host": "tag", "field": "float", "absent": "boolean"}
+    table = pf.to_table(point, "m", types)
+    assert (table.columns, rows_of(table)) == (["time_ns", *sorted(types)], [(5, "b", None, 2.71, "a")])
+    expected = [("n", {"host": "a", "Host": "b"}, {"field": 2.71, "absent": None}, 5)]
+    assert plain_points(pf.table_points(table, "n")) == expected
+    assert pf.to_table(point, "other", types).isEmpty()
+
+
 def test_point_filters_tell_tags_from_fields_and_refuse_unknown_keys(spark):
     points = make_points(
         spark, ("m", {"k": "a"}, {"on": True}), ("m", {}, {"k": "a", "on": True}), ("m", {"k": "a"}, {"on": "true"})

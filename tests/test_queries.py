@@ -42,6 +42,16 @@ def test_names_fold_case_unless_that_is_ambiguous(spark, database):
     assert rows_of(pf.query_sql(spark, database, 'SELECT a.v, b.v FROM "Rig" a JOIN "rig" b USING (time)')) == [(1, 2)]
 
 
+def test_a_time_range_limits_the_files_and_the_result_is_the_callers(spark, database):
+    result = pf.query_sql(spark, database, "SELECT * FROM stat", until="2000-01-01")
+    assert result.inputFiles() == [] and result.isEmpty() and result.sparkSession is spark
+
+
+def test_a_plain_selection_keeps_its_roles(spark, database):
+    result = pf.query_sql(spark, database, 'SELECT * FROM "site/temp-1" ORDER BY time_ns LIMIT 1')
+    assert plain_points(pf.result_points(result)) == [(None, {"location": "west"}, {"value": 55.15}, 1)]
+
+
 def test_inline_values(spark, database):
     sql = "SELECT name FROM (VALUES ('Alice', 4.56), ('Bob', 8.1)) AS data(name, value) GROUP BY name"
     assert values_of(pf.query_sql(spark, database, sql), "name") == ["Alice", "Bob"]

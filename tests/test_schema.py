@@ -21,11 +21,11 @@ def test_known_types_beat_first_use_and_row_order_does_not_matter(spark):
     points = pf.parse_lines(make_lines(spark, ["broken", "m a=1i,b=1i"], ["m,b=x a=1,c=true"])).repartition(3)
     known = columns_table(spark, {"m": {"a": "float"}, "old": {"x": "tag"}})
     columns = pf.infer_columns(points, known)
-    assert rows_of(columns, "measurement", "column_name", "column_type", "was_known", "n_uses") == [
-        ("m", "a", "float", True, 2),
-        ("m", "b", "integer", False, 2),
-        ("m", "c", "boolean", False, 1),
-        ("old", "x", "tag", True, 0),
+    assert rows_of(columns, "measurement", "column_name", "column_type", "was_known", "n_uses", "has_conflicts") == [
+        ("m", "a", "float", True, 2, True),
+        ("m", "b", "integer", False, 2, True),
+        ("m", "c", "boolean", False, 1, False),
+        ("old", "x", "tag", True, 0, False),
     ]
 
 
