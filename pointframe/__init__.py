@@ -43,7 +43,7 @@ from pointframe.operators.series import asof_join, find_gaps, last_values, movin
 from pointframe.operators.tables import as_table, table_points, to_points, to_table
 from pointframe.operators.times import date_bin, to_precision, with_time
 from pointframe.session import get_session
-from pointframe.sources.columnar import layout_tables, read_arrow, save_by_layout
+from pointframe.sources.columnar import read_arrow, save_tables
 from pointframe.sources.database import Database, compact_files, create_database, query_sql, scan_measurement
 from pointframe.sources.line_files import read_lines, split_bodies, write_lines
 from pointframe.sources.maintenance import downsample, export_database, upsert_points
@@ -110,7 +110,6 @@ __all__ = [
     "ingest_lines",
     "last_values",
     "latest",
-    "layout_tables",
     "malformed",
     "map_batches",
     "mean_by_time",
@@ -133,7 +132,7 @@ __all__ = [
     "result_points",
     "retry_decisions",
     "row_maps",
-    "save_by_layout",
+    "save_tables",
     "scan_measurement",
     "sort_by_time",
     "split_bodies",

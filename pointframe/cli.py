@@ -8,17 +8,17 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 import pointframe as pf
 from pointframe.functions.replies import succeeded
 from pointframe.functions.time import NANOS_PER_UNIT
 from pointframe.jobs.catalog import JOBS
-from pointframe.jobs.inputs import SCHEMAS, arrival_ns
+from pointframe.jobs.inputs import SCHEMAS, arrival_ns, read_points
 from pointframe.jobs.pushes import load_battery_reports
+from pointframe.jobs.streams import durable_sensor_ingest
 from pointframe.plans.execution import spread
-from pointframe.sources.columnar import unreadable_payloads
 from pointframe.sources.push import Sender, dry_run, final_replies
 from pointframe.streaming.batches import await_all
 
@@ -37,9 +37,7 @@ def create_database(spark: SparkSession, options: Options) -> None:
 
 def write_points(spark: SparkSession, options: Options) -> None:
     """Write a Parquet table of points, shaped like raw_points, into a database."""
-    rows = spread(spark.read.schema(SCHEMAS["raw_points"]).parquet(options.input))
-    points = pf.with_time(pf.from_entry_lists(rows), "epoch", F.col("time_unit"))
-    tags, write_id = dict(options.tag), options.write_id
+    points, tags, write_id = read_points(spark, options.input), dict(options.tag), options.write_id
     _report(pf.write_points(points, options.database, tags, True, arrival_ns(), ["point_id"], write_id))
 
 
@@ -62,6 +60,11 @@ def follow_files(spark: SparkSession, options: Options) -> None:
     await_all(pf.stream_ingest(lines, options.database, options.progress, options.precision, interval=options.interval))
 
 
+def follow_sensors(spark: SparkSession, options: Options) -> None:
+    """Feed measurement sensor from the readings and lines that arrive in a folder of input tables."""
+    durable_sensor_ingest(spark, options.input, options.database, options.progress, options.interval)
+
+
 def replay_rejects(spark: SparkSession, options: Options) -> None:
     """Store the rejects whose only fault is whole numbers in float columns."""
     print(f"repaired: {pf.replay_rejects(spark, options.database).count()}")
@@ -93,6 +96,15 @@ def export(spark: SparkSession, options: Options) -> None:
     pf.export_database(spark, options.database, options.output, chosen, since, options.precision, options.gzip)
 
 
+def export_points(spark: SparkSession, options: Options) -> None:
+    """Export a Parquet table of points, shaped like raw_points, as line files."""
+    counts = Observation()
+    lines = pf.encode_lines(read_points(spark, options.input), options.precision)
+    counted = lines.observe(counts, F.count("line").alias("lines"), F.count_if(F.isnull("line")).alias("skipped"))
+    pf.write_lines(counted, options.output, options.gzip)
+    print("exported: {lines}, skipped for a time that cannot be rescaled: {skipped}".format(**counts.get))
+
+
 def compact(spark: SparkSession, options: Options) -> None:
     """Merge a database's small files, and list the paths that it no longer uses."""
     pf.compact_files(spark, options.database)
@@ -123,7 +135,7 @@ def extract(spark: SparkSession, options: Options) -> int:
     params = {name: _typed(text) for name, text in options.param}
     remote = (options.database, options.sql, options.output, params, options.language)
     naming = pf.Naming(options.role_key, options.role_prefix)
-    failed = unreadable_payloads(pf.extract_remote(slices, fetch, *remote, naming=naming)).count()
+    failed = pf.extract_remote(slices, fetch, *remote, naming=naming).unreadable.count()
     print(f"failed ranges: {failed}")
     return int(failed > 0)
 
@@ -247,11 +259,13 @@ _COMMANDS: dict[Command, str] = {
     ingest_lines: "input database --atomic --write-id",
     ingest_files: "input database --precision --atomic --write-id",
     follow_files: "input database progress --precision --interval",
+    follow_sensors: "input database progress --interval",
     replay_rejects: "database",
     downsample: "database source target --field --by --every --lookback --now",
     query: "database sql --param --since --until --result",
     show: "database what --result",
     export: "database output --measurement --since --precision --gzip",
+    export_points: "input output --precision --gzip",
     compact: "database",
     push: f"{_PUSH_ARGUMENTS} --precision --concurrency",
     load_batteries: _PUSH_ARGUMENTS,

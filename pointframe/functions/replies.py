@@ -70,8 +70,9 @@ def json_members() -> Column:
     """The ``message`` and ``error`` of a JSON body as text; null for any other body."""
     content_type = header("content-type")
     says_json = ~has_text(content_type) | _ascii_lower(content_type).startswith("application/json")
+    opens_object = F.col("body").rlike(r"\A\s*\{")
     # Spark's parser stops after the first value. Wrapping the body makes it read all of it.
-    wrapped = F.when(says_json, F.concat(F.lit('{"body":'), "body", F.lit(',"ended":true}')))
+    wrapped = F.when(says_json & opens_object, F.concat(F.lit('{"body":'), "body", F.lit(',"ended":true}')))
     schema = "body struct<message:string,error:string>, ended boolean, _corrupt_record string"
     parsed = F.from_json(wrapped, schema, _STRICT_JSON)
     return F.when(parsed["ended"] & parsed["_corrupt_record"].isNull(), parsed["body"])

@@ -47,7 +47,8 @@ _DURATION_UNITS = _NANOS_PER_SPELLING | {
     "week": 7 * DAY,
 }
 
-# Holds times outside the years 1677 to 2262, which 64 bits of nanoseconds cannot.
+# 64 bits of nanoseconds reach from the year 1677 to 2262. The wide type holds any other time.
+EARLIEST_NS, LATEST_NS = -(2**63), 2**63 - 1
 WIDE_NANOS = "decimal(38,0)"
 DATETIME_TYPES = (T.TimestampType, T.TimestampNTZType, T.DateType)
 

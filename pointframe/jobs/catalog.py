@@ -24,8 +24,9 @@ _MODULES = (shaping, export, ingest, lookups, rollups, downloads, pushes, monito
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
     for module in _MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
+    for name, function in vars(module).items()
+    if inspect.isfunction(function)
+    and function.__module__ == module.__name__
     and not name.startswith("_")
     and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 }

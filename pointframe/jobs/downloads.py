@@ -17,13 +17,7 @@ from pointframe.operators.results import chunk_points, chunk_values, map_batches
 from pointframe.operators.tables import as_table
 from pointframe.plans.execution import run_together, spread
 from pointframe.plans.scratch import materialize, save
-from pointframe.sources.columnar import (
-    decode_payloads,
-    profile_columns,
-    read_arrow,
-    save_by_layout,
-    unreadable_payloads,
-)
+from pointframe.sources.columnar import decode_payloads, profile_columns, read_arrow, save_tables, unreadable_payloads
 from pointframe.sources.line_files import write_lines
 
 MAGNITUDES_SCHEMA = "reading_id bigint, time_ns bigint, speed double, acceleration double, n_fields int"
@@ -37,13 +31,10 @@ def _downloaded_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_download_folder(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load a folder of Arrow files of any schemas, and profile each ``file`` column by column.
 
-    The rows are saved in ``<output>/chunks``, from which ``layout_tables`` makes typed tables.
-    Unreadable files are listed in ``<output>/quarantine``.
+    The rows become typed tables in ``<output>/tables``, one for each schema. Unreadable files are
+    listed in ``<output>/quarantine``.
     """
-    target = output_folder(spark, output)
-    chunks = save_by_layout(read_arrow(spark, folder), f"{target}/chunks").drop("layout")
-    save(unreadable_payloads(chunks), f"{target}/quarantine")
-    return profile_columns(chunks)
+    return profile_columns(save_tables(read_arrow(spark, folder), output_folder(spark, output)).chunks)
 
 
 def results_to_points(spark: SparkSession, data_dir: str) -> DataFrame:

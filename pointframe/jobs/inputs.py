@@ -97,10 +97,15 @@ def timed_samples(temperatures: DataFrame) -> DataFrame:
     return temperatures.withColumn("time_ns", F.coalesce("time_ns", arrival_ns()))
 
 
+def read_points(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table shaped like ``raw_points`` as uncleaned points."""
+    rows = spread(spark.read.schema(SCHEMAS["raw_points"]).parquet(path))
+    return with_time(from_entry_lists(rows), "epoch", F.col("time_unit"))
+
+
 def raw_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that applications handed over, uncleaned."""
-    rows = spread(read_input(spark, data_dir, "raw_points"))
-    return with_time(from_entry_lists(rows), "epoch", F.col("time_unit"))
+    return read_points(spark, f"{data_dir}/raw_points.parquet")
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,3 +75,12 @@ def role_of(column: T.StructField) -> str | None:
 def declared_type(role: str | None) -> str | None:
     """``tag`` or the field kind that a role declares; None for any other role."""
     return next((column_type for column_type in SLOT_OF if role_for(column_type) == role), None)
+
+
+def claim_name(wanted: str, taken: set[str]) -> str:
+    """A column name that is new even when case is ignored, as Spark demands. It is added to ``taken``."""
+    name = wanted or "_"
+    while name.lower() in taken:
+        name += "_"
+    taken.add(name.lower())
+    return name

@@ -97,18 +97,18 @@ def retry_decisions(replies: DataFrame, retries: int = 1) -> DataFrame:
     return waits.withColumns(columns).drop("_retry_after")
 
 
-def unsent_lines(lines: DataFrame, replies: DataFrame, request: str = "batch_id") -> DataFrame:
+def unsent_lines(lines: DataFrame, replies: DataFrame, by: Sequence[str] = ("batch_id",)) -> DataFrame:
     """The lines that a push still owes the server, by each request's last reply.
 
     ``cause`` is ``unanswered``, ``batch_failed`` or ``line_refused``. The last applies where the
     server stored a request in part and every line it names exists; only those lines remain then.
-    ``request`` is the column by which lines and replies belong together.
+    ``by`` names a request; for batches sent in chunks, add ``chunk_no`` from ``assign_chunks``.
     """
     sent = lines.where(has_text("line"))
     last = F.max_by(F.struct("status", "headers", "body"), "attempt").alias("last")
-    answers = _with_members(replies.groupBy(request).agg(last).select(request, "last.*"))
+    answers = _with_members(replies.groupBy(*by).agg(last).select(*by, "last.*"))
     named = F.when(mentions(F.col("_members.error"), PARTIAL_WRITE_PHRASE), line_errors()["line_number"])
-    verdicts = answers.select(request, "status", named.alias("named"))
+    verdicts = answers.select(*by, "status", named.alias("named"))
 
     all_exist = F.forall("named", lambda number: number.between(1, F.col("n_lines")))
     cause = (
@@ -116,15 +116,15 @@ def unsent_lines(lines: DataFrame, replies: DataFrame, request: str = "batch_id"
         .when((F.size("named") > 0) & all_exist, "line_refused")
         .when(~succeeded(), "batch_failed")
     )
-    sizes = sent.groupBy(request).agg(F.count("*").alias("n_lines"))
-    outcomes = sizes.join(verdicts, request, "left").withColumn("cause", cause)
+    sizes = sent.groupBy(*by).agg(F.count("*").alias("n_lines"))
+    outcomes = sizes.join(verdicts, list(by), "left").withColumn("cause", cause)
     unfinished = materialize(outcomes.where(F.isnotnull("cause")), "unfinished")
 
     def lines_of(requests: DataFrame) -> DataFrame:
-        return lookup(sent, requests.select(request, "cause", "status"), request, "inner")
+        return lookup(sent, requests.select(*by, "cause", "status"), by, "inner")
 
     is_partial = F.col("cause") == "line_refused"
-    refused = unfinished.where(is_partial).select(request, F.explode("named").alias("position"))
-    numbered = number_lines(lines_of(unfinished.where(is_partial)), [request])
-    named_lines = numbered.join(refused, [request, "position"], "semi").drop("position", "offset")
+    refused = unfinished.where(is_partial).select(*by, F.explode("named").alias("position"))
+    numbered = number_lines(lines_of(unfinished.where(is_partial)), by)
+    named_lines = numbered.join(refused, [*by, "position"], "semi").drop("position", "offset")
     return lines_of(unfinished.where(~is_partial)).unionByName(named_lines)

@@ -100,14 +100,13 @@ def _schema_of(uses: DataFrame, known: DataFrame | None) -> DataFrame:
     if known is None:
         return used.withColumn("was_known", F.lit(False))
     fixed = known.select(*COLUMN_KEY, F.col("column_type").alias("known_type"))
+    has_conflicts = F.col("has_conflicts") | (F.col("column_type") != F.col("known_type"))
     return used.join(fixed, COLUMN_KEY, "full").select(
         *COLUMN_KEY,
         "first_use",
         F.coalesce("known_type", "column_type").alias("column_type"),
         F.zeroifnull("n_uses").alias("n_uses"),
-        (F.col("has_conflicts") | (F.col("column_type") != F.col("known_type")))
-        .eqNullSafe(True)
-        .alias("has_conflicts"),
+        has_conflicts.eqNullSafe(True).alias("has_conflicts"),
         F.isnotnull("known_type").alias("was_known"),
     )
 
@@ -175,18 +174,18 @@ def atomic_write(
     points: DataFrame,
     columns: DataFrame,
     order: Sequence[str] | None = None,
-    accept_partial: Column | None = None,
+    accept_partial: bool | Column = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Split points into (accepted, rejects), where one bad point rejects its whole batch.
 
     The first ``order`` column names the batch. A rejected batch gives a single reject, for its
-    first bad point. Batches for which ``accept_partial`` is true are judged point by point.
+    first bad point. Batches for which ``accept_partial`` is true or null are judged point by point.
     """
     order = order or write_order(points)
     if len(order) < 2:
         raise ValueError("an atomic write needs an order of a batch column and a place in the batch")
     good, bad = partial_write(points, columns)
-    is_partial = F.lit(False) if accept_partial is None else accept_partial
+    is_partial = F.coalesce(F.lit(accept_partial), F.lit(True))
     first_bad = F.min_by(F.struct("*"), F.struct(*order)).alias("first")
     first_errors = materialize(
         bad.where(~is_partial).groupBy(order[0]).agg(first_bad).select("first.*"), "failed-batches"

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointframe.functions.time import HOUR, Duration, Instant, duration_ns, instant_ns
+from pointframe.functions.time import HOUR, LATEST_NS, Duration, Instant, duration_ns, instant_ns
 from pointframe.functions.values import any_of, finite, flooring_div, is_finite, quoted
 from pointframe.plans.execution import shuffle_partitions
 from pointframe.plans.ordering import Running, quantile_cuts, slice_by_value, with_running
@@ -113,7 +113,7 @@ def _window_events(rows: DataFrame, by: Sequence[str], value: Column, span: int)
     that have entered, and a backward scan the ``_earlier`` block's values that have yet to leave.
     """
     time, block = F.col("time_ns"), flooring_div("time_ns", span)
-    one_window_later = F.coalesce(F.try_add(time, F.lit(span)), F.lit(2**63 - 1))
+    one_window_later = F.coalesce(F.try_add(time, F.lit(span)), F.lit(LATEST_NS))
 
     def event(stage: int, at: Column, in_block: Column, **content: Column) -> Column:
         columns = {"_turn": _turn(rows, stage), "_at": at, "_block": in_block}

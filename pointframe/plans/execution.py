@@ -1,6 +1,5 @@
 """Small controls over how a plan runs: its parallelism, repeated work and what it may fetch."""
 
-import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -33,18 +32,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for_small_input(rows: DataFrame) -> int | None:
+    """How many tasks a small input is worth; None if it is large enough to keep every core busy."""
+    # The planner multiplies sizes at a join, so what the plan reads is often the better guess.
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    read_bytes = sum(int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size()))
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, min(estimated_bytes(rows), read_bytes)
+    return min(cores, size // _WORTHWHILE_TASK_BYTES + 1) if size < cores * _UNSPLITTABLE_BYTES else None
+
+
 def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work, such as parsing.
 
-    An input large enough to keep every core busy by itself is left alone, without a shuffle.
-    So is a stream, which has no size, unless ``sized_like`` is a batch read of the same source.
+    A large input is left alone, without a shuffle. So is a stream, which has no size, unless
+    ``sized_like`` stands in for it, for example as a batch read of the same source.
     """
     measured = rows if sized_like is None else sized_like
-    if measured.isStreaming:
-        return rows
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(measured)
-    tasks = min(cores, math.ceil(size / _WORTHWHILE_TASK_BYTES))
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _UNSPLITTABLE_BYTES else rows
+    tasks = None if measured.isStreaming else tasks_for_small_input(measured)
+    return rows if tasks in (None, 1) else rows.repartition(tasks)
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:

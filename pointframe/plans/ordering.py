@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pointframe.functions.values import ColumnOrName, flooring_div
-from pointframe.plans.execution import estimated_bytes, shuffle_partitions
+from pointframe.plans.execution import estimated_bytes, shuffle_partitions, tasks_for_small_input
 from pointframe.plans.scratch import materialize
 
 SLICE = "_slice"
@@ -112,16 +112,19 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "row
     before it. The sorted rows are written down first, because Spark picks the ranges by
     sampling and a second evaluation could pick others.
     """
-    # Sorting by source partition last lets even a flood of equal rows span several ranges.
+    spark = rows.sparkSession
+    n_ranges = spark.sparkContext.defaultParallelism if tasks_for_small_input(rows) else shuffle_partitions(spark)
+    # Ranging by source partition last lets even a flood of equal rows span several ranges.
     ranged = materialize(
         rows.withColumn("_source", F.spark_partition_id())
-        .orderBy(*order, "_source")
+        .repartitionByRange(n_ranges, *order, "_source")
+        .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
         .drop("_source"),
         "sorted",
     )
     ranges = sorted(ranged.groupBy("_range").agg(F.min("_id"), F.count("*")).collect())
-    shifts = [0] * (ranges[-1][0] + 1 if ranges else 1)
+    shifts = [0] * n_ranges
     firsts = accumulate((size for _, _, size in ranges), initial=1)
     for (number, first_id, _), first_row in zip(ranges, firsts):
         shifts[number] = first_row - first_id

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cache
 
@@ -29,31 +29,33 @@ def _single_machine_root() -> str:
     return tempfile.mkdtemp(prefix="pointframe-")
 
 
-def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def save(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), options: Mapping[str, object] | None = None
+) -> DataFrame:
     """Write rows to a new Parquet folder and return them as read from there."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**(options or {})).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once for several readers, in a table that lasts until the application ends.
 
     Unlike a cache, the table outlives lost executors, is read column by column, and tells
     the planner its true size.
     """
     folder = Folder(rows.sparkSession, scratch_path(rows.sparkSession, label))
-    saved = save(rows, folder.path)
+    saved = save(rows, folder.path, partition_by)
     folder.filesystem.deleteOnExit(folder.hadoop_path)
     return saved
 
 
 @contextmanager
 def working_table(
-    rows: DataFrame, label: str, partition_by: Sequence[str] = ()
+    rows: DataFrame, label: str, partition_by: Sequence[str] = (), options: Mapping[str, object] | None = None
 ) -> Iterator[DataFrame]:
     """Like ``materialize``, for a table that is needed only inside one ``with`` block."""
     folder = Folder(rows.sparkSession, scratch_path(rows.sparkSession, label))
     try:
-        yield save(rows, folder.path, partition_by)
+        yield save(rows, folder.path, partition_by, options)
     finally:
         folder.filesystem.delete(folder.hadoop_path, True)

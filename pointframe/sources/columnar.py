@@ -6,19 +6,21 @@ An unreadable result gives a single chunk with only an ``error_message``.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pointframe.functions.time import MILLISECOND, NANOS_PER_UNIT
-from pointframe.model import ROLE_KEY, SLOT_TYPES, TIMESTAMP, declared_type
+from pointframe.model import ROLE_KEY, SLOT_TYPES, TIMESTAMP, claim_name, declared_type
 from pointframe.operators.results import UNIT_KEY, Naming, chunk_keys, point_part, slot_for
-from pointframe.plans.execution import collect_at_most
+from pointframe.plans.execution import collect_at_most, run_together, spread
 from pointframe.plans.expand import expand_rows
-from pointframe.plans.scratch import save
+from pointframe.plans.scratch import materialize, save
 from pointframe.sources.files import whole_files
 
 ROWS_PER_CHUNK = 2_048
@@ -32,6 +34,14 @@ _CHUNK_SCHEMA = """
 """
 
 
+class SavedResults(NamedTuple):
+    """What ``save_tables`` wrote, and the chunks, which can now be read again without decoding."""
+
+    tables: dict[str, DataFrame]
+    unreadable: DataFrame
+    chunks: DataFrame
+
+
 def read_arrow(spark: SparkSession, path: str, naming: Naming = Naming()) -> DataFrame:
     """The chunks of every ``file`` under a path, each an Arrow IPC stream or file."""
     files, _ = whole_files(spark, path)
@@ -72,7 +82,7 @@ def load_chunks(
             ]
             yield (None, first + 1, piece.num_rows, columns), piece.nbytes
 
-    return expand_rows(rows, chunks_of, _CHUNK_SCHEMA, consume, _to_array)
+    return spread(expand_rows(rows, chunks_of, _CHUNK_SCHEMA, consume, _to_array), sized_like=rows)
 
 
 def _heading(field: pa.Field, naming: Naming) -> dict:
@@ -175,30 +185,36 @@ def profile_columns(chunks: DataFrame) -> DataFrame:
     )
 
 
-def save_by_layout(chunks: DataFrame, path: str) -> DataFrame:
-    """Save chunks divided by ``layout``, an id shared by results with the same columns."""
-    layout = F.concat(F.lit("t"), F.substring(F.sha2(F.to_json(_headings()), 256), 1, 24))
-    return save(chunks.withColumn("layout", layout).hint("rebalance", "layout"), path, ["layout"])
-
-
-def layout_tables(saved: DataFrame) -> dict[str, DataFrame]:
-    """One typed table for each layout of ``save_by_layout``, with roles in its column metadata.
+def save_tables(chunks: DataFrame, path: str) -> SavedResults:
+    """Write one typed Parquet table for each layout, that is each list of columns, among the results.
 
-    Times are integer nanoseconds, marked so that ``result_points`` knows their unit.
+    Tables go to ``<path>/tables/<layout id>`` with roles in their column metadata, and unreadable
+    payloads are listed in ``<path>/quarantine``. Times are integer nanoseconds, marked so that
+    ``result_points`` knows their unit. Each table is written by a job that reads only its chunks.
     """
-    layouts = saved.where(F.size("columns") > 0).select("layout", _headings()).distinct()
-    tables = {}
-    for layout, headings in collect_at_most(layouts, MAX_LAYOUTS, "different schemas"):
-        arrays = (f"columns[{at}].{slot_for(h.stored_as)} AS c{at}" for at, h in enumerate(headings))
-        by_column = saved.where(F.col("layout") == layout).selectExpr(*arrays)
-        columns = []
-        for name, heading in zip(by_column.columns, headings, strict=True):
-            is_time = heading.stored_as == TIMESTAMP or heading.part == "time"
-            metadata = {ROLE_KEY: heading.role} | ({UNIT_KEY: "ns"} if is_time else {})
-            columns.append(F.col(name).alias(heading.name, metadata=metadata))
-        tables[layout] = by_column.select(F.inline(F.arrays_zip(*by_column.columns))).select(*columns)
-    return tables
-
-
-def _headings() -> Column:
-    return F.transform("columns", lambda column: column.dropFields("n_nulls", *SLOT_TYPES))
+    headings = F.transform("columns", lambda column: column.dropFields("n_nulls", *SLOT_TYPES))
+    identified = chunks.withColumn("layout", F.substring(F.sha2(F.to_json(headings), 256), 1, 24))
+    loaded = materialize(identified.hint("rebalance", "layout"), "chunks", ["layout"])
+    filled = loaded.where(F.size("columns") > 0)
+    layouts = dict(collect_at_most(filled.select("layout", headings).distinct(), MAX_LAYOUTS, "layouts"))
+
+    def save_table(layout: str) -> DataFrame:
+        own = loaded.where(F.col("layout") == layout)
+        return save(_typed_table(own, layouts[layout]), f"{path}/tables/{layout}")
+
+    kept = loaded.drop("layout")
+    writes = [partial(save, unreadable_payloads(kept), f"{path}/quarantine")]
+    unreadable, *tables = run_together(chunks.sparkSession, writes + [partial(save_table, name) for name in layouts])
+    return SavedResults(dict(zip(layouts, tables, strict=True)), unreadable, kept)
+
+
+def _typed_table(chunks: DataFrame, headings: Sequence[Row]) -> DataFrame:
+    """The rows of chunks that share their columns. A name that Spark would take for another gets a suffix."""
+    arrays = (f"columns[{at}].{slot_for(heading.stored_as)} AS c{at}" for at, heading in enumerate(headings))
+    by_column, taken, columns = chunks.selectExpr(*arrays), set(), []
+    for name, heading in zip(by_column.columns, headings, strict=True):
+        metadata = {} if heading.role is None else {ROLE_KEY: heading.role}
+        if heading.stored_as == TIMESTAMP or heading.part == "time":
+            metadata[UNIT_KEY] = "ns"
+        columns.append(F.col(name).alias(claim_name(heading.name, taken), metadata=metadata))
+    return by_column.select(F.inline(F.arrays_zip(*by_column.columns))).select(*columns)

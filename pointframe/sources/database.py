@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pointframe.functions.points import clean_fields, clean_tags
-from pointframe.functions.time import Instant, as_timestamp, instant_ns, iso_day
+from pointframe.functions.time import EARLIEST_NS, LATEST_NS, Instant, as_timestamp, instant_ns, iso_day
 from pointframe.functions.values import quoted, sql_text
 from pointframe.model import (
     COLUMNS_SCHEMA,
@@ -17,6 +17,7 @@ from pointframe.model import (
     ROLE_KEY,
     TIME_COLUMNS,
     TIMESTAMP,
+    claim_name,
     declared_type,
     role_for,
     role_of,
@@ -92,15 +93,12 @@ class Database(Store):
         Days outside the range are not touched. With ``origin``, the columns that say where each
         row came from are included.
         """
-        first_day, last_day, in_range = "0000-00-00", "9999-99-99", F.lit(True)
-        if since is not None:
-            first_day = iso_day(instant_ns(since))
-            in_range &= F.col("time_ns") >= instant_ns(since)
-        if until is not None:
-            last_day = iso_day(instant_ns(until) - 1)
-            in_range &= F.col("time_ns") < instant_ns(until)
-        stored = self.read(_TABLES + measurement, lambda day: first_day <= day <= last_day)
-        return _as_table(stored.where(in_range), origin)
+        if since is None and until is None:
+            return _as_table(self.read(_TABLES + measurement), origin)
+        first = EARLIEST_NS if since is None else max(instant_ns(since), EARLIEST_NS)
+        last = LATEST_NS if until is None else min(instant_ns(until) - 1, LATEST_NS)
+        stored = self.read(_TABLES + measurement, lambda day: iso_day(first) <= day <= iso_day(last))
+        return _as_table(stored.where(F.col("time_ns").between(first, last)), origin)
 
     def scan_days(self, measurement: str, days: PartitionFilter) -> DataFrame:
         """Like ``scan``, for any choice of whole days."""
@@ -187,8 +185,8 @@ def _as_stored(
 ) -> list[T.StructField]:
     """How Parquet holds each column of a write, given the columns that the table already has.
 
-    Spark cannot store names that differ only in case, so the later one gets a suffix and keeps
-    its true name in its metadata.
+    Spark cannot store names that differ only in case, and expands ``${...}`` in SQL. A column that
+    is stored under another name for these reasons keeps its true name in its metadata.
     """
     stored = {(_true_name(c), bool(role_of(c))): c for c in [*_TIME_FIELDS, *existing]}
     taken = {"day", "write", *(column.name.lower() for column in stored.values())}
@@ -199,10 +197,7 @@ def _as_stored(
             raise ValueError(f"only the time can be named {column.name}")
         key = (column.name, bool(role))
         if key not in stored:
-            name = column.name.replace("$", "_")
-            while name.lower() in taken:
-                name += "_"
-            taken.add(name.lower())
+            name = claim_name(column.name.replace("$", "_"), taken)
             metadata = {ROLE_KEY: role} if role else {}
             if name != column.name:
                 metadata[_NAME_KEY] = column.name

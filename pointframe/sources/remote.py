@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pointframe.functions.time import Duration, Instant, duration_ns, instant_ns
 from pointframe.operators.results import Naming
 from pointframe.operators.sql import Parameter, check_query
-from pointframe.sources.columnar import load_chunks, save_by_layout
+from pointframe.sources.columnar import SavedResults, load_chunks, save_tables
 
 
 class RemoteQuery(NamedTuple):
@@ -47,12 +47,12 @@ def extract_remote(
     language: str = "sql",
     context: Sequence[str] = (),
     naming: Naming = Naming(),
-) -> DataFrame:
-    """Run a query once per row of ``slices``, save the results at ``path`` and return their chunks.
+) -> SavedResults:
+    """Run a query once per row of ``slices``, and save the results at ``path``; see ``save_tables``.
 
     A slice's columns, except those in ``context``, are bound as parameters beside ``params``.
     Each result is held by one task, so slices should be small enough for that. A slice that
-    cannot be fetched does not stop the others and shows up in ``unreadable_payloads``.
+    cannot be fetched does not stop the others and is listed as unreadable.
     """
     shared = dict(params or {})
     check_query(text, shared)
@@ -64,4 +64,4 @@ def extract_remote(
         check_query(text, row)
         return fetch(RemoteQuery(database, text, language, shared | row, extras))
 
-    return save_by_layout(load_chunks(slices, load, context, naming), path)
+    return save_tables(load_chunks(slices, load, context, naming), path)

@@ -159,9 +159,7 @@ class Store:
         Rows are rebalanced first, which merges small partitions into few files and splits a
         crowded one over many tasks.
         """
-        group, _, name = table.partition("/")
-        folder = f"{group}/{folder_name(name)}" if name else group
-        folder += f"/write={uuid.uuid4().hex}"
+        folder = f"{_folder_of(table)}/write={uuid.uuid4().hex}"
         if partitioning is None:
             rows.hint("rebalance").write.parquet(f"{self.path}/{folder}")
             return Change(table, rows.schema, [folder], replaces)
@@ -200,20 +198,23 @@ class Store:
                 tables[change.table] = self._changed_entry(change, old_parts)
             applied = self._catalog["applied"] | dict([write_id] if write_id else [])
             catalog = {"tables": tables, "applied": applied}
-            if self._folder.publish_text(_catalog_name(self._version + 1), json.dumps(catalog)):
-                self._version, self._catalog = self._version + 1, catalog
+            version = self._version + 1
+            if self._folder.publish_text(_catalog_name(version), json.dumps(catalog)):
+                self._version, self._catalog = version, catalog
                 return
             self._load_catalog()
+            if self._version < version:
+                raise OSError(f"could not publish {_catalog_name(version)} in {self.path}")
 
     def unused_paths(self) -> list[str]:
         """Older catalogs, and data folders that are replaced, abandoned or still being written."""
         used = {part for table in self.tables() for part in self.parts(table)}
         partly_used = {part.rpartition("/")[0] for part in used}
-        writes = [name for name in self._folder.names("{*,*/*}/write=*") if name not in partly_used]
-        divisions = self._folder.names("{*,*/*}/write=*/*=*")
-        writes += [name for name in divisions if name.rpartition("/")[0] in partly_used]
-        older = (name for name in self._folder.names(_CATALOGS) if name < _catalog_name(self._version))
-        return sorted(f"{self.path}/{name}" for name in {*writes, *older} - used)
+        found = {name for name in self._folder.names(_CATALOGS) if name < _catalog_name(self._version)}
+        for table in self.tables():
+            for write in self._folder.names(f"{_folder_of(table)}/write=*"):
+                found.update(self._folder.names(f"{write}/*=*") if write in partly_used else [write])
+        return sorted(f"{self.path}/{name}" for name in found - used)
 
     def _changed_entry(self, change: Change, replaced: list[str]) -> dict:
         if change.replaces and self.parts(change.table, change.replaces) != replaced:
@@ -236,6 +237,12 @@ class Store:
             self._catalog = json.loads(self._folder.read_text(latest))
 
 
+def _folder_of(table: str) -> str:
+    """A table is named ``name`` or ``group/name``. After a group, the name may be any text."""
+    group, _, name = table.partition("/")
+    return f"{group}/{folder_name(name)}" if name else group
+
+
 def _catalog_name(version: int) -> str:
     return _CATALOGS.replace("*", f"{version:010d}")
 

@@ -1,13 +1,6 @@
-"""Writing tables, points and lines into a database.
+"""Writing tables, points and lines into a database."""
 
-A mixed load is parsed once into a working table that is divided by measurement. One aggregate
-over its keys gives the schema, and then each measurement's rows are checked and written by a
-job that reads only its own part. Tables, schema and rejects are published together.
-"""
-
-from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,44 +9,22 @@ from pyspark.sql import functions as F
 from pointframe.filesystem import folder_name
 from pointframe.functions.time import DAY, Instant, instant_column, instant_ns, iso_day
 from pointframe.functions.values import has_text
-from pointframe.model import LINE_ORDER, POINT_COLUMNS, TIMESTAMP, role_of
+from pointframe.model import LINE_ORDER, TIMESTAMP, role_of
 from pointframe.operators.parse import parse_lines
-from pointframe.operators.points import Tags, default_tags
-from pointframe.operators.schema import (
-    VERDICT_COLUMNS,
-    atomic_write,
-    check_points,
-    error_of,
-    infer_columns,
-    partial_write,
-    widen_integers,
-    write_order,
-)
-from pointframe.operators.tables import by_position, clean_table, to_table, with_role
+from pointframe.operators.points import Tags, edit_tags
+from pointframe.operators.schema import VERDICT_COLUMNS, check_points, partial_write, widen_integers, write_order
+from pointframe.operators.tables import by_position, clean_table, with_role
 from pointframe.plans.execution import collect_at_most, run_together
 from pointframe.plans.scratch import working_table
-from pointframe.sources.database import MAX_COLUMNS, REJECTS, Database, columns_table
+from pointframe.sources.database import Database
 from pointframe.sources.line_files import read_lines
-from pointframe.sources.store import Change, Store, WriteId, by_day, every_partition
+from pointframe.sources.load import Loader, group_of
+from pointframe.sources.store import Store, WriteId
 
 REFUSED_BATCHES = "refused_batches"
 MAX_DATABASES = 1_000
 
-# The working table is divided by a hash of the name, which bounds the files that a task writes.
-_GROUP = "_group"
 _DATABASE_GROUP = "_database_group"
-_GROUPS, _MALFORMED_GROUP = 64, -1
-_VALUES_WORTH_A_TASK = 50_000
-
-
-@dataclass
-class _Share:
-    """What a load holds for one measurement, and the column types that apply to it."""
-
-    measurement: str
-    types: dict[str, str]
-    n_values: int = 0
-    has_conflicts: bool = False
 
 
 def write_table(
@@ -109,7 +80,7 @@ def _storable(
 def write_points(
     points: DataFrame,
     database: str,
-    tags: Tags | None = None,
+    default_tags: Tags | None = None,
     accept_partial: bool | Column = True,
     now: Column | Instant | None = None,
     order: Sequence[str] | None = None,
@@ -117,10 +88,10 @@ def write_points(
 ) -> DataFrame:
     """Append points of any measurements to their tables, and return this write's rejects.
 
-    ``tags`` are default tags, which override a point's own. Untimed points get ``now``, and
+    ``default_tags`` override a point's own. Untimed points get ``now``, and
     points without a usable field are skipped. See ``write_checked`` for the other options.
     """
-    stamped = points if tags is None else default_tags(points, tags)
+    stamped = points if default_tags is None else edit_tags(points, default_tags)
     return write_checked(check_points(stamped, now), database, accept_partial, order, write_id)
 
 
@@ -174,14 +145,14 @@ def write_checked(
     that share its first ``order`` column. Without ``add_columns``, rows with unknown measurements
     or columns are rejected. A write whose ``write_id`` has been applied before does nothing.
     """
-    opened, order = Database(points.sparkSession, database), order or write_order(points)
+    opened = Database(points.sparkSession, database)
     if opened.has_applied(write_id):
         return opened.rejects().limit(0)
-    if accept_partial is not True:
-        with working_table(points, "load") as load:
-            return _store_batches(load, opened, F.lit(accept_partial), order, write_id, add_columns)
-    with _clustered(points) as load:
-        return _store_rows(load, opened, order, write_id, add_columns)
+    loader = Loader(opened, order or write_order(points), write_id, add_columns)
+    if accept_partial is True:
+        return loader.store_rows(points)
+    with working_table(points, "batches") as load:
+        return loader.store_batches(load, accept_partial)
 
 
 def ingest_routed(
@@ -198,19 +169,18 @@ def ingest_routed(
     spark = lines.sparkSession
     parent = Store.create(spark, root)
     parsed = parse_for_write(lines.where(has_text("db_name")), precision, now)
-    routed = parsed.withColumn(_DATABASE_GROUP, _group_of(F.col("db_name")))
+    routed = parsed.withColumn(_DATABASE_GROUP, group_of(F.col("db_name")))
     homeless = lines.where(~has_text("db_name") & has_text("line"))
     refused = homeless.groupBy("batch_id").agg(F.count("*").alias("n_lines"))
 
-    with working_table(routed, "load", [_DATABASE_GROUP]) as load:
+    with working_table(routed, "batches", [_DATABASE_GROUP]) as load:
         found = collect_at_most(load.select("db_name").distinct(), MAX_DATABASES, "databases")
         folders = {name: f"{parent.path}/databases/{folder_name(name)}" for (name,) in found}
 
         def store(name: str) -> None:
-            own = (F.col(_DATABASE_GROUP) == _group_of(F.lit(name))) & (F.col("db_name") == name)
-            accept_partial = F.coalesce("accept_partial", F.lit(True))
-            database = Database.create(spark, folders[name])
-            _store_batches(load.where(own).drop(_DATABASE_GROUP), database, accept_partial, LINE_ORDER)
+            own = (F.col(_DATABASE_GROUP) == group_of(F.lit(name))) & (F.col("db_name") == name)
+            loader = Loader(Database.create(spark, folders[name]), LINE_ORDER)
+            loader.store_batches(load.where(own).drop(_DATABASE_GROUP), F.col("accept_partial"))
 
         def list_refused() -> None:
             parent.commit([parent.stage(REFUSED_BATCHES, refused)])
@@ -226,99 +196,12 @@ def replay_rejects(spark: SparkSession, database: str) -> DataFrame:
     the repaired points.
     """
     opened = Database(spark, database)
-    columns, types = opened.columns(), opened.column_types()
-    rejects = opened.rejects()
-    origin = [name for name in rejects.columns if name in opened.origin_columns()]
+    columns, rejects = opened.columns(), opened.rejects()
+    origin = sorted(opened.origin_columns().intersection(rejects.columns))
     is_conflict = F.col("outcome") == "conflict"
     retried = rejects.where(is_conflict).withColumn("_before", F.struct(*rejects.columns))
     widened = widen_integers(retried.drop(*VERDICT_COLUMNS), columns)
     repaired, failed_again = partial_write(widened, columns)
     remaining = rejects.where(~is_conflict).unionByName(failed_again.select("_before.*"))
-
-    with _clustered(repaired.select(*_origin(origin), *POINT_COLUMNS)) as load:
-        sizes = load.groupBy("measurement").agg(F.sum(F.size("tags") + F.size("fields")))
-        touched = collect_at_most(sizes, len(types), "measurements")
-        shares = [_Share(name, types[name], n_values) for name, n_values in touched]
-        writes = [partial(_stage, load, opened, share, origin) for share in shares]
-        writes.append(partial(opened.stage, REJECTS, remaining, replaces=every_partition))
-        opened.commit(run_together(spark, writes))
+    Loader(opened, origin).store_repaired(repaired, remaining)
     return repaired.drop("_before")
-
-
-def _store_rows(
-    load: DataFrame, database: Database, order: Sequence[str], write_id: WriteId | None, add_columns: bool
-) -> DataFrame:
-    """Store a clustered load row by row. Only measurements that have a conflict are searched for it."""
-    shares = _shares_of(load, database, order, add_columns)
-    disputed = [_group_of(F.lit(share.measurement)) for share in shares if share.has_conflicts]
-    suspects = load.where(F.col(_GROUP).isin(_MALFORMED_GROUP, *disputed))
-    accepted, rejects = partial_write(suspects, _columns_of(database.spark, shares))
-    writes = [
-        partial(_stage, accepted if share.has_conflicts else load, database, share, order)
-        for share in shares
-        if share.types
-    ]
-    return _publish(database, writes, rejects.drop(_GROUP), write_id)
-
-
-def _store_batches(
-    load: DataFrame,
-    database: Database,
-    accept_partial: Column,
-    order: Sequence[str],
-    write_id: WriteId | None = None,
-    add_columns: bool = True,
-) -> DataFrame:
-    """Store a load batch by batch. Dropping failed batches may shuffle, so rows are clustered after it."""
-    shares = _shares_of(load, database, order, add_columns)
-    accepted, rejects = atomic_write(load, _columns_of(database.spark, shares), order, accept_partial)
-    with _clustered(accepted.select(*_origin(order), *POINT_COLUMNS)) as clustered:
-        writes = [partial(_stage, clustered, database, share, order) for share in shares if share.types]
-        return _publish(database, writes, rejects, write_id)
-
-
-def _shares_of(load: DataFrame, database: Database, order: Sequence[str], add_columns: bool) -> list[_Share]:
-    known, shares = database.column_types(), {}
-    for column in collect_at_most(infer_columns(load, order=order), MAX_COLUMNS, "columns"):
-        name = column.measurement
-        share = shares.setdefault(name, _Share(name, known.get(name, {})))
-        if add_columns:
-            share.types.setdefault(column.column_name, column.column_type)
-        share.n_values += column.n_uses
-        share.has_conflicts |= column.has_conflicts or share.types.get(column.column_name) != column.column_type
-    return list(shares.values())
-
-
-def _columns_of(spark: SparkSession, shares: Sequence[_Share]) -> DataFrame:
-    return columns_table(spark, {share.measurement: share.types for share in shares})
-
-
-def _clustered(points: DataFrame) -> AbstractContextManager[DataFrame]:
-    """The points in a working table whose files hold few days each, so tables need no further shuffle."""
-    group = F.when(error_of(points).isNull(), _group_of(F.col("measurement"))).otherwise(_MALFORMED_GROUP)
-    keyed = points.withColumns({_GROUP: group, "_day": by_day().value})
-    return working_table(keyed.hint("rebalance", _GROUP, "_day").drop("_day"), "clustered", [_GROUP])
-
-
-def _group_of(name: Column) -> Column:
-    return F.pmod(F.hash(name), F.lit(_GROUPS))
-
-
-def _origin(order: Sequence[str]) -> list[str]:
-    return [name for name in order if name not in POINT_COLUMNS]
-
-
-def _stage(clustered: DataFrame, database: Database, share: _Share, order: Sequence[str]) -> Change:
-    own_part = clustered.where(F.col(_GROUP) == _group_of(F.lit(share.measurement)))
-    table = to_table(own_part, share.measurement, share.types, _origin(order))
-    most_tasks = min(share.n_values // _VALUES_WORTH_A_TASK + 1, 2**31 - 1)
-    return database.stage_measurement(share.measurement, [table.coalesce(most_tasks)], clustered=True)
-
-
-def _publish(
-    database: Database, writes: Sequence[Callable[[], Change]], rejects: DataFrame, write_id: WriteId | None
-) -> DataFrame:
-    """Run the table writes and that of the rejects, commit them together, and return the rejects."""
-    changes = run_together(database.spark, [partial(database.stage, REJECTS, rejects), *writes])
-    database.commit(changes, write_id)
-    return database.read_change(changes[0])

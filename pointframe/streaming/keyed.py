@@ -13,8 +13,6 @@ from pointframe.operators.series import newest_rows
 from pointframe.sources.store import Change, Store, WriteId, by_day, by_hash, touched_partitions
 from pointframe.streaming.batches import for_each_batch
 
-SHARDS = 16
-
 
 def stream_latest(
     rows: DataFrame,
@@ -24,16 +22,18 @@ def stream_latest(
     order: Sequence[str],
     checkpoint: str,
     interval: str | None = None,
+    n_shards: int = 16,
 ) -> StreamingQuery:
     """Keep each key's last row in ``order``; one that arrives late never replaces a newer one.
 
-    A micro-batch rewrites only the shards that hold its keys.
+    A micro-batch rewrites only the shards that hold its keys. ``n_shards`` must stay the same
+    for the life of the table.
     """
 
     def merge(batch: DataFrame, write_id: WriteId) -> None:
         store = Store(batch.sparkSession, path)
         if not store.has_applied(write_id):
-            shards = by_hash(key, SHARDS)
+            shards = by_hash(key, n_shards)
             change = store.stage_merge(table, batch, shards, lambda r: newest_rows(r, [key], order))
             store.commit([change], write_id)
 

@@ -7,7 +7,7 @@ import pytest
 import pointframe as pf
 from pointframe.cli import main
 from pointframe.jobs.sql import expected_sql
-from tests.helpers import assert_matches_sql, rows_of
+from tests.helpers import assert_matches_sql, rows_of, run_sql
 
 
 @pytest.fixture
@@ -53,6 +53,14 @@ def test_following_a_folder_takes_only_new_files(spark, run, database, tmp_path)
     assert rows_of(pf.scan_measurement(spark, database, "m"), "v") == [(1,), (2,)]
 
 
+def test_an_export_says_how_many_points_it_had_to_skip(spark, run, data_dir, tmp_path):
+    in_seconds = [row[1] for row in run_sql(data_dir, expected_sql("encode_lines_at_precision"))[1]]
+    status, said = run("export-points", f"{data_dir}/raw_points.parquet", tmp_path, "--precision", "s", "--gzip")
+    assert status == 0 and said.endswith(f"rescaled: {in_seconds.count(None)}")
+    written = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("*.gz")).decode()
+    assert sorted(written.split("\n")) == sorted("".join(f"{line}\n" for line in in_seconds if line).split("\n"))
+
+
 def test_mistakes_are_reported_without_a_traceback(run, data_dir, tmp_path):
     status, said = run("write-points", f"{data_dir}/raw_points.parquet", tmp_path / "absent")
     assert status == 1 and "there is no database" in said

@@ -85,7 +85,7 @@ def test_a_missing_database_or_measurement_is_an_error(spark, database, tmp_path
 
 
 def test_a_runaway_schema_stores_nothing(spark, database, monkeypatch):
-    monkeypatch.setattr("pointframe.sources.writer.MAX_COLUMNS", 2)
+    monkeypatch.setattr("pointframe.sources.load.MAX_COLUMNS", 2)
     with pytest.raises(ValueError, match="more than 2 columns"):
         pf.ingest_lines(make_lines(spark, ["m a=1,b=1,c=1"]), database)
     assert pf.Database(spark, database).tables() == []

@@ -2,15 +2,17 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from pointframe.jobs.catalog import JOBS
 from pointframe.jobs.sql import expected_sql, stated_jobs
+from pointframe.sources.line_files import read_lines
 from tests import brute_force
 from tests.awkward_inputs import write_inputs
-from tests.helpers import assert_matches_sql, assert_same_rows, input_rows, run_sql
+from tests.helpers import assert_matches_sql, assert_same_rows, input_rows, run_sql, values_of
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
@@ -35,6 +37,25 @@ def test_empty_inputs_give_empty_results(spark, tmp_path, name):
     assert_matches_sql(JOBS[name](spark, inputs), inputs, expected_sql(name))
 
 
+@pytest.mark.parametrize("name", ["downsample_write_back", "rollup_tiers", "compact_sensor_readings", "upsert_points"])
+def test_a_rerun_into_the_same_folder_changes_nothing(spark, data_dir, tmp_path, name):
+    JOBS[name](spark, data_dir, str(tmp_path))
+    assert_matches_sql(JOBS[name](spark, data_dir, str(tmp_path)), data_dir, expected_sql(name))
+
+
+def test_a_migration_writes_its_lines_and_quarantines_the_rest(spark, data_dir, tmp_path):
+    rewritten = JOBS["migrate_lines"](spark, data_dir, str(tmp_path))
+    assert values_of(read_lines(spark, str(tmp_path / "lines")), "line") == values_of(rewritten, "line")
+    lines = ((row["line"], row["time_unit"]) for row in input_rows(data_dir, "raw_lines") if row["line"])
+    malformed = sorted(line for line, unit in lines if not brute_force.parse(line, unit))
+    assert values_of(spark.read.parquet(str(tmp_path / "quarantine")), "line") == malformed
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_parse_lines(spark, inputs):
     def arrival(row):
         return (row["received_at"] - datetime(1970, 1, 1)) // timedelta(microseconds=1) * 1000

@@ -149,6 +149,18 @@ def test_only_lines_that_the_server_lacks_are_sent_again(spark):
     ]
 
 
+def test_a_chunked_push_can_be_resumed_from_its_own_log(spark, tmp_path):
+    second_line_refused = refusal([ITEM])
+
+    def send(request):
+        return second_line_refused if request.context["chunk_no"] == 2 else pf.Reply(204)
+
+    lines = make_lines(spark, ["a", "b", "", "c", "d", "e"])
+    log = pf.push_batches(pf.batch_lines(lines, 2), send, str(tmp_path / "log"))
+    unsent = pf.unsent_lines(pf.assign_chunks(lines, 2), log, by=["batch_id", "chunk_no"])
+    assert rows_of(unsent, "line_number", "line") == [(5, "d")]
+
+
 @pytest.mark.parametrize("status", [204, 302, 429])
 def test_the_http_sender_posts_the_body_and_returns_any_status(status):
     headers = Message()

@@ -12,7 +12,7 @@ import pointframe as pf
 from pointframe.model import role_of
 from pointframe.operators.tables import with_role
 from pointframe.plans.execution import small_table
-from pointframe.sources.columnar import ROWS_PER_CHUNK, decode_payloads, profile_columns, unreadable_payloads
+from pointframe.sources.columnar import ROWS_PER_CHUNK, decode_payloads, profile_columns
 from tests.awkward_inputs import arrow_payload
 from tests.helpers import plain_points, rows_of, values_of
 
@@ -122,11 +122,12 @@ def test_files_of_different_schemas_become_one_table_each(spark, tmp_path):
     # The last file is deliberately cut short.
     for name, content in enumerate([timed, timed, arrow_payload(("v", pa.array([1.5, None]), None)), timed[:-20]]):
         (folder / str(name)).write_bytes(content)
-    saved = pf.save_by_layout(pf.read_arrow(spark, str(folder)), str(tmp_path / "saved"))
-    tables = {tuple(table.columns): table for table in pf.layout_tables(saved).values()}
+    saved = pf.save_tables(pf.read_arrow(spark, str(folder)), str(tmp_path / "saved"))
+    reopened = (spark.read.parquet(str(tmp_path / "saved" / "tables" / layout)) for layout in saved.tables)
+    tables = {tuple(table.columns): table for table in reopened}
     assert rows_of(tables["v",]) == [(1.5,), (None,)]
     assert plain_points(pf.result_points(tables["time", "t"])) == [(None, {"t": "x"}, {}, 7)] * 2
-    assert [row.file[-1] for row in unreadable_payloads(saved).collect()] == ["3"]
+    assert [row.file[-1] for row in saved.unreadable.collect()] == ["3"]
 
 
 def test_an_extract_fetches_every_slice_and_reports_failed_ones(spark, tmp_path):
@@ -137,9 +138,9 @@ def test_an_extract_fetches_every_slice_and_reports_failed_ones(spark, tmp_path)
 
     slices = pf.time_slices(spark, 0, 10, 4)
     saved = pf.extract_remote(slices, fetch, "db", "SELECT 1", str(tmp_path / "saved"), {"p": None}, "other")
-    asked = sorted(fields["asked"] for _, _, fields, _ in plain_points(pf.chunk_points(saved)))
+    asked = sorted(fields["asked"] for _, _, fields, _ in plain_points(pf.result_points(*saved.tables.values())))
     assert list(map(json.loads, asked)) == [
         ["db", "other", {"p": None, "since_ns": 0, "until_ns": 4}],
         ["db", "other", {"p": None, "since_ns": 8, "until_ns": 10}],
     ]
-    assert rows_of(unreadable_payloads(saved), "since_ns", "error_message") == [(4, "ConnectionError: refused")]
+    assert rows_of(saved.unreadable, "since_ns", "error_message") == [(4, "ConnectionError: refused")]

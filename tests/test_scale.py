@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 import pointframe as pf
 from pointframe.jobs.catalog import JOBS
 from pointframe.jobs.inputs import read_input
+from pointframe.jobs.sql import expected_sql
 from pointframe.operators.models import fit_states
-from pointframe.plans import execution
+from pointframe.plans.execution import spread, tasks_for_small_input
 from pointframe.plans.joins import lookup
 from pointframe.plans.ordering import SLICE, Running, number_rows, quantile_cuts, slice_by_value, with_running
 from pointframe.plans.scratch import scratch_path, working_table
-from tests.helpers import plan_of, rows_of, values_of
+from tests.helpers import assert_matches_sql, plan_of, rows_of, values_of
 
 N_ROWS = 30_000
 
@@ -57,10 +58,21 @@ def test_a_rollup_reads_only_its_columns_and_shuffles_once_after_combining(spark
     assert len(re.findall(r"\) Exchange", plan)) == 1 and "partial_avg" in plan
 
 
-def test_only_small_inputs_are_dealt_out(spark, monkeypatch):
-    rows = spark.range(10)
-    monkeypatch.setattr(execution, "estimated_bytes", lambda _: 10**14)
-    assert execution.spread(rows) is rows
+def test_only_small_inputs_are_dealt_out(spark):
+    small, large = spark.range(10**6), spark.range(10**14)
+    assert spread(large) is large
+    assert tasks_for_small_input(small.join(small, "id")) is not None
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["ingest_lines_partial", "ingest_lines_atomic", "sort_by_time", "temperature_at_reading", "resume_bulk_push"],
+)
+def test_the_plans_for_large_inputs_give_the_same_results(spark, data_dir, monkeypatch, name):
+    monkeypatch.setattr("pointframe.plans.execution._UNSPLITTABLE_BYTES", 0)
+    monkeypatch.setattr("pointframe.plans.ordering._UNSAMPLED_BYTES", 0)
+    monkeypatch.setattr("pointframe.plans.joins.estimated_bytes", lambda _: 10**14)
+    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, expected_sql(name))
 
 
 def test_a_lookup_beyond_the_broadcast_limit_spreads_its_hot_key(spark, skewed, without_adaptation):
