@@ -195,9 +195,10 @@ def _assignment(text: str) -> tuple[str, str]:
 def _typed(text: str) -> object:
     """A number, boolean or null if the text is one in JSON, and otherwise the text."""
     try:
-        return json.loads(text)
+        value = json.loads(text)
     except json.JSONDecodeError:
         return text
+    return text if isinstance(value, (list, dict)) else value
 
 
 def _job_list() -> str:

@@ -45,7 +45,7 @@ def _scientific_forms(size: Column) -> Column:
 
 
 def _without_exponent(scientific: Column) -> Column:
-    digits = F.rtrim(F.replace(F.substring_index(scientific, "e", 1), F.lit(".")), F.lit("0"))
+    digits = F.regexp_replace(scientific, r"\.|0*e.*", "")
     before_point = F.substring_index(scientific, "e", -1).cast("int") + 1
     fraction = F.when(F.length(digits) > before_point, F.substr(digits, before_point + 1))
     return F.when(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointframe.functions.values import has_text, truncating_div
-from pointframe.plans.ordering import Running, slice_by_position, with_running
+from pointframe.plans.ordering import Running, running_before, slice_by_position
 
 # No body grows much beyond this, whatever its number of lines: it has to fit into one value.
 MAX_BODY_BYTES = 256 << 20
@@ -24,7 +24,7 @@ def number_lines(lines: DataFrame, by: Sequence[str] = ("batch_id",)) -> DataFra
         "position": Running(F.sum, F.lit(1).cast("bigint")),
         "offset": Running(F.sum, F.octet_length("line").cast("bigint") + 1),
     }
-    counted = with_running(sliced, by, ["line_number"], totals)
+    counted = running_before(sliced, by, "line_number", totals)
     return counted.withColumns(
         {"position": F.zeroifnull("position") + 1, "offset": F.zeroifnull("offset")}
     )

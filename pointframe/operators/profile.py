@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pointframe.functions.points import sorted_entries
 from pointframe.plans.joins import frequent_values
-from pointframe.plans.ordering import Running, quantile_cuts, slice_by_value, with_running
+from pointframe.plans.ordering import Running, quantile_cuts, running_before, slice_by_value
 
 # A sketch of 2^14 registers takes 8 KB and has a standard error below one percent.
 _SKETCH_BITS = 14
@@ -97,6 +97,6 @@ def lower_median(
     sliced = slice_by_value(counts, column, quantile_cuts(rows, column) if cuts is None else cuts)
     count = F.col("count")
     totals = {"below": Running(F.sum, count), "above": Running(F.sum, count, backward=True)}
-    ranked = with_running(sliced, by, [column], totals)
+    ranked = running_before(sliced, by, column, totals)
     upper_half = ranked.where(F.zeroifnull("below") + count >= F.zeroifnull("above"))
     return upper_half.groupBy(*by).agg(F.min(column).alias("median"))

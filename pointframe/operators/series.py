@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from pointframe.functions.time import HOUR, LATEST_NS, Duration, Instant, duration_ns, instant_ns
 from pointframe.functions.values import any_of, finite, flooring_div, is_finite, quoted
-from pointframe.plans.execution import shuffle_partitions
-from pointframe.plans.ordering import Running, quantile_cuts, slice_by_value, with_running
+from pointframe.plans.ordering import Running, quantile_cuts, running_before, running_through, slice_by_value
 
 Cuts = Sequence[float] | None
 
@@ -21,14 +20,7 @@ Cuts = Sequence[float] | None
 def _with_previous(rows: DataFrame, by: Sequence[str], value: Column, cuts: Sequence[float]) -> DataFrame:
     """Add ``previous``: the ``value`` of the row before, which must rise with the unique times."""
     sliced = slice_by_value(rows, "time_ns", cuts)
-    return with_running(sliced, by, ["time_ns"], {"previous": Running(F.max, value)})
-
-
-def _turn(rows: DataFrame, stage: int) -> Column:
-    """Orders rows of equal time by ``stage``, and splits each stage so that it can span tasks."""
-    tasks = shuffle_partitions(rows.sparkSession)
-    hashable = (quoted(name) for name, data_type in rows.dtypes if "map<" not in data_type)
-    return F.pmod(F.hash(*hashable), F.lit(tasks)) + stage * tasks
+    return running_before(sliced, by, "time_ns", {"previous": Running(F.max, value)})
 
 
 def rate_of_change(
@@ -85,47 +77,35 @@ def moving_window(
     the series is; a sliding frame would aggregate every window anew.
     """
     span, timed = duration_ns(width), table.where(F.isnotnull("time_ns"))
+    # Each value is listed twice: where it enters the windows, and in the next block where it leaves.
+    leaves, time = F.col("_leaves"), F.col("time_ns")
+    one_window_later = F.coalesce(F.try_add(time, F.lit(span)), F.lit(LATEST_NS))
+    events = timed.withColumn("_leaves", F.explode(F.lit([False, True]))).select(
+        *by,
+        leaves,
+        (flooring_div(time, span) + leaves.cast("int")).alias("_block"),
+        F.when(leaves, one_window_later).otherwise(time).alias("_at"),
+        finite(field).cast("double").alias("_value"),
+        F.when(~leaves, F.struct(*map(quoted, timed.columns))).alias("_row"),
+    )
     totals = {}
-    for side, backward in (("own", False), ("earlier", True)):
-        value = F.col(f"_{side}")
+    for side, backward in (("entered", False), ("not_left", True)):
+        value = F.when(leaves == backward, F.col("_value"))
         totals[f"_n_{side}"] = Running(F.sum, F.when(value.isNotNull(), 1).cast("bigint"), backward)
         totals[f"_sum_{side}"] = Running(F.sum, value, backward)
         totals[f"_max_{side}"] = Running(F.max, value, backward)
     cuts = quantile_cuts(timed, "time_ns") if cuts is None else cuts
-    events = _window_events(timed, by, finite(field).cast("double"), span)
-    sliced = slice_by_value(events, "_at", [*cuts, *(cut + span for cut in cuts)], "_turn")
-    scanned = with_running(sliced, [*by, "_block"], ["_offset", "_turn"], totals)
+    both_cuts = [*cuts, *(cut + span for cut in cuts)]
+    scanned = running_through(events, [*by, "_block"], "_at", totals, both_cuts, wanted=~leaves)
 
-    count = F.zeroifnull("_n_own") + F.zeroifnull("_n_earlier")
-    total = F.zeroifnull("_sum_own") + F.zeroifnull("_sum_earlier")
-    return scanned.where(F.isnotnull("_row")).select(
+    count = F.zeroifnull("_n_entered") + F.zeroifnull("_n_not_left")
+    total = F.zeroifnull("_sum_entered") + F.zeroifnull("_sum_not_left")
+    return scanned.select(
         "_row.*",
         count.alias("n_values"),
         F.try_divide(total, count).alias(f"avg_{field}"),
-        F.greatest("_max_own", "_max_earlier").alias(f"max_{field}"),
-    )
-
-
-def _window_events(rows: DataFrame, by: Sequence[str], value: Column, span: int) -> DataFrame:
-    """Three events per row: its value enters, the row asks for its window, and the value leaves.
-
-    They sort in this order at equal times. A forward scan of a block thus sums the ``_own`` values
-    that have entered, and a backward scan the ``_earlier`` block's values that have yet to leave.
-    """
-    time, block = F.col("time_ns"), flooring_div("time_ns", span)
-    one_window_later = F.coalesce(F.try_add(time, F.lit(span)), F.lit(LATEST_NS))
-
-    def event(stage: int, at: Column, in_block: Column, **content: Column) -> Column:
-        columns = {"_turn": _turn(rows, stage), "_at": at, "_block": in_block}
-        columns |= {name: content.get(name, F.lit(None)) for name in ("_own", "_row", "_earlier")}
-        return F.struct(*(column.alias(name) for name, column in columns.items()))
-
-    events = F.array(
-        event(0, time, block, _own=value),
-        event(1, time, block, _row=F.struct(*map(quoted, rows.columns))),
-        event(2, one_window_later, block + 1, _earlier=value),
+        F.greatest("_max_entered", "_max_not_left").alias(f"max_{field}"),
     )
-    return rows.select(*by, F.pmod(time, F.lit(span)).alias("_offset"), F.inline(events))
 
 
 def asof_join(
@@ -138,20 +118,15 @@ def asof_join(
     Both sides are merged in time order and scanned once, so no pairs of rows are ever formed.
     """
     details = (quoted(name) for name in right.columns if name not in (*by, "time_ns"))
-    candidates = right.dropna(subset=[*by, "time_ns"])
-    offers = (
-        candidates.groupBy(*by, F.col("time_ns").alias("_at"))
-        .agg(F.max(F.struct("time_ns", *details)).alias("match"))
-        .withColumn("_turn", F.lit(0))
+    offers = right.dropna(subset=[*by, "time_ns"]).select(
+        *by, F.col("time_ns").alias("_at"), F.struct("time_ns", *details).alias("match")
     )
-    asks = left.withColumns({"_at": F.zeroifnull("time_ns"), "_turn": _turn(left, 1)})
-    left_cuts = quantile_cuts(asks, "_at") if cuts is None else cuts
-    both_cuts = [*left_cuts, *set(quantile_cuts(candidates, "time_ns")).difference(left_cuts)]
-    sliced = slice_by_value(asks.unionByName(offers, allowMissingColumns=True), "_at", both_cuts, "_turn")
-    scanned = with_running(sliced, by, ["_at", "_turn"], {"match": Running(F.max, F.col("match"))})
+    asks = left.withColumns({"_at": F.zeroifnull("time_ns"), "_asks": F.lit(True)})
+    both_cuts = [*(quantile_cuts(asks, "_at") if cuts is None else cuts), *quantile_cuts(offers, "_at")]
+    merged = asks.unionByName(offers, allowMissingColumns=True)
+    scanned = running_through(merged, by, "_at", {"match": Running(F.max, F.col("match"))}, both_cuts, F.col("_asks"))
     is_fresh = F.try_subtract("time_ns", "match.time_ns") <= duration_ns(tolerance)
-    matched = scanned.where(F.col("_turn") > 0).withColumn("match", F.when(is_fresh, F.col("match")))
-    return matched.drop("_at", "_turn")
+    return scanned.withColumn("match", F.when(is_fresh, F.col("match"))).drop("_at", "_asks")
 
 
 def last_values(table: DataFrame, by: Sequence[str], fields: Sequence[str], version: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 A window partitioned by a key runs that key's rows in one task. Here a group is cut into
 consecutive *slices* instead. Each slice is scanned on its own, starting from one extra row that
-sums up the slices before it.
+sums up the slices before it. The input is read twice for that, so it must not be random.
 """
 
 import math
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -15,13 +15,14 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pointframe.functions.values import ColumnOrName, flooring_div
+from pointframe.functions.values import ColumnOrName, any_of, flooring_div, quoted
 from pointframe.plans.execution import estimated_bytes, shuffle_partitions, tasks_for_small_input
 from pointframe.plans.scratch import materialize
 
 SLICE = "_slice"
 POSITIONS_PER_SLICE = 1 << 14
 
+_SALT = "_salt"
 _SLICES_PER_TASK, _MAX_SLICES = 4, 20_000
 _SAMPLES_PER_SLICE, _UNSAMPLED_BYTES = 100, 16 << 20
 
@@ -34,6 +35,9 @@ class Running(NamedTuple):
     backward: bool = False
 
 
+Totals = Mapping[str, Running]
+
+
 def quantile_cuts(rows: DataFrame, column: str) -> list[float]:
     """Values of a numeric column that cut the rows into near-equal parts, a few per task.
 
@@ -48,23 +52,11 @@ def quantile_cuts(rows: DataFrame, column: str) -> list[float]:
     return values.approxQuantile(column, [part / parts for part in range(1, parts)], 0.25 / parts)
 
 
-def slice_by_value(
-    rows: DataFrame, column: str, cuts: Sequence[float], tie_breaker: str | None = None
-) -> DataFrame:
-    """Assign slices between ``cuts`` of the column by which rows are ordered.
-
-    A cut that repeats is one value with many rows. Those rows are divided further by
-    ``tie_breaker``, which must be the next column of the order and have few distinct values.
-    """
-    crowded = [cut for cut, times in Counter(cuts).items() if times > 1 and tie_breaker]
-    inner = {*cuts, *(math.nextafter(cut, math.inf) for cut in crowded)} or {0.0}
-    edges = sorted({-math.inf, *inner, math.inf})
+def slice_by_value(rows: DataFrame, column: str, cuts: Iterable[float]) -> DataFrame:
+    """Assign slices between ``cuts`` of the column by which rows are ordered. It must not be null."""
+    edges = sorted({-math.inf, 0.0, *cuts, math.inf})
     sliced = Bucketizer(splits=edges, inputCol=column, outputCol=SLICE).transform(rows)
-    number = F.col(SLICE).cast("int")
-    if not crowded:
-        return sliced.withColumn(SLICE, number)
-    within = F.when(F.col(column).cast("double").isin(crowded), F.struct(column, tie_breaker))
-    return sliced.withColumn(SLICE, F.struct(number.alias("number"), within.alias("within")))
+    return sliced.withColumn(SLICE, F.col(SLICE).cast("int"))
 
 
 def slice_by_position(rows: DataFrame, column: str) -> DataFrame:
@@ -72,37 +64,67 @@ def slice_by_position(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(SLICE, flooring_div(column, POSITIONS_PER_SLICE))
 
 
-def with_running(
-    sliced: DataFrame, by: Sequence[str], order: Sequence[str], totals: Mapping[str, Running]
-) -> DataFrame:
-    """Add aggregates over all rows before each row in its group, or after it if ``backward``.
+def running_before(sliced: DataFrame, by: Sequence[str], order: str, totals: Totals) -> DataFrame:
+    """Add aggregates over the rows before each row in its group, or after it if ``backward``.
 
-    The row itself is not included, so a group's first row gets null. The rows must come from
-    ``slice_by_value`` or ``slice_by_position``, and the first ``order`` column is never null.
-    They are read twice, so they must not be random.
+    ``order`` is unique in a group, and a group's first row gets null. The rows must come from
+    ``slice_by_value`` or ``slice_by_position``.
     """
     rows = sliced.withColumns({name: total.value for name, total in totals.items()})
-    per_slice = rows.groupBy(*by, SLICE).agg(
-        *(total.combine(name).alias(name) for name, total in totals.items())
-    )
-    carried_in = _scan(per_slice, by, [SLICE], totals).dropna("all", subset=list(totals))
-    # The carried rows have no order values, so they sort first in both directions.
-    together = rows.unionByName(carried_in, allowMissingColumns=True)
-    scanned = _scan(together, [*by, SLICE], order, totals)
-    return scanned.where(F.col(order[0]).isNotNull()).drop(SLICE)
+    carried_in = _summed_up(rows, [*by, SLICE], totals).withColumns(_scans(by, SLICE, totals))
+    return _scan_from(carried_in, rows, order, _scans([*by, SLICE], order, totals)).drop(SLICE)
 
 
-def _scan(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], totals: Mapping[str, Running]
+def running_through(
+    rows: DataFrame, by: Sequence[str], order: str, totals: Totals, cuts: Sequence[float], wanted: Column
 ) -> DataFrame:
+    """Like ``running_before``, but each row's aggregates include all rows of equal ``order``.
+
+    All rows count, but only the ``wanted`` ones are returned. A cut that repeats is one value with
+    very many rows. It gets a slice of its own, whose summary already is the result for all of
+    them, so they can be salted over any number of tasks.
+    """
+    repeated = (cut for cut, times in Counter(cuts).items() if times > 1)
+    # A cut that was computed from another may be off by its last bit.
+    crowded = sorted({math.nextafter(cut, toward) for cut in repeated for toward in (-math.inf, cut, math.inf)})
+    is_crowded = F.col(order).cast("double").isin(crowded)
+    hashable = (quoted(name) for name, data_type in rows.dtypes if "map<" not in data_type)
+    salt = F.pmod(F.xxhash64(*hashable), F.lit(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)))
+    sliced = slice_by_value(rows, order, [*cuts, *(math.nextafter(cut, math.inf) for cut in crowded)])
+    if crowded:
+        # Several large integers share one double, so the exact value has to tell them apart.
+        sliced = sliced.withColumn(SLICE, F.struct(SLICE, F.when(is_crowded, F.col(order))))
+    salted = sliced.withColumns({_SALT: F.when(is_crowded, salt), **{n: t.value for n, t in totals.items()}})
+
+    part, is_salted = [*by, SLICE, _SALT], F.isnotnull(_SALT)
+    before, through = _scans(by, SLICE, totals), _scans(by, SLICE, totals, with_equals=True)
+    carried_in = _summed_up(salted, part, totals).withColumns(
+        {name: F.when(is_salted, through[name]).otherwise(before[name]) for name in totals}
+    )
+    not_yet_counted = {name: F.when(~is_salted, F.col(name)) for name in totals}
+    to_scan = salted.where(wanted | ~is_salted).withColumns(not_yet_counted)
+    scans = _scans(part, order, totals, with_equals=True)
+    return _scan_from(carried_in, to_scan, order, scans).where(wanted).drop(SLICE, _SALT)
+
+
+def _summed_up(rows: DataFrame, by: Sequence[str], totals: Totals) -> DataFrame:
+    return rows.groupBy(*by).agg(*(total.combine(name).alias(name) for name, total in totals.items()))
+
+
+def _scans(by: Sequence[str], order: str, totals: Totals, with_equals: bool = False) -> dict[str, Column]:
     def passed_rows(backward: bool) -> WindowSpec:
-        direction = F.desc_nulls_first if backward else F.asc_nulls_first
-        ordered = Window.partitionBy(*by).orderBy(*map(direction, order))
+        ordered = Window.partitionBy(*by).orderBy((F.desc_nulls_first if backward else F.asc_nulls_first)(order))
+        if with_equals:
+            return ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
         return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
-    return rows.withColumns(
-        {name: total.combine(name).over(passed_rows(total.backward)) for name, total in totals.items()}
-    )
+    return {name: total.combine(name).over(passed_rows(total.backward)) for name, total in totals.items()}
+
+
+def _scan_from(carried_in: DataFrame, rows: DataFrame, order: str, scans: dict[str, Column]) -> DataFrame:
+    """The carried rows have no ``order`` value, so they sort first in both directions and can be told apart."""
+    together = rows.unionByName(carried_in.where(any_of(map(F.isnotnull, scans))), allowMissingColumns=True)
+    return together.withColumns(scans).where(F.isnotnull(order))
 
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "row_no") -> DataFrame:

@@ -159,10 +159,12 @@ class Database(Store):
     def stage_compaction(self, table: str) -> Change:
         """Rewrite the days that several writes have added to, or the rejects, in few large files."""
         if table == REJECTS:
-            return self.stage(table, self.read(table), replaces=every_partition)
-        writes_per_day = Counter(map(partition_of, self.parts(table)))
-        scattered = {day for day, writes in writes_per_day.items() if writes > 1}
-        return self.stage(table, self.read(table, one_of(scattered)), by_day(), one_of(scattered))
+            partitioning, scattered = None, every_partition
+        else:
+            writes_per_day = Counter(map(partition_of, self.parts(table)))
+            partitioning, scattered = by_day(), one_of({day for day, n in writes_per_day.items() if n > 1})
+        change = self.stage(table, self.read(table, scattered), partitioning, scattered)
+        return change._replace(tolerates_appends=True)
 
 
 @cache

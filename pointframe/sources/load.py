@@ -113,9 +113,9 @@ class Loader:
 
         writes = [partial(self.database.stage, REJECTS, rejects, replaces=replaced_rejects)]
         writes += [partial(stage, share, rows) for share, rows in sources if share.types]
-        changes = run_together(self.database.spark, writes)
-        self.database.commit(changes, self.write_id)
-        return self.database.read_change(changes[0])
+        of_rejects, *of_tables = run_together(self.database.spark, writes)
+        self.database.commit([of_rejects._replace(tolerates_appends=True), *of_tables], self.write_id)
+        return self.database.read_change(of_rejects)
 
 
 @contextmanager

@@ -55,12 +55,17 @@ class Partitioning(NamedTuple):
 
 
 class Change(NamedTuple):
-    """Files that are written but not yet published, and the partitions that they replace."""
+    """Files that are written but not yet published, and the partitions that they replace.
+
+    A replacement fails if another write has added to those partitions meanwhile, unless it
+    ``tolerates_appends``. Then the added rows stay beside it.
+    """
 
     table: str
     schema: T.StructType
     parts: Sequence[str] = ()
     replaces: PartitionFilter | None = None
+    tolerates_appends: bool = False
 
 
 @cache
@@ -191,7 +196,7 @@ class Store:
     def commit(self, changes: Iterable[Change], write_id: WriteId | None = None) -> None:
         """Publish changes together. If another writer got in first, they go on top of its work."""
         changes = list(changes)
-        replaced = [self.parts(c.table, c.replaces) if c.replaces else [] for c in changes]
+        replaced = [self._replaced_by(change) for change in changes]
         while not self.has_applied(write_id):
             tables = dict(self._catalog["tables"])
             for change, old_parts in zip(changes, replaced, strict=True):
@@ -216,15 +221,18 @@ class Store:
                 found.update(self._folder.names(f"{write}/*=*") if write in partly_used else [write])
         return sorted(f"{self.path}/{name}" for name in found - used)
 
-    def _changed_entry(self, change: Change, replaced: list[str]) -> dict:
-        if change.replaces and self.parts(change.table, change.replaces) != replaced:
+    def _replaced_by(self, change: Change) -> set[str]:
+        return set(self.parts(change.table, change.replaces)) if change.replaces else set()
+
+    def _changed_entry(self, change: Change, replaced: set[str]) -> dict:
+        current = self._replaced_by(change)
+        if not (replaced <= current if change.tolerates_appends else replaced == current):
             raise WriteConflictError(f"{change.table} changed while it was being rewritten")
         columns = {column.name.lower(): column for column in self.schema(change.table)}
         for column in change.schema.toNullable():
             if columns.setdefault(column.name.lower(), column) != column:
                 raise WriteConflictError(f"{change.table} holds {column.name} with another type")
-        gone = set(replaced)
-        kept = [part for part in self.parts(change.table) if part not in gone]
+        kept = [part for part in self.parts(change.table) if part not in replaced]
         schema = T.StructType(list(columns.values()))
         return {"schema": schema.jsonValue(), "parts": [*kept, *change.parts]}
 

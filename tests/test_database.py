@@ -179,6 +179,18 @@ def test_compaction_merges_files_and_lists_what_is_left_over(spark, database):
     assert len(unused) == 2 and not any(folder in file for folder in unused for file in files)
 
 
+def test_compaction_keeps_rows_that_arrive_meanwhile_but_never_applies_twice(spark, database):
+    for time in (1, 2):
+        pf.write_table(stat_table(spark, (time, 0.0)), database, "m")
+    first, second = pf.Database(spark, database), pf.Database(spark, database)
+    rewrites = [compactor.stage_compaction(*compactor.tables()) for compactor in (first, second)]
+    pf.write_table(stat_table(spark, (3, 0.0)), database, "m")
+    first.commit(rewrites[:1])
+    with pytest.raises(pf.WriteConflictError):
+        second.commit(rewrites[1:])
+    assert stored(spark, database) == [(1, 0.0), (2, 0.0), (3, 0.0)]
+
+
 def test_a_database_survives_export_and_import(spark, database, tmp_path):
     lines = ['a\\ b,t=x s="two\nlines",u=5u 1', "Other v=0.1 2", "other v=true -3"]
     pf.ingest_lines(make_lines(spark, lines), database)

@@ -16,7 +16,7 @@ from pointframe.jobs.sql import expected_sql
 from pointframe.operators.models import fit_states
 from pointframe.plans.execution import spread, tasks_for_small_input
 from pointframe.plans.joins import lookup
-from pointframe.plans.ordering import SLICE, Running, number_rows, quantile_cuts, slice_by_value, with_running
+from pointframe.plans.ordering import Running, number_rows, quantile_cuts, running_through
 from pointframe.plans.scratch import scratch_path, working_table
 from tests.helpers import assert_matches_sql, plan_of, rows_of, values_of
 
@@ -33,11 +33,13 @@ def skewed(spark):
 
 @pytest.fixture
 def without_adaptation(spark):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.adaptive.enabled", False)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     yield
     spark.conf.unset("spark.sql.adaptive.enabled")
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
 
 
 def largest_share(values):
@@ -84,20 +86,16 @@ def test_a_lookup_beyond_the_broadcast_limit_spreads_its_hot_key(spark, skewed,
         assert rows_of(lookup(skewed, registry, "key", how, 0)) == rows_of(skewed.join(registry, "key", how))
 
 
-def test_running_totals_equal_a_whole_window_but_no_slice_is_large(skewed):
-    rows = skewed.withColumn("turn", F.col("id") % 8)
-    sliced = slice_by_value(rows, "time_ns", quantile_cuts(rows, "time_ns"), "turn")
-    assert largest_share(values_of(sliced, SLICE)) < 0.08
+def test_running_totals_equal_a_whole_window_but_no_task_is_large(spark, skewed, without_adaptation):
+    value, cuts = F.col("id"), quantile_cuts(skewed, "time_ns")
+    totals = {"so_far": Running(F.sum, value), "to_come": Running(F.max, value, backward=True)}
+    scanned = running_through(skewed, ["key"], "time_ns", totals, cuts, wanted=F.lit(True))
+    forward, backward = (Window.partitionBy("key").orderBy(direction("time_ns")) for direction in (F.asc, F.desc))
+    expected = skewed.select("id", F.sum(value).over(forward), F.max(value).over(backward))
+    assert rows_of(scanned, "id", *totals) == rows_of(expected)
 
-    order, value = ["time_ns", "turn", "id"], F.col("id")
-    totals = {"before": Running(F.sum, value), "after": Running(F.max, value, backward=True)}
-    whole = Window.partitionBy("key").orderBy(*order)
-    expected = rows.select(
-        "id",
-        F.sum(value).over(whole.rowsBetween(Window.unboundedPreceding, -1)),
-        F.max(value).over(whole.orderBy(*map(F.desc, order)).rowsBetween(Window.unboundedPreceding, -1)),
-    )
-    assert rows_of(with_running(sliced, ["key"], order, totals), "id", *totals) == rows_of(expected)
+    spark.conf.set("spark.sql.shuffle.partitions", 200)
+    assert largest_share(row[-1] for row in rows_of(scanned, *totals, F.spark_partition_id())) < 0.08
 
 
 def test_numbering_spreads_a_flood_of_equal_rows(skewed, without_adaptation):
