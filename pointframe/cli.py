@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import pointframe as pf
 from pointframe.functions.replies import succeeded
-from pointframe.functions.time import NANOS_PER_UNIT
+from pointframe.functions.time import LONG_UNIT_NAMES, NANOS_PER_UNIT
 from pointframe.jobs.catalog import JOBS
 from pointframe.jobs.inputs import SCHEMAS, arrival_ns, read_points
 from pointframe.jobs.pushes import load_battery_reports
@@ -239,7 +239,7 @@ def _arguments() -> dict[str, dict]:
         "--measurement": _NAMES | {"help": "a measurement to export; all by default"},
         "--now": {"help": "the end of the lookback, in ISO form; the present by default"},
         "--param": _PAIRS | {"help": "a query parameter"},
-        "--precision": {"default": "ns", "choices": NANOS_PER_UNIT, "help": "the unit of the times in lines"},
+        "--precision": {"default": "ns", "choices": [*NANOS_PER_UNIT, *LONG_UNIT_NAMES], "help": "the unit of times"},
         "--result": {"help": "write the whole result to this new Parquet folder instead of showing its start"},
         "--retries": from_environment("RETRIES", 1) | {"type": int},
         "--role-key": {"default": pf.Naming().role_key, "help": "the metadata key of a column's role"},

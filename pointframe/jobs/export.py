@@ -77,8 +77,9 @@ def write_line_files(spark: SparkSession, data_dir: str, output: str | None = No
         spark,
         [partial(write_lines, lines, f"{folder}/form={form}", gzip, ["unit"]) for form, gzip in forms.items()],
     )
-    pieces = read_records(spark, folder, ["form", "unit"]).selectExpr("form", "unit", "line AS piece")
-    return count_copies(pieces)
+    folder_values = (F.regexp_extract("file", rf".*/{name}=(\w+)/", 1).alias(name) for name in ("form", "unit"))
+    pieces = read_lines(spark, folder, multiline=False)
+    return count_copies(pieces.select(*folder_values, F.col("line").alias("piece")))
 
 
 def multiline_text_round_trip(

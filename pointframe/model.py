@@ -77,10 +77,15 @@ def declared_type(role: str | None) -> str | None:
     return next((column_type for column_type in SLOT_OF if role_for(column_type) == role), None)
 
 
+def fold_case(name: str) -> str:
+    """The same text for all names that Spark takes for one, such as those with a micro sign and a mu."""
+    return name.upper().casefold().replace("\N{COMBINING DOT ABOVE}", "")
+
+
 def claim_name(wanted: str, taken: set[str]) -> str:
     """A column name that is new even when case is ignored, as Spark demands. It is added to ``taken``."""
     name = wanted or "_"
-    while name.lower() in taken:
+    while fold_case(name) in taken:
         name += "_"
-    taken.add(name.lower())
+    taken.add(fold_case(name))
     return name

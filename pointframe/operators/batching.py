@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pointframe.functions.values import has_text, truncating_div
 from pointframe.plans.ordering import Running, running_before, slice_by_position
 
-# No body grows much beyond this, whatever its number of lines: it has to fit into one value.
+# A body has to fit into one value and one task, so none grows much beyond this by default.
 MAX_BODY_BYTES = 256 << 20
 
 
@@ -34,17 +34,21 @@ def assign_chunks(
     lines: DataFrame,
     max_lines: int | None = None,
     by: Sequence[str] = ("batch_id",),
-    max_bytes: int = MAX_BODY_BYTES,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """The non-empty lines with a ``chunk_no`` that starts at 1 in each batch.
 
-    A new chunk begins after every ``max_lines`` lines and every ``max_bytes`` bytes.
+    A new chunk begins after every ``max_lines`` lines and every ``max_bytes`` bytes of the batch.
+    Without either, a batch stays whole up to ``MAX_BODY_BYTES``.
     """
-    if max_bytes < 1 or (max_lines is not None and max_lines < 1):
-        raise ValueError("a body must be allowed at least one line")
-    chunk_no = truncating_div("offset", max_bytes) + 1
-    if max_lines is not None:
-        chunk_no += truncating_div(F.col("position") - 1, max_lines)
+    if max_lines is None and max_bytes is None:
+        max_bytes = MAX_BODY_BYTES
+    chunk_no = F.lit(1)
+    for before, limit in ((F.col("position") - 1, max_lines), (F.col("offset"), max_bytes)):
+        if limit is not None:
+            if limit < 1:
+                raise ValueError("a body must be allowed at least one line")
+            chunk_no += truncating_div(before, limit)
     return number_lines(lines, by).withColumn("chunk_no", chunk_no).drop("position", "offset")
 
 
@@ -52,7 +56,7 @@ def batch_lines(
     lines: DataFrame,
     max_lines: int | None = None,
     by: Sequence[str] = ("batch_id",),
-    max_bytes: int = MAX_BODY_BYTES,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """One row per chunk of ``assign_chunks``, with ``first_line_number``, ``n_lines`` and ``body``.
 

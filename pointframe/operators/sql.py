@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointframe.functions.values import quoted
+from pointframe.model import fold_case
 
 Parameter = str | int | float | bool | None
 
@@ -64,7 +65,7 @@ def query_tables(
     words = _without_quotes(sql)
     opened = {name: source(session) for name, source in tables.items() if _without_quotes(name) in words}
     name_sets = [set(opened), *(set(table.columns) for table in opened.values())]
-    if any(len({name.lower() for name in names}) < len(names) for names in name_sets):
+    if any(len(set(map(fold_case, names))) < len(names) for names in name_sets):
         session.conf.set("spark.sql.caseSensitive", True)
     for name, table in opened.items():
         table.createTempView(quoted(name))
@@ -81,4 +82,4 @@ def _moved_to(spark: SparkSession, result: DataFrame) -> DataFrame:
 
 
 def _without_quotes(text: str) -> str:
-    return text.lower().replace('"', "").replace("`", "")
+    return fold_case(text).replace('"', "").replace("`", "")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pointframe.plans.execution import estimated_bytes, shuffle_partitions
 
 # A side is broadcast only if Spark estimates it, as stored, at no more than this.
-BROADCAST_BYTES = 16 << 20
+BROADCAST_BYTES = 10 << 20
 _SMALLEST_HOT_SHARE = 0.001
 
 

@@ -19,6 +19,7 @@ from pointframe.model import (
     TIMESTAMP,
     claim_name,
     declared_type,
+    fold_case,
     role_for,
     role_of,
     spark_type,
@@ -191,7 +192,7 @@ def _as_stored(
     is stored under another name for these reasons keeps its true name in its metadata.
     """
     stored = {(_true_name(c), bool(role_of(c))): c for c in [*_TIME_FIELDS, *existing]}
-    taken = {"day", "write", *(column.name.lower() for column in stored.values())}
+    taken = {"day", "write", *(fold_case(column.name) for column in stored.values())}
     result = []
     for column in columns:
         role = role_of(column)

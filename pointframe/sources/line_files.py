@@ -2,24 +2,26 @@
 
 import io
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pointframe.filesystem import Folder
 from pointframe.functions.values import has_text, quoted
-from pointframe.plans.execution import shuffle_partitions, small_table, spread
+from pointframe.plans.execution import shuffle_partitions, spread
 from pointframe.plans.expand import expand_rows
 from pointframe.plans.scratch import materialize
 from pointframe.sources.files import whole_files
 from pointframe.sources.line_scanner import (
     DAMAGE,
+    Splitter,
     decompressed,
     is_gzipped,
     is_readable,
     line_blocks,
     lines_starting_within,
     open_file,
+    plain_blocks,
 )
 
 _MIN_RANGE_BYTES, _MAX_RANGE_BYTES = 8 << 20, 64 << 20
@@ -38,15 +40,13 @@ def write_lines(
     writer.text(path, compression="gzip" if gzip else "none", lineSep="\n")
 
 
-def read_records(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Each non-empty ``line`` between two line feeds in a folder, unnumbered.
 
-    This is Spark's own text reader. It is the quickest way where no string spans lines.
+    This is Spark's own text reader, the quickest way where no string spans lines. It drops a byte
+    order mark at the start of a file.
     """
-    schema = ", ".join(f"{quoted(name)} string" for name in ("line", *partition_by))
-    if partition_by and not Folder(spark, path).last_name("/".join(f"{name}=*" for name in partition_by)):
-        return small_table(spark, [], schema)
-    return spark.read.schema(schema).text(path, lineSep="\n").where(has_text("line"))
+    return spark.read.text(path, lineSep="\n").toDF("line").where(has_text("line"))
 
 
 def count_copies(lines: DataFrame) -> DataFrame:
@@ -54,24 +54,26 @@ def count_copies(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
 
 
-def split_bodies(bodies: DataFrame, column: str = "payload") -> DataFrame:
+def split_bodies(bodies: DataFrame, column: str = "payload", multiline: bool = True) -> DataFrame:
     """Replace a column of plain or gzipped bodies by ``line_number``, ``line`` and ``readable``.
 
     Lines are numbered from 1 in their body; empty ones count but give no row. A body that is
-    null, broken gzip or not UTF-8 gives one row, numbered 0 and not ``readable``.
+    null, broken gzip or not UTF-8 gives one row, numbered 0 and not ``readable``. Strings may
+    span line feeds unless ``multiline`` is off.
     """
+    split = line_blocks if multiline else plain_blocks
 
     def blocks_of(row: dict) -> Iterator[tuple]:
         stream = io.BytesIO(row[column] or b"")
         if row[column] is None or not is_readable(stream):
             return iter([_UNREADABLE_BLOCK])
-        return _numbered(line_blocks(decompressed(stream)), 1)
+        return _numbered(split(decompressed(stream)), 1)
 
     binary = bodies.withColumn(column, F.col(column).cast("binary"))
     return _one_row_per_line(spread(expand_rows(binary, blocks_of, _BLOCK_SCHEMA, [column])))
 
 
-def read_lines(spark: SparkSession, path: str, range_bytes: int | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, multiline: bool = True, range_bytes: int | None = None) -> DataFrame:
     """The lines of every ``file`` under a path, as ``split_bodies`` gives them.
 
     Gzip is recognised by content, not by name. A plain file larger than ``range_bytes``, by
@@ -83,18 +85,19 @@ def read_lines(spark: SparkSession, path: str, range_bytes: int | None = None) -
         share = all_bytes // spark.sparkContext.defaultParallelism
         range_bytes = min(max(share, _MIN_RANGE_BYTES), _MAX_RANGE_BYTES)
     is_large = F.col("length") > range_bytes
-    lines = split_bodies(files.where(~is_large).select("file", "content"), "content")
+    lines = split_bodies(files.where(~is_large).select("file", "content"), "content", multiline)
 
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))
     ranges = files.where(is_large).select("file", F.explode(starts).alias("start"))
     n_ranges = ranges.count() if all_bytes > range_bytes else 0
     if not n_ranges:
         return lines
-    aligned = _align_to_lines(ranges.withColumn("end", F.col("start") + range_bytes), n_ranges)
-    return lines.unionByName(_read_ranges(aligned, n_ranges))
+    split = line_blocks if multiline else plain_blocks
+    aligned = _align_to_lines(ranges.withColumn("end", F.col("start") + range_bytes), n_ranges, split)
+    return lines.unionByName(_read_ranges(aligned, n_ranges, split))
 
 
-def _align_to_lines(ranges: DataFrame, n_ranges: int) -> DataFrame:
+def _align_to_lines(ranges: DataFrame, n_ranges: int, split: Splitter) -> DataFrame:
     """Find each byte range's first line (``entry``) and the first line after it (``exit``).
 
     Every range guesses that its first line feed ends a line. The guess is wrong if that line
@@ -102,22 +105,22 @@ def _align_to_lines(ranges: DataFrame, n_ranges: int) -> DataFrame:
     before. Only those ranges are scanned again, until the whole chain agrees.
     """
     in_file = Window.partitionBy("file").orderBy("start")
-    scanned = materialize(_scan_ranges(ranges, n_ranges), "ranges")
+    scanned = materialize(_scan_ranges(ranges, n_ranges, split), "ranges")
     while True:
         chained = scanned.withColumn("expected", F.lag("exit", 1, 0).over(in_file))
         agrees = F.col("entry") == F.col("expected")
         wrong = chained.where(~agrees).select("file", "start", "end", F.col("expected").alias("entry"))
         if not (n_wrong := wrong.count()):
             return scanned
-        corrected = chained.where(agrees).drop("expected").unionByName(_scan_ranges(wrong, n_wrong))
+        corrected = chained.where(agrees).drop("expected").unionByName(_scan_ranges(wrong, n_wrong, split))
         scanned = materialize(corrected, "ranges")
 
 
-def _scan_ranges(ranges: DataFrame, n_ranges: int) -> DataFrame:
-    return expand_rows(ranges.repartition(n_ranges), _scan_range, _RANGE_SCHEMA)
+def _scan_ranges(ranges: DataFrame, n_ranges: int, split: Splitter) -> DataFrame:
+    return expand_rows(ranges.repartition(n_ranges), partial(_scan_range, split), _RANGE_SCHEMA)
 
 
-def _scan_range(row: dict) -> Iterator[tuple]:
+def _scan_range(split: Splitter, row: dict) -> Iterator[tuple]:
     with open_file(row["file"]) as stream:
         if is_gzipped(stream):
             if row["start"] == 0:
@@ -127,7 +130,7 @@ def _scan_range(row: dict) -> Iterator[tuple]:
         if "entry" not in row and row["start"] > 0:
             entry = stream.seek(row["start"] - 1) + len(stream.readline())
         position, n_lines, readable = stream.seek(entry), 0, True
-        for lines in lines_starting_within(stream, row["end"] - entry):
+        for lines in lines_starting_within(split(stream), row["end"] - entry):
             position += sum(map(len, lines)) + len(lines)
             n_lines += len(lines)
             try:
@@ -137,7 +140,7 @@ def _scan_range(row: dict) -> Iterator[tuple]:
         yield (entry, min(position, stream.seek(0, io.SEEK_END)), n_lines, False, readable), 0
 
 
-def _read_ranges(ranges: DataFrame, n_ranges: int) -> DataFrame:
+def _read_ranges(ranges: DataFrame, n_ranges: int, split: Splitter) -> DataFrame:
     earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     numbered = ranges.withColumns(
         {
@@ -145,23 +148,22 @@ def _read_ranges(ranges: DataFrame, n_ranges: int) -> DataFrame:
             "readable": F.every("readable").over(Window.partitionBy("file")),
         }
     ).where(F.col("readable") | (F.col("start") == 0))
-    plain, unzipped = (
-        expand_rows(numbered.where(F.col("gzipped") == gzipped).repartition(n_ranges), _read_range, _BLOCK_SCHEMA)
-        for gzipped in (False, True)
-    )
+    parts = (numbered.where(F.col("gzipped") == gzipped).repartition(n_ranges) for gzipped in (False, True))
+    plain, unzipped = (expand_rows(part, partial(_read_range, split), _BLOCK_SCHEMA) for part in parts)
     blocks = plain.unionByName(unzipped.repartition(shuffle_partitions(ranges.sparkSession)))
     return _one_row_per_line(blocks.select("file", "first_line_number", "lines", "readable"))
 
 
-def _read_range(row: dict) -> Iterator[tuple]:
+def _read_range(split: Splitter, row: dict) -> Iterator[tuple]:
     if not row["readable"]:
         yield _UNREADABLE_BLOCK
         return
     with open_file(row["file"]) as stream:
         if row["gzipped"]:
-            blocks = line_blocks(decompressed(stream))
+            blocks = split(decompressed(stream))
         else:
-            blocks = lines_starting_within(stream, row["end"] - stream.seek(row["entry"]))
+            stream.seek(row["entry"])
+            blocks = lines_starting_within(split(stream), row["end"] - row["entry"])
         yield from _numbered(blocks, row["first_line_number"])
 
 

@@ -11,7 +11,7 @@ import io
 import re
 import zlib
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 from typing import BinaryIO
 from urllib.parse import quote
@@ -23,6 +23,8 @@ from pointframe.functions.line_format import FIELDS_AND_TIME, NAME, OPEN_STRING,
 BLOCK_BYTES = 256 << 10
 DAMAGE = (gzip.BadGzipFile, EOFError, zlib.error, UnicodeDecodeError)
 
+Splitter = Callable[[BinaryIO], Iterator[list[bytes]]]
+
 # An open string may span this many blocks before the scanner checks that it is ever closed.
 _BLOCKS_ON_TRUST = 16
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -86,6 +88,12 @@ def line_blocks(text: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[list
         yield _LAST_LINES.findall(pending)
 
 
+def plain_blocks(text: BinaryIO) -> Iterator[list[bytes]]:
+    """Like ``line_blocks``, but every line feed ends a line."""
+    while block := _read_to_line_feed(text, BLOCK_BYTES):
+        yield block.removesuffix(b"\n").split(b"\n")
+
+
 def _read_to_line_feed(text: BinaryIO, n_bytes: int) -> bytes:
     return text.read(n_bytes) + text.readline()
 
@@ -106,9 +114,8 @@ def _ends_well(unfinished: bytes, text: BinaryIO, block_bytes: int) -> bool:
     return len(_LAST_LINES.match(outline)[1]) >= len(unfinished)
 
 
-def lines_starting_within(text: BinaryIO, n_bytes: int) -> Iterator[list[bytes]]:
-    """Like ``line_blocks``, up to the last line that starts in the next ``n_bytes``."""
-    blocks = line_blocks(text)
+def lines_starting_within(blocks: Iterator[list[bytes]], n_bytes: int) -> Iterator[list[bytes]]:
+    """The blocks up to the last line that starts in their first ``n_bytes``."""
     while n_bytes > 0 and (lines := next(blocks, None)) is not None:
         starts = list(accumulate((len(line) + 1 for line in lines), initial=0))
         yield lines[: bisect_left(starts, n_bytes)]

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from pointframe.filesystem import Folder, folder_name
 from pointframe.functions.time import utc_day
+from pointframe.model import fold_case
 from pointframe.plans.execution import collect_at_most, small_table
 from pointframe.plans.scratch import working_table
 
@@ -228,9 +229,9 @@ class Store:
         current = self._replaced_by(change)
         if not (replaced <= current if change.tolerates_appends else replaced == current):
             raise WriteConflictError(f"{change.table} changed while it was being rewritten")
-        columns = {column.name.lower(): column for column in self.schema(change.table)}
+        columns = {fold_case(column.name): column for column in self.schema(change.table)}
         for column in change.schema.toNullable():
-            if columns.setdefault(column.name.lower(), column) != column:
+            if columns.setdefault(fold_case(column.name), column) != column:
                 raise WriteConflictError(f"{change.table} holds {column.name} with another type")
         kept = [part for part in self.parts(change.table) if part not in replaced]
         schema = T.StructType(list(columns.values()))

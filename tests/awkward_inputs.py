@@ -26,10 +26,10 @@ OTHER_SCHEMAS = {
         l_linestatus string, l_shipdate timestamp_ntz""",
 }
 
-SAFE_TEXTS = [None, "", "a", "A", "a b", "x,y=z", '"q', "é", "é", "💧", "￮", "l\nf", "c\rr", "t\tb"]
+SAFE_TEXTS = [None, "", "a", "A", "a b", "x,y=z", '"q', "é", "e\u0301", "💧", "\uffee", "l\nf", "c\rr", "t\tb"]
 TEXTS = [*SAFE_TEXTS, "back\\slash", "a\\nb", "end\\", "a\\ b", "${env:HOME}", "it's", "upland"]
 KEYS = ["host", "Host", "region", "value", "isActive", "cpu_load", "id", "h_vel", "a.b", "`t`", "day", "write"]
-KEYS += ["batch_id", "point_id", "measurement", "tags", "Time", "k y", "💧", "￮", "${env:HOME}", "c0"]
+KEYS += ["batch_id", "point_id", "measurement", "tags", "Time", "k y", "💧", "\uffee", "${env:HOME}", "c0"]
 MEASUREMENTS = ["machine"] * 3 + ["sensor", "Machine", "app log", "../up", "_hidden", "a=b,c", "it's ${x}"]
 PLACES = ["kelvara"] * 4 + ["Kelvara", "dorn hollow", "bay=7", "", None]
 UNITS = [None, None, "ns", "us", "ms", "s", "second", "microsecond", "MS", ""]
@@ -204,7 +204,7 @@ class AwkwardTables:
             for batch, size in sizes.items()
             for number in range(1, size + 1)
         ]
-        return self.random.sample(rows, len(rows))
+        return [(99, 1, "\ufeffm v=1", None, NOW), *self.random.sample(rows, len(rows))]
 
     def write_batches(self):
         names = [None, "", "plant", "Plant", "a/b"]
@@ -274,7 +274,7 @@ class AwkwardTables:
         ]
 
     def documents(self):
-        texts = [*TEXTS, '\n"\n', 'documents doc_id=1i,text="\n' * 9_000, "\\" * 5, "﻿ \r\n"]
+        texts = [*TEXTS, '\n"\n', 'documents doc_id=1i,text="\n' * 9_000, "\\" * 5, "\ufeff \r\n"]
         return [(n, text, self.pick(TEXTS), self.pick(TEXTS), self.pick([None, 1])) for n, text in enumerate(texts * 2)]
 
     def orders(self):

@@ -12,6 +12,7 @@ from pointframe.model import role_of
 from pointframe.plans.execution import small_table
 from pointframe.sources.store import Store, every_partition
 from pointframe.sources.writer import REFUSED_BATCHES, ingest_routed
+from tests import brute_force
 from tests.helpers import make_lines, make_points, plain_points, rows_of, values_of
 
 
@@ -57,6 +58,17 @@ def test_the_schema_grows_and_binds_later_writes(spark, database):
         pf.write_table(pf.as_table(spark.range(1), fields={"v": "id"}), database, "m")
 
 
+def test_any_text_can_name_a_column_or_a_measurement(spark, database):
+    look_alikes = ["µs", "μs", "i", "I", "İ", "ı", "s", "ſ", "σ", "ς", "a_", "A", "a", "a$"]
+    special = ["*", ".", " ", "\0", "\n", "\\", "\\u0041", "%41", "{a,b}", "_metadata", "_group", "x" * 400]
+    fields = {name: number for number, name in enumerate(look_alikes + special)}
+    points = [(name, {}, fields, 1) for name in ("\0\n*", "[a]/../b", "y" * 400)]
+    assert pf.write_points(make_points(spark, *points), database).isEmpty()
+    assert plain_points(pf.Database(spark, database).points("line_number bigint")) == points
+    table = pf.scan_measurement(spark, database, points[0][0])
+    assert values_of(pf.encode_table(table, "m"), "line") == [brute_force.encode("m", {}, fields, 1)]
+
+
 def test_parsed_lines_can_be_written_as_points_and_their_rejects_fixed_and_ingested(spark, database):
     parsed = pf.parse_lines(make_lines(spark, ["m v=1 1", "m v=2;5 2"]))
     rejects = pf.write_points(parsed, database, {"env": "test"})

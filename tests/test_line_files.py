@@ -48,10 +48,17 @@ def test_lines_do_not_depend_on_how_files_are_divided(spark, tmp_path, range_byt
     }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
-    lines = pf.read_lines(spark, str(tmp_path), range_bytes).withColumn("file", F.substring_index("file", "/", -1))
+    by_name = F.substring_index("file", "/", -1)
+    lines = pf.read_lines(spark, str(tmp_path), range_bytes=range_bytes).withColumn("file", by_name)
     assert_same_rows(lines, [(name, *line) for name in files for line in brute_force.file_lines(files[name])])
 
 
+def test_without_multiline_every_line_feed_ends_a_line(spark, tmp_path):
+    (tmp_path / "lines").write_bytes(b'm s="a\n\nb"\r\nm v=1')
+    lines = pf.read_lines(spark, str(tmp_path), multiline=False, range_bytes=4)
+    assert rows_of(lines, "line_number", "line") == [(1, 'm s="a'), (3, 'b"\r'), (4, "m v=1")]
+
+
 @pytest.mark.parametrize("zipped", [False, True])
 def test_records_are_written_unchanged_without_the_empty_ones(spark, tmp_path, zipped):
     pf.write_lines(make_lines(spark, ["é\r", None, "", "a\nb"]).coalesce(1), str(tmp_path), zipped)
@@ -59,6 +66,12 @@ def test_records_are_written_unchanged_without_the_empty_ones(spark, tmp_path, z
     assert (gzip.decompress if zipped else bytes)(file.read_bytes()).decode() == "é\r\na\nb\n"
 
 
+def test_a_byte_order_mark_is_text_like_any_other(spark, tmp_path):
+    pf.write_lines(make_lines(spark, ["\ufeffm v=1"]), str(tmp_path))
+    for multiline in (True, False):
+        assert rows_of(pf.read_lines(spark, str(tmp_path), multiline), "line") == [("\ufeffm v=1",)]
+
+
 def test_a_folder_is_ingested_with_unreadable_files_set_aside(spark, database, tmp_path_factory):
     folder = tmp_path_factory.mktemp("uploads")
     (folder / "1").write_bytes(gzip.compress(b'm s="a\nb" 1\n\nm s="open 2\nm s=3 3'))

@@ -40,6 +40,13 @@ def test_bodies_keep_order_and_skip_empty_lines_and_batches(spark):
     assert values_of(pf.batch_lines(lines, max_bytes=2), "body") == ["a", "b", "c\nd"]
 
 
+def test_the_default_size_bound_cuts_whole_batches_but_not_chunks_of_lines(spark, monkeypatch):
+    monkeypatch.setattr("pointframe.operators.batching.MAX_BODY_BYTES", 6)
+    lines = make_lines(spark, "abcde")
+    assert values_of(pf.batch_lines(lines), "body") == ["a\nb\nc", "d\ne"]
+    assert values_of(pf.batch_lines(lines, 2), "body") == ["a\nb", "c\nd", "e"]
+
+
 def test_a_batch_of_many_slices_is_cut_exactly(spark):
     n_lines = 3 * POSITIONS_PER_SLICE
     columns = ("1 AS batch_id", "id AS line_number", "if(id % 7 = 0, '', string(id)) AS line")
