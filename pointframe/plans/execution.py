@@ -32,13 +32,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def tasks_for_small_input(rows: DataFrame) -> int | None:
+def tasks_for_small_input(rows: DataFrame, task_bytes: int = _WORTHWHILE_TASK_BYTES) -> int | None:
     """How many tasks a small input is worth; None if it is large enough to keep every core busy."""
     # The planner multiplies sizes at a join, so what the plan reads is often the better guess.
     sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     read_bytes = sum(int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size()))
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, min(estimated_bytes(rows), read_bytes)
-    return min(cores, size // _WORTHWHILE_TASK_BYTES + 1) if size < cores * _UNSPLITTABLE_BYTES else None
+    return min(cores, size // task_bytes + 1) if size < cores * _UNSPLITTABLE_BYTES else None
 
 
 def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:

@@ -34,6 +34,7 @@ from pointframe.sources.store import (
     Store,
     by_day,
     every_partition,
+    gather_days,
     one_of,
     partition_of,
 )
@@ -143,7 +144,7 @@ class Database(Store):
         measurement: str,
         tables: Sequence[DataFrame],
         replaces: PartitionFilter | None = None,
-        clustered: bool = False,
+        arranged: bool = False,
     ) -> Change:
         """Write the rows of cleaned, timed tables to a measurement, unseen until committed."""
         if not measurement:
@@ -154,17 +155,17 @@ class Database(Store):
             renamed.append(table if stored.names == table.columns else table.toDF(*stored.names).to(stored))
             written |= {column.name: column for column in [*_TIME_FIELDS, *stored]}
         rows = union_all(renamed).drop("time").select("*", _stored_time())
-        change = self.stage(_TABLES + measurement, rows, by_day(clustered), replaces)
+        change = self.stage(_TABLES + measurement, rows, by_day(arranged), replaces)
         return change._replace(schema=T.StructType(list(written.values())))
 
     def stage_compaction(self, table: str) -> Change:
         """Rewrite the days that several writes have added to, or the rejects, in few large files."""
         if table == REJECTS:
-            partitioning, scattered = None, every_partition
+            change = self.stage(table, self.read(table), replaces=every_partition)
         else:
             writes_per_day = Counter(map(partition_of, self.parts(table)))
-            partitioning, scattered = by_day(), one_of({day for day, n in writes_per_day.items() if n > 1})
-        change = self.stage(table, self.read(table, scattered), partitioning, scattered)
+            scattered = one_of({day for day, writes in writes_per_day.items() if writes > 1})
+            change = self.stage(table, gather_days(self.read(table, scattered)), by_day(arranged=True), scattered)
         return change._replace(tolerates_appends=True)
 
 

@@ -5,8 +5,8 @@ its keys gives the schema. Then each measurement is checked and written by a job
 its own part, and tables, schema and rejects are published together.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,15 +16,14 @@ from pyspark.sql import functions as F
 from pointframe.model import POINT_COLUMNS
 from pointframe.operators.schema import atomic_write, error_of, infer_columns, partial_write
 from pointframe.operators.tables import to_table
-from pointframe.plans.execution import collect_at_most, run_together, tasks_for_small_input
+from pointframe.plans.execution import collect_at_most, run_together
 from pointframe.plans.scratch import working_table
 from pointframe.sources.database import MAX_COLUMNS, REJECTS, Database, columns_table
-from pointframe.sources.store import Change, PartitionFilter, WriteId, by_day, every_partition
+from pointframe.sources.store import Change, PartitionFilter, WriteId, every_partition, few_tasks_for, gather_days
 
 _GROUP = "_group"
 _GROUPS, _MALFORMED_GROUP = 64, -1
-_VALUES_WORTH_A_TASK, _MAX_TASKS = 50_000, 2**31 - 1
-_FILES_PER_TASK = 8
+_VALUES_WORTH_A_TASK, _MAX_TASKS = 300_000, 2**31 - 1
 _SMALL_PAGES = {"parquet.page.row.count.limit": 1_000}
 
 
@@ -54,26 +53,26 @@ class Loader:
 
     def store_rows(self, points: DataFrame) -> DataFrame:
         """Judge each row alone. Only measurements that have a conflict are searched for it."""
-        with _divided(points) as (load, clustered):
+        with _divided(points) as load:
             shares = self._shares_of(load)
             disputed = [group_of(F.lit(share.measurement)) for share in shares if share.has_conflicts]
             suspects = load.where(F.col(_GROUP).isin(_MALFORMED_GROUP, *disputed))
             accepted, rejects = partial_write(suspects, self._columns_of(shares))
             sources = [(share, accepted if share.has_conflicts else load) for share in shares]
-            return self._publish(sources, clustered, rejects.drop(_GROUP))
+            return self._publish(sources, rejects.drop(_GROUP))
 
     def store_batches(self, load: DataFrame, accept_partial: bool | Column) -> DataFrame:
         """Judge the rows of a working table by batch. That may shuffle, so they are divided afterwards."""
         shares = self._shares_of(load)
         accepted, rejects = atomic_write(load, self._columns_of(shares), self.order, accept_partial)
-        with _divided(accepted.select(*self._origin, *POINT_COLUMNS)) as (rows, clustered):
-            return self._publish([(share, rows) for share in shares], clustered, rejects)
+        with _divided(accepted.select(*self._origin, *POINT_COLUMNS)) as rows:
+            return self._publish([(share, rows) for share in shares], rejects)
 
     def store_repaired(self, repaired: DataFrame, remaining: DataFrame) -> DataFrame:
         """Store rejects that now fit the schema, and make the ``remaining`` ones the only rejects."""
-        with _divided(repaired.select(*self._origin, *POINT_COLUMNS)) as (rows, clustered):
+        with _divided(repaired.select(*self._origin, *POINT_COLUMNS)) as rows:
             sources = [(share, rows) for share in self._shares_of(rows)]
-            return self._publish(sources, clustered, remaining, every_partition)
+            return self._publish(sources, remaining, every_partition)
 
     @property
     def _origin(self) -> list[str]:
@@ -93,23 +92,17 @@ class Loader:
     def _columns_of(self, shares: Sequence[_Share]) -> DataFrame:
         return columns_table(self.database.spark, {share.measurement: share.types for share in shares})
 
-    def _most_tasks(self, share: _Share) -> int:
-        """A measurement with few values needs no task per core, as long as none gets many files to open."""
-        for_files = self.database.spark.sparkContext.defaultParallelism // _FILES_PER_TASK
-        return min(max(share.n_values // _VALUES_WORTH_A_TASK + 1, for_files), _MAX_TASKS)
-
     def _publish(
         self,
         sources: Sequence[tuple[_Share, DataFrame]],
-        clustered: bool,
         rejects: DataFrame,
         replaced_rejects: PartitionFilter | None = None,
     ) -> DataFrame:
         def stage(share: _Share, rows: DataFrame) -> Change:
             own_part = rows.where(F.col(_GROUP) == group_of(F.lit(share.measurement)))
             table = to_table(own_part, share.measurement, share.types, self._origin)
-            merged = table.coalesce(self._most_tasks(share))
-            return self.database.stage_measurement(share.measurement, [merged], clustered=clustered)
+            merged = table.coalesce(min(share.n_values // _VALUES_WORTH_A_TASK + 1, _MAX_TASKS))
+            return self.database.stage_measurement(share.measurement, [merged], arranged=True)
 
         writes = [partial(self.database.stage, REJECTS, rejects, replaces=replaced_rejects)]
         writes += [partial(stage, share, rows) for share, rows in sources if share.types]
@@ -118,20 +111,14 @@ class Loader:
         return self.database.read_change(of_rejects)
 
 
-@contextmanager
-def _divided(points: DataFrame) -> Iterator[tuple[DataFrame, bool]]:
-    """The points in a working table divided by measurement, and whether they are clustered by day.
+def _divided(points: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The points in a working table divided by measurement, from which tables need no further shuffle.
 
-    Rows have to be shuffled by day once. A large load does it now, and gets a folder per part.
-    A small one stays evenly spread until its tables are written: each task writes a single file,
-    sorted by part, whose page index lets a reader skip the other parts.
+    A large load is shuffled by day and gets a folder per part. A small one is not shuffled at all:
+    each task writes a single file, sorted by part, whose page index lets a reader skip the others.
     """
     group = F.when(error_of(points).isNull(), group_of(F.col("measurement"))).otherwise(_MALFORMED_GROUP)
-    rows, clustered = points.withColumn(_GROUP, group), tasks_for_small_input(points) is None
-    if clustered:
-        by_days = rows.withColumn("_day", by_day().value).hint("rebalance", _GROUP, "_day").drop("_day")
-        table = working_table(by_days, "load", partition_by=[_GROUP])
-    else:
-        table = working_table(rows.sortWithinPartitions(_GROUP), "load", options=_SMALL_PAGES)
-    with table as load:
-        yield load, clustered
+    rows = points.withColumn(_GROUP, group)
+    if few_tasks_for(points):
+        return working_table(rows.sortWithinPartitions(_GROUP), "load", options=_SMALL_PAGES)
+    return working_table(gather_days(rows, _GROUP), "load", partition_by=[_GROUP])

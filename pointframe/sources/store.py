@@ -24,12 +24,13 @@ from pyspark.sql import types as T
 
 from pointframe.filesystem import Folder, folder_name
 from pointframe.functions.time import utc_day
-from pointframe.model import fold_case
-from pointframe.plans.execution import collect_at_most, small_table
+from pointframe.model import claim_name, fold_case
+from pointframe.plans.execution import collect_at_most, small_table, tasks_for_small_input
 from pointframe.plans.scratch import working_table
 
 # More than the number of days that 64 bits of nanoseconds can name.
 _MAX_PARTITIONS = 250_000
+_FEW_TASKS, _WRITE_TASK_BYTES = 16, 8 << 20
 _CATALOGS = "_catalog/*.json"
 
 # Chooses partitions by their value, such as "2025-03-01".
@@ -48,11 +49,11 @@ class WriteId(NamedTuple):
 
 
 class Partitioning(NamedTuple):
-    """The column by which a table's files are divided, and whether rows come grouped by it."""
+    """The column that divides a table's files, and whether the caller has arranged the rows for it."""
 
     name: str
     value: Column
-    clustered: bool = False
+    arranged: bool = False
 
 
 class Change(NamedTuple):
@@ -70,9 +71,15 @@ class Change(NamedTuple):
 
 
 @cache
-def by_day(clustered: bool = False) -> Partitioning:
+def by_day(arranged: bool = False) -> Partitioning:
     """One partition per UTC day of ``time_ns``."""
-    return Partitioning("day", utc_day("time_ns"), clustered)
+    return Partitioning("day", utc_day("time_ns"), arranged)
+
+
+def gather_days(rows: DataFrame, *within: str) -> DataFrame:
+    """Shuffle each day's rows into few tasks. Adaptive execution merges thin days and splits crowded ones."""
+    day = claim_name("day", set(map(fold_case, rows.columns)))
+    return rows.withColumn(day, by_day().value).hint("rebalance", *within, day).drop(day)
 
 
 def by_hash(key: str, shards: int) -> Partitioning:
@@ -160,11 +167,7 @@ class Store:
         partitioning: Partitioning | None = None,
         replaces: PartitionFilter | None = None,
     ) -> Change:
-        """Write rows to a new subfolder of a table, unseen until the change is committed.
-
-        Rows are rebalanced first, which merges small partitions into few files and splits a
-        crowded one over many tasks.
-        """
+        """Write rows to a new subfolder of a table, unseen until the change is committed."""
         folder = f"{_folder_of(table)}/write={uuid.uuid4().hex}"
         if partitioning is None:
             rows.hint("rebalance").write.parquet(f"{self.path}/{folder}")
@@ -172,7 +175,7 @@ class Store:
         key = partitioning.name
         order = [key, "time_ns"] if "time_ns" in rows.columns else [key]
         keyed = rows.withColumn(key, partitioning.value)
-        arranged = keyed if partitioning.clustered else keyed.hint("rebalance", key)
+        arranged = keyed if partitioning.arranged else _arrange(keyed, key)
         arranged.sortWithinPartitions(*order).write.partitionBy(key).parquet(f"{self.path}/{folder}")
         return Change(table, rows.schema, self._folder.names(f"{folder}/{key}=*"), replaces)
 
@@ -246,6 +249,22 @@ class Store:
             self._catalog = json.loads(self._folder.read_text(latest))
 
 
+def few_tasks_for(rows: DataFrame) -> int | None:
+    """The tasks that a write is worth, if they are so few that each may leave a file in every partition."""
+    tasks = tasks_for_small_input(rows, _WRITE_TASK_BYTES)
+    return tasks if tasks and tasks <= _FEW_TASKS else None
+
+
+def _arrange(rows: DataFrame, key: str) -> DataFrame:
+    """Spread rows so that no task gets a crowded partition to itself, and no partition many tiny files.
+
+    Adaptive execution does that for a rebalanced write, but splits only what is large in bytes.
+    A write for just a few tasks is therefore dealt out evenly.
+    """
+    tasks = few_tasks_for(rows)
+    return rows.hint("rebalance", key) if tasks in (None, 1) else rows.repartition(tasks)
+
+
 def _folder_of(table: str) -> str:
     """A table is named ``name`` or ``group/name``. After a group, the name may be any text."""
     group, _, name = table.partition("/")

@@ -98,6 +98,12 @@ def test_running_totals_equal_a_whole_window_but_no_task_is_large(spark, skewed,
     assert largest_share(row[-1] for row in rows_of(scanned, *totals, F.spark_partition_id())) < 0.08
 
 
+def test_a_crowded_day_is_written_by_several_tasks(spark, skewed, database, monkeypatch):
+    monkeypatch.setattr("pointframe.sources.store.tasks_for_small_input", lambda *_: 5)
+    pf.write_table(pf.as_table(skewed.coalesce(1), fields=["id"], time="time_ns"), database, "m")
+    assert largest_share(values_of(pf.scan_measurement(spark, database, "m"), F.input_file_name())) == 0.2
+
+
 def test_numbering_spreads_a_flood_of_equal_rows(skewed, without_adaptation):
     numbered = number_rows(skewed.select("time_ns"), [F.desc("time_ns")])
     times = sorted(values_of(skewed, "time_ns"), reverse=True)
