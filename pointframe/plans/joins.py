@@ -12,6 +12,11 @@ BROADCAST_BYTES = 10 << 20
 _SMALLEST_HOT_SHARE = 0.001
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark one side of a join for broadcast if its size allows; a larger one is shuffled as usual."""
+    return F.broadcast(table) if estimated_bytes(table) <= BROADCAST_BYTES else table
+
+
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """At most ``1 / share`` values, among them every one with that share of the rows.
 

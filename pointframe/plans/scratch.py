@@ -1,10 +1,9 @@
 """Working tables in the cluster's shared checkpoint folder."""
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,21 +13,17 @@ from pointframe.filesystem import Folder
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a session on one machine may do without the setting, and then gets a temporary folder.
+    Only a session on one machine may do without the setting. It then works in the folder that
+    ``POINTFRAME_SCRATCH_DIR`` names, or else inside its warehouse.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = _single_machine_root()
+        root = os.environ.get("POINTFRAME_SCRATCH_DIR") or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
     return f"{root.rstrip('/')}/pointframe-{label}-{uuid.uuid4().hex}"
 
 
-@cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="pointframe-")
-
-
 def save(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), options: Mapping[str, object] | None = None
 ) -> DataFrame:

@@ -10,10 +10,12 @@ pytest.register_assert_rewrite("tests.helpers")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     root = str(Path(__file__).resolve().parents[1])
     os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [root, os.environ.get("PYTHONPATH")]))
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
+        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with a clock change inside the sample data, to expose any dependence on it.
