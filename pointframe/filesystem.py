@@ -29,6 +29,8 @@ class Folder:
         self.filesystem = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.hadoop_path = self.filesystem.makeQualified(given)
         self.path: str = self.hadoop_path.toString()
+        # The same with percent escapes, as ``pyarrow.fs`` expects it.
+        self.uri: str = self.hadoop_path.toUri().toASCIIString()
 
     def names(self, pattern: str) -> list[str]:
         """The paths that match a glob, relative to this folder and sorted."""

@@ -49,8 +49,15 @@ def working_table(
     rows: DataFrame, label: str, partition_by: Sequence[str] = (), options: Mapping[str, object] | None = None
 ) -> Iterator[DataFrame]:
     """Like ``materialize``, for a table that is needed only inside one ``with`` block."""
-    folder = Folder(rows.sparkSession, scratch_path(rows.sparkSession, label))
-    try:
+    with working_folder(rows.sparkSession, label) as folder:
         yield save(rows, folder.path, partition_by, options)
+
+
+@contextmanager
+def working_folder(spark: SparkSession, label: str) -> Iterator[Folder]:
+    """A new shared folder that is removed at the end of the ``with`` block."""
+    folder = Folder(spark, scratch_path(spark, label))
+    try:
+        yield folder
     finally:
         folder.filesystem.delete(folder.hadoop_path, True)
