@@ -1,16 +1,21 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pointframe.functions.values import ColumnOrName, quoted
+from pointframe.plans.joins import broadcast_if_small, lookup
 from pointframe.plans.scratch import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+TextJudge = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.StructArray]]
+
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Just ``doc_id`` and ``text``, so that no other column can clash with a working column."""
@@ -20,23 +25,46 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def one_row_per_id(rows: DataFrame, id_col: str) -> DataFrame:
-    """Leave out rows without an id, and keep the greatest of the rows that share one.
+    """Leave out rows without an id, and keep the greatest of the rows that share one, column by column.
 
     The ids are looked at first, so that a table with a sound key is not shuffled.
     """
     keyed = rows.where(F.isnotnull(id_col))
     if keyed.groupBy(id_col).count().where("count > 1").isEmpty():
         return keyed
-    others = [name for name in rows.columns if name != id_col]
-    return keyed.groupBy(id_col).agg(F.max(F.struct(*others)).alias("row")).select(id_col, "row.*")
+    greatest = F.max_by(F.struct("*"), F.struct(*comparable_values(rows)))
+    return keyed.groupBy(id_col).agg(greatest.alias("greatest")).select("greatest.*")
+
 
+def comparable_values(rows: DataFrame) -> list[Column]:
+    """All columns in a form that Spark can sort and hash, which it refuses to do for maps."""
+    return [
+        F.to_json(quoted(name)) if "map<" in kind or kind == "variant" else F.col(quoted(name))
+        for name, kind in rows.dtypes
+    ]
 
-def whole_row(rows: DataFrame, replaced: tuple[str, ...]) -> Column:
+
+def whole_row(rows: DataFrame, replaced: Sequence[str] = ()) -> Column:
     """The columns that an operator passes through, as one struct named ``row``."""
     hidden = {name.lower() for name in replaced}
     return F.struct(*(quoted(name) for name in rows.columns if name.lower() not in hidden)).alias("row")
 
 
+def annotate(rows: DataFrame, text_col: str, judge: TextJudge, schema: str) -> DataFrame:
+    """Add or replace the columns of ``schema``, which ``judge`` makes from batches of ``text`` alone.
+
+    The other columns stay in the JVM, whatever their types.
+    """
+
+    def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return judge(pa.record_batch({"text": some}) for some in texts)
+
+    added = T.StructType.fromDDL(schema)
+    # Spark would evaluate a deterministic function again for every filter on its result.
+    verdict = F.arrow_udf(run, added).asNondeterministic()(F.col(quoted(text_col)).cast("string"))
+    return rows.select(whole_row(rows, added.names), verdict.alias("verdict")).select("row.*", "verdict.*")
+
+
 def utf8(text: ColumnOrName) -> Column:
     """The bytes of a text; none for null."""
     return F.coalesce(text, F.lit("")).cast("binary")
@@ -57,6 +85,19 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def find_copies(digests: DataFrame) -> DataFrame:
+    """Each ``doc_id`` that shares its ``digest`` with another, and the smallest such id as ``original``."""
+    groups = digests.where(F.isnotnull("digest")).groupBy("digest")
+    shared = groups.agg(F.min("doc_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
+    copies = lookup(digests, settle(shared, "shared-digests"), "digest", "inner")
+    return settle(copies.select("doc_id", "original"), "copies")
+
+
+def without_copies(texts: DataFrame, copies: DataFrame) -> DataFrame:
+    """Of each group that ``find_copies`` found, keep only the original."""
+    return texts.join(broadcast_if_small(copies.where("doc_id != original").select("doc_id")), "doc_id", "anti")
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     before = spark.conf.get(name)

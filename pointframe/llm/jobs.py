@@ -2,16 +2,65 @@
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic),
 ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
+Most jobs report sizes and checksums in place of the texts and tokens that their operator returns.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointframe.jobs.inputs import read_input
+from pointframe.functions.values import finite
+from pointframe.jobs.inputs import output_folder, read_input
 from pointframe.llm.boilerplate import remove_boilerplate
 from pointframe.llm.decontamination import flag_contaminated
 from pointframe.llm.frames import utf8
+from pointframe.llm.jaccard import near_duplicate_groups
+from pointframe.llm.language import identify_languages, train_language_model
+from pointframe.llm.packing import pack_pieces
+from pointframe.llm.repeats import remove_repeats
+from pointframe.llm.search import top_k
 from pointframe.llm.sharding import shuffle_into_shards
+from pointframe.llm.tokens import tokenize_into_pieces
+from pointframe.llm.toxicity import score_toxicity, train_toxicity_model
+from pointframe.llm.warc import archive_pages, list_archived_pages
+from pointframe.plans.joins import lookup
+
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 2
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
+    """For every fiftieth embedding, the others with the highest inner product, in steps of 1/256."""
+    steps = F.transform("embedding", lambda component: F.floor(256 * finite(component.cast("double"))))
+    vectors = read_input(spark, data_dir, "embeddings").select("vec_id", steps.alias("embedding"))
+    return top_k(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive all pages as WARC files in ``output``, and list what reading those files gives for each page."""
+    folder = output_folder(spark, output)
+    archive_pages(read_input(spark, data_dir, "pages"), folder)
+    return list_archived_pages(spark, folder)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a model that has not seen the labels of a held-out fifth."""
+    docs = read_input(spark, data_dir, "documents").select("doc_id", "text", _in_fold(0, 5).alias("held_out"))
+    labels = read_input(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    model = train_toxicity_model(lookup(docs.where(~F.col("held_out")), labels, "doc_id", "inner"))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        "held_out",
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+        F.to_json("toxic_spans").alias("spans"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share three quarters of their five-word shingles, directly or through others."""
+    return near_duplicate_groups(read_input(spark, data_dir, "documents"))
 
 
 def shard_documents(spark: SparkSession, data_dir: str, n_shards: int = 16, seed: int = 0) -> DataFrame:
@@ -33,7 +82,47 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contaminated(read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "benchmark"))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify every document's language, with a model that has not seen a held-out quarter."""
+    docs = read_input(spark, data_dir, "documents").select("doc_id", "text", "lang", _in_fold(2, 4).alias("held_out"))
+    model = train_language_model(docs.where(~F.col("held_out")))
+    return identify_languages(docs, model).select(
+        "doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"), F.to_json("lang_spans").alias("spans")
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 400) -> DataFrame:
+    """Cut every repeated passage out of the documents, and report how much of each went and what is left."""
+    return remove_repeats(read_input(spark, data_dir, "documents"), min_bytes).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def strip_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that are boilerplate of its source."""
     docs = read_input(spark, data_dir, "documents").select("doc_id", "source", "text")
     return remove_boilerplate(docs, host="source")
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``packing_plan`` of all documents."""
+    return packing_plan(read_input(spark, data_dir, "documents"))
+
+
+def packing_plan(docs: DataFrame, capacity: int = 1024, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokenize and pack documents, and list each piece's place with a checksum of its token ids.
+
+    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = tokenize_into_pieces(docs, tokenizer_file, END_OF_DOCUMENT, capacity)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
+def _in_fold(fold: int, n_folds: int) -> Column:
+    """Whether a document belongs to one of several fixed folds. One without an id belongs to none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointframe.functions.values import quoted, truncating_div
-from pointframe.llm.frames import whole_row
+from pointframe.llm.frames import comparable_values, whole_row
 
 
 def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, max_partitions: int = 2048) -> DataFrame:
@@ -93,8 +93,8 @@ def _with_cell(permuted: DataFrame, matrix: np.ndarray) -> DataFrame:
 
 
 def _row_hash(rows: DataFrame, seed: int) -> Column:
-    """Spark's hash skips nulls and refuses maps, so both are spelled out for it."""
-    values = [F.to_json(quoted(name)) if "map<" in kind else F.col(quoted(name)) for name, kind in rows.dtypes]
+    """Spark's hash skips nulls, so they are spelled out for it."""
+    values = comparable_values(rows)
     return F.xxhash64(F.lit(seed), *values, *map(F.isnull, values))
 
 
