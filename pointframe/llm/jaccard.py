@@ -24,6 +24,8 @@ from pointframe.plans.joins import broadcast_if_small, lookup
 # Each band of frequencies is cut into two to this power fragments.
 _FRAGMENT_BITS = 1
 _MEMBERS_PER_BLOCK = 256
+# Tables of tokens take over ten times their stored size once they are hashed for a broadcast.
+_BROADCAST_BYTES = 1 << 20
 # Leaders are tried until no more than this many pairs per bucket member are undecided.
 _FEW_PAIRS_PER_MEMBER = 16
 
@@ -127,15 +129,15 @@ def _in_global_order(tokens: DataFrame) -> DataFrame:
     fragment = F.shiftleft(band, _FRAGMENT_BITS) + F.shiftright("token", 64 - _FRAGMENT_BITS)
     fragments = tokens.groupBy("token").count().where("count > 1").select("token", fragment.alias("fragment"))
     from_the_end = Window.partitionBy("doc_id").orderBy(F.desc("fragment"), F.desc("token"))
-    placed = lookup(tokens, settle(fragments, "fragments"), "token", "inner")
+    placed = lookup(tokens, settle(fragments, "fragments"), "token", "inner", _BROADCAST_BYTES)
     return placed.withColumn("rest", F.sum("weight").over(from_the_end))
 
 
 def _links(candidates: DataFrame, index: _Index) -> DataFrame:
     """Count each candidate's overlap fragment by fragment, and keep the pairs whose sum suffices."""
-    pairs = settle(candidates, "candidates")
-    left = lookup(pairs, index.segments.toDF("left_id", "fragment", "left"), "left_id", "inner")
-    both = lookup(left, index.segments.toDF("right_id", "fragment", "right"), ["right_id", "fragment"], "inner")
+    left, right = (index.segments.toDF(f"{side}_id", "fragment", side) for side in ("left", "right"))
+    by_fragment = lookup(settle(candidates, "candidates"), left, "left_id", "inner", _BROADCAST_BYTES)
+    both = lookup(by_fragment, right, ["right_id", "fragment"], "inner", _BROADCAST_BYTES)
     common = F.map_zip_with("left", "right", lambda _, ours, theirs: F.when(ours == theirs, ours).otherwise(0))
     partial_overlap = F.aggregate(F.map_values(common), F.lit(0).cast("bigint"), lambda total, weight: total + weight)
     summed = both.groupBy("left_id", "right_id", "sizes").agg(F.sum(partial_overlap).alias("overlap"))
