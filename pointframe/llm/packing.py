@@ -21,6 +21,10 @@ from pointframe.llm.frames import settle, whole_row
 from pointframe.plans.execution import small_table
 from pointframe.plans.joins import broadcast_if_small, lookup
 
+# Exchanges use up small pieces that later sequences may lack. So the plan is made with each of these
+# lower limits on exchanged pieces, as shares of the capacity, and the one with the fewest sequences wins.
+EXCHANGE_FLOORS = (0, 1 / 16, 1 / 6, 1 / 4)
+
 _PLACES = "length bigint, first_rank bigint, end_rank bigint, per_sequence bigint, first_sequence bigint, at bigint"
 
 
@@ -65,10 +69,11 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def best_two_fit(histogram: np.ndarray) -> Iterator[tuple[Counter, int]]:
+def best_two_fit(histogram: np.ndarray, shortest: int = 1) -> Iterator[tuple[Counter, int]]:
     """The lengths in each kind of sequence, and how many sequences in a row are of that kind.
 
     ``histogram[n]`` is the number of pieces of length ``n``, and its last index is the capacity.
+    No piece below ``shortest`` comes in by exchange.
     """
     unpacked = histogram.copy()
     while len(lengths := np.flatnonzero(unpacked)):
@@ -82,6 +87,7 @@ def best_two_fit(histogram: np.ndarray) -> Iterator[tuple[Counter, int]]:
         if gap and needed.total() > 1:
             smallest, spare = min(needed), unpacked.copy()
             spare[list(needed)] -= list(needed.values())
+            spare[:shortest] = 0
             if sum(pair := _tightest_pair(spare, gap + smallest)) > smallest:
                 needed = needed + Counter(pair)
                 used = needed - Counter([smallest])
@@ -103,8 +109,9 @@ def _tightest_pair(spare: np.ndarray, gap: int) -> tuple[int, ...]:
 
 def _places(histogram: np.ndarray) -> Iterator[tuple[int, ...]]:
     """For each length in each kind of sequence, the ranks of the pieces that go there."""
+    plans = (list(best_two_fit(histogram, int(share * (len(histogram) - 1)))) for share in EXCHANGE_FLOORS)
     placed, first_sequence = Counter(), 0
-    for lengths, repeats in best_two_fit(histogram):
+    for lengths, repeats in min(plans, key=lambda plan: sum(repeats for _, repeats in plan)):
         offset = 0
         for length, n in sorted(lengths.items(), reverse=True):
             yield length, placed[length], placed[length] + repeats * n, n, first_sequence, offset
