@@ -25,6 +25,7 @@ from pointframe.llm.words import Words, WordSplitter
 
 # A cue is at least this many times more frequent in toxic text than in clean text.
 _CUE_LIFT = 25
+_USES_PER_TEXT = 4
 _STRETCH_WORDS, _TAGGER_WORDS = 8, 200_000
 _CALIBRATION_RIDGE = 0.05
 
@@ -140,7 +141,7 @@ def _in_spans(words: Words, spans: list[list[dict] | None]) -> np.ndarray:
 def _has_cue(words: Words, is_toxic: np.ndarray) -> np.ndarray:
     """Mark the words whose spelling or prefix belongs to toxic texts, taking the strongest cues first.
 
-    Evidence counts only words that no stronger cue explains, and only once per neighbouring word,
+    Evidence counts only words that no stronger cue explains, and only their independent uses,
     so that near copies of one toxic text prove nothing. It must outweigh the number of features
     tried: once if the cue is in a text that has no other yet, and twice otherwise.
     """
@@ -167,15 +168,20 @@ def _has_cue(words: Words, is_toxic: np.ndarray) -> np.ndarray:
     for cue in cues[np.argsort(-strengths[cues], kind="stable")]:
         has_cue = (features[:, words.entries[open_words]] == cue).any(axis=0)
         found = open_words[has_cue]
-        texts = np.unique(words.owners[found])
-        support = min(len(np.unique(words.entries.take(found + side, mode="clip"))) for side in (-1, 1))
+        texts, support = words.owners[found], _independent_uses(words, found)
         needed = 2 * chance if is_explained[texts].all() else chance
-        if len(texts) > 1 and evidence(support, n_clean[cue] * support / n_toxic[cue]) >= needed:
+        if support > _USES_PER_TEXT and evidence(support, n_clean[cue] * support / n_toxic[cue]) >= needed:
             accepted.append(cue)
             is_explained[texts], open_words = True, open_words[~has_cue]
     return np.isin(features, accepted).any(axis=0)[words.entries]
 
 
+def _independent_uses(words: Words, found: np.ndarray) -> int:
+    """Count those of some words that are the first between their neighbours, and only a few per text."""
+    firsts = (np.unique(words.entries.take(found + side, mode="clip"), return_index=True)[1] for side in (-1, 1))
+    return np.minimum(np.bincount(words.owners[found[np.intersect1d(*firsts)]]), _USES_PER_TEXT).sum()
+
+
 def _training_stretches(is_suspect: np.ndarray) -> np.ndarray:
     """Choose the words for the tagger: all stretches with a suspect word, and a bounded draw of the others."""
     stretches = np.arange(len(is_suspect)) // _STRETCH_WORDS
