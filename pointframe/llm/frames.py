@@ -12,7 +12,11 @@ from pointframe.functions.values import ColumnOrName, quoted
 from pointframe.plans.joins import broadcast_if_small, lookup
 from pointframe.plans.scratch import materialize
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and Python hold several copies of the batch under way.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
+}
 
 TextJudge = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.StructArray]]
 
@@ -81,7 +85,7 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
     A job of many steps then needs disk for its largest step only, and a lost executor costs no
     more than the step under way.
     """
-    with _setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+    with _step_settings(rows.sparkSession):
         return materialize(rows, label)
 
 
@@ -99,10 +103,12 @@ def without_copies(texts: DataFrame, copies: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
+    for name, value in _STEP_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -29,6 +29,7 @@ from pointframe.plans.joins import broadcast_if_small, lookup
 from pointframe.plans.scratch import working_folder
 
 _COLLECTION_SYMBOLS = 1 << 16
+_COLLECTIONS_PER_TASK, _TASKS_PER_CORE = 16, 64
 _WINDOWS_PER_STEP = 1 << 16
 _NARROWING = 8
 _HASH_BASE = 0x9E3779B97F4A7C15
@@ -73,11 +74,13 @@ def remove_repeats(
     joined = texts.join(broadcast_if_small(spans), "doc_id", "left").join(broadcast_if_small(copies), "doc_id", "left")
     everything = F.array(_span(F.lit(0), F.length("text")))
     removed = F.when(F.isnotnull("original"), everything).otherwise(F.coalesce("spans", F.array()))
+    is_cut = F.size(removed) > 0
+    remainder = F.arrow_udf(_without_spans, "binary")(F.when(is_cut, F.col("text")).otherwise(F.lit(b"")), removed)
     return joined.select(
         "doc_id",
         F.length("text").cast("bigint").alias("n_bytes"),
         removed.alias("spans"),
-        F.arrow_udf(_without_spans, "binary")("text", removed).alias("kept"),
+        F.when(is_cut, remainder).otherwise(F.col("text")).alias("kept"),
     )
 
 
@@ -155,9 +158,7 @@ def _repeated_windows(excerpts: DataFrame, stride: int, max_excerpts: int, folde
     n_crowded, total = cores.agg(F.count_if(is_crowded), F.sum(F.when(~is_crowded, F.col("n_symbols")))).first()
     if total:
         members = lookup(distinct, cores.where(~is_crowded).select("core"), "core", "semi")
-        dealt = members.withColumn("collection", F.pmod(F.xxhash64("core"), F.lit(total // _COLLECTION_SYMBOLS + 1)))
-        collections = dealt.groupBy("collection")
-        found = found.union(collections.applyInArrow(lambda rows: _search_collection(rows, stride, folder), _WINDOWS))
+        found = found.union(_search_collections(members, total // _COLLECTION_SYMBOLS + 1, stride, folder))
     if n_crowded:
         crowded = lookup(distinct, cores.where(is_crowded).select("core"), "core", "semi")
         narrower = max(stride // _NARROWING, 1)
@@ -166,6 +167,15 @@ def _repeated_windows(excerpts: DataFrame, stride: int, max_excerpts: int, folde
     return found.where(F.isnotnull("doc_id"))
 
 
+def _search_collections(excerpts: DataFrame, n_collections: int, stride: int, folder: str) -> DataFrame:
+    """A collection is small in bytes but slow to sort, so the number of tasks is not left to adaptive execution."""
+    cores = excerpts.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(max(n_collections // _COLLECTIONS_PER_TASK, cores), n_collections, _TASKS_PER_CORE * cores)
+    dealt = excerpts.withColumn("collection", F.pmod(F.xxhash64("core"), F.lit(n_collections)))
+    collections = dealt.repartition(n_tasks, "collection").groupBy("collection")
+    return collections.applyInArrow(lambda collection: _search_collection(collection, stride, folder), _WINDOWS)
+
+
 def _search_collection(excerpts: pa.Table, stride: int, folder: str) -> pa.Table:
     """Build one collection's suffix table, and report the windows whose common prefix with a neighbour is whole."""
     cores, left, right = (excerpts[name].combine_chunks() for name in ("core", "left", "right"))
@@ -180,8 +190,9 @@ def _search_collection(excerpts: pa.Table, stride: int, folder: str) -> pa.Table
     text[starts + n_left] = core_symbols
     text[np.repeat(starts + n_left + 1, n_right) + places_within(n_right)] = right.astype(text.dtype) + 1
 
+    alphabet, ranks = np.unique(text, return_inverse=True)
     is_repeated, row_above = np.zeros(len(text), bool), 0
-    for _, lcp, suffixes in sorted_suffixes(text, folder):
+    for _, lcp, suffixes in sorted_suffixes(ranks.astype(np.min_scalar_type(len(alphabet))), folder):
         is_repeated[suffixes[lcp >= stride]] = is_repeated[np.append(row_above, suffixes[:-1])[lcp >= stride]] = True
         row_above = suffixes[-1]
     firsts, ends = np.flatnonzero(np.diff(is_repeated, prepend=False)).reshape(-1, 2).T
