@@ -3,7 +3,7 @@
 ``pointframe.model`` describes the two shapes that these functions work on: points and tables.
 """
 
-from pointframe.operators.batching import assign_chunks, batch_lines, pack_lines
+from pointframe.operators.batching import assign_chunks, batch_lines, batch_with_units, pack_lines
 from pointframe.operators.encode import encode_lines, encode_table
 from pointframe.operators.parse import audit_round_trip, malformed, parse_lines, well_formed
 from pointframe.operators.points import (
@@ -43,12 +43,20 @@ from pointframe.operators.series import asof_join, find_gaps, last_values, movin
 from pointframe.operators.tables import as_table, table_points, to_points, to_table
 from pointframe.operators.times import date_bin, to_precision, with_time
 from pointframe.session import get_session
-from pointframe.sources.columnar import read_arrow, save_tables
+from pointframe.sources.columnar import open_tables, read_arrow, save_tables
 from pointframe.sources.database import Database, compact_files, create_database, query_sql, scan_measurement
 from pointframe.sources.line_files import read_lines, split_bodies, write_lines
-from pointframe.sources.maintenance import downsample, export_database, upsert_points
-from pointframe.sources.push import Reply, Request, push_batches
-from pointframe.sources.remote import extract_remote, time_slices
+from pointframe.sources.maintenance import (
+    compare_databases,
+    downsample,
+    downsample_with_sql,
+    expire_rows,
+    export_database,
+    restore_database,
+    upsert_points,
+)
+from pointframe.sources.push import Reply, Request, dead_letters, push_batches
+from pointframe.sources.remote import extract_remote, run_requests, time_slices
 from pointframe.sources.store import WriteConflictError, WriteId
 from pointframe.sources.transports import FlightFetcher, HttpSender
 from pointframe.sources.writer import (
@@ -60,10 +68,12 @@ from pointframe.sources.writer import (
     write_table,
 )
 from pointframe.streaming.lines import read_line_stream, stream_export, stream_ingest
-from pointframe.streaming.rollups import stream_downsample, stream_rollup
+from pointframe.streaming.push import read_dead_letters, stream_push
+from pointframe.streaming.rollups import FinalBuckets, stream_downsample, stream_rollup
 
 __all__ = [
     "Database",
+    "FinalBuckets",
     "FlightFetcher",
     "HttpSender",
     "Naming",
@@ -77,23 +87,28 @@ __all__ = [
     "atomic_write",
     "audit_round_trip",
     "batch_lines",
+    "batch_with_units",
     "bucket_aggregate",
     "bucket_selectors",
     "chunk_points",
     "clean_points",
     "coerce_by_role",
     "compact_files",
+    "compare_databases",
     "count_points",
     "create_database",
     "date_bin",
+    "dead_letters",
     "default_tags",
     "describe_points",
     "distinct_keys",
     "downsample",
+    "downsample_with_sql",
     "edit_fields",
     "edit_tags",
     "encode_lines",
     "encode_table",
+    "expire_rows",
     "export_database",
     "extract_columns",
     "extract_remote",
@@ -114,6 +129,7 @@ __all__ = [
     "map_batches",
     "mean_by_time",
     "moving_window",
+    "open_tables",
     "order_tags",
     "pack_lines",
     "parse_lines",
@@ -123,15 +139,18 @@ __all__ = [
     "query_sql",
     "rate_of_change",
     "read_arrow",
+    "read_dead_letters",
     "read_line_stream",
     "read_lines",
     "rename_measurements",
     "replace_table",
     "replay_rejects",
     "response_rejects",
+    "restore_database",
     "result_points",
     "retry_decisions",
     "row_maps",
+    "run_requests",
     "save_tables",
     "scan_measurement",
     "sort_by_time",
@@ -139,6 +158,7 @@ __all__ = [
     "stream_downsample",
     "stream_export",
     "stream_ingest",
+    "stream_push",
     "stream_rollup",
     "table_points",
     "time_slices",

@@ -17,7 +17,7 @@ from pointframe.functions.time import LONG_UNIT_NAMES, NANOS_PER_UNIT
 from pointframe.jobs.catalog import JOBS
 from pointframe.jobs.inputs import SCHEMAS, arrival_ns, read_points
 from pointframe.jobs.pushes import load_battery_reports
-from pointframe.jobs.streams import durable_sensor_ingest
+from pointframe.jobs.streams import durable_sensor_ingest, push_temperatures
 from pointframe.plans.execution import spread
 from pointframe.sources.push import Sender, dry_run, final_replies
 from pointframe.streaming.batches import await_all
@@ -77,11 +77,17 @@ def downsample(spark: SparkSession, options: Options) -> None:
     pf.downsample(spark, *tables, options.every, aggs, options.lookback, options.now, options.by)
 
 
+def expire(spark: SparkSession, options: Options) -> None:
+    """Fold the rows past their retention into an hourly summary, and list the paths that are no longer used."""
+    pf.expire_rows(spark, options.database, options.measurement, options.retention, options.now)
+    print(*pf.Database(spark, options.database).unused_paths(), sep="\n")
+
+
 def query(spark: SparkSession, options: Options) -> None:
     """Run SQL over the measurements of a database."""
     params = {name: _typed(text) for name, text in options.param}
-    result = pf.query_sql(spark, options.database, options.sql, params, options.since, options.until)
-    _deliver(result, options.result)
+    times = (options.since, options.until, options.exact_time)
+    _deliver(pf.query_sql(spark, options.database, options.sql, params, *times), options.result)
 
 
 def show(spark: SparkSession, options: Options) -> None:
@@ -96,6 +102,16 @@ def export(spark: SparkSession, options: Options) -> None:
     pf.export_database(spark, options.database, options.output, chosen, since, options.precision, options.gzip)
 
 
+def restore(spark: SparkSession, options: Options) -> int:
+    """Load the line files of an export into a database, and optionally compare it with the original."""
+    _report(pf.restore_database(spark, options.input, options.database, options.precision))
+    if not options.compare_with:
+        return 0
+    n_differences = pf.compare_databases(spark, options.compare_with, options.database).count()
+    print(f"points that differ: {n_differences}")
+    return int(n_differences > 0)
+
+
 def export_points(spark: SparkSession, options: Options) -> None:
     """Export a Parquet table of points, shaped like raw_points, as line files."""
     counts = Observation()
@@ -117,6 +133,7 @@ def push(spark: SparkSession, options: Options) -> int:
     unreadable = F.raise_error(F.concat("file", F.lit(" is broken gzip or not UTF-8 text")))
     texts = lines.withColumn("line", F.when(F.col("readable"), F.col("line")).otherwise(unreadable))
     address = {"db_name": F.lit(options.database), "time_unit": F.lit(options.precision)}
+    address["accept_partial"] = F.lit(not options.atomic)
     requests = pf.pack_lines(texts, options.max_lines).withColumns(address)
     pace = {"retries": options.retries, "concurrency": options.concurrency}
     return _report_push(pf.push_batches(requests, _sender(options), options.log, **pace))
@@ -128,13 +145,19 @@ def load_batteries(spark: SparkSession, options: Options) -> int:
     return _report_push(load_battery_reports(spark, options.input, options.log, _sender(options), **limits))
 
 
+def follow_temperatures(spark: SparkSession, options: Options) -> None:
+    """Send the temperatures that arrive in a folder of input tables to a remote store."""
+    remote = (_sender(options), options.database, options.progress, options.interval)
+    print(f"dead letters: {push_temperatures(spark, options.input, options.dead_letters, *remote).count()}")
+
+
 def extract(spark: SparkSession, options: Options) -> int:
     """Save a remote query's result, fetched in ranges that it gets as $since_ns and $until_ns."""
     slices = pf.time_slices(spark, options.since, options.until, options.every)
     fetch = pf.FlightFetcher(options.location, _credentials())
     params = {name: _typed(text) for name, text in options.param}
     remote = (options.database, options.sql, options.output, params, options.language)
-    naming = pf.Naming(options.role_key, options.role_prefix)
+    naming = pf.Naming(options.role_key, options.role_prefix, ("measurement", *options.measurement_column))
     failed = pf.extract_remote(slices, fetch, *remote, naming=naming).unreadable.count()
     print(f"failed ranges: {failed}")
     return int(failed > 0)
@@ -181,7 +204,7 @@ def _sender(options: Options) -> Sender:
         return dry_run
     if not (options.url and options.database):
         raise ValueError("give --url and --database, or --dry-run")
-    url_params = {options.database_param: "db_name", "precision": "time_unit"}
+    url_params = {options.database_param: "db_name", "precision": "time_unit", "accept_partial": "accept_partial"}
     return pf.HttpSender(options.url, url_params, _credentials())
 
 
@@ -218,17 +241,21 @@ def _arguments() -> dict[str, dict]:
 
     return {
         "database": {"help": "the database's folder, or its name at a remote store"},
+        "dead_letters": {"help": "the folder for the lines that the store does not take"},
         "job": {"choices": JOBS, "metavar": "job"},
         "log": {"help": "a new folder for the log of replies"},
         "progress": {"help": "the folder in which progress is kept between runs"},
+        "retention": {"help": "how long raw rows are kept, such as '2 days'"},
         "what": {"choices": ["columns", "rejects"]},
         "--atomic": {"action": "store_true", "help": "let one bad line reject its whole batch or file"},
         "--by": _NAMES | {"help": "a tag to keep"},
+        "--compare-with": {"help": "the database that was exported"},
         "--concurrency": {"type": int, "help": "the number of requests under way at once"},
         "--database": from_environment("DATABASE"),
         "--database-param": {"default": "db", "help": "the URL parameter that names the database"},
         "--dry-run": {"action": "store_true", "help": "build and log the requests without sending them"},
         "--every": {"default": "5 minutes", "help": "the width of a bucket or range"},
+        "--exact-time": {"action": "store_true", "help": "make the column time integer nanoseconds"},
         "--field": _PAIRS | {"required": True, "help": "a field and its aggregate, such as top=max(value)"},
         "--gzip": {"action": "store_true"},
         "--interval": {"help": "keep running and look for files this often, such as '10 seconds'"},
@@ -237,7 +264,8 @@ def _arguments() -> dict[str, dict]:
         "--lookback": {"default": "1 hour"},
         "--max-lines": from_environment("MAX_LINES", 100_000) | {"type": int},
         "--measurement": _NAMES | {"help": "a measurement to export; all by default"},
-        "--now": {"help": "the end of the lookback, in ISO form; the present by default"},
+        "--measurement-column": _NAMES | {"help": "a further name for the result's measurement column"},
+        "--now": {"help": "the moment to count back from, in ISO form; the present by default"},
         "--param": _PAIRS | {"help": "a query parameter"},
         "--precision": {"default": "ns", "choices": [*NANOS_PER_UNIT, *LONG_UNIT_NAMES], "help": "the unit of times"},
         "--result": {"help": "write the whole result to this new Parquet folder instead of showing its start"},
@@ -253,7 +281,9 @@ def _arguments() -> dict[str, dict]:
     }
 
 
-_PUSH_ARGUMENTS = "input log --url --database --database-param --max-lines --retries --dry-run"
+_REMOTE_ARGUMENTS = "--url --database --database-param --dry-run"
+_PUSH_ARGUMENTS = f"input log {_REMOTE_ARGUMENTS} --max-lines --retries"
+_NAMING_ARGUMENTS = "--role-key --role-prefix --measurement-column"
 _COMMANDS: dict[Command, str] = {
     create_database: "database --known-columns",
     write_points: "input database --tag --write-id",
@@ -263,14 +293,17 @@ _COMMANDS: dict[Command, str] = {
     follow_sensors: "input database progress --interval",
     replay_rejects: "database",
     downsample: "database source target --field --by --every --lookback --now",
-    query: "database sql --param --since --until --result",
+    expire: "database measurement retention --now",
+    query: "database sql --param --since --until --exact-time --result",
     show: "database what --result",
     export: "database output --measurement --since --precision --gzip",
+    restore: "input database --precision --compare-with",
     export_points: "input output --precision --gzip",
     compact: "database",
-    push: f"{_PUSH_ARGUMENTS} --precision --concurrency",
+    push: f"{_PUSH_ARGUMENTS} --precision --atomic --concurrency",
     load_batteries: _PUSH_ARGUMENTS,
-    extract: "location database sql since until output --every --param --language --role-key --role-prefix",
+    follow_temperatures: f"input dead_letters progress {_REMOTE_ARGUMENTS} --interval",
+    extract: f"location database sql since until output --every --param --language {_NAMING_ARGUMENTS}",
     run: "job data_dir --set --result",
 }
 
@@ -298,6 +331,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     try:
         return options.command(SparkSession.getActiveSession() or pf.get_session(), options) or 0
-    except (AnalysisException, FileNotFoundError, LookupError, ValueError, pf.WriteConflictError) as error:
+    except (AnalysisException, OSError, LookupError, ValueError, pf.WriteConflictError) as error:
         print(f"pointframe: {error}", file=sys.stderr)
         return 1

@@ -2,21 +2,25 @@
 
 import hashlib
 import re
-import threading
 import uuid
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
-# A local rename overwrites its target, so threads of one application take turns.
-_PUBLISH_LOCK = threading.Lock()
+_UNSAFE, _NAME_CHARACTERS, _HASH_DIGITS = "[^A-Za-z0-9]+", 64, 12
 
 
 def folder_name(name: str) -> str:
     """A readable folder name for any text, distinct even where the file system ignores case."""
-    safe = re.sub(r"[^a-z0-9]+", "_", name.lower()).strip("_")[:64]
-    if safe == name:
-        return name
-    return f"{safe or 'x'}-{hashlib.sha256(name.encode()).hexdigest()[:12]}"
+    safe = re.sub(_UNSAFE, "_", name).lower()[:_NAME_CHARACTERS]
+    return name if safe == name else f"{safe}-{hashlib.sha256(name.encode()).hexdigest()[:_HASH_DIGITS]}"
+
+
+def folder_names(name: Column) -> Column:
+    """The ``folder_name`` of every row."""
+    safe = F.substring(F.lower(F.regexp_replace(name, _UNSAFE, "_")), 1, _NAME_CHARACTERS)
+    return F.when(safe == name, name).otherwise(F.concat_ws("-", safe, F.substring(F.sha2(name, 256), 1, _HASH_DIGITS)))
 
 
 class Folder:
@@ -24,22 +28,44 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         given = self._path_class(str(path))
         self.filesystem = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.hadoop_path = self.filesystem.makeQualified(given)
         self.path: str = self.hadoop_path.toString()
-        # The same with percent escapes, as ``pyarrow.fs`` expects it.
-        self.uri: str = self.hadoop_path.toUri().toASCIIString()
+
+    @property
+    def uri(self) -> str:
+        """The path with percent escapes and the scheme that ``pyarrow.fs`` expects."""
+        return re.sub(r"^s3[an]:", "s3:", self.hadoop_path.toUri().toASCIIString())
 
     def names(self, pattern: str) -> list[str]:
         """The paths that match a glob, relative to this folder and sorted."""
-        return [self._relative(status) for status in self._matches(pattern)]
+        if not (matches := self.filesystem.globStatus(self._child(pattern))):
+            return []
+        # Joined in the JVM, all paths cross to Python in one call.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.removeprefix(self.path).lstrip("/") for path in joined.split("\0"))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names(pattern)``, without fetching the others."""
-        matches = self._matches(pattern)
-        return self._relative(matches[len(matches) - 1]) if matches else None
+    def files(self, skip: Callable[[str], object]) -> Iterator[tuple[str, int]]:
+        """The path and size of every file at any depth. Files and folders whose name ``skip`` accepts are left out."""
+        waiting = list(self.filesystem.globStatus(self.hadoop_path) or [])
+        while waiting:
+            status = waiting.pop()
+            path = status.getPath().toString()
+            if path != self.path and skip(path.rpartition("/")[2]):
+                continue
+            if status.isDirectory():
+                waiting += self.filesystem.listStatus(status.getPath())
+            else:
+                yield path, status.getLen()
+
+    def require_empty(self) -> str:
+        """The path, after making sure that writing there cannot mix with an earlier run's output."""
+        if self.filesystem.exists(self.hadoop_path) and self.filesystem.listStatusIterator(self.hadoop_path).hasNext():
+            raise FileExistsError(f"{self.path} is not empty")
+        return self.path
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -49,26 +75,16 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> bool:
-        """Make a small file appear whole or not at all. False if the name is already taken."""
-        target = self._child(name)
-        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
+    def publish_text(self, name: str, text: str) -> None:
+        """Make a small new file appear whole or not at all."""
+        draft = self._child(f"_{uuid.uuid4().hex}.draft")
         stream = self.filesystem.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        with _PUBLISH_LOCK:
-            if not self.filesystem.exists(target) and self.filesystem.rename(draft, target):
-                return True
-        self.filesystem.delete(draft, False)
-        return False
+        if not self.filesystem.rename(draft, self._child(name)):
+            raise OSError(f"could not publish {name} in {self.path}")
 
     def _child(self, name: str):
         return self._path_class(self.hadoop_path, name)
-
-    def _matches(self, pattern: str):
-        return self.filesystem.globStatus(self._child(pattern)) or []
-
-    def _relative(self, status) -> str:
-        return status.getPath().toString().removeprefix(self.path).lstrip("/")

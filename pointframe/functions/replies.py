@@ -71,11 +71,12 @@ def json_members() -> Column:
     content_type = header("content-type")
     says_json = ~has_text(content_type) | _ascii_lower(content_type).startswith("application/json")
     opens_object = F.col("body").rlike(r"\A\s*\{")
-    # Spark's parser stops after the first value. Wrapping the body makes it read all of it.
-    wrapped = F.when(says_json & opens_object, F.concat(F.lit('{"body":'), "body", F.lit(',"ended":true}')))
-    schema = "body struct<message:string,error:string>, ended boolean, _corrupt_record string"
+    # Spark's parser stops after the first value. Inside a list that has to hold exactly one, it reads all.
+    wrapped = F.when(says_json & opens_object, F.concat(F.lit('{"bodies":['), "body", F.lit('],"ended":true}')))
+    schema = "bodies array<struct<message:string,error:string>>, ended boolean, _corrupt_record string"
     parsed = F.from_json(wrapped, schema, _STRICT_JSON)
-    return F.when(parsed["ended"] & parsed["_corrupt_record"].isNull(), parsed["body"])
+    is_whole = parsed["ended"] & parsed["_corrupt_record"].isNull() & (F.size(F.json_object_keys(wrapped)) == 2)
+    return F.when(is_whole & (F.size(parsed["bodies"]) == 1), parsed["bodies"][0])
 
 
 def mentions(text: Column, *phrases: str) -> Column:

@@ -7,19 +7,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointframe.functions.points import sorted_entries
+from pointframe.functions.points import entries_to_map, first_set_slot, sorted_entries
 from pointframe.functions.values import non_empty
-from pointframe.jobs.inputs import MOTION_FIELDS, output_folder, read_input
+from pointframe.jobs.inputs import MOTION_FIELDS, output_folder, read_input, unused_output_folder
 from pointframe.model import FIELD_ROLE_PREFIX, ROLE_KEY
 from pointframe.operators.encode import encode_lines
-from pointframe.operators.points import with_measurement
+from pointframe.operators.points import point_values, with_measurement
 from pointframe.operators.results import chunk_points, chunk_values, map_batches, row_maps
 from pointframe.operators.tables import as_table
 from pointframe.plans.execution import run_together, spread
 from pointframe.plans.scratch import materialize, save
 from pointframe.sources.columnar import decode_payloads, profile_columns, read_arrow, save_tables, unreadable_payloads
 from pointframe.sources.line_files import write_lines
+from pointframe.sources.remote import Fetcher, run_requests
 
+QUERY_LANGUAGES = ("sql", "timeseries")
 MAGNITUDES_SCHEMA = "reading_id bigint, time_ns bigint, speed double, acceleration double, n_fields int"
 
 
@@ -37,6 +39,22 @@ def load_download_folder(spark: SparkSession, folder: str, output: str | None =
     return profile_columns(save_tables(read_arrow(spark, folder), output_folder(spark, output)).chunks)
 
 
+def extract_requested(spark: SparkSession, data_dir: str, fetch: Fetcher, output: str | None = None) -> DataFrame:
+    """Run all ``query_requests`` on a remote store, save the results as tables, and list every saved value.
+
+    Requests that are invalid or get no readable answer are listed in ``<output>/quarantine``.
+    """
+    requests = spread(read_input(spark, data_dir, "query_requests")).withColumns(
+        {
+            "db_name": F.coalesce(non_empty("db_name"), "client_db"),
+            "language": F.coalesce("language", F.lit("sql")),
+            "params": entries_to_map("params", first_set_slot),
+        }
+    )
+    saved = run_requests(requests.drop("client_db"), fetch, output_folder(spark, output), QUERY_LANGUAGES)
+    return point_values(chunk_points(saved.read_back()))
+
+
 def results_to_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each downloaded row divides into measurement, time, tags and fields."""
     pairs = F.transform(sorted_entries("tags"), lambda tag: F.concat_ws("=", tag["key"], tag["value"]))
@@ -59,7 +77,7 @@ def copy_results_to_lines(
     spark: SparkSession, data_dir: str, output: str | None = None, measurement: str = "imported"
 ) -> DataFrame:
     """Export the downloaded rows as lines for another store; unnamed rows go under ``measurement``."""
-    folder = output_folder(spark, output)
+    folder = unused_output_folder(spark, output)
     chunks = materialize(_downloaded_chunks(spark, data_dir), "chunks")
     name = F.coalesce(non_empty("measurement"), F.lit(measurement))
     lines = encode_lines(with_measurement(chunk_points(chunks), name)).select("chunk_id", "row_no", "line")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointframe.functions.time import datetime_wide_nanos, unit_names
-from pointframe.jobs.inputs import output_folder, parsed_lines, raw_points, read_input
+from pointframe.jobs.inputs import ingested_database, parsed_lines, raw_points, read_input, unused_output_folder
 from pointframe.model import LINE_ORDER
 from pointframe.operators.encode import encode_at_precisions, encode_lines, encode_table, rewrite_lines
 from pointframe.operators.parse import audit_round_trip, malformed, parse_lines, well_formed
@@ -14,6 +14,8 @@ from pointframe.operators.points import extract_columns
 from pointframe.operators.tables import as_table
 from pointframe.plans.execution import run_together, spread, union_all
 from pointframe.plans.scratch import materialize, save
+from pointframe.sources import maintenance
+from pointframe.sources.database import Database
 from pointframe.sources.line_files import count_copies, read_lines, read_records, write_lines
 
 # measurement -> (tags, fields, time)
@@ -39,9 +41,8 @@ def export_points_to_files(
     In a unit other than nanoseconds, a point timed beyond 64 bits has a null line and is not in
     the files.
     """
-    encoded = encode_lines(raw_points(spark, data_dir), precision)
-    lines = materialize(encoded.select("point_id", "line"), "lines")
-    write_lines(lines, output_folder(spark, output), gzip)
+    lines = encode_lines(raw_points(spark, data_dir), precision).select("point_id", "line")
+    write_lines(lines, unused_output_folder(spark, output), gzip)
     return lines
 
 
@@ -53,7 +54,7 @@ def encode_lines_at_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_business_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export ``orders`` and ``lineitem`` as two measurements into one folder, and count its lines."""
-    folder = output_folder(spark, output)
+    folder = unused_output_folder(spark, output)
     exports = []
     for measurement, (tags, fields, time) in BUSINESS_TABLES.items():
         rows = spread(read_input(spark, data_dir, measurement).select(*tags, *fields, time))
@@ -69,7 +70,7 @@ def write_line_files(spark: SparkSession, data_dir: str, output: str | None = No
 
     Returns the archive cut at every line feed, with the copies of each piece, to verify it.
     """
-    folder = output_folder(spark, output)
+    folder = unused_output_folder(spark, output)
     unit = F.coalesce(unit_names("time_unit"), F.lit("unknown"))
     lines = read_input(spark, data_dir, "raw_lines").withColumn("unit", unit)
     forms = {"plain": False, "gzip": True}
@@ -89,7 +90,7 @@ def multiline_text_round_trip(
 
     Tags cannot carry a backslash safely, so documents with one there go to ``set_aside``.
     """
-    folder = output_folder(spark, output)
+    folder = unused_output_folder(spark, output)
     tags, fields = ["lang", "source"], {"doc_id": "integer", "n_chars": "integer", "text": "string"}
     documents = read_input(spark, data_dir, "documents")
     unsafe = F.concat_ws("", *tags).contains("\\")
@@ -107,7 +108,7 @@ def multiline_text_round_trip(
 
 def migrate_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rewrite lines of mixed units and spellings as canonical ones; malformed ones go to quarantine."""
-    folder = output_folder(spark, output)
+    folder = unused_output_folder(spark, output)
     lines = materialize(rewrite_lines(parsed_lines(spark, data_dir)), "lines")
     rewritten = well_formed(lines).select(*LINE_ORDER, "line")
     run_together(
@@ -120,6 +121,20 @@ def migrate_lines(spark: SparkSession, data_dir: str, output: str | None = None)
     return rewritten
 
 
+def export_database(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Ingest all lines, back the database up, restore it, and count the copies of each restored point.
+
+    ``<output>/differences`` lists what the two databases do not share, and is empty if all is well.
+    """
+    folder = unused_output_folder(spark, output)
+    source, backup, restored = (f"{folder}/{name}" for name in ("source", "backup", "restored"))
+    ingested_database(spark, data_dir, source)
+    maintenance.export_database(spark, source, backup, gzip=True)
+    maintenance.restore_database(spark, backup, restored)
+    save(maintenance.compare_databases(spark, source, restored), f"{folder}/differences")
+    return count_copies(encode_lines(Database(spark, restored).points()).select("measurement", "time_ns", "line"))
+
+
 def export_import_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find out before a migration which points would not survive export and import."""
     return audit_round_trip(raw_points(spark, data_dir)).select("point_id", "measurement", "verdict")

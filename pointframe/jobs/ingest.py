@@ -1,12 +1,17 @@
 """Loading lines, points and files into databases, and explaining what was rejected."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointframe.functions.values import has_text
 from pointframe.jobs.inputs import (
     LINE_ORIGIN,
+    UPLOAD_ORDER,
+    UPLOAD_ORIGIN,
     arrival_ns,
+    ingested_database,
     output_folder,
     parsed_lines,
     raw_lines,
@@ -15,17 +20,19 @@ from pointframe.jobs.inputs import (
     seeded_database,
     with_call_options,
     with_call_tags,
+    with_upload_details,
 )
 from pointframe.model import LINE_ORDER, SLOT_TYPES, TAG
 from pointframe.operators import schema
-from pointframe.operators.encode import encode_lines
+from pointframe.operators.encode import encode_lines, table_line
 from pointframe.operators.parse import well_formed
 from pointframe.operators.points import point_values
+from pointframe.operators.results import row_maps
 from pointframe.operators.sequential import replay_in_order
 from pointframe.operators.tables import pick_columns
-from pointframe.plans.joins import lookup
+from pointframe.plans.ordering import number_as_ordered
 from pointframe.plans.scratch import materialize
-from pointframe.sources.database import Database, points_by_database
+from pointframe.sources.database import Database, query_sql
 from pointframe.sources.line_files import read_lines, split_bodies
 from pointframe.sources.writer import (
     ingest_lines,
@@ -36,6 +43,7 @@ from pointframe.sources.writer import (
 )
 
 VALUE_COLUMNS = ("measurement", "time_ns", "column_name", "column_type", *SLOT_TYPES)
+_REJECTED_LINE = f"{LINE_ORIGIN}, line string"
 
 MACHINE_COLUMNS = {
     "chip": "string",
@@ -50,13 +58,12 @@ MACHINE_COLUMNS = {
     "uptime": "uinteger",
 }
 
-
-def _ingested(
-    spark: SparkSession, data_dir: str, output: str | None, accept_partial: bool = True
-) -> Database:
-    path = seeded_database(spark, data_dir, output)
-    ingest_lines(raw_lines(spark, data_dir), path, F.col("time_unit"), accept_partial, arrival_ns())
-    return Database(spark, path)
+MACHINES_IN_REGION = """
+SELECT chip, disk_free, host, "isActive", mem_total, time
+FROM machine
+WHERE region = $region
+ORDER BY time DESC, chip, disk_free, host, "isActive", mem_total
+"""
 
 
 def write_points_to_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -70,11 +77,11 @@ def write_points_to_tables(spark: SparkSession, data_dir: str, output: str | Non
 
 def ingest_lines_partial(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest all lines, judging each alone, and report from the database what became of each."""
-    database = _ingested(spark, data_dir, output)
-    accepted = database.points(LINE_ORIGIN).select(
+    database = ingested_database(spark, data_dir, output)
+    accepted = database.rows(LINE_ORIGIN).select(
         *LINE_ORDER, F.lit("accepted").alias("outcome"), "measurement", "time_ns"
     )
-    rejected = database.rejects().select(
+    rejected = database.rejects(_REJECTED_LINE).select(
         *LINE_ORDER,
         "outcome",
         "measurement",
@@ -87,15 +94,15 @@ def ingest_lines_partial(spark: SparkSession, data_dir: str, output: str | None
 
 def ingest_lines_atomic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest each batch all or nothing, and report its stored rows or its first error."""
-    database = _ingested(spark, data_dir, output, accept_partial=False)
+    database = ingested_database(spark, data_dir, output, accept_partial=False)
     lines = read_input(spark, data_dir, "raw_lines").where(has_text("line"))
     offered = lines.groupBy("batch_id").agg(F.count("*").alias("n_lines"))
     stored = (
-        database.points(LINE_ORIGIN)
+        database.rows(LINE_ORIGIN)
         .groupBy("batch_id")
         .agg(F.count("*").alias("stored_rows"), F.max("time_ns").alias("last_time_ns"))
     )
-    errors = database.rejects().selectExpr(
+    errors = database.rejects(_REJECTED_LINE).selectExpr(
         "batch_id", "line_number AS error_line_number", "outcome AS error_kind", "line AS original_line"
     )
     return offered.join(stored, "batch_id", "left").join(errors, "batch_id", "left").fillna(0, "stored_rows")
@@ -109,20 +116,17 @@ def ingest_upload_folder(
     Each file is named by its ``file_id``, under which ``line_files`` has its time unit and
     arrival. An unreadable file becomes one reject, and none of its lines is stored.
     """
-    path, order = seeded_database(spark, data_dir, output), ["file_id", "line_number"]
-    file_id = F.regexp_extract("file", r"/(-?[0-9]+)[^/]*$", 1).cast("bigint")
-    uploads = read_input(spark, data_dir, "line_files").drop("payload")
-    lines = lookup(read_lines(spark, folder).withColumn("file_id", file_id), uploads, "file_id")
-    ingest_lines(lines, path, F.col("time_unit"), now=arrival_ns(), order=order)
-    stored = Database(spark, path).points("file_id bigint, line_number bigint")
-    return point_values(stored).select(*order, *VALUE_COLUMNS)
+    path = seeded_database(spark, data_dir, output)
+    lines = read_lines(spark, folder, describe=partial(with_upload_details, data_dir=data_dir))
+    ingest_lines(lines, path, F.col("time_unit"), now=arrival_ns(), order=UPLOAD_ORDER)
+    return point_values(Database(spark, path).points(UPLOAD_ORIGIN)).select(*UPLOAD_ORDER, *VALUE_COLUMNS)
 
 
 def ingest_by_batch_options(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest each batch into its own database in its own mode, and sum up every stored table."""
     lines = with_call_options(raw_lines(spark, data_dir), data_dir, "db_name", "accept_partial")
     databases = ingest_routed(lines, output_folder(spark, output), F.col("time_unit"), arrival_ns())
-    return points_by_database(spark, databases, LINE_ORIGIN).groupBy("db_name", "measurement").agg(
+    return databases.rows("db_name string, batch_id bigint").groupBy("db_name", "measurement").agg(
         F.count("*").alias("stored_rows"),
         F.count_distinct("batch_id").alias("n_batches"),
         F.min("time_ns").alias("first_time_ns"),
@@ -132,17 +136,35 @@ def ingest_by_batch_options(spark: SparkSession, data_dir: str, output: str | No
 
 def typed_write_and_read(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the sparse lines of measurement ``machine`` and read them back as one wide table."""
-    database = Database(spark, seeded_database(spark, data_dir, output))
-    database.commit([database.declare("machine", origin=LINE_ORIGIN)])
+    path = seeded_database(spark, data_dir, output)
     # The first condition follows from the second. It reaches the scan, so other lines are not parsed.
     is_machine = F.col("line").startswith("machine") & (F.col("measurement") == "machine")
-    write_checked(parsed_lines(spark, data_dir).where(is_machine), database.path)
-    table = Database(spark, database.path).scan("machine", origin=True)
+    write_checked(parsed_lines(spark, data_dir).where(is_machine), path)
+    table = Database(spark, path).scan("machine", origin=LINE_ORIGIN, missing_ok=True)
     picked = pick_columns(table, MACHINE_COLUMNS, keep=[*LINE_ORDER, "time_ns"])
     in_name_order = picked.select(*LINE_ORDER, *sorted([*MACHINE_COLUMNS, "time_ns"]))
     return in_name_order.withColumnRenamed("isActive", "is_active")
 
 
+def ingest_and_query_records(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    sql: str = MACHINES_IN_REGION,
+    region: str = "upland",
+) -> DataFrame:
+    """Ingest all lines, query the stored machines, and number the result's rows, each as a record and a line.
+
+    The query's ``time`` is exact to the nanosecond.
+    """
+    database = ingested_database(spark, data_dir, output)
+    unseen = MACHINE_COLUMNS.keys() - database.scan("machine", missing_ok=True).columns
+    database.commit([database.declare("machine", {name: MACHINE_COLUMNS[name] for name in unseen})])
+    result = number_as_ordered(query_sql(spark, database.path, sql, {"region": region}, exact_time=True))
+    delivered = result.withColumns({"line": table_line(result, "machine", time="time"), "time_ns": F.col("time")})
+    return row_maps(delivered, keep=("row_no", "time_ns", "line")).select("row_no", "time_ns", "record", "line")
+
+
 def repair_and_replay_rejects(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -150,10 +172,10 @@ def repair_and_replay_rejects(
 
     Lists every line that was rejected at first: as stored if ``repaired``, otherwise unchanged.
     """
-    path = _ingested(spark, data_dir, output).path
+    path = ingested_database(spark, data_dir, output).path
     repaired = encode_lines(replay_rejects(spark, path)).withColumn("outcome", F.lit("repaired"))
-    columns = [*LINE_ORDER, "outcome", "line"]
-    return repaired.select(columns).unionByName(Database(spark, path).rejects().select(columns))
+    remaining = Database(spark, path).rejects(_REJECTED_LINE)
+    return repaired.unionByName(remaining, allowMissingColumns=True).select(*LINE_ORDER, "outcome", "line")
 
 
 def split_line_files(spark: SparkSession, data_dir: str) -> DataFrame:

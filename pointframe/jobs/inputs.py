@@ -7,6 +7,7 @@ at least once: rows with the same id are copies. Measured values may be null, Na
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointframe.filesystem import Folder
 from pointframe.functions.points import entries_to_map
 from pointframe.functions.time import zoneless_nanos
 from pointframe.functions.values import non_empty
@@ -14,22 +15,24 @@ from pointframe.operators.parse import parse_lines
 from pointframe.operators.points import default_tags, from_entry_lists
 from pointframe.operators.tables import as_table
 from pointframe.operators.times import with_time
-from pointframe.plans.execution import spread
-from pointframe.plans.joins import lookup
+from pointframe.plans.execution import estimated_bytes, spread
+from pointframe.plans.joins import broadcast_if_small, lookup
 from pointframe.plans.scratch import scratch_path
-from pointframe.sources.database import create_database
+from pointframe.sources.database import Database, create_database
+from pointframe.sources.store import WriteId
+from pointframe.sources.writer import ingest_lines
 
 # The moment up to which the inputs are complete. Jobs that need a present use it by default.
 NOW = "2025-03-15 00:00"
 
 MOTION_FIELDS = ("h_accel", "h_vel", "h_bearing", "v_accel", "v_vel", "v_bearing")
 SENSOR_TAGS = ("location", "model", "name")
+TEMPERATURE_TAGS = ("location", "region", "host")
 LINE_ORIGIN = "batch_id bigint, line_number bigint"
-
-# A stream works off a backlog in steps of this size, so that a stop loses little work.
-_MICRO_BATCH_BYTES = 256 << 30
+UPLOAD_ORDER, UPLOAD_ORIGIN = ("file_id", "line_number"), "file_id bigint, line_number bigint"
 
 _ENTRIES = "array<struct<key: string, value: string>>"
+_FIELD_ENTRIES = "array<struct<key: string, f: double, i: bigint, s: string, b: boolean>>"
 _ARRIVAL = "received_at timestamp_ntz"
 SCHEMAS = {
     "sensor_readings": f"""
@@ -47,8 +50,7 @@ SCHEMAS = {
     "sensors": "sensor_id bigint, name string, model string, location string",
     "raw_points": f"""
         point_id bigint, batch_id bigint, measurement string, tags {_ENTRIES},
-        fields array<struct<key: string, f: double, i: bigint, s: string, b: boolean>>,
-        epoch decimal(23,3), time_unit string, {_ARRIVAL}""",
+        fields {_FIELD_ENTRIES}, epoch decimal(23,3), time_unit string, {_ARRIVAL}""",
     "raw_lines": f"batch_id bigint, line_number bigint, line string, time_unit string, {_ARRIVAL}",
     "write_batches": f"""
         batch_id bigint, writer string, client_db string, client_tags {_ENTRIES}, db_name string,
@@ -60,6 +62,9 @@ SCHEMAS = {
     "line_files": f"file_id bigint, payload binary, time_unit string, {_ARRIVAL}",
     "columnar_batches": f"chunk_id bigint, payload binary, {_ARRIVAL}",
     "known_columns": "measurement string, column_name string, column_type string",
+    "query_requests": f"""
+        request_id bigint, db_name string, client_db string, language string, query_text string,
+        params {_FIELD_ENTRIES}, measurement_column string""",
 }
 
 
@@ -69,9 +74,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The same table as a stream of the files that are added to it."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", _MICRO_BATCH_BYTES)
+def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The same table as a stream of the files that are added to it. By default a micro-batch takes all that wait."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream accepts a single file only through a glob.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
@@ -81,6 +88,11 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return scratch_path(spark, "job") if output is None else output
 
 
+def unused_output_folder(spark: SparkSession, output: str | None) -> str:
+    """Like ``output_folder``, for a job whose rerun would double its output: a used folder is refused."""
+    return Folder(spark, output_folder(spark, output)).require_empty()
+
+
 def seeded_database(spark: SparkSession, data_dir: str, output: str | None) -> str:
     """The path of a database in ``output`` in which the types of ``known_columns`` are fixed."""
     known = read_input(spark, data_dir, "known_columns")
@@ -118,6 +130,14 @@ def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_lines(raw_lines(spark, data_dir), F.col("time_unit"), arrival_ns())
 
 
+def ingested_database(spark: SparkSession, data_dir: str, output: str | None, accept_partial: bool = True) -> Database:
+    """A ``seeded_database`` into which all lines have been ingested. The same files are never ingested twice."""
+    path, lines = seeded_database(spark, data_dir, output), raw_lines(spark, data_dir)
+    once = WriteId("\n".join(sorted(lines.inputFiles())), estimated_bytes(lines))
+    ingest_lines(lines, path, F.col("time_unit"), accept_partial, arrival_ns(), write_id=once)
+    return Database(spark, path)
+
+
 def with_sensor_tags(rows: DataFrame, data_dir: str, *tags: str) -> DataFrame:
     """Add tags from the sensor registry; null where empty or the sensor is not registered."""
     sensors = read_input(rows.sparkSession, data_dir, "sensors")
@@ -131,16 +151,27 @@ def sensor_table(readings: DataFrame, data_dir: str) -> DataFrame:
     return as_table(with_sensor_tags(readings, data_dir, *SENSOR_TAGS), tags, MOTION_FIELDS, "time_ns")
 
 
-def with_call_options(rows: DataFrame, data_dir: str, *options: str) -> DataFrame:
-    """Add options of each row's write call: the call's own, or else its client's, or else null."""
+def call_options(spark: SparkSession, data_dir: str, *options: str) -> DataFrame:
+    """Options of each write call by its ``batch_id``: the call's own, or else its client's, or else null."""
     tag_list = F.when(F.size("default_tags") > 0, F.col("default_tags")).otherwise(F.col("client_tags"))
     resolved = {
         "db_name": F.coalesce(non_empty("db_name"), non_empty("client_db")),
         "default_tags": entries_to_map(tag_list),
         "writer": non_empty("writer"),
     }
-    calls = read_input(rows.sparkSession, data_dir, "write_batches").withColumns(resolved)
-    return lookup(rows, calls.select("batch_id", *options), "batch_id")
+    return read_input(spark, data_dir, "write_batches").withColumns(resolved).select("batch_id", *options)
+
+
+def with_call_options(rows: DataFrame, data_dir: str, *options: str) -> DataFrame:
+    """Add ``call_options`` to rows of which one call may have very many."""
+    return lookup(rows, call_options(rows.sparkSession, data_dir, *options), "batch_id")
+
+
+def with_upload_details(files: DataFrame, data_dir: str) -> DataFrame:
+    """Add the ``file_id`` that each ``file`` is named by, and its time unit and arrival from ``line_files``."""
+    file_id = F.regexp_extract("file", r"/(-?[0-9]+)[^/]*$", 1).try_cast("bigint")
+    uploads = read_input(files.sparkSession, data_dir, "line_files").drop("payload")
+    return files.withColumn("file_id", file_id).join(broadcast_if_small(uploads), "file_id", "left")
 
 
 def with_call_tags(points: DataFrame, data_dir: str, *options: str) -> DataFrame:

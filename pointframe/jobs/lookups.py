@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pointframe.jobs.inputs import (
     NOW,
+    TEMPERATURE_TAGS,
     output_folder,
     raw_points,
     read_input,
@@ -20,8 +21,6 @@ from pointframe.plans.execution import union_all
 from pointframe.sources.database import create_database, query_sql, scan_measurement
 from pointframe.sources.writer import write_table
 
-TEMPERATURE_TAGS = ("location", "region", "host")
-
 LOCATION_SUMMARY = """
 WITH places (location) AS (VALUES ('kelvara'), ('dorn hollow'), ('bay=7'), ('nowhere')),
 warmth AS (

@@ -4,7 +4,7 @@ import hashlib
 import time
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,9 +12,11 @@ from pointframe.functions.replies import THROTTLED, header, succeeded
 from pointframe.functions.time import datetime_wide_nanos
 from pointframe.functions.values import has_text
 from pointframe.jobs.inputs import (
+    call_options,
     output_folder,
     raw_points,
     read_input,
+    unused_output_folder,
     with_call_options,
     with_call_tags,
 )
@@ -23,6 +25,7 @@ from pointframe.operators import batching, replies
 from pointframe.operators.encode import encode_lines, encode_table
 from pointframe.operators.points import order_tags
 from pointframe.operators.tables import as_table
+from pointframe.plans.joins import broadcast_if_small, lookup
 from pointframe.plans.scratch import materialize, save
 from pointframe.sources.push import (
     GZIP_THRESHOLD,
@@ -39,8 +42,11 @@ REPLY_KEY = ("batch_id", "attempt")
 _DIGEST_HEADER = "x-received-sha256"
 
 
-def _gzip_threshold() -> Column:
-    return F.coalesce("gzip_threshold", F.lit(GZIP_THRESHOLD))
+def _addressed(bodies: DataFrame, data_dir: str) -> DataFrame:
+    """Give each batch's body the ``db_name``, ``accept_partial`` and ``gzip_threshold`` of its write call."""
+    options = call_options(bodies.sparkSession, data_dir, "db_name", "accept_partial", "gzip_threshold")
+    joined = bodies.join(broadcast_if_small(options), "batch_id", "left")
+    return joined.fillna({"accept_partial": True, "gzip_threshold": GZIP_THRESHOLD})
 
 
 def batch_lines(spark: SparkSession, data_dir: str, max_lines: int = 100) -> DataFrame:
@@ -53,44 +59,71 @@ def send_point_batches(
 ) -> DataFrame:
     """Build each write call's request from its points and options, send it, and return the requests.
 
-    A call without a database is built but not sent. Only a call too large for one body gives
-    several requests. Replies are logged in ``output``.
+    A call without a database is built but not sent. Replies are logged in ``output``.
     """
     points = with_call_tags(raw_points(spark, data_dir), data_dir, "tag_order")
-    encoded = encode_lines(order_tags(points, F.col("tag_order")))
-    lines = materialize(encoded.selectExpr("batch_id", "point_id AS line_number", "line"), "lines")
-    requests = with_call_options(batching.batch_lines(lines), data_dir, "db_name", "gzip_threshold")
-    requests = materialize(with_compression(requests, _gzip_threshold()), "requests")
-    addressed = requests.where(F.isnotnull("db_name"))
-    push_batches(addressed, send, output_folder(spark, output), _gzip_threshold())
+    lines = encode_lines(order_tags(points, F.col("tag_order"))).withColumn("line_number", F.col("point_id"))
+    bodies = batching.batch_lines(lines).withColumn("time_unit", F.lit("nanosecond"))
+    requests = materialize(with_compression(_addressed(bodies, data_dir), F.col("gzip_threshold")), "requests")
+    push_batches(requests.where(F.isnotnull("db_name")), send, output_folder(spark, output), F.col("gzip_threshold"))
     return requests.select("batch_id", "db_name", "n_lines", "body", "body_bytes", "gzipped")
 
 
+def acknowledge(request: Request) -> Reply:
+    """A sender that accepts everything, and answers with the digest of what it received."""
+    return Reply(204, [(_DIGEST_HEADER, hashlib.sha256(request.text()).hexdigest())])
+
+
 def play_back_reply(request: Request) -> Reply:
     """A sender that answers from the request's ``logged_replies`` and says what it received."""
-    digest = (_DIGEST_HEADER, hashlib.sha256(request.text()).hexdigest())
+    accepted = acknowledge(request)
     for logged in request.context["logged_replies"] or []:
         if logged["attempt"] == request.attempt:
             headers = [(entry["key"], entry["value"]) for entry in logged["headers"] or [] if entry]
-            return Reply(logged["status"], [digest, *headers], logged["body"])
-    return Reply(204, [digest])
+            return Reply(logged["status"], [*accepted.headers, *headers], logged["body"])
+    return accepted
+
+
+def route_line_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None, send: Sender = acknowledge
+) -> DataFrame:
+    """Relay each batch of lines with its database, time unit and partial-write choice, and return the outcomes.
+
+    A batch that a receiver would misread is held back, and its lines go to ``<output>/held_back``.
+    """
+    folder, lines = unused_output_folder(spark, output), read_input(spark, data_dir, "raw_lines")
+    outcome = F.when(F.isnull("db_name"), "no_database").otherwise(F.coalesce("unit_problem", F.lit("sent")))
+    requests = _addressed(batching.batch_with_units(lines), data_dir).withColumn("outcome", outcome)
+    requests = materialize(requests.withColumn("body", F.when(outcome == "sent", F.col("body"))), "requests")
+
+    held = requests.where("outcome != 'sent'").select("batch_id", "n_lines", "outcome")
+    save(lookup(lines.where(has_text("line")), held.drop("n_lines"), "batch_id", "inner"), f"{folder}/held_back")
+    log = push_batches(requests.where("outcome = 'sent'"), send, f"{folder}/replies", F.col("gzip_threshold"))
+    received = ("db_name", "time_unit", "accept_partial", header(_DIGEST_HEADER).alias("body_sha256"))
+    sent = final_replies(log).select(*held.columns, *received)
+    return save(sent.unionByName(held, allowMissingColumns=True), f"{folder}/outcomes")
 
 
 def push_lines_with_retry(
-    spark: SparkSession, data_dir: str, output: str | None = None, retries: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    retries: int = 1,
+    send: Sender = play_back_reply,
+    sleep: Callable[[float], None] | None = None,
 ) -> DataFrame:
-    """Rehearse a push of all lines against the logged replies, to see what a retry policy delivers.
+    """Push all lines, retrying when throttled, and return each batch's final reply.
 
-    Nothing leaves the cluster, and waits are only recorded. Returns each batch's final reply.
+    By default this is a rehearsal against the logged replies, in which waits are only recorded.
+    Every request states its ``db_name``, ``time_unit`` and ``accept_partial``, or else the
+    ``unit_problem`` for which ``route_line_requests`` would hold it back.
     """
     recorded = read_input(spark, data_dir, "write_responses").where(F.col("attempt").between(1, retries + 1))
     logged = F.collect_set(F.struct("attempt", "status", "headers", "body")).alias("logged_replies")
-    bodies = batching.batch_lines(read_input(spark, data_dir, "raw_lines"))
-    requests = with_call_options(bodies, data_dir, "gzip_threshold").join(
-        recorded.groupBy("batch_id").agg(logged), "batch_id", "left"
-    )
-    log_path = output_folder(spark, output)
-    log = push_batches(requests, play_back_reply, log_path, _gzip_threshold(), retries, lambda _: None)
+    bodies = batching.batch_with_units(read_input(spark, data_dir, "raw_lines"))
+    requests = _addressed(bodies, data_dir).join(recorded.groupBy("batch_id").agg(logged), "batch_id", "left")
+    wait = sleep or ((lambda _: None) if send is play_back_reply else time.sleep)
+    log = push_batches(requests, send, output_folder(spark, output), F.col("gzip_threshold"), retries, wait)
     return final_replies(log).select(
         "batch_id",
         "n_lines",
@@ -128,7 +161,7 @@ def load_battery_reports(
         time=datetime_wide_nanos("measured_at", T.TimestampNTZType()),
     )
     bodies = batching.pack_lines(encode_table(table, "bpack"), max_lines)
-    requests = bodies.withColumns({"db_name": F.lit(database), "time_unit": F.lit("ns")})
+    requests = bodies.withColumns({"db_name": F.lit(database), "time_unit": F.lit("ns"), "accept_partial": F.lit(True)})
     return push_batches(requests, send, output_folder(spark, output), retries=retries, sleep=sleep)
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointframe.functions.line_format import tag_text
-from pointframe.functions.time import instant_ns
 from pointframe.functions.values import finite, has_text, is_finite, non_empty
 from pointframe.jobs.inputs import (
     MOTION_FIELDS,
@@ -18,30 +17,27 @@ from pointframe.jobs.inputs import (
     raw_points,
     read_input,
     timed_samples,
+    unused_output_folder,
     with_sensor_tags,
 )
-from pointframe.model import SLOT_TYPES, TAG
+from pointframe.model import SLOT_TYPES
 from pointframe.operators import rollup
 from pointframe.operators.parse import malformed, well_formed
-from pointframe.operators.points import edit_fields, extract_columns, with_measurement
-from pointframe.operators.query import sort_by_time
-from pointframe.operators.results import result_points
 from pointframe.operators.series import fold_corrections
 from pointframe.operators.tables import as_table, clean_table
 from pointframe.plans.execution import run_together, union_all
-from pointframe.plans.scratch import materialize, save, working_table
+from pointframe.plans.scratch import save, working_table
 from pointframe.sources import maintenance
-from pointframe.sources.database import create_database, query_sql, scan_measurement
+from pointframe.sources.database import Database, create_database, scan_measurement
 from pointframe.sources.store import WriteId
-from pointframe.sources.writer import replace_table, write_points
+from pointframe.sources.writer import replace_table, write_points, write_table
 
 TIERS = ("5m", "1h", "1d")
 SCHEDULE = ("2025-03-14 23:02", "2025-03-14 23:31", NOW)
 
-TRAILING_HOUR = """
+FIVE_MINUTE_STATS = """
 SELECT date_bin('5 minutes', "time") AS window_start, "unit", avg("avg") AS avg, max("max") AS max
 FROM "stat"
-WHERE "time" >= timestamp($now) - INTERVAL '1 hour'
 GROUP BY window_start, "unit"
 """
 
@@ -80,21 +76,22 @@ def downsample_write_back(
 
 
 def downsample_by_sql(
-    spark: SparkSession, data_dir: str, output: str | None = None, sql: str = TRAILING_HOUR, now: str = NOW
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    sql: str = FIVE_MINUTE_STATS,
+    every: str = "5 minutes",
+    lookback: str = "1 hour",
+    now: str = NOW,
 ) -> DataFrame:
-    """Write the result of any rollup query back as points, timed at its ``window_start``.
+    """Run any rollup query over the trailing hour, and let its result replace that hour of the rollup.
 
-    Tags that the query groups by stay tags, and its aggregates become fields.
+    Rows are timed at their ``window_start``, the start of a bucket of width ``every``.
     """
-    database, target = create_database(spark, output_folder(spark, output)), "stat_downsampled"
-    database.commit([database.declare(target, {"unit": TAG, "avg": "float", "max": "float"})])
-    replace_table(stat_table(read_input(spark, data_dir, "unit_stats")), database.path, "stat")
-    results = result_points(query_sql(spark, database.path, sql, {"now": now}))
-    started = extract_columns(results, fields={"window_start": "integer"})
-    timed = started.drop("time_ns").withColumnRenamed("window_start", "time_ns")
-    named = with_measurement(edit_fields(timed, remove=["window_start"]), target)
-    write_points(named.where(F.isnotnull("time_ns")), database.path, write_id=WriteId("rollup", instant_ns(now)))
-    return scan_measurement(spark, database.path, target).drop("time")
+    path, target = create_database(spark, output_folder(spark, output)).path, "stat_downsampled"
+    replace_table(stat_table(read_input(spark, data_dir, "unit_stats")), path, "stat")
+    maintenance.downsample_with_sql(spark, path, sql, target, every, lookback, now)
+    return scan_measurement(spark, path, target).drop("time")
 
 
 def refresh_rollup_on_schedule(
@@ -135,23 +132,55 @@ def downsample_all_measurements(
 ) -> DataFrame:
     """Roll up every numeric field in the lines, and store each as ``<measurement>_downsampled``.
 
-    No schema is needed beforehand. Malformed lines go to ``<output>/quarantine``.
+    No schema is needed beforehand. Malformed lines go to ``<output>/quarantine``. The stored
+    rollups are returned; one that cannot be stored, since a tag has a statistic's name, is an error.
     """
-    path = create_database(spark, output_folder(spark, output)).path
+    path, suffix = create_database(spark, unused_output_folder(spark, output)).path, "_downsampled"
     with working_table(parsed_lines(spark, data_dir), "parsed") as parsed:
-        buckets, _ = run_together(
-            spark,
-            [
-                partial(materialize, rollup.rollup_fields(well_formed(parsed), every), "rollup"),
-                partial(save, malformed(parsed), f"{path}/quarantine"),
-            ],
-        )
-    write_points(rollup.rollup_points(buckets, "_downsampled"), path, order=["time_ns"])
+        points = rollup.rollup_points(rollup.rollup_fields(well_formed(parsed), every), suffix)
+        writes = partial(write_points, points, path), partial(save, malformed(parsed), f"{path}/quarantine")
+        rejects, _ = run_together(spark, writes)
+    if refused := rejects.first():
+        raise ValueError(f"a rollup of {refused.measurement} could not be stored: {refused.error_message}")
+    buckets = rollup.rollup_rows(Database(spark, path).points(), suffix)
     return buckets.withColumn("tag_text", tag_text("series")).select(
         "measurement", "tag_text", "field_key", "time_ns", "n_values", "avg_value", "max_value"
     )
 
 
+def expire_old_readings(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    retention: str = "2 days",
+    first_run: str = "2025-03-12",
+    now: str = NOW,
+) -> DataFrame:
+    """Store the readings in two loads, enforce the retention after each, and list both tiers by the hour."""
+    path = create_database(spark, output_folder(spark, output)).path
+    readings, is_early = read_input(spark, data_dir, "sensor_readings"), _arrived_before(first_run)
+    for number, (is_loaded, moment) in enumerate([(is_early, first_run), (~is_early, now)]):
+        load = as_table(readings.where(is_loaded), {"id": "sensor_id"}, MOTION_FIELDS, "time_ns")
+        write_table(load, path, "sensor", write_id=WriteId(f"readings of {data_dir}", number))
+        maintenance.expire_rows(spark, path, "sensor", retention, moment)
+
+    tiers = {
+        "summary": scan_measurement(spark, path, "sensor_summary"),
+        "raw": rollup.summarize(scan_measurement(spark, path, "sensor"), "1 hour", MOTION_FIELDS, ["id"]),
+    }
+    per_field = (
+        F.struct(F.lit(field), F.col(f"count_{field}"), rollup.summary_mean(field), F.col(f"max_{field}")).cast(
+            "struct<field_key: string, n_values: bigint, avg_value: double, max_value: double>"
+        )
+        for field in MOTION_FIELDS
+    )
+    hours = union_all([table.withColumn("tier", F.lit(tier)) for tier, table in tiers.items()])
+    listed = hours.select("tier", F.col("id").cast("bigint").alias("sensor_id"), "time_ns", F.inline(F.array(*per_field)))
+    return listed.where("n_values > 0").select(
+        "tier", "sensor_id", "field_key", "time_ns", "n_values", "avg_value", "max_value"
+    )
+
+
 def bucket_aggregate(spark: SparkSession, data_dir: str, every: str = "5 minutes") -> DataFrame:
     """Mean and top speeds per sensor and time bucket, over the whole history."""
     aggs = {"n_rows": F.count("*")}
@@ -164,8 +193,7 @@ def bucket_aggregate(spark: SparkSession, data_dir: str, every: str = "5 minutes
 
 def mean_by_time(spark: SparkSession, data_dir: str, every: str = "1 second") -> DataFrame:
     """The mean of the unit averages per time bucket, numbered from the newest."""
-    means = rollup.mean_by_time(read_input(spark, data_dir, "unit_stats"), "stat", "avg_value", every)
-    return sort_by_time(means, descending=True, numbered=True)
+    return rollup.mean_by_time(read_input(spark, data_dir, "unit_stats"), "stat", "avg_value", every, numbered=True)
 
 
 def bucket_selectors(spark: SparkSession, data_dir: str, every: str = "5 minutes") -> DataFrame:

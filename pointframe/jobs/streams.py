@@ -3,6 +3,8 @@
 Progress is kept in ``<output>/progress``. Given an ``interval``, a job keeps running instead.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from pointframe.jobs.inputs import (
     LINE_ORIGIN,
     MOTION_FIELDS,
     SENSOR_TAGS,
+    TEMPERATURE_TAGS,
+    UPLOAD_ORDER,
+    UPLOAD_ORIGIN,
     arrival_ns,
     output_folder,
     read_input,
@@ -19,17 +24,22 @@ from pointframe.jobs.inputs import (
     sensor_table,
     stream_input,
     timed_samples,
+    with_upload_details,
 )
 from pointframe.model import TAG
-from pointframe.operators.encode import encode_table
+from pointframe.operators.encode import encode_lines, encode_table
+from pointframe.operators.rollup import summary_mean
+from pointframe.operators.tables import as_table
 from pointframe.plans.execution import spread
 from pointframe.sources.database import Database, create_database, scan_measurement
 from pointframe.sources.line_files import count_copies, read_records
-from pointframe.sources.store import Store
+from pointframe.sources.push import Sender, dry_run
+from pointframe.sources.store import Store, Table
 from pointframe.streaming import rollups
-from pointframe.streaming.batches import await_all, stream_writer
-from pointframe.streaming.keyed import stream_first_deliveries, stream_latest
-from pointframe.streaming.lines import stream_ingest, stream_lines, stream_table
+from pointframe.streaming.batches import await_all
+from pointframe.streaming.keyed import LatestRows, stream_first_deliveries
+from pointframe.streaming.lines import read_line_stream, stream_ingest, stream_lines, stream_table
+from pointframe.streaming.push import read_dead_letters, stream_push
 
 SENSOR_COLUMNS = dict.fromkeys(("id", *SENSOR_TAGS), TAG) | dict.fromkeys(MOTION_FIELDS, "float")
 
@@ -47,17 +57,19 @@ def stream_export_points(
 
 
 def stream_ingest_lines(
-    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Ingest arriving lines into tables whose schemas grow, and report what became of each batch."""
-    path = seeded_database(spark, data_dir, output)
-    lines = stream_input(spark, data_dir, "raw_lines")
-    await_all(
-        stream_ingest(lines, path, f"{path}/progress", F.col("time_unit"), arrival_ns(), interval=interval)
-    )
+    path, source = seeded_database(spark, data_dir, output), partial(stream_input, spark, data_dir, "raw_lines")
+    options = {"interval": interval, "undivided": source() if files_per_batch else None}
+    await_all(stream_ingest(source(files_per_batch), path, f"{path}/progress", F.col("time_unit"), arrival_ns(), **options))
     database = Database(spark, path)
     stored = database.points(LINE_ORIGIN).select("batch_id", "time_ns", F.size("fields").alias("n_values"))
-    rejected = database.rejects().select("batch_id", "outcome")
+    rejected = database.rejects(LINE_ORIGIN).select("batch_id", "outcome")
     return stored.unionByName(rejected, allowMissingColumns=True).groupBy("batch_id").agg(
         F.count("time_ns").alias("n_stored"),
         F.count_if(F.col("outcome") == "malformed").alias("n_malformed"),
@@ -67,6 +79,49 @@ def stream_ingest_lines(
     )
 
 
+def follow_upload_folder(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    output: str | None = None,
+    progress: str | None = None,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Ingest each file that is uploaded to a folder once, and report what became of every line so far.
+
+    Files are named as for ``ingest_upload_folder``. A stored line is listed in its canonical form.
+    """
+    path = seeded_database(spark, data_dir, output)
+    source = partial(read_line_stream, spark, folder, describe=partial(with_upload_details, data_dir=data_dir))
+    options = {"order": UPLOAD_ORDER, "interval": interval, "undivided": source() if files_per_batch else None}
+    progress = progress or f"{path}/progress"
+    await_all(stream_ingest(source(files_per_batch), path, progress, F.col("time_unit"), arrival_ns(), **options))
+
+    database = Database(spark, path)
+    stored = encode_lines(database.points(UPLOAD_ORIGIN)).select(*UPLOAD_ORDER, F.lit("stored").alias("outcome"), "line")
+    outcome = F.when(F.col("readable"), F.col("outcome")).otherwise("unreadable")
+    rejects = database.rejects(f"{UPLOAD_ORIGIN}, readable boolean, line string")
+    return stored.union(rejects.select(*UPLOAD_ORDER, outcome, "line"))
+
+
+def push_temperatures(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    send: Sender = dry_run,
+    database: str = "plant",
+    progress: str | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Send arriving temperatures to a remote database, and return the dead letters so far."""
+    path, arrived = output_folder(spark, output), read_input(spark, data_dir, "temperatures")
+    samples = timed_samples(spread(stream_input(spark, data_dir, "temperatures"), sized_like=arrived))
+    lines = encode_table(as_table(samples, TEMPERATURE_TAGS, ["value"], "time_ns"), "temperature")
+    await_all(stream_push(lines, send, database, path, progress or f"{path}/progress", interval=interval))
+    return read_dead_letters(spark, path)
+
+
 def durable_sensor_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -134,22 +189,27 @@ def stream_downsample(
 
 
 def stream_closed_buckets(
-    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append each battery pack's hourly charge once it is final, for readers that cannot take revisions.
 
-    The packs' clocks are right, so a watermark can tell: an hour is final one hour after its end.
+    The packs' clocks are right, so an hour is final one hour after its end. Reports that come even
+    later go to ``<output>/late``.
     """
-    folder = output_folder(spark, output)
+    folder, field = output_folder(spark, output), "charge_percent"
     reports = (
-        stream_input(spark, data_dir, "battery_readings")
-        .where(has_text("pack_id") & is_finite("charge_percent"))
+        stream_input(spark, data_dir, "battery_readings", files_per_batch)
+        .where(has_text("pack_id") & is_finite(field))
         .withColumn("time_ns", zoneless_nanos("measured_at"))
     )
-    aggs = {"avg_percent": F.avg("charge_percent"), "max_percent": F.max("charge_percent")}
-    hours = rollups.stream_downsample(reports, "1 hour", aggs, lateness="1 hour", by=["pack_id"])
-    await_all(stream_writer(hours, f"{folder}/progress", interval).start(f"{folder}/hours", "parquet"))
-    return spark.read.schema(hours.schema).parquet(f"{folder}/hours").select("pack_id", "time_ns", *aggs)
+    hours = rollups.FinalBuckets(reports, folder, "1 hour", [field], by=["pack_id"], lateness="1 hour")
+    hours.follow(f"{folder}/progress", interval)
+    charges = summary_mean(field).alias("avg_percent"), F.col(f"max_{field}").alias("max_percent")
+    return hours.closed().select("pack_id", "time_ns", *charges)
 
 
 def stream_rollup_with_late_rows(
@@ -170,25 +230,25 @@ def stream_latest_values(
     spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep a table of every battery pack's newest charge."""
-    path, table = output_folder(spark, output), "latest_charge"
+    path = output_folder(spark, output)
     time_ns = zoneless_nanos("measured_at").alias("time_ns")
     reports = (
         stream_input(spark, data_dir, "battery_readings")
         .where(has_text("pack_id") & is_finite("charge_percent"))
         .select("pack_id", "report_id", time_ns, "vehicle", "charge_percent")
     )
-    order = ["time_ns", "report_id"]
-    await_all(stream_latest(reports, path, table, "pack_id", order, f"{path}/progress", interval))
-    return Store(spark, path).read(table)
+    charges = LatestRows(path, "latest_charge", reports.schema, "pack_id", ["time_ns", "report_id"])
+    await_all(charges.follow(reports, f"{path}/progress", interval))
+    return charges.read(spark)
 
 
 def stream_drop_redeliveries(
     spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Store each temperature sample exactly once, although retries deliver some again."""
-    path, table = output_folder(spark, output), "samples"
+    path, table = output_folder(spark, output), Table("samples", ["day"])
     samples = timed_samples(stream_input(spark, data_dir, "temperatures")).select(
         "sample_id", "time_ns", "location", "region", "host", "value"
     )
     await_all(stream_first_deliveries(samples, path, table, "sample_id", f"{path}/progress", interval))
-    return Store(spark, path).read(table)
+    return Store(spark, path).read(table, samples.schema)

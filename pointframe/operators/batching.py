@@ -1,18 +1,16 @@
-"""Packing lines into request bodies of bounded size."""
+"""Packing lines into request bodies."""
 
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointframe.functions.values import has_text, truncating_div
+from pointframe.functions.time import LONG_UNIT_NAMES, unit_names
+from pointframe.functions.values import has_text, translate_values, truncating_div
 from pointframe.plans.ordering import Running, running_before, slice_by_position
 
-# A body has to fit into one value and one task, so none grows much beyond this by default.
-MAX_BODY_BYTES = 256 << 20
-
 
 def number_lines(lines: DataFrame, by: Sequence[str] = ("batch_id",)) -> DataFrame:
     """The non-empty lines with their ``position`` in the batch, from 1, and their byte ``offset``.
@@ -39,10 +37,7 @@ def assign_chunks(
     """The non-empty lines with a ``chunk_no`` that starts at 1 in each batch.
 
     A new chunk begins after every ``max_lines`` lines and every ``max_bytes`` bytes of the batch.
-    Without either, a batch stays whole up to ``MAX_BODY_BYTES``.
     """
-    if max_lines is None and max_bytes is None:
-        max_bytes = MAX_BODY_BYTES
     chunk_no = F.lit(1)
     for before, limit in ((F.col("position") - 1, max_lines), (F.col("offset"), max_bytes)):
         if limit is not None:
@@ -58,20 +53,60 @@ def batch_lines(
     by: Sequence[str] = ("batch_id",),
     max_bytes: int | None = None,
 ) -> DataFrame:
-    """One row per chunk of ``assign_chunks``, with ``first_line_number``, ``n_lines`` and ``body``.
+    """One row per batch with ``first_line_number``, ``n_lines`` and ``body``, in a single shuffle.
+
+    The body has the non-empty lines in order, joined by line feeds, with none at the end. It has
+    to fit into one task. So give a limit where batches can be huge: then there is a row for each
+    ``chunk_no`` of ``assign_chunks``.
+    """
+    sent, key = lines.select(*by, "line_number", "line").where(has_text("line")), list(by)
+    if max_lines is not None or max_bytes is not None:
+        sent, key = assign_chunks(sent, max_lines, by, max_bytes), [*by, "chunk_no"]
+    return sent.groupBy(*key).agg(*_body_columns())
 
-    The body has the chunk's lines in order, joined by line feeds, with none at the end.
+
+def batch_with_units(lines: DataFrame) -> DataFrame:
+    """Like ``batch_lines`` without limits, for lines that each have a ``time_unit``.
+
+    A request can state only one unit, which is given in its long spelling. Where there is none,
+    ``unit_problem`` says why: ``unknown_unit`` or ``mixed_units``.
     """
-    chunked = assign_chunks(lines.select(*by, "line_number", "line"), max_lines, by, max_bytes)
+    unit = translate_values(unit_names("time_unit"), {short: name for name, short in LONG_UNIT_NAMES.items()})
+    units = F.collect_set(unit)
+    problem = F.when(F.count(unit) < F.count("*"), "unknown_unit").when(F.size(units) > 1, "mixed_units")
+    stated = F.when(problem.isNull(), F.get(units, 0)).alias("time_unit")
+    return lines.where(has_text("line")).groupBy("batch_id").agg(*_body_columns(), stated, problem.alias("unit_problem"))
+
+
+def _body_columns() -> list[Column]:
     in_order = F.sort_array(F.collect_list(F.struct("line_number", "line")))
-    return chunked.groupBy(*by, "chunk_no").agg(
+    return [
         F.min("line_number").alias("first_line_number"),
         F.count("*").alias("n_lines"),
         F.array_join(in_order["line"], "\n").alias("body"),
+    ]
+
+
+def recover_chunks(lines: DataFrame, requests: DataFrame) -> DataFrame:
+    """The non-empty lines with the ``chunk_no`` of the request of ``batch_lines`` that held them.
+
+    Lines that none of the ``requests`` held get 0.
+    """
+    chunk = F.struct("chunk_no", "n_lines").alias("_chunk")
+    firsts = requests.select("batch_id", F.col("first_line_number").alias("line_number"), chunk).distinct()
+    marked = number_lines(lines).join(firsts, ["batch_id", "line_number"], "left")
+    extent = F.struct("_chunk.chunk_no", (F.col("position") + F.col("_chunk.n_lines")).alias("end"))
+    own = F.when(F.isnotnull("_chunk"), extent)
+    sliced = slice_by_position(marked, "line_number")
+    latest = F.coalesce(own, "_earlier")
+    return (
+        running_before(sliced, ["batch_id"], "line_number", {"_earlier": Running(F.max, own)})
+        .withColumn("chunk_no", F.when(F.col("position") < latest["end"], latest["chunk_no"]).otherwise(0))
+        .drop("position", "offset", "_chunk", "_earlier")
     )
 
 
-def pack_lines(lines: DataFrame, max_lines: int, max_bytes: int = MAX_BODY_BYTES) -> DataFrame:
+def pack_lines(lines: DataFrame, max_lines: int, max_bytes: int = 256 << 20) -> DataFrame:
     """Bodies of at most ``max_lines`` lines, each with a new ``batch_id``, where order is free.
 
     Every task packs the lines that it holds, so nothing is shuffled.

@@ -1,7 +1,7 @@
 """Small models of measurements. Each is a plain DataFrame, to be saved and joined like any other."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from pointframe.functions.time import DAY
 from pointframe.functions.values import finite
-from pointframe.plans.execution import collect_at_most, small_table
+from pointframe.plans.execution import small_table
 from pointframe.plans.joins import lookup
 from pointframe.plans.scratch import materialize
 
-MAX_STATES = 100
 _CENTRES_SCHEMA = "state int, centre array<double>"
 
 # Values this many interquartile ranges from their group's median are spikes, not cycle.
@@ -27,25 +26,29 @@ def fit_states(rows: DataFrame, features: Sequence[str], n_states: int, seed: in
     """The ``centre`` of each ``state`` by k-means on finite features, numbered in centre order."""
     vectors = rows.select(array_to_vector(F.array(*features)).alias("features"))
     means = KMeans(k=n_states, maxIter=100, tol=1e-3, seed=seed)
-    centres = [] if rows.isEmpty() else means.fit(vectors).clusterCenters()
-    if len(centres) < n_states:
-        # Either the rows are that uniform, or outliers and copies drew all the seeding samples.
-        centres = rows.select(*features).distinct().take(n_states + 1)
-        has_enough = len(centres) > n_states
-        while has_enough and len(centres) != n_states:
-            centres = means.setInitSteps(2 * means.getInitSteps()).fit(vectors).clusterCenters()
-    ordered = sorted([float(x) for x in centre] for centre in centres)
-    return small_table(rows.sparkSession, enumerate(ordered), _CENTRES_SCHEMA)
+    centres = [] if rows.isEmpty() else [centre.tolist() for centre in means.fit(vectors).clusterCenters()]
+    # Outliers and copies can draw all the seeding samples. The rows furthest from any centre make up for that.
+    while 0 < len(centres) < n_states:
+        distance = _nearest(enumerate(centres), features)["distance"]
+        gap, furthest = rows.select(F.max(F.struct(distance, F.array(*features)))).first()[0]
+        if not gap:
+            break
+        centres.append(furthest)
+    return small_table(rows.sparkSession, enumerate(sorted(centres)), _CENTRES_SCHEMA)
 
 
 def nearest_state(centres: DataFrame, features: Sequence[str]) -> Column:
-    """The state whose centre is nearest to a row's features."""
+    """The state whose centre, of those that ``fit_states`` gave, is nearest to a row's features."""
+    return _nearest(centres.select("state", "centre").collect(), features)["state"]
+
+
+def _nearest(centres: Iterable[tuple[int, Sequence[float]]], features: Sequence[str]) -> Column:
     distances = [F.lit(None).cast("struct<distance:double,state:int>")]
-    for state, centre in collect_at_most(centres.select("state", "centre"), MAX_STATES, "states"):
+    for state, centre in centres:
         gaps = [F.col(feature) - x for feature, x in zip(features, centre, strict=True)]
         distance = sum(gap * gap for gap in gaps)
         distances.append(F.struct(distance.alias("distance"), F.lit(state).alias("state")))
-    return F.array_min(F.array(*distances))["state"]
+    return F.array_min(F.array(*distances))
 
 
 def fit_daily_cycle(table: DataFrame, by: Sequence[str], field: str) -> DataFrame:

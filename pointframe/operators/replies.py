@@ -23,7 +23,7 @@ from pointframe.functions.replies import (
     succeeded,
 )
 from pointframe.functions.values import has_text, non_empty
-from pointframe.operators.batching import number_lines
+from pointframe.operators.batching import number_lines, recover_chunks
 from pointframe.plans.execution import evaluate_once, spread
 from pointframe.plans.joins import lookup
 from pointframe.plans.scratch import materialize
@@ -97,14 +97,30 @@ def retry_decisions(replies: DataFrame, retries: int = 1) -> DataFrame:
     return waits.withColumns(columns).drop("_retry_after")
 
 
-def unsent_lines(lines: DataFrame, replies: DataFrame, by: Sequence[str] = ("batch_id",)) -> DataFrame:
+def partly_refused(replies: DataFrame, error_headers: Sequence[str] = ERROR_HEADERS) -> DataFrame:
+    """The failed replies to requests of ``n_lines``, with their ``reason`` and the ``refused`` lines.
+
+    That list is null unless the server stored the other lines and all that it names exist.
+    """
+    errors = F.when(mentions(F.col("_members.error"), PARTIAL_WRITE_PHRASE), line_errors())
+    explained = evaluate_once(_with_members(replies.where(~succeeded())), refused=errors)
+    all_exist = F.forall("refused.line_number", lambda number: number.between(1, F.col("n_lines")))
+    refused = F.when((F.size("refused") > 0) & all_exist, F.col("refused"))
+    return explained.withColumns({"refused": refused, "reason": _reason(error_headers)["text"]}).drop("_members")
+
+
+def unsent_lines(lines: DataFrame, replies: DataFrame) -> DataFrame:
     """The lines that a push still owes the server, by each request's last reply.
 
     ``cause`` is ``unanswered``, ``batch_failed`` or ``line_refused``. The last applies where the
     server stored a request in part and every line it names exists; only those lines remain then.
-    ``by`` names a request; for batches sent in chunks, add ``chunk_no`` from ``assign_chunks``.
+    If the log is that of batches sent in chunks, each chunk is judged by its own reply.
     """
-    sent = lines.where(has_text("line"))
+    sent, by = lines.where(has_text("line")), ["batch_id"]
+    if "chunk_no" in replies.columns:
+        by.append("chunk_no")
+        if "chunk_no" not in lines.columns:
+            sent = materialize(recover_chunks(lines, replies), "chunks")
     last = F.max_by(F.struct("status", "headers", "body"), "attempt").alias("last")
     answers = _with_members(replies.groupBy(*by).agg(last).select(*by, "last.*"))
     named = F.when(mentions(F.col("_members.error"), PARTIAL_WRITE_PHRASE), line_errors()["line_number"])
@@ -117,7 +133,7 @@ def unsent_lines(lines: DataFrame, replies: DataFrame, by: Sequence[str] = ("bat
         .when(~succeeded(), "batch_failed")
     )
     sizes = sent.groupBy(*by).agg(F.count("*").alias("n_lines"))
-    outcomes = sizes.join(verdicts, list(by), "left").withColumn("cause", cause)
+    outcomes = sizes.join(verdicts, by, "left").withColumn("cause", cause)
     unfinished = materialize(outcomes.where(F.isnotnull("cause")), "unfinished")
 
     def lines_of(requests: DataFrame) -> DataFrame:

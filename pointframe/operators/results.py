@@ -41,6 +41,8 @@ from pointframe.operators.tables import by_position
 # Column metadata that gives the unit of a time held as an integer. Without it, milliseconds.
 UNIT_KEY = "unit"
 CHUNK_COLUMNS = ("error_message", "first_row_no", "n_rows", "columns")
+# The value slot that holds a result column, by how it is stored. Times are integer nanoseconds.
+SLOT_FOR = {kind: SLOT_OF[kind] for kind in KINDS} | {TIMESTAMP: "i", "other": "s"}
 
 
 class Naming(NamedTuple):
@@ -114,11 +116,6 @@ def result_points(table: DataFrame) -> DataFrame:
     )
 
 
-def slot_for(stored_as: str) -> str:
-    """The value slot that holds a result column. Times are integer nanoseconds."""
-    return SLOT_OF.get(stored_as, "i")
-
-
 def _stored_value(name: str, column: T.StructField) -> tuple[Column, str]:
     """A table column as a float, integer, string, boolean or time in nanoseconds, and which it is."""
     value, data_type = F.col(name), column.dataType

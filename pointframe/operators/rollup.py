@@ -13,6 +13,7 @@ from pointframe.functions.points import field_value, sorted_entries
 from pointframe.functions.time import Duration, Instant, bucket_start, duration_ns, instant_ns
 from pointframe.functions.values import finite, is_finite, quoted
 from pointframe.model import NUMBER_KINDS
+from pointframe.operators.query import latest, sort_by_time
 
 
 def bucket_aggregate(
@@ -25,14 +26,21 @@ def bucket_aggregate(
 
 
 def mean_by_time(
-    table: DataFrame, measurement: str, field: str, every: Duration, limit: int | None = None
+    table: DataFrame,
+    measurement: str,
+    field: str,
+    every: Duration,
+    limit: int | None = None,
+    numbered: bool = False,
 ) -> DataFrame:
-    """A field's ``mean_value`` per bucket, newest first, without the buckets that have no value."""
+    """A field's ``mean_value`` per bucket, newest first, without the buckets that have no value.
+
+    If ``numbered``, ``row_no`` carries that order instead.
+    """
     value = F.col(quoted(field))
     means = bucket_aggregate(table.where(is_finite(value)), every, {"mean_value": F.avg(value)})
     named = means.select(F.lit(measurement).alias("measurement"), "time_ns", "mean_value")
-    ordered = named.orderBy(F.desc("time_ns"))
-    return ordered if limit is None else ordered.limit(limit)
+    return sort_by_time(named if limit is None else latest(named, limit), descending=True, numbered=numbered)
 
 
 def summarize(
@@ -158,3 +166,22 @@ def rollup_points(rollup: DataFrame, suffix: str) -> DataFrame:
         "fields",
         "time_ns",
     )
+
+
+def rollup_rows(points: DataFrame, suffix: str) -> DataFrame:
+    """The inverse of ``rollup_points``."""
+
+    def statistic(name: str, slot: str) -> Column:
+        return F.try_element_at("fields", F.concat(F.lit(f"{name}("), "field_key", F.lit(")")))[slot]
+
+    counts = F.filter(F.map_keys("fields"), lambda key: key.startswith("count("))
+    keys = F.transform(counts, lambda key: F.substring(key, len("count(") + 1, F.length(key) - len("count()")))
+    return points.withColumn("field_key", F.explode(keys)).select(
+        F.left("measurement", F.length("measurement") - len(suffix)).alias("measurement"),
+        sorted_entries("tags").alias("series"),
+        "field_key",
+        "time_ns",
+        statistic("count", "i").alias("n_values"),
+        statistic("avg", "f").alias("avg_value"),
+        statistic("max", "f").alias("max_value"),
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pointframe.functions.points import clean_fields, clean_tags, field_value, key_error, point_shape, used_columns
 from pointframe.functions.time import Instant, instant_column
 from pointframe.functions.values import has_text
-from pointframe.model import FILE_ORDER, LINE_ORDER, TAG, WHOLE_KINDS
+from pointframe.model import FILE_ORDER, LINE_ORDER, WHOLE_KINDS
 from pointframe.operators.times import time_state
 from pointframe.plans.execution import evaluate_once
 from pointframe.plans.joins import lookup
@@ -24,6 +24,9 @@ COLUMN_KEY = ["measurement", "column_name"]
 CONFLICT_COLUMNS = ("column_name", "expected_type", "found_type")
 VERDICT_COLUMNS = ("outcome", "error_message", *CONFLICT_COLUMNS)
 
+# Working columns: what identifies a point's shape, and the first conflict of that shape.
+SHAPE_ID, CONFLICT = "_shape_id", "_conflict"
+
 
 def check_points(points: DataFrame, now: Column | Instant | None = None) -> DataFrame:
     """Clean points for a write, time the untimed at ``now``, and flag those no table can hold.
@@ -46,8 +49,9 @@ def check_points(points: DataFrame, now: Column | Instant | None = None) -> Data
 
 
 def write_order(points: DataFrame) -> Sequence[str]:
-    """The columns that say which point came first: batch or file and line number, or else the time."""
-    return next((order for order in (LINE_ORDER, FILE_ORDER) if {*order} <= {*points.columns}), ("time_ns",))
+    """The columns that say which point came first: batch or file and line number, its id, or else the time."""
+    orders = (LINE_ORDER, FILE_ORDER, ("point_id",))
+    return next((order for order in orders if {*order} <= {*points.columns}), ("time_ns",))
 
 
 def column_uses(points: DataFrame, order: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
@@ -111,52 +115,58 @@ def _schema_of(uses: DataFrame, known: DataFrame | None) -> DataFrame:
     )
 
 
-def with_column_types(rows: DataFrame, columns: DataFrame) -> DataFrame:
-    """Add ``_types``, the map from column name to type of each row's measurement."""
-    entries = F.collect_list(F.struct("column_name", "column_type"))
-    maps = columns.groupBy("measurement").agg(F.map_from_entries(entries).alias("_types"))
-    return lookup(rows, maps, "measurement")
+def with_shape_id(points: DataFrame, table_key: Sequence[str] = ("measurement",)) -> DataFrame:
+    """Add a digest of each point's table, keys and kinds. Types are checked once per distinct value of it."""
+    return points.withColumn(SHAPE_ID, F.unhex(F.md5(F.to_json(F.struct(*table_key, point_shape())))))
 
 
-def partial_write(points: DataFrame, columns: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split points into (accepted, rejects), judging each one alone.
+def shape_columns(shaped: DataFrame, order: Sequence[str], table_key: Sequence[str] = ("measurement",)) -> DataFrame:
+    """One row per shape of ``with_shape_id`` and column: its ``position``, ``column_name`` and ``found_type``.
 
-    A reject's ``outcome`` is ``malformed`` or ``conflict``. A conflict names its first differing
-    column in name order, with both types. A column that ``columns`` does not list is a conflict
-    too, so a schema can be closed to additions.
+    Tags come before fields. ``first_use`` holds the ``order`` columns of the shape's first point.
     """
-    typed = with_column_types(points.withColumn("error_message", error_of(points)), columns)
-    accepted = typed.where(_is_acceptable()).drop("_types", "error_message")
-    refused = typed.where(~_is_acceptable()).withColumn("_conflict", _first_conflict())
-    return accepted, refused.withColumns(_verdict()).drop("_types", "_conflict")
+    sound = shaped.where(error_of(shaped).isNull())
+    sample = F.first(F.struct(*table_key, point_shape().alias("shape"))).alias("sample")
+    shapes = sound.groupBy(SHAPE_ID).agg(F.min(F.struct(*order)).alias("first_use"), sample)
+    uses = shapes.select("*", F.posexplode(used_columns(F.col("sample.shape"))).alias("position", "use"))
+    keys = (f"sample.{name}" for name in table_key)
+    return uses.selectExpr(SHAPE_ID, "first_use", *keys, "position", "use.column_name", "use.column_type AS found_type")
 
 
-def _fixed_type(name: Column) -> Column:
-    return F.try_element_at("_types", name)
+def first_conflict() -> Column:
+    """Aggregates ``shape_columns``, joined to their fixed ``column_type``, to the first that differs from it."""
+    details = F.struct("column_name", F.col("column_type").alias("expected_type"), "found_type")
+    return F.array_min(F.collect_list(F.when(~F.col("found_type").eqNullSafe(F.col("column_type")), details)))
 
 
-@cache
-def _is_acceptable() -> Column:
-    shape = point_shape()
-    tags_fit = F.forall(shape["tag_keys"], lambda key: _fixed_type(key) == TAG)
-    fields_fit = F.transform(shape["field_keys"], _fixed_type) == shape["kinds"]
-    return (F.isnull("error_message") & tags_fit & fields_fit).eqNullSafe(True)
+def _with_summary_of_shape(points: DataFrame, columns: DataFrame, summary: Column) -> DataFrame:
+    """Add an aggregate over the columns of each point's shape and their fixed types."""
+    shaped = with_shape_id(points)
+    typed = shape_columns(shaped, ["measurement"]).join(columns.select(*COLUMN_KEY, "column_type"), COLUMN_KEY, "left")
+    return lookup(shaped, materialize(typed.groupBy(SHAPE_ID).agg(summary), "shapes"), SHAPE_ID).drop(SHAPE_ID)
 
 
-@cache
-def _first_conflict() -> Column:
-    def compared(use: Column) -> Column:
-        values = (use["column_name"], _fixed_type(use["column_name"]), use["column_type"])
-        return F.struct(*(value.alias(name) for name, value in zip(CONFLICT_COLUMNS, values, strict=True)))
+def partial_write(points: DataFrame, columns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split points into (accepted, rejects), judging each one alone.
+
+    A reject's ``outcome`` is ``malformed`` or ``conflict``. A conflict names its first differing
+    column in name order, with both types. A column that ``columns`` does not list is a conflict
+    too, so a schema can be closed to additions.
+    """
+    return split_by_verdict(_with_summary_of_shape(points, columns, first_conflict().alias(CONFLICT)))
 
-    uses = F.transform(used_columns(point_shape()), compared)
-    differing = F.filter(uses, lambda use: ~use["found_type"].eqNullSafe(use["expected_type"]))
-    return F.when(F.isnull("error_message"), F.array_min(differing))
+
+def split_by_verdict(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Like ``partial_write``, for points that already carry the ``first_conflict`` of their shape."""
+    judged = judged.withColumn("error_message", error_of(judged))
+    is_acceptable = F.isnull("error_message") & F.isnull(CONFLICT)
+    rejects = judged.where(~is_acceptable).withColumns(_verdict())
+    return judged.where(is_acceptable).drop(CONFLICT, "error_message"), rejects.drop(CONFLICT)
 
 
 @cache
 def _verdict() -> dict[str, Column]:
-    details = {name: F.col("_conflict")[name] for name in CONFLICT_COLUMNS}
+    details = {name: F.col(CONFLICT)[name] for name in CONFLICT_COLUMNS}
     message = F.format_string(
         "invalid column type for column '%s', expected %s, got %s",
         details["column_name"],
@@ -181,10 +191,15 @@ def atomic_write(
     The first ``order`` column names the batch. A rejected batch gives a single reject, for its
     first bad point. Batches for which ``accept_partial`` is true or null are judged point by point.
     """
-    order = order or write_order(points)
+    return reject_batches(*partial_write(points, columns), order or write_order(points), accept_partial)
+
+
+def reject_batches(
+    good: DataFrame, bad: DataFrame, order: Sequence[str], accept_partial: bool | Column
+) -> tuple[DataFrame, DataFrame]:
+    """Turn the result of ``partial_write`` into that of ``atomic_write``."""
     if len(order) < 2:
         raise ValueError("an atomic write needs an order of a batch column and a place in the batch")
-    good, bad = partial_write(points, columns)
     is_partial = F.coalesce(F.lit(accept_partial), F.lit(True))
     first_bad = F.min_by(F.struct("*"), F.struct(*order)).alias("first")
     first_errors = materialize(
@@ -196,10 +211,10 @@ def atomic_write(
 
 def widen_integers(points: DataFrame, columns: DataFrame) -> DataFrame:
     """Turn the whole numbers that were sent to float columns into the nearest floats."""
+    misfits = F.col("found_type").isin(*WHOLE_KINDS) & (F.col("column_type") == "float")
 
     def widened(key: Column, field: Column) -> Column:
-        misfits = field["kind"].isin(*WHOLE_KINDS) & (F.try_element_at("_types", key) == "float")
-        return F.when(misfits, field_value("float", field["i"])).otherwise(field)
+        return F.when(F.array_contains("_misfits", key), field_value("float", field["i"])).otherwise(field)
 
-    typed = with_column_types(points, columns)
-    return typed.withColumn("fields", F.transform_values("fields", widened)).drop("_types")
+    marked = _with_summary_of_shape(points, columns, F.collect_list(F.when(misfits, F.col("column_name"))).alias("_misfits"))
+    return marked.withColumn("fields", F.transform_values("fields", widened)).drop("_misfits")

@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pointframe.functions.points import point_shape, used_columns
 from pointframe.model import LINE_ORDER
-from pointframe.operators.schema import with_column_types
+from pointframe.operators.schema import COLUMN_KEY, SHAPE_ID, shape_columns, with_shape_id
+from pointframe.plans.joins import lookup
 from pointframe.plans.scratch import materialize
 
 SHAPES_PER_PASS = 500
@@ -27,64 +27,62 @@ def replay_in_order(
 ) -> DataFrame:
     """Per point: its ``order`` columns, ``measurement``, ``accepted`` and ``n_new_columns``.
 
-    Each pass decides a measurement's earliest ``shapes_per_pass`` open shapes, and passes repeat
-    until none is left open. The number bounds the memory of a task and never changes the result.
+    Only *disputed* columns, which are claimed with several types, can make one shape depend on
+    another. Each pass decides a measurement's earliest ``shapes_per_pass`` shapes that have some.
+    The number bounds the memory of a task and never changes the result.
     """
-    position = F.struct(*order).alias("position")
-    shaped = materialize(points.select("measurement", position, point_shape().alias("shape")), "shapes")
-    first_of_each = shaped.groupBy("measurement", "shape").agg(F.min("position").alias("position"))
-    as_columns = F.sort_array(used_columns(F.col("shape")))
-    open_shapes = first_of_each.withColumn("shape", as_columns)
-    types = known.select("measurement", "column_name", "column_type")
+    shaped = materialize(with_shape_id(points).select(SHAPE_ID, "measurement", "tags", "fields", *order), "points")
+    claims = materialize(shape_columns(shaped, order).drop("position"), "shapes")
+    types = known = known.select(*COLUMN_KEY, "column_type")
     while True:
-        open_shapes = materialize(_still_open(open_shapes, types), "open-shapes")
-        fixed = _fix_types(open_shapes, shapes_per_pass)
-        types = materialize(types.unionByName(fixed, allowMissingColumns=True), "types")
+        open_shapes = materialize(_still_open(claims, types), "open-shapes")
+        types = materialize(types.unionByName(_fix_types(open_shapes, shapes_per_pass)), "types")
         backlog = open_shapes.groupBy("measurement").count().where(F.col("count") > shapes_per_pass)
         if backlog.isEmpty():
             break
 
-    fixers = types.where(F.isnotnull("position")).groupBy("measurement", "position").count()
-    return (
-        with_column_types(shaped.withColumn("shape", as_columns), types)
-        .join(fixers, ["measurement", "position"], "left")
-        .select(
-            "position.*",
-            "measurement",
-            _agrees_with_types().alias("accepted"),
-            F.zeroifnull("count").cast("int").alias("n_new_columns"),
-        )
+    agreeing = materialize(_agreeing(claims, types), "accepted-shapes")
+    first_users = agreeing.groupBy(*COLUMN_KEY).agg(F.min_by(SHAPE_ID, "first_use").alias(SHAPE_ID))
+    n_new = first_users.join(known, COLUMN_KEY, "anti").groupBy(SHAPE_ID).count()
+    accepted = agreeing.select(SHAPE_ID, "first_use").distinct().join(n_new, SHAPE_ID, "left")
+    n_new_columns = F.when(F.col("first_use") == F.struct(*order), F.col("count"))
+    return lookup(shaped, materialize(accepted, "verdicts"), SHAPE_ID).select(
+        *order,
+        "measurement",
+        F.isnotnull("first_use").alias("accepted"),
+        F.zeroifnull(n_new_columns).cast("int").alias("n_new_columns"),
     )
 
 
-def _fixed_type(use: Column) -> Column:
-    return F.try_element_at("_types", use["column_name"])
-
-
-def _agrees_with_types() -> Column:
-    return F.forall("shape", lambda use: F.coalesce(_fixed_type(use) == use["column_type"], F.lit(True)))
+def _agreeing(claims: DataFrame, types: DataFrame) -> DataFrame:
+    """The claims of the shapes that contradict no fixed type, with that ``column_type`` where there is one."""
+    contradicted = F.count_if(F.col("found_type") != F.col("column_type")).over(Window.partitionBy(SHAPE_ID))
+    return claims.join(types, COLUMN_KEY, "left").withColumn("contradicted", contradicted).where("contradicted = 0")
 
 
-def _still_open(shapes: DataFrame, types: DataFrame) -> DataFrame:
-    """The shapes that could still fix a type, cut down to their unfixed columns and merged."""
-    unfixed = F.filter("shape", lambda use: _fixed_type(use).isNull())
+def _still_open(claims: DataFrame, types: DataFrame) -> DataFrame:
+    """The shapes that could still be accepted, cut down to their disputed columns and merged."""
+    unfixed = _agreeing(claims, types).where(F.isnull("column_type"))
+    is_disputed = (F.min("found_type") != F.max("found_type")).alias("is_disputed")
+    disputed = unfixed.groupBy(*COLUMN_KEY).agg(is_disputed).where("is_disputed")
+    shape = F.sort_array(F.collect_list(F.struct("column_name", F.col("found_type").alias("column_type"))))
     return (
-        with_column_types(shapes, types)
-        .where(_agrees_with_types() & (F.size(unfixed) > 0))
-        .groupBy("measurement", unfixed.alias("shape"))
-        .agg(F.min("position").alias("position"))
+        unfixed.join(disputed, COLUMN_KEY, "semi")
+        .groupBy("measurement", SHAPE_ID, "first_use")
+        .agg(shape.alias("shape"))
+        .groupBy("measurement", "shape")
+        .agg(F.min("first_use").alias("position"))
     )
 
 
 def _fix_types(open_shapes: DataFrame, limit: int) -> DataFrame:
     """Take each measurement's earliest open shapes in order, and list the types that they fix."""
     place = F.row_number().over(Window.partitionBy("measurement").orderBy("position"))
-    claims = F.transform("shape", lambda use: use.withField("position", F.col("position")))
     queues = (
         open_shapes.withColumn("place", place)
         .where(F.col("place") <= limit)
         .groupBy("measurement")
-        .agg(F.sort_array(F.collect_list(F.struct("place", claims.alias("claims")))).alias("queue"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "shape"))).alias("queue"))
     )
 
     def take(fixed: Column, offered: Column) -> Column:
@@ -98,6 +96,5 @@ def _fix_types(open_shapes: DataFrame, limit: int) -> DataFrame:
         new = F.filter(offered, lambda c: ~F.array_contains(fixed["column_name"], c["column_name"]))
         return F.when(F.exists(offered, is_contradicted), fixed).otherwise(F.concat(fixed, new))
 
-    claims_type = queues.schema["queue"].dataType.elementType["claims"].dataType
-    nothing_fixed = F.array().cast(claims_type.simpleString())
-    return queues.select("measurement", F.inline(F.aggregate("queue.claims", nothing_fixed, take)))
+    nothing_fixed = F.array().cast(open_shapes.schema["shape"].dataType.simpleString())
+    return queues.select("measurement", F.inline(F.aggregate("queue.shape", nothing_fixed, take)))

@@ -14,16 +14,15 @@ Parameter = str | int | float | bool | None
 # Given the session in which a query runs, returns a measurement as a DataFrame of that session.
 TableSource = Callable[[SparkSession], DataFrame]
 
-# date_bin('5 minutes', time): the start of a timestamp's epoch-aligned bucket.
-_DATE_BIN = """
+# date_bin('5 minutes', time): the start of the epoch-aligned bucket of a timestamp, or of integer nanoseconds.
+_WIDTH_MICROS = "unix_micros(timestamp_micros(0) + CAST(replace(width, chr(39)) AS INTERVAL))"
+_DATE_BIN = f"""
 CREATE TEMPORARY FUNCTION date_bin(width STRING, moment TIMESTAMP) RETURNS TIMESTAMP
-RETURN timestamp_micros(
-    unix_micros(moment)
-    - pmod(
-        unix_micros(moment),
-        unix_micros(timestamp_micros(0) + CAST(replace(width, chr(39)) AS INTERVAL))
-    )
-)
+RETURN timestamp_micros(unix_micros(moment) - pmod(unix_micros(moment), {_WIDTH_MICROS}))
+"""
+_EXACT_DATE_BIN = f"""
+CREATE TEMPORARY FUNCTION date_bin(width STRING, moment BIGINT) RETURNS BIGINT
+RETURN moment - pmod(moment, 1000 * {_WIDTH_MICROS})
 """
 # Quoted text, quoted names and comments, or else the ``$`` that starts a parameter.
 _SKIPPED_OR_MARKER = re.compile(
@@ -45,12 +44,14 @@ def query_tables(
     tables: Mapping[str, TableSource],
     sql: str,
     params: Mapping[str, Parameter] | None = None,
+    exact_time: bool = False,
 ) -> DataFrame:
     """Run SQL in which each table goes by its own name and double quotes enclose names.
 
     Parameters are written ``$name`` or ``:name`` and bound as values, never pasted in. The query
     gets a session of its own, so it leaves no views or settings behind, even if it fails. Names
-    ignore case, unless the query's tables have some that differ in nothing else.
+    ignore case, unless the query's tables have some that differ in nothing else. ``date_bin`` takes
+    and gives integer nanoseconds with ``exact_time``, and timestamps otherwise.
     """
     check_query(sql, params or {})
     session = spark.newSession()
@@ -70,7 +71,7 @@ def query_tables(
     for name, table in opened.items():
         table.createTempView(quoted(name))
     if "date_bin" in words:
-        session.sql(_DATE_BIN)
+        session.sql(_EXACT_DATE_BIN if exact_time else _DATE_BIN)
     result = session.sql(_SKIPPED_OR_MARKER.sub(lambda found: found[1] or ":", sql), dict(params or {}))
     return _moved_to(spark, result)
 

@@ -158,16 +158,16 @@ def to_table(
     points: DataFrame, measurement: str, types: Mapping[str, str], keep: Sequence[str] = ()
 ) -> DataFrame:
     """Widen one measurement's points to a column per entry of ``types``; absent values are null."""
-    values = [quoted(name) for name in keep] + ["time_ns"]
-    columns = [points.schema[name] for name in keep]
-    columns.append(T.StructField("time_ns", T.LongType(), metadata={ROLE_KEY: TIMESTAMP}))
+    selected = [(name, quoted(name), points.schema[name].metadata) for name in keep]
+    selected.append(("time_ns", "time_ns", {ROLE_KEY: TIMESTAMP}))
     for name, column_type in sorted(types.items()):
         entries, slot = ("tags", "") if column_type == TAG else ("fields", f".{SLOT_OF[column_type]}")
-        values.append(f"try_element_at({entries}, {sql_text(name)}){slot}")
-        role = {ROLE_KEY: role_for(column_type)}
-        columns.append(T.StructField(name, spark_type(column_type), metadata=role))
-    numbered = T.StructType(
-        [T.StructField(f"c{at}", c.dataType, metadata=c.metadata) for at, c in enumerate(columns)]
-    )
-    wide = points.where(F.col("measurement") == measurement).selectExpr(*values)
-    return wide.toDF(*numbered.names).to(numbered).toDF(*(column.name for column in columns))
+        selected.append((name, f"try_element_at({entries}, {sql_text(name)}){slot}", {ROLE_KEY: role_for(column_type)}))
+    return select_sql(points.where(F.col("measurement") == measurement), selected)
+
+
+def select_sql(rows: DataFrame, columns: Sequence[tuple[str, str, dict]]) -> DataFrame:
+    """Select the (name, SQL, metadata) of any number of columns in a few calls, whatever their names."""
+    values = rows.selectExpr(*(f"{sql} AS c{at}" for at, (_, sql, _) in enumerate(columns)))
+    marked = (T.StructField(c.name, c.dataType, metadata=metadata) for c, (*_, metadata) in zip(values.schema, columns))
+    return values.to(T.StructType(list(marked))).toDF(*(name for name, *_ in columns))

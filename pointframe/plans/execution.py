@@ -52,6 +52,11 @@ def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     return rows if tasks in (None, 1) else rows.repartition(tasks)
 
 
+def gather(rows: DataFrame) -> DataFrame:
+    """Put a tiny input into one partition, where groups and windows need no shuffle. Any other is left alone."""
+    return rows.coalesce(1) if tasks_for_small_input(rows) == 1 else rows
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace costly columns so that later filters use the result.
 

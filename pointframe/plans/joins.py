@@ -10,6 +10,7 @@ from pointframe.plans.execution import estimated_bytes, shuffle_partitions
 # A side is broadcast only if Spark estimates it, as stored, at no more than this.
 BROADCAST_BYTES = 10 << 20
 _SMALLEST_HOT_SHARE = 0.001
+_STREAM_SALTS = 32
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -37,17 +38,18 @@ def lookup(
     A small registry is broadcast; ``materialize`` a computed one, so that its size is known.
     With a larger one the join is salted: the rows of each hot key are dealt over all tasks, and
     only the registry rows of those keys are copied. A stream cannot be searched for hot keys,
-    so there adaptive execution has to split them.
+    so there every key is dealt over a few tasks.
     """
     keys = [key] if isinstance(key, str) else list(key)
     if estimated_bytes(registry) <= broadcast_bytes:
         return rows.join(F.broadcast(registry), keys, how)
-    if rows.isStreaming:
-        return rows.join(registry, keys, how)
 
     tasks, key_hash = shuffle_partitions(rows.sparkSession), F.xxhash64(*keys)
-    frequent = frequent_values(rows.select(key_hash.alias("key")), "key", max(_SMALLEST_HOT_SHARE, 0.5 / tasks))
-    is_hot = key_hash.isin([row.key for row in frequent.collect()])
+    if rows.isStreaming:
+        tasks, is_hot = min(tasks, _STREAM_SALTS), F.lit(True)
+    else:
+        frequent = frequent_values(rows.select(key_hash.alias("key")), "key", max(_SMALLEST_HOT_SHARE, 0.5 / tasks))
+        is_hot = key_hash.isin([row.key for row in frequent.collect()])
     # A retried task must salt each row as before, which rules out random numbers.
     salt = F.spark_partition_id() % tasks
     salts = F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))

@@ -128,25 +128,25 @@ def _scan_from(carried_in: DataFrame, rows: DataFrame, order: str, scans: dict[s
 
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "row_no") -> DataFrame:
-    """Number all rows from 1 in the given order, with a parallel sort.
+    """Number all rows from 1 in the given order, with a parallel sort."""
+    spark = rows.sparkSession
+    n_ranges = spark.sparkContext.defaultParallelism if tasks_for_small_input(rows) else shuffle_partitions(spark)
+    # Ranging by source partition last lets even a flood of equal rows span several ranges.
+    ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(n_ranges, *order, "_source")
+    return number_as_ordered(ranged.sortWithinPartitions(*order).drop("_source"), name)
+
+
+def number_as_ordered(rows: DataFrame, name: str = "row_no") -> DataFrame:
+    """Number rows from 1 in the order that they already have, such as that of a query's ``ORDER BY``.
 
     Each range of the sort numbers its own rows and is then shifted by the size of the ranges
     before it. The sorted rows are written down first, because Spark picks the ranges by
     sampling and a second evaluation could pick others.
     """
-    spark = rows.sparkSession
-    n_ranges = spark.sparkContext.defaultParallelism if tasks_for_small_input(rows) else shuffle_partitions(spark)
-    # Ranging by source partition last lets even a flood of equal rows span several ranges.
-    ranged = materialize(
-        rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(n_ranges, *order, "_source")
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-        .drop("_source"),
-        "sorted",
-    )
+    places = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    ranged = materialize(rows.withColumns(places), "sorted")
     ranges = sorted(ranged.groupBy("_range").agg(F.min("_id"), F.count("*")).collect())
-    shifts = [0] * n_ranges
+    shifts = [0] * (ranges[-1][0] + 1 if ranges else 1)
     firsts = accumulate((size for _, _, size in ranges), initial=1)
     for (number, first_id, _), first_row in zip(ranges, firsts):
         shifts[number] = first_row - first_id

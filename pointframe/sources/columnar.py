@@ -5,26 +5,34 @@ thousand result rows column by column. Values are moved as whole Arrow arrays, n
 An unreadable result gives a single chunk with only an ``error_message``.
 """
 
+import base64
+import json
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
-from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointframe.functions.time import MILLISECOND, NANOS_PER_UNIT
+from pointframe.filesystem import Folder
+from pointframe.functions.time import EARLIEST_NS, LATEST_NS, MILLISECOND, NANOS_PER_UNIT
+from pointframe.functions.values import translate_values
 from pointframe.model import ROLE_KEY, SLOT_TYPES, TIMESTAMP, claim_name, declared_type
-from pointframe.operators.results import UNIT_KEY, Naming, chunk_keys, point_part, slot_for
-from pointframe.plans.execution import collect_at_most, run_together, spread
+from pointframe.operators.results import SLOT_FOR, UNIT_KEY, Naming, chunk_keys, point_part
+from pointframe.operators.tables import select_sql
+from pointframe.plans.execution import run_together, spread
 from pointframe.plans.expand import expand_rows
+from pointframe.plans.joins import lookup
 from pointframe.plans.scratch import materialize, save
-from pointframe.sources.files import whole_files
+from pointframe.sources.files import FileListing
 
 ROWS_PER_CHUNK = 2_048
-MAX_LAYOUTS = 10_000
+# Saved tables have this many columns of each type at most, and keep any further values in a list.
+COLUMNS_PER_TYPE = 128
 
 _CHUNK_SCHEMA = """
     error_message string, first_row_no bigint, n_rows int,
@@ -34,18 +42,60 @@ _CHUNK_SCHEMA = """
 """
 
 
-class SavedResults(NamedTuple):
-    """What ``save_tables`` wrote, and the chunks, which can now be read again without decoding."""
+@dataclass(frozen=True)
+class SavedResults:
+    """What ``save_tables`` wrote. ``chunks`` is its input, which can be read again without decoding."""
 
-    tables: dict[str, DataFrame]
+    rows: DataFrame
+    layouts: DataFrame
     unreadable: DataFrame
-    chunks: DataFrame
+    chunks: DataFrame | None = None
+
+    def table(self, layout: str) -> DataFrame:
+        """One layout's rows under their own names and roles. A name that Spark would take for another gets a suffix."""
+        found = self.layouts.where(F.col("layout") == layout).first()
+        if found is None:
+            raise LookupError(f"no result has the layout {layout!r}")
+        taken, places, selected = set(), Counter(), []
+        for heading in found.headings:
+            slot = SLOT_FOR[heading.stored_as]
+            metadata = {} if heading.role is None else {ROLE_KEY: heading.role}
+            if heading.stored_as == TIMESTAMP or heading.part == "time":
+                metadata[UNIT_KEY] = "ns"
+            beyond = places[slot] - COLUMNS_PER_TYPE
+            value = f"{slot}{places[slot]}" if beyond < 0 else f"more_{slot}[{beyond}]"
+            selected.append((claim_name(heading.name, taken), value, metadata))
+            places[slot] += 1
+        return select_sql(self.rows.where(F.col("layout") == layout), selected)
+
+    def read_back(self) -> DataFrame:
+        """The saved rows of all layouts, as chunks of one row each."""
+        saved = set(self.rows.columns)
+
+        def values(slot: str) -> Column:
+            listed = F.array(*(name for at in range(COLUMNS_PER_TYPE) if (name := f"{slot}{at}") in saved))
+            return F.concat(listed, f"more_{slot}") if f"more_{slot}" in saved else listed
+
+        def with_values(heading: Column) -> Column:
+            column = heading
+            for slot, data_type in SLOT_TYPES.items():
+                value = F.get(f"_{slot}", heading["place"]).cast(data_type)
+                column = column.withField(slot, F.when(heading["slot"] == slot, F.array(value)))
+            return column
+
+        def placed(heading: Column, at: Column) -> Column:
+            before = F.filter(F.slice("headings", 1, at), lambda other: _slot_of(other) == _slot_of(heading))
+            return heading.withField("slot", _slot_of(heading)).withField("place", F.size(before))
+
+        rows = lookup(self.rows, self.layouts.withColumn("headings", F.transform("headings", placed)), "layout")
+        return rows.withColumns({f"_{slot}": values(slot) for slot in SLOT_TYPES}).select(
+            "source.*", F.lit(1).alias("n_rows"), F.transform("headings", with_values).alias("columns")
+        ).withColumnRenamed("row_no", "first_row_no")
 
 
 def read_arrow(spark: SparkSession, path: str, naming: Naming = Naming()) -> DataFrame:
-    """The chunks of every ``file`` under a path, each an Arrow IPC stream or file."""
-    files, _ = whole_files(spark, path)
-    return decode_payloads(files.select("file", "content"), "content", naming)
+    """The chunks of every ``file`` under a path, each an Arrow IPC stream or file. One without bytes is unreadable."""
+    return decode_payloads(FileListing(spark, path).contents(), "content", naming)
 
 
 def decode_payloads(
@@ -64,14 +114,18 @@ def decode_payloads(
 def load_chunks(
     rows: DataFrame, load: Callable[[dict], pa.Table], consume: Sequence[str], naming: Naming
 ) -> DataFrame:
-    """The chunks of the Arrow table that ``load`` returns for each row."""
+    """The chunks of the Arrow table that ``load`` returns for each row.
+
+    A row's ``measurement_column``, if it has one, is a further name for that column in its table.
+    """
 
     def chunks_of(row: dict) -> Iterator[tuple]:
+        names = (*naming.measurement_columns, *filter(None, [row.get("measurement_column")]))
         try:
             table = load(row)
             table.validate(full=True)
-            headings = [_heading(field, naming) for field in table.schema]
-        except (pa.ArrowException, OSError, UnicodeDecodeError) as error:
+            headings = [_heading(field, naming._replace(measurement_columns=names)) for field in table.schema]
+        except (pa.ArrowException, OSError, ValueError) as error:
             yield (f"{type(error).__name__}: {error}", None, None, None), 0
             return
         for first in range(0, max(table.num_rows, 1), ROWS_PER_CHUNK):
@@ -116,28 +170,39 @@ def _stored_as(data_type: pa.DataType) -> str:
 
 
 def _slot(values: pa.Array, heading: dict) -> dict[str, pa.Array]:
-    """A column's values under the name of their slot. Nested and binary values become null."""
+    """A column's values under the name of their slot. Nested values become JSON text, and bytes base 64."""
     stored_as = heading["stored_as"]
     if pa.types.is_dictionary(values.type):
         values = values.dictionary_decode()
     if stored_as == TIMESTAMP or heading["part"] == "time":
-        values = _nanoseconds(values)
-    return {slot_for(stored_as): pa.nulls(len(values)) if stored_as == "other" else values}
+        return _nanoseconds(values)
+    if stored_as == "other":
+        values = pa.array([None if value is None else _as_text(value) for value in values.to_pylist()], pa.string())
+    return {SLOT_FOR[stored_as]: values}
+
 
+def _as_text(value: object) -> str:
+    if isinstance(value, list | dict):
+        return json.dumps(value, ensure_ascii=False, separators=(",", ":"), default=_as_text)
+    return base64.b64encode(value).decode() if isinstance(value, bytes) else str(value)
 
-def _nanoseconds(times: pa.Array) -> pa.Array:
-    """Times as 64-bit nanoseconds, null where they do not fit. Integers are milliseconds."""
+
+def _nanoseconds(times: pa.Array) -> dict[str, pa.Array]:
+    """Times as 64-bit nanoseconds; integers are milliseconds.
+
+    Beyond 64 bits, a zoned timestamp is held at the end of the range, and any other time becomes exact text.
+    """
     if pa.types.is_date(times.type):
         times = times.cast(pa.timestamp("ms"))
     elif pa.types.is_time(times.type):
         times = times.cast(pa.time64("ns"))
     scale = MILLISECOND if pa.types.is_integer(times.type) else NANOS_PER_UNIT[times.type.unit]
     ticks = times.cast(pa.int64(), safe=False)
-    limit = 2**63 // scale
-    if scale == 1:
-        return ticks
-    fits = pc.and_(pc.greater_equal(ticks, -limit), pc.less_equal(ticks, limit))
-    return pc.if_else(fits, pc.multiply(ticks, scale), None)
+    fits = pc.and_(pc.greater_equal(ticks, -(-EARLIEST_NS // scale)), pc.less_equal(ticks, LATEST_NS // scale))
+    if getattr(times.type, "tz", None) or not fits.false_count:
+        return {"i": pc.if_else(fits, pc.multiply(ticks, scale), pc.if_else(pc.less(ticks, 0), EARLIEST_NS, LATEST_NS))}
+    exact = pc.binary_join_element_wise(ticks.cast(pa.string()), str(scale)[1:], "")
+    return {"i": pc.if_else(fits, pc.multiply(ticks, scale), None), "s": pc.if_else(fits, None, exact)}
 
 
 def _to_array(values: Sequence, data_type: pa.DataType) -> pa.Array:
@@ -186,35 +251,46 @@ def profile_columns(chunks: DataFrame) -> DataFrame:
 
 
 def save_tables(chunks: DataFrame, path: str) -> SavedResults:
-    """Write one typed Parquet table for each layout, that is each list of columns, among the results.
+    """Write one typed Parquet table for each layout, that is each list of columns, all in a single job.
 
-    Tables go to ``<path>/tables/<layout id>`` with roles in their column metadata, and unreadable
-    payloads are listed in ``<path>/quarantine``. Times are integer nanoseconds, marked so that
-    ``result_points`` knows their unit. Each table is written by a job that reads only its chunks.
+    ``<path>/tables/layout=<id>`` holds the values in columns numbered by type, such as ``f0``, and
+    ``<path>/layouts`` their names and roles. Unreadable payloads are listed in ``<path>/quarantine``.
+    Times are integer nanoseconds. The folder has to be unused.
     """
-    headings = F.transform("columns", lambda column: column.dropFields("n_nulls", *SLOT_TYPES))
-    identified = chunks.withColumn("layout", F.substring(F.sha2(F.to_json(headings), 256), 1, 24))
-    loaded = materialize(identified.hint("rebalance", "layout"), "chunks", ["layout"])
-    filled = loaded.where(F.size("columns") > 0)
-    layouts = dict(collect_at_most(filled.select("layout", headings).distinct(), MAX_LAYOUTS, "layouts"))
-
-    def save_table(layout: str) -> DataFrame:
-        own = loaded.where(F.col("layout") == layout)
-        return save(_typed_table(own, layouts[layout]), f"{path}/tables/{layout}")
-
-    kept = loaded.drop("layout")
-    writes = [partial(save, unreadable_payloads(kept), f"{path}/quarantine")]
-    unreadable, *tables = run_together(chunks.sparkSession, writes + [partial(save_table, name) for name in layouts])
-    return SavedResults(dict(zip(layouts, tables, strict=True)), unreadable, kept)
-
-
-def _typed_table(chunks: DataFrame, headings: Sequence[Row]) -> DataFrame:
-    """The rows of chunks that share their columns. A name that Spark would take for another gets a suffix."""
-    arrays = (f"columns[{at}].{slot_for(heading.stored_as)} AS c{at}" for at, heading in enumerate(headings))
-    by_column, taken, columns = chunks.selectExpr(*arrays), set(), []
-    for name, heading in zip(by_column.columns, headings, strict=True):
-        metadata = {} if heading.role is None else {ROLE_KEY: heading.role}
-        if heading.stored_as == TIMESTAMP or heading.part == "time":
-            metadata[UNIT_KEY] = "ns"
-        columns.append(F.col(name).alias(claim_name(heading.name, taken), metadata=metadata))
-    return by_column.select(F.inline(F.arrays_zip(*by_column.columns))).select(*columns)
+    spark, headings = chunks.sparkSession, F.transform("columns", lambda c: c.dropFields("n_nulls", *SLOT_TYPES))
+    Folder(spark, path).require_empty()
+    loaded = materialize(chunks.withColumn("layout", F.substring(F.sha2(F.to_json(headings), 256), 1, 24)), "chunks")
+    filled, kept = loaded.where(F.size("columns") > 0), loaded.drop("layout")
+    writes = [
+        partial(save, _typed_rows(filled, chunk_keys(kept)), f"{path}/tables", ["layout"]),
+        partial(save, filled.select("layout", headings.alias("headings")).distinct(), f"{path}/layouts"),
+        partial(save, unreadable_payloads(kept), f"{path}/quarantine"),
+    ]
+    return SavedResults(*run_together(spark, writes), kept)
+
+
+def open_tables(spark: SparkSession, path: str) -> SavedResults:
+    """The tables that ``save_tables`` has written to a folder, at least one of them with rows."""
+    return SavedResults(*(spark.read.parquet(f"{path}/{part}") for part in ("tables", "layouts", "quarantine")))
+
+
+def _slot_of(heading: Column) -> Column:
+    return translate_values(heading["stored_as"], SLOT_FOR)
+
+
+def _typed_rows(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per result row: its ``layout``, its ``source`` and its values by type and place."""
+
+    def columns_in(slot: str) -> Column:
+        return F.filter("columns", lambda column: _slot_of(column) == slot)[slot].alias(f"_{slot}")
+
+    by_type = chunks.select("layout", *keys, "first_row_no", "n_rows", *map(columns_in, SLOT_TYPES))
+    widths = by_type.select(*(F.max(F.size(f"_{slot}")) for slot in SLOT_TYPES)).first()
+    values = []
+    for slot, width in zip(SLOT_TYPES, widths, strict=True):
+        values += [f"get(get(_{slot}, {at}), _at) AS {slot}{at}" for at in range(min(width or 0, COLUMNS_PER_TYPE))]
+        if (width or 0) > COLUMNS_PER_TYPE:
+            values.append(f"transform(slice(_{slot}, {COLUMNS_PER_TYPE + 1}, {width}), c -> get(c, _at)) AS more_{slot}")
+    arranged = by_type.where("n_rows > 0").hint("rebalance", "layout")
+    rows = arranged.withColumn("_at", F.explode(F.sequence(F.lit(0), F.col("n_rows") - 1)))
+    return rows.selectExpr("layout", f"struct({', '.join([*keys, 'first_row_no + _at AS row_no'])}) AS source", *values)

@@ -1,239 +1,307 @@
-"""A database: one typed Parquet table per measurement, divided by day, and a rejects table."""
+"""A database: one typed Parquet table per measurement, divided by day, its column types and its rejects::
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from functools import cache, partial
+    tables/write=5f0c.../database=main/table=sensor/day=2025-03-01/part-00000.parquet
+    columns/write=5f0c.../database=main/part-00000.parquet
+    rejects/write=5f0c.../database=main/part-00000.parquet
+
+A folder can hold further databases beside its main one, each addressed as ``<folder>/database=<name>``.
+"""
+
+import re
+import threading
+from collections import Counter
+from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pointframe.filesystem import folder_name, folder_names
 from pointframe.functions.points import clean_fields, clean_tags
-from pointframe.functions.time import EARLIEST_NS, LATEST_NS, Instant, as_timestamp, instant_ns, iso_day
-from pointframe.functions.values import quoted, sql_text
+from pointframe.functions.time import DAY, EARLIEST_NS, LATEST_NS, Instant, as_timestamp, instant_ns, iso_day, utc_day
+from pointframe.functions.values import quoted
 from pointframe.model import (
     COLUMNS_SCHEMA,
     POINT_SCHEMA,
     ROLE_KEY,
     TIME_COLUMNS,
     TIMESTAMP,
-    claim_name,
     declared_type,
-    fold_case,
     role_for,
     role_of,
-    spark_type,
 )
+from pointframe.operators.results import UNIT_KEY
 from pointframe.operators.schema import VERDICT_COLUMNS
 from pointframe.operators.sql import Parameter, TableSource, query_tables
-from pointframe.operators.tables import point_maps_sql, with_role
-from pointframe.plans.execution import collect_at_most, run_together, small_table, union_all
-from pointframe.sources.store import (
-    Change,
-    PartitionFilter,
-    Store,
-    by_day,
-    every_partition,
-    gather_days,
-    one_of,
-    partition_of,
+from pointframe.operators.tables import by_position, point_maps_sql, select_sql
+from pointframe.plans.execution import gather, run_together, small_table
+from pointframe.plans.joins import lookup
+from pointframe.sources.slots import (
+    StoredColumn,
+    assign_slots,
+    read_sql,
+    slot_type,
+    slots_schema,
+    used_slots,
+    with_slots,
 )
+from pointframe.sources.store import Change, DayFilter, Store, Table, every_day
+
+TABLES = Table("tables", ("database", "table", "day"))
+COLUMNS = Table("columns", ("database",))
+REJECTS = Table("rejects", ("database",))
+TABLE_KEY = ("database", "measurement")
+COLUMN_KEY = (*TABLE_KEY, "column_name")
 
-# The columns of all measurements together. A schema has to fit into query plans, so a write
-# that would go beyond this fails before it stores anything.
-MAX_COLUMNS = 200_000
+# The day partition of a stored row, which SQL sees only if it asks for it.
+DAY_COLUMN = "_day"
 
-REJECTS = "rejects"
-_TABLES = "tables/"
-# Where a column's name is kept if Parquet has to store it under another.
-_NAME_KEY = "name"
-_TIME_FIELDS = [
-    T.StructField("time", T.TimestampType(), metadata={ROLE_KEY: TIMESTAMP}),
-    T.StructField("time_ns", T.LongType(), metadata={ROLE_KEY: TIMESTAMP}),
-]
+_MAIN, _EVERY_DATABASE = "main", "*"
+_STORED_COLUMNS_SCHEMA = f"database string, {COLUMNS_SCHEMA}, slot string"
+_REJECT_SCHEMA = ", ".join([POINT_SCHEMA, *(f"{name} string" for name in VERDICT_COLUMNS)])
 
-# measurement -> column name -> column type
-ColumnTypes = dict[str, dict[str, str]]
+
+def database_path(root: str, name: str | None) -> str:
+    """The address of one database in a folder. For None, one under which all of them can be read together."""
+    return f"{root}/database={_EVERY_DATABASE if name is None else folder_name(name)}"
 
 
 class Database(Store):
-    """The measurements of a folder, as they were when it was opened or last committed to."""
+    """The measurements of a database, as they were when it was opened or last committed to."""
 
-    def measurements(self) -> list[str]:
-        """The names of all measurements that have a schema, with or without rows."""
-        return [table.removeprefix(_TABLES) for table in self.tables() if table.startswith(_TABLES)]
+    def __init__(self, spark: SparkSession, path: str, create: bool = False):
+        root, address, name = re.fullmatch(r"(.*?)(/database=([^/]+))?", str(path or ""), re.DOTALL).groups("")
+        super().__init__(spark, root, create)
+        self.name, self.path = name or _MAIN, self.path + address
+        # Measurements that are staged side by side share one folder for their columns.
+        self._adding_columns = threading.Lock()
 
-    def column_types(self) -> ColumnTypes:
-        """The type of every tag and field that has been fixed so far."""
-        return {
-            measurement: {
-                _true_name(column): column_type
-                for column in self.schema(_TABLES + measurement)
-                if (column_type := declared_type(role_of(column)))
-            }
-            for measurement in self.measurements()
-        }
+    def own(self, table: Table, measurement: str | None = None) -> Table:
+        """This database's part of a table, or that of one of its measurements."""
+        return table._replace(within=[self.name] if measurement is None else [self.name, folder_name(measurement)])
+
+    def stored_columns(self) -> DataFrame:
+        """The ``database``, ``measurement``, ``column_name``, ``column_type`` and ``slot`` of every tag and field."""
+        return gather(self.read(self.own(COLUMNS), _STORED_COLUMNS_SCHEMA)).distinct()
 
     def columns(self) -> DataFrame:
-        """``column_types`` as a DataFrame."""
-        return columns_table(self.spark, self.column_types())
+        """The type of every tag and field that has been fixed so far."""
+        return self.stored_columns().drop("database", "slot")
+
+    def rejects(self, origin: str | None = None) -> DataFrame:
+        """The lines and points that writes have refused, each with its reason.
 
-    def origin_columns(self) -> set[str]:
-        """The columns, such as ``batch_id``, in which writes have recorded where rows came from."""
-        schemas = (self.schema(_TABLES + measurement) for measurement in self.measurements())
-        return {_true_name(column) for schema in schemas for column in schema if not role_of(column)}
+        They keep all columns that they came with. Naming the wanted ones in DDL saves looking them up.
+        """
+        parts = self.parts(self.own(REJECTS))
+        return self.read_parts(parts, None if parts and origin is None else _ddl(origin, _REJECT_SCHEMA))
 
     def scan(
         self,
         measurement: str,
         since: Instant | None = None,
         until: Instant | None = None,
-        origin: bool = False,
+        origin: str = "",
+        missing_ok: bool = False,
     ) -> DataFrame:
         """A measurement's rows from ``since`` up to but excluding ``until``, columns in name order.
 
-        Days outside the range are not touched. With ``origin``, the columns that say where each
-        row came from are included.
+        Days outside the range are not touched. ``origin`` declares, in DDL, the wanted columns
+        among those that say where each row came from.
         """
-        if since is None and until is None:
-            return _as_table(self.read(_TABLES + measurement), origin)
-        first = EARLIEST_NS if since is None else max(instant_ns(since), EARLIEST_NS)
-        last = LATEST_NS if until is None else min(instant_ns(until) - 1, LATEST_NS)
-        stored = self.read(_TABLES + measurement, lambda day: iso_day(first) <= day <= iso_day(last))
-        return _as_table(stored.where(F.col("time_ns").between(first, last)), origin)
-
-    def scan_days(self, measurement: str, days: PartitionFilter) -> DataFrame:
-        """Like ``scan``, for any choice of whole days."""
-        return _as_table(self.read(_TABLES + measurement, days), origin=False)
-
-    def points(self, origin: str = "") -> DataFrame:
-        """The rows of all measurements as points, with the origin columns declared in DDL."""
-        schema = _point_schema(origin)
-
-        def points_of(measurement: str) -> DataFrame:
-            stored = self.schema(_TABLES + measurement)
-            kept = (c for c in stored if not role_of(c) and _true_name(c) in schema.names)
-            return self.read(_TABLES + measurement).selectExpr(
-                *(f"{quoted(c.name)} AS {quoted(_true_name(c))}" for c in kept),
-                f"{sql_text(measurement)} AS measurement",
-                *point_maps_sql((quoted(c.name), _true_name(c), role_of(c)) for c in stored),
-                "time_ns",
-            )
-
-        filled = (name for name in self.measurements() if self.parts(_TABLES + name))
-        tables = run_together(self.spark, [partial(points_of, name) for name in filled])
-        points = union_all([small_table(self.spark, [], schema), *tables])
-        return points.withColumns({"tags": clean_tags(), "fields": clean_fields()})
-
-    def rejects(self) -> DataFrame:
-        """The lines and points that writes have refused, each with its reason."""
-        if REJECTS in self.tables():
-            return self.read(REJECTS)
-        return small_table(self.spark, [], _point_schema(", ".join(f"{n} string" for n in VERDICT_COLUMNS)))
-
-    def declare(self, measurement: str, types: Mapping[str, str] | None = None, origin: str = "") -> Change:
-        """Create a measurement ahead of any write, with fixed column types and origin columns in DDL."""
-        columns = list(T.StructType.fromDDL(origin)) if origin else []
-        for name, column_type in (types or {}).items():
-            columns.append(T.StructField(name, spark_type(column_type), metadata={ROLE_KEY: role_for(column_type)}))
-        stored = _as_stored(columns, self.schema(_TABLES + measurement))
-        return Change(_TABLES + measurement, T.StructType([*_TIME_FIELDS, *stored]))
-
-    def stage_measurement(
+        columns = self.layouts(F.col("measurement") == measurement).get(measurement)
+        if not (columns or missing_ok):
+            raise LookupError(f"{self.path} has no measurement {measurement!r}")
+        return self.view(measurement, columns or {}, time_range(since, until), origin=origin)
+
+    def layouts(self, chosen: Column) -> dict[str, dict[str, StoredColumn]]:
+        """Fetch some of the ``stored_columns``, by measurement and name."""
+        layouts, stored = {}, self.read(self.own(COLUMNS), _STORED_COLUMNS_SCHEMA)
+        for _, measurement, name, *column in stored.where(chosen).collect():
+            layouts.setdefault(measurement, {})[name] = StoredColumn(*column)
+        return layouts
+
+    def view(
         self,
         measurement: str,
-        tables: Sequence[DataFrame],
-        replaces: PartitionFilter | None = None,
-        arranged: bool = False,
-    ) -> Change:
-        """Write the rows of cleaned, timed tables to a measurement, unseen until committed."""
+        columns: Mapping[str, StoredColumn],
+        times: range | None = None,
+        days: DayFilter = every_day,
+        origin: str = "",
+        exact_time: bool = False,
+        with_day: bool = False,
+    ) -> DataFrame:
+        """The stored rows of a measurement under the names of its ``columns``; see ``scan`` and ``query_sql``."""
+        slots = dict.fromkeys(column.slot for column in columns.values())
+        stored = self._rows(measurement, slots, origin, times, days)
+        selected = [(name, read_sql(name, c), {ROLE_KEY: role_for(c.column_type)}) for name, c in columns.items()]
+        selected += [(name, f"origin.{quoted(name)}", {}) for name in _names_in(origin)]
+        selected.append(("time_ns", "time_ns", {ROLE_KEY: TIMESTAMP}))
+        if exact_time:
+            selected.append(("time", "time_ns", {ROLE_KEY: TIMESTAMP, UNIT_KEY: "ns"}))
+        else:
+            selected.append(("time", "time", {ROLE_KEY: TIMESTAMP}))
+        if with_day and DAY_COLUMN not in columns:
+            selected.append((DAY_COLUMN, "day", {}))
+        return select_sql(stored, sorted(selected, key=lambda column: column[0]))
+
+    def rows(self, origin: str = "") -> DataFrame:
+        """Just the origin columns, declared in DDL, the ``measurement`` and the ``time_ns`` of all stored rows."""
+        return self._rows(None, (), origin).select(*["origin.*"] * bool(origin), "measurement", "time_ns")
+
+    def points(self, origin: str = "", since: Instant | None = None) -> DataFrame:
+        """The rows of all measurements as points, read by a single scan, with the origin columns declared in DDL."""
+        columns = self.stored_columns()
+        slots = used_slots(columns)
+        entries = F.collect_list(F.struct("slot", "column_name"))
+        names = columns.where(F.isnotnull("slot")).groupBy(*TABLE_KEY).agg(F.map_from_entries(entries).alias("names"))
+        stored = lookup(self._rows(None, slots, origin, time_range(since, None)), names, TABLE_KEY)
+        by_slot = stored.selectExpr("*", *point_maps_sql((s, s, role_for(slot_type(s))) for s in slots if s))
+
+        def named(part: str, cleaned: Column) -> Column:
+            in_slots = F.transform_keys(cleaned, lambda slot, _: F.col("names")[slot])
+            whole = F.coalesce(F.map_concat(in_slots, f"more_{part}"), in_slots) if None in slots else in_slots
+            return whole.alias(part)
+
+        maps = named("tags", clean_tags()), named("fields", clean_fields())
+        return by_slot.select(*["origin.*"] * bool(origin), "measurement", *maps, "time_ns")
+
+    def declare(self, measurement: str, types: Mapping[str, str]) -> Change:
+        """Fix the types of a measurement's columns ahead of any write."""
+        return self._stage_layout(measurement, assign_slots(types, self._layout_for(measurement, types)))
+
+    def stage_columns(self, added: DataFrame) -> Change:
+        """Add rows to the ``stored_columns``. A write that gets in first may add the same, but nothing that clashes."""
+        before = self.parts(COLUMNS)
+        with self._adding_columns:
+            self.stage(COLUMNS, added, arranged=True)
+        staged = self.staged_parts(COLUMNS)
+
+        def still_fits() -> bool:
+            if (current := self.parts(COLUMNS)) == before:
+                return True
+            together = self.read_parts(current + staged, _STORED_COLUMNS_SCHEMA).distinct()
+            claims = (together.dropna(subset=key).groupBy(*TABLE_KEY, key).count() for key in ("column_name", "slot"))
+            return all(claimed.where("count > 1").isEmpty() for claimed in claims)
+
+        return Change(still_fits=still_fits if staged else None)
+
+    def stage_measurement(self, measurement: str, table: DataFrame, kept: DataFrame | None = None) -> Change:
+        """Write a cleaned, timed table to a measurement, with any stored rows that a rewrite has ``kept``."""
         if not measurement:
             raise ValueError("a measurement needs a name")
-        known, written, renamed = self.schema(_TABLES + measurement), {}, []
-        for table in tables:
-            stored = T.StructType(_as_stored(table.schema, [*known, *written.values()]))
-            renamed.append(table if stored.names == table.columns else table.toDF(*stored.names).to(stored))
-            written |= {column.name: column for column in [*_TIME_FIELDS, *stored]}
-        rows = union_all(renamed).drop("time").select("*", _stored_time())
-        change = self.stage(_TABLES + measurement, rows, by_day(arranged), replaces)
-        return change._replace(schema=T.StructType(list(written.values())))
-
-    def stage_compaction(self, table: str) -> Change:
-        """Rewrite the days that several writes have added to, or the rejects, in few large files."""
-        if table == REJECTS:
-            change = self.stage(table, self.read(table), replaces=every_partition)
-        else:
-            writes_per_day = Counter(map(partition_of, self.parts(table)))
-            scattered = one_of({day for day, writes in writes_per_day.items() if writes > 1})
-            change = self.stage(table, gather_days(self.read(table, scattered)), by_day(arranged=True), scattered)
-        return change._replace(tolerates_appends=True)
+        plain, columns = by_position(table)
+        if any(c.name in TIME_COLUMNS and role_of(c) != TIMESTAMP for c in columns.values()):
+            raise ValueError("only the time can be named time or time_ns")
+        types = {c.name: column_type for c in columns.values() if (column_type := declared_type(role_of(c)))}
+        stored = self._layout_for(measurement, types)
+        added = assign_slots(types, stored)
+        rows = _in_slots(plain, columns, stored | added).withColumn("measurement", F.lit(measurement))
+        rows = rows if kept is None else rows.unionByName(kept, allowMissingColumns=True)
+        writes = partial(self._stage_layout, measurement, added), partial(self.stage, self.own(TABLES, measurement), rows)
+        return run_together(self.spark, writes)[0]
+
+    def stage_range(self, measurement: str, times: range | None, table: DataFrame | None = None) -> list[Change]:
+        """Let a table's rows, or none, take the place of a measurement's rows in a range of times, or of all."""
+        own, kept = self.own(TABLES, measurement), None
+        edges = [edge for edge in (times.start, times.stop) if edge % DAY] if times else []
+        if partial_days := edges and self.parts(own, set(map(iso_day, edges)).__contains__):
+            kept = self.read_parts(partial_days).where(~F.col("time_ns").between(times[0], times[-1]))
+        changes = [self.replacing(own, _days_of(times))]
+        if table is not None:
+            changes.append(self.stage_measurement(measurement, table, kept))
+        elif kept is not None:
+            self.stage(own, kept)
+        return changes
+
+    def stage_compaction(self) -> Change:
+        """Rewrite the days that several writes have added to, and the rejects, in few large files."""
+        parts, rejects = self.parts(self.own(TABLES)), self.parts(self.own(REJECTS))
+        writes = Counter(part.split("/", 2)[2] for part in parts)
+        if scattered := [part for part in parts if writes[part.split("/", 2)[2]] > 1]:
+            folders = {"table": folder_names(F.col("measurement")), "day": utc_day("time_ns")}
+            rows = self.read_parts(scattered).withColumns(folders).hint("rebalance", *folders)
+            self.stage(self.own(TABLES), rows, arranged=True)
+        if len(rejects) > 1:
+            self.stage(self.own(REJECTS), self.read_parts(rejects))
+            scattered += rejects
+        return self.superseding(scattered)
+
+    def _rows(
+        self,
+        measurement: str | None,
+        slots: Collection[str | None],
+        origin: str,
+        times: range | None = None,
+        days: DayFilter = every_day,
+    ) -> DataFrame:
+        in_range, placed = _days_of(times), "database string, day date, measurement string"
+        schema = _ddl(placed, "time_ns bigint, time timestamp", origin and f"origin struct<{origin}>", *slots_schema(slots))
+        rows = self.read(self.own(TABLES, measurement), schema, lambda day: days(day) and in_range(day))
+        return rows.where(F.col("time_ns").between(times[0], times[-1])) if times else rows
 
+    def _layout_for(self, measurement: str, names: Collection[str]) -> dict[str, StoredColumn]:
+        """The columns that have a slot, and those of ``names``, however many others there are."""
+        matters = F.isnotnull("slot") | F.col("column_name").isin(*names)
+        return self.layouts((F.col("measurement") == measurement) & matters).get(measurement, {})
 
-@cache
-def _stored_time() -> Column:
-    return with_role(as_timestamp("time_ns"), "time", TIMESTAMP)
+    def _stage_layout(self, measurement: str, added: Mapping[str, StoredColumn]) -> Change:
+        rows = [(self.name, measurement, name, *column) for name, column in added.items()]
+        return self.stage_columns(small_table(self.spark, rows, _STORED_COLUMNS_SCHEMA).coalesce(1)) if rows else Change()
 
 
-def _true_name(column: T.StructField) -> str:
-    return column.metadata.get(_NAME_KEY, column.name)
+def time_range(since: Instant | None, until: Instant | None) -> range | None:
+    """The storable times from ``since`` up to but excluding ``until``; None for all."""
+    if since is None and until is None:
+        return None
+    first = EARLIEST_NS if since is None else max(instant_ns(since), EARLIEST_NS)
+    return range(first, LATEST_NS + 1 if until is None else min(instant_ns(until), LATEST_NS + 1))
 
 
-def _as_table(stored: DataFrame, origin: bool) -> DataFrame:
-    columns = sorted((c for c in stored.schema if origin or role_of(c)), key=_true_name)
-    table = stored.selectExpr(*(quoted(column.name) for column in columns))
-    return table.toDF(*map(_true_name, columns)) if any(_NAME_KEY in c.metadata for c in columns) else table
+def _days_of(times: range | None) -> DayFilter:
+    if times is None:
+        return every_day
+    return lambda day: bool(times) and iso_day(times[0]) <= day <= iso_day(times[-1])
 
 
-def _as_stored(
-    columns: Iterable[T.StructField], existing: Iterable[T.StructField]
-) -> list[T.StructField]:
-    """How Parquet holds each column of a write, given the columns that the table already has.
+def _ddl(*columns: str | None) -> str:
+    return ", ".join(filter(None, columns))
 
-    Spark cannot store names that differ only in case, and expands ``${...}`` in SQL. A column that
-    is stored under another name for these reasons keeps its true name in its metadata.
-    """
-    stored = {(_true_name(c), bool(role_of(c))): c for c in [*_TIME_FIELDS, *existing]}
-    taken = {"day", "write", *(fold_case(column.name) for column in stored.values())}
-    result = []
-    for column in columns:
-        role = role_of(column)
-        if column.name in TIME_COLUMNS and role != TIMESTAMP:
-            raise ValueError(f"only the time can be named {column.name}")
-        key = (column.name, bool(role))
-        if key not in stored:
-            name = claim_name(column.name.replace("$", "_"), taken)
-            metadata = {ROLE_KEY: role} if role else {}
-            if name != column.name:
-                metadata[_NAME_KEY] = column.name
-            stored[key] = T.StructField(name, column.dataType, metadata=metadata)
-        fixed = stored[key]
-        if (role_of(fixed), fixed.dataType) != (role, column.dataType):
-            expected, found = (role_of(c) or c.dataType.simpleString() for c in (fixed, column))
-            raise TypeError(f"column {column.name!r} is stored as {expected}, got {found}")
-        result.append(fixed)
-    return result
-
-
-def collect_types(columns: DataFrame) -> ColumnTypes:
-    """Fetch a schema that is held as a DataFrame."""
-    listed = columns.select("measurement", "column_name", "column_type")
-    types = defaultdict(dict)
-    for measurement, name, column_type in sorted(collect_at_most(listed, MAX_COLUMNS, "columns")):
-        types[measurement][name] = column_type
-    return dict(types)
-
-
-def columns_table(spark: SparkSession, types: ColumnTypes) -> DataFrame:
-    """A schema as a DataFrame. It has one partition, so grouping it needs no shuffle."""
-    rows = ((m, name, kind) for m, columns in types.items() for name, kind in columns.items())
-    return small_table(spark, rows, COLUMNS_SCHEMA).coalesce(1)
+
+def _names_in(ddl: str) -> list[str]:
+    return T.StructType.fromDDL(ddl).names if ddl else []
+
+
+def _in_slots(plain: DataFrame, columns: Mapping[str, T.StructField], layout: Mapping[str, StoredColumn]) -> DataFrame:
+    """A table of ``by_position`` in its stored form. Columns without a role become the rows' ``origin``."""
+    values, origin, overflow = {}, [], []
+    for position, column in columns.items():
+        if column.name == "time_ns":
+            values |= {"time_ns": F.col(position), "time": as_timestamp(position)}
+        elif role_of(column) is None:
+            origin.append(F.col(position).alias(column.name, metadata={}))
+        elif column.name in layout and (slot := layout[column.name].slot):
+            values[slot] = F.col(position)
+        elif column.name in layout:
+            overflow.append((position, column.name, role_of(column)))
+    if origin:
+        values["origin"] = F.struct(*origin)
+    if overflow:
+        plain = plain.selectExpr("*", *point_maps_sql(overflow))
+        values |= {"more_tags": clean_tags(), "more_fields": clean_fields()}
+    return plain.select(*(value.alias(name) for name, value in values.items()))
 
 
 def create_database(spark: SparkSession, path: str, known: DataFrame | None = None) -> Database:
-    """Create a database unless it exists, and fix the ``known`` column types in it."""
+    """Create a database unless it exists, and fix those of the ``known`` column types that are not fixed yet."""
     database = Database.create(spark, path)
     if known is not None:
-        database.commit(database.declare(*entry) for entry in collect_types(known).items())
+        stored = database.stored_columns()
+        listed = gather(known).withColumn("database", F.lit(database.name))
+        types = listed.groupBy(*COLUMN_KEY).agg(F.min("column_type").alias("column_type"))
+        added = with_slots(types.join(stored, list(COLUMN_KEY), "anti"), stored, TABLE_KEY)
+        database.commit([database.stage_columns(added)])
     return database
 
 
@@ -248,22 +316,6 @@ def scan_measurement(
     return Database(spark, database).scan(measurement, since, until)
 
 
-def points_by_database(
-    spark: SparkSession, databases: Mapping[str, str], origin: str = ""
-) -> DataFrame:
-    """``Database.points`` of every entry of ``{name: folder}``, with the name in ``db_name``."""
-    nothing = small_table(spark, [], _point_schema(origin).add("db_name", T.StringType()))
-    named = (
-        Database(spark, folder).points(origin).withColumn("db_name", F.lit(name))
-        for name, folder in databases.items()
-    )
-    return union_all([nothing, *named])
-
-
-def _point_schema(origin: str) -> T.StructType:
-    return T.StructType.fromDDL(", ".join(filter(None, [origin, POINT_SCHEMA])))
-
-
 def query_sql(
     spark: SparkSession,
     database: str,
@@ -271,22 +323,27 @@ def query_sql(
     params: Mapping[str, Parameter] | None = None,
     since: Instant | None = None,
     until: Instant | None = None,
+    exact_time: bool = False,
 ) -> DataFrame:
     """Run SQL over a database's measurements, with named parameters; see ``query_tables``.
 
-    With ``since`` or ``until`` the query sees only that time range, and other days are not touched.
+    With ``exact_time`` the column ``time`` is integer nanoseconds, and otherwise a timestamp of
+    microseconds. With ``since`` or ``until`` the query sees only that time range, and other days
+    are not touched. A condition on the date ``_day`` prunes days from within the SQL.
     """
     opened = Database(spark, database)
+    # Only the measurements that the text could refer to are opened.
+    text, name = (F.lower(F.upper(F.translate(words, '"`', ""))) for words in (F.lit(sql), F.col("measurement")))
+    layouts = opened.layouts(text.contains(name))
+    options = {"times": time_range(since, until), "exact_time": exact_time, "with_day": DAY_COLUMN in re.findall(r"\w+", sql)}
 
     def source(measurement: str) -> TableSource:
-        return lambda session: opened.in_session(session).scan(measurement, since, until)
+        return lambda session: opened.in_session(session).view(measurement, layouts[measurement], **options)
 
-    return query_tables(spark, {name: source(name) for name in opened.measurements()}, sql, params)
+    return query_tables(spark, {measurement: source(measurement) for measurement in layouts}, sql, params, exact_time)
 
 
 def compact_files(spark: SparkSession, database: str) -> None:
     """Merge the small files that many writes, such as a stream's, leave behind. No row changes."""
     opened = Database(spark, database)
-    own = (table for table in opened.tables() if table == REJECTS or table.startswith(_TABLES))
-    scattered = [table for table in own if len(opened.parts(table)) > 1]
-    opened.commit(run_together(spark, [partial(opened.stage_compaction, table) for table in scattered]))
+    opened.commit([opened.stage_compaction()])

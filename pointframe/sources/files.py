@@ -1,19 +1,55 @@
 """Reading whole files as rows."""
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pointframe.plans.execution import estimated_bytes
+from pointframe.filesystem import Folder
+from pointframe.plans.execution import small_table
+from pointframe.plans.expand import expand_rows
+from pointframe.sources.line_scanner import open_file
 
 _TASK_BYTES = 64 << 20
+# What Spark and Hadoop leave beside the data that they write.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\.spark-staging-.*|\..*\.crc|.*\._COPYING_")
+
+
+class FileListing:
+    """Every file under a path, also those that Spark's readers pass over: empty ones and hidden names."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        folder, passed_over = Folder(spark, path), []
+        self.n_bytes = self.largest = 0
+        for file, size in folder.files(skip=_BOOKKEEPING.fullmatch):
+            self.n_bytes, self.largest = self.n_bytes + size, max(self.largest, size)
+            names = file.split("/")[folder.path.count("/") + 1 :] or file.split("/")[-1:]
+            if not size or any(name.startswith(".") or (name.startswith("_") and "=" not in name) for name in names):
+                passed_over.append((file, size))
+        listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        # Spark gives a task only a few dozen files, and starting Python that often costs more than reading them.
+        tasks = max(spark.sparkContext.defaultParallelism, self.n_bytes // _TASK_BYTES)
+        self._ordinary = listed.withColumnRenamed("path", "file").where(F.col("length") > 0).coalesce(tasks)
+        self._passed_over = small_table(spark, passed_over, "file string, length bigint") if passed_over else None
+
+    def contents(self, max_bytes: int | None = None) -> DataFrame:
+        """The ``file`` and ``content`` of all files, or of those up to a size."""
+        fits = F.col("length") <= (self.largest if max_bytes is None else max_bytes)
+        files = self._ordinary.where(fits).select("file", "content")
+        if self._passed_over is None:
+            return files
+        return files.union(expand_rows(self._passed_over.where(fits), _read_whole, "content binary", ["length"]))
 
+    def larger_than(self, n_bytes: int) -> DataFrame:
+        """The ``file`` and ``length`` of the files beyond a size."""
+        files = self._ordinary.select("file", "length")
+        return (files if self._passed_over is None else files.union(self._passed_over)).where(F.col("length") > n_bytes)
 
-def whole_files(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
-    """The ``file``, ``length`` and ``content`` of every file under a path, and their total size.
 
-    Spark leaves out files without bytes, and gives a task only a few dozen files however small
-    they are. Starting Python that often would cost more than reading them, so tasks are merged.
-    """
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    n_bytes = estimated_bytes(listed)
-    tasks = max(spark.sparkContext.defaultParallelism, n_bytes // _TASK_BYTES)
-    return listed.withColumnRenamed("path", "file").coalesce(tasks), n_bytes
+def _read_whole(row: dict) -> Iterator[tuple]:
+    if not row["length"]:
+        yield (b"",), 0
+        return
+    with open_file(row["file"]) as stream:
+        yield (stream.read(),), row["length"]

@@ -1,17 +1,18 @@
 """Text files of lines, plain or gzipped."""
 
 import io
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pointframe.filesystem import Folder
 from pointframe.functions.values import has_text, quoted
 from pointframe.plans.execution import shuffle_partitions, spread
 from pointframe.plans.expand import expand_rows
 from pointframe.plans.scratch import materialize
-from pointframe.sources.files import whole_files
+from pointframe.sources.files import FileListing
 from pointframe.sources.line_scanner import (
     DAMAGE,
     Splitter,
@@ -30,11 +31,19 @@ _BLOCK_SCHEMA = "first_line_number bigint, lines array<binary>, readable boolean
 _RANGE_SCHEMA = "entry bigint, exit bigint, n_lines bigint, gzipped boolean, readable boolean"
 _UNREADABLE_BLOCK = ((0, [None], False), 0)
 
+# Takes rows that each name a ``file``, and adds columns to them.
+FileStep = Callable[[DataFrame], DataFrame]
+
 
 def write_lines(
-    lines: DataFrame, path: str, gzip: bool = False, partition_by: Sequence[str] = ()
+    lines: DataFrame, path: str, gzip: bool = False, partition_by: Sequence[str] = (), append: bool = False
 ) -> None:
-    """Add the non-empty values of ``line`` to a folder of UTF-8 files, unchecked and unchanged."""
+    """Write the non-empty values of ``line`` to a folder of UTF-8 files, unchecked and unchanged.
+
+    A folder that is not empty is refused unless ``append`` is set, so a rerun cannot double the lines.
+    """
+    if not append:
+        Folder(lines.sparkSession, path).require_empty()
     records = lines.where(has_text("line")).select(*partition_by, "line")
     writer = records.write.mode("append").partitionBy(*partition_by)
     writer.text(path, compression="gzip" if gzip else "none", lineSep="\n")
@@ -73,28 +82,33 @@ def split_bodies(bodies: DataFrame, column: str = "payload", multiline: bool = T
     return _one_row_per_line(spread(expand_rows(binary, blocks_of, _BLOCK_SCHEMA, [column])))
 
 
-def read_lines(spark: SparkSession, path: str, multiline: bool = True, range_bytes: int | None = None) -> DataFrame:
+def read_lines(
+    spark: SparkSession,
+    path: str,
+    multiline: bool = True,
+    range_bytes: int | None = None,
+    describe: FileStep | None = None,
+) -> DataFrame:
     """The lines of every ``file`` under a path, as ``split_bodies`` gives them.
 
     Gzip is recognised by content, not by name. A plain file larger than ``range_bytes``, by
     default a core's share of the input, is read by many tasks. A large gzipped one has to be
     unzipped by one, which streams it and deals the lines out to the others.
+    ``describe`` can add columns per file, before it is split, which all its lines then carry.
     """
-    files, all_bytes = whole_files(spark, path)
+    files, describe = FileListing(spark, path), describe or (lambda rows: rows)
     if range_bytes is None:
-        share = all_bytes // spark.sparkContext.defaultParallelism
+        share = files.n_bytes // spark.sparkContext.defaultParallelism
         range_bytes = min(max(share, _MIN_RANGE_BYTES), _MAX_RANGE_BYTES)
-    is_large = F.col("length") > range_bytes
-    lines = split_bodies(files.where(~is_large).select("file", "content"), "content", multiline)
+    lines = split_bodies(describe(files.contents(range_bytes)), "content", multiline)
+    if files.largest <= range_bytes:
+        return lines
 
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))
-    ranges = files.where(is_large).select("file", F.explode(starts).alias("start"))
-    n_ranges = ranges.count() if all_bytes > range_bytes else 0
-    if not n_ranges:
-        return lines
-    split = line_blocks if multiline else plain_blocks
+    ranges = files.larger_than(range_bytes).select("file", F.explode(starts).alias("start"))
+    n_ranges, split = max(ranges.count(), 1), line_blocks if multiline else plain_blocks
     aligned = _align_to_lines(ranges.withColumn("end", F.col("start") + range_bytes), n_ranges, split)
-    return lines.unionByName(_read_ranges(aligned, n_ranges, split))
+    return lines.unionByName(_read_ranges(describe(aligned), n_ranges, split).select(*map(quoted, lines.columns)))
 
 
 def _align_to_lines(ranges: DataFrame, n_ranges: int, split: Splitter) -> DataFrame:
@@ -150,8 +164,7 @@ def _read_ranges(ranges: DataFrame, n_ranges: int, split: Splitter) -> DataFrame
     ).where(F.col("readable") | (F.col("start") == 0))
     parts = (numbered.where(F.col("gzipped") == gzipped).repartition(n_ranges) for gzipped in (False, True))
     plain, unzipped = (expand_rows(part, partial(_read_range, split), _BLOCK_SCHEMA) for part in parts)
-    blocks = plain.unionByName(unzipped.repartition(shuffle_partitions(ranges.sparkSession)))
-    return _one_row_per_line(blocks.select("file", "first_line_number", "lines", "readable"))
+    return _one_row_per_line(plain.unionByName(unzipped.repartition(shuffle_partitions(ranges.sparkSession))))
 
 
 def _read_range(split: Splitter, row: dict) -> Iterator[tuple]:

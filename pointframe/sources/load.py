@@ -1,124 +1,116 @@
-"""Storing a load of points that mixes measurements, with its rejects.
+"""Storing a load of points that mixes measurements and databases, in a fixed number of jobs.
 
-The load is computed once, into a working table that is divided by measurement. One aggregate over
-its keys gives the schema. Then each measurement is checked and written by a job that reads only
-its own part, and tables, schema and rejects are published together.
+The load is computed once, into a working table. Types are fixed and checked per *shape*, a set of
+typed keys, of which there are far fewer than rows. Each row is then joined to its shape's verdict and
+slots, and all tables are written by one job. Tables, new columns and rejects are published together.
 """
 
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointframe.model import POINT_COLUMNS
-from pointframe.operators.schema import atomic_write, error_of, infer_columns, partial_write
-from pointframe.operators.tables import to_table
-from pointframe.plans.execution import collect_at_most, run_together
+from pointframe.filesystem import folder_names
+from pointframe.functions.time import as_timestamp, utc_day
+from pointframe.functions.values import quoted
+from pointframe.model import POINT_COLUMNS, SLOT_OF, TAG
+from pointframe.operators.schema import (
+    CONFLICT,
+    SHAPE_ID,
+    first_conflict,
+    reject_batches,
+    shape_columns,
+    split_by_verdict,
+    with_shape_id,
+)
+from pointframe.plans.execution import gather, run_together
+from pointframe.plans.joins import lookup
 from pointframe.plans.scratch import working_table
-from pointframe.sources.database import MAX_COLUMNS, REJECTS, Database, columns_table
-from pointframe.sources.store import Change, PartitionFilter, WriteId, every_partition, few_tasks_for, gather_days
+from pointframe.sources.database import COLUMN_KEY, REJECTS, TABLE_KEY, TABLES, Database
+from pointframe.sources.slots import slot_type, used_slots, with_slots
+from pointframe.sources.store import Change, WriteId, few_tasks_for
 
-_GROUP = "_group"
-_GROUPS, _MALFORMED_GROUP = 64, -1
-_VALUES_WORTH_A_TASK, _MAX_TASKS = 300_000, 2**31 - 1
-_SMALL_PAGES = {"parquet.page.row.count.limit": 1_000}
-
-
-def group_of(name: Column) -> Column:
-    """The part of a working table that holds a name. Hashing bounds the files that a task writes."""
-    return F.pmod(F.hash(name), F.lit(_GROUPS))
-
-
-@dataclass
-class _Share:
-    """What a load holds for one measurement, and the column types that apply to it."""
-
-    measurement: str
-    types: dict[str, str]
-    n_values: int = 0
-    has_conflicts: bool = False
+_LAYOUT = ("_table", "_positions", "_overflow")
 
 
 @dataclass(frozen=True)
 class Loader:
-    """One write into a database; see ``write_checked`` for the options. Methods return the rejects."""
+    """One write; see ``write_checked`` for the options. Each row names the folder of its ``database``."""
 
-    database: Database
+    target: Database
     order: Sequence[str]
+    accept_partial: bool | Column = True
     write_id: WriteId | None = None
     add_columns: bool = True
 
-    def store_rows(self, points: DataFrame) -> DataFrame:
-        """Judge each row alone. Only measurements that have a conflict are searched for it."""
-        with _divided(points) as load:
-            shares = self._shares_of(load)
-            disputed = [group_of(F.lit(share.measurement)) for share in shares if share.has_conflicts]
-            suspects = load.where(F.col(_GROUP).isin(_MALFORMED_GROUP, *disputed))
-            accepted, rejects = partial_write(suspects, self._columns_of(shares))
-            sources = [(share, accepted if share.has_conflicts else load) for share in shares]
-            return self._publish(sources, rejects.drop(_GROUP))
-
-    def store_batches(self, load: DataFrame, accept_partial: bool | Column) -> DataFrame:
-        """Judge the rows of a working table by batch. That may shuffle, so they are divided afterwards."""
-        shares = self._shares_of(load)
-        accepted, rejects = atomic_write(load, self._columns_of(shares), self.order, accept_partial)
-        with _divided(accepted.select(*self._origin, *POINT_COLUMNS)) as rows:
-            return self._publish([(share, rows) for share in shares], rejects)
-
-    def store_repaired(self, repaired: DataFrame, remaining: DataFrame) -> DataFrame:
-        """Store rejects that now fit the schema, and make the ``remaining`` ones the only rejects."""
-        with _divided(repaired.select(*self._origin, *POINT_COLUMNS)) as rows:
-            sources = [(share, rows) for share in self._shares_of(rows)]
-            return self._publish(sources, remaining, every_partition)
-
-    @property
-    def _origin(self) -> list[str]:
-        return [name for name in self.order if name not in POINT_COLUMNS]
-
-    def _shares_of(self, load: DataFrame) -> list[_Share]:
-        known, shares = self.database.column_types(), {}
-        for column in collect_at_most(infer_columns(load, order=self.order), MAX_COLUMNS, "columns"):
-            name = column.measurement
-            share = shares.setdefault(name, _Share(name, known.get(name, {})))
-            if self.add_columns:
-                share.types.setdefault(column.column_name, column.column_type)
-            share.n_values += column.n_uses
-            share.has_conflicts |= column.has_conflicts or share.types.get(column.column_name) != column.column_type
-        return list(shares.values())
-
-    def _columns_of(self, shares: Sequence[_Share]) -> DataFrame:
-        return columns_table(self.database.spark, {share.measurement: share.types for share in shares})
-
-    def _publish(
-        self,
-        sources: Sequence[tuple[_Share, DataFrame]],
-        rejects: DataFrame,
-        replaced_rejects: PartitionFilter | None = None,
-    ) -> DataFrame:
-        def stage(share: _Share, rows: DataFrame) -> Change:
-            own_part = rows.where(F.col(_GROUP) == group_of(F.lit(share.measurement)))
-            table = to_table(own_part, share.measurement, share.types, self._origin)
-            merged = table.coalesce(min(share.n_values // _VALUES_WORTH_A_TASK + 1, _MAX_TASKS))
-            return self.database.stage_measurement(share.measurement, [merged], arranged=True)
-
-        writes = [partial(self.database.stage, REJECTS, rejects, replaces=replaced_rejects)]
-        writes += [partial(stage, share, rows) for share, rows in sources if share.types]
-        of_rejects, *of_tables = run_together(self.database.spark, writes)
-        self.database.commit([of_rejects._replace(tolerates_appends=True), *of_tables], self.write_id)
-        return self.database.read_change(of_rejects)
-
-
-def _divided(points: DataFrame) -> AbstractContextManager[DataFrame]:
-    """The points in a working table divided by measurement, from which tables need no further shuffle.
-
-    A large load is shuffled by day and gets a folder per part. A small one is not shuffled at all:
-    each task writes a single file, sorted by part, whose page index lets a reader skip the others.
-    """
-    group = F.when(error_of(points).isNull(), group_of(F.col("measurement"))).otherwise(_MALFORMED_GROUP)
-    rows = points.withColumn(_GROUP, group)
-    if few_tasks_for(points):
-        return working_table(rows.sortWithinPartitions(_GROUP), "load", options=_SMALL_PAGES)
-    return working_table(gather_days(rows, _GROUP), "load", partition_by=[_GROUP])
+    def store(self, points: DataFrame, old_rejects: DataFrame | None = None, also: Change = Change()) -> DataFrame:
+        """Store the points, write ``old_rejects`` again beside theirs, commit ``also``, and return the rejects."""
+        with (
+            working_table(with_shape_id(points, TABLE_KEY), "load") as load,
+            working_table(shape_columns(load, self.order, TABLE_KEY), "shapes") as shapes,
+            working_table(self._layouts(gather(shapes)), "layouts") as layouts,
+        ):
+            accepted, rejects = split_by_verdict(lookup(load, layouts.drop("_columns"), SHAPE_ID).drop(SHAPE_ID))
+            rejects = rejects.drop(*_LAYOUT)
+            if self.accept_partial is not True:
+                accepted, rejects = reject_batches(accepted, rejects, self.order, self.accept_partial)
+            if old_rejects is not None:
+                rejects = rejects.unionByName(old_rejects, allowMissingColumns=True)
+            columns = gather(layouts).select(F.inline("_columns"))
+            writes = [
+                partial(self._stage_rows, accepted, columns, few_tasks_for(load)),
+                partial(self.target.stage, REJECTS, rejects.hint("rebalance", "database"), arranged=True),
+                partial(self.target.stage_columns, columns.where("is_new").drop("is_new").distinct()),
+            ]
+            changes = run_together(self.target.spark, writes)
+        refused = self.target.read_parts(self.target.staged_parts(REJECTS), rejects.drop("database").schema)
+        self.target.commit([*changes, also], self.write_id)
+        return refused
+
+    def _layouts(self, shapes: DataFrame) -> DataFrame:
+        """Per shape: its conflict, the position of each slot's value in a row, and the columns that it uses."""
+        stored = self.target.stored_columns()
+        columns = stored.withColumn("is_new", F.lit(False))
+        if self.add_columns:
+            first_type = F.min(F.struct("first_use", "found_type"))["found_type"].alias("column_type")
+            unknown = shapes.groupBy(*COLUMN_KEY).agg(first_type).join(stored, list(COLUMN_KEY), "anti")
+            columns = columns.unionByName(with_slots(unknown, stored, TABLE_KEY).withColumn("is_new", F.lit(True)))
+        has_slot = F.isnotnull("slot")
+        return (
+            shapes.join(columns, list(COLUMN_KEY), "left")
+            .groupBy(SHAPE_ID)
+            .agg(
+                first_conflict().alias(CONFLICT),
+                folder_names(F.min("measurement")).alias("_table"),
+                F.map_from_entries(F.collect_list(F.when(has_slot, F.struct("slot", "position")))).alias("_positions"),
+                F.collect_list(F.when(~has_slot, F.col("column_name"))).alias("_overflow"),
+                F.collect_list(F.when(F.isnotnull("is_new"), F.struct(*columns.columns))).alias("_columns"),
+            )
+        )
+
+    def _stage_rows(self, accepted: DataFrame, columns: DataFrame, few_tasks: int | None) -> Change:
+        """Shuffle once, by table and day. Adaptive execution splits a crowded day, or in a small load a salt does."""
+        origin = ", ".join(quoted(name) for name in self.order if name not in POINT_COLUMNS)
+        values = [*TABLE_KEY, "_table AS table", "time_ns", *_slot_values(used_slots(columns))]
+        rows = accepted.selectExpr(*values, *[f"struct({origin}) AS origin"] * bool(origin))
+        rows = rows.withColumns({"time": as_timestamp("time_ns"), "day": utc_day("time_ns")})
+        if few_tasks:
+            cores = self.target.spark.sparkContext.defaultParallelism
+            rows = rows.repartition(cores, *TABLES.partition_by, F.pmod(F.hash("time_ns"), F.lit(few_tasks)))
+        else:
+            rows = rows.hint("rebalance", *TABLES.partition_by)
+        return self.target.stage(TABLES, rows, arranged=True)
+
+
+def _slot_values(slots: Sequence[str | None]) -> Iterator[str]:
+    for slot in slots:
+        position = f"try_element_at(_positions, '{slot}')"
+        if slot is None:
+            for part in ("tags", "fields"):
+                yield f"map_filter({part}, (_key, _value) -> array_contains(_overflow, _key)) AS more_{part}"
+        elif slot_type(slot) == TAG:
+            yield f"get(map_values(tags), {position}) AS {slot}"
+        else:
+            yield f"get(map_values(fields), {position} - size(tags)).{SLOT_OF[slot_type(slot)]} AS {slot}"

@@ -1,4 +1,4 @@
-"""Looking after stored tables: downsampling, rollup tiers, backups and merging by series and time."""
+"""Looking after stored tables: downsampling, rollup tiers, retention, backups and merging by series and time."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -8,20 +8,22 @@ from pyspark.sql import functions as F
 
 from pointframe.functions.points import sorted_entries
 from pointframe.functions.time import Duration, Instant, duration_ns, instant_column, instant_ns
-from pointframe.operators.encode import encode_table
+from pointframe.model import NUMBER_KINDS, declared_type, role_of
+from pointframe.operators.encode import encode_lines, encode_table
 from pointframe.operators.points import writable_points
-from pointframe.operators.rollup import bucket_aggregate, merge_summaries, summary_mean
+from pointframe.operators.results import coerce_by_role
+from pointframe.operators.rollup import bucket_aggregate, merge_summaries, summarize, summary_mean
 from pointframe.operators.series import newest_rows
-from pointframe.operators.tables import as_table, clean_table
+from pointframe.operators.tables import as_table, clean_table, tag_names
 from pointframe.operators.times import time_state
 from pointframe.plans.execution import run_together, union_all
 from pointframe.plans.scratch import working_table
-from pointframe.sources.database import Database, scan_measurement
+from pointframe.sources.database import TABLES, Database, query_sql, scan_measurement, time_range
 from pointframe.sources.line_files import write_lines
-from pointframe.sources.store import Change, Store, by_day, every_partition
-from pointframe.sources.writer import replace_table
+from pointframe.sources.store import Change, Store, Table, WriteId, touched_days
+from pointframe.sources.writer import ingest_files, replace_table
 
-MERGED_POINTS = "merged_points"
+MERGED_POINTS = Table("merged_points", ["day"])
 
 
 def downsample(
@@ -64,6 +66,28 @@ def downsample_table(
     replace_table(as_table(buckets, by, list(aggs), "time_ns"), database, target, since)
 
 
+def downsample_with_sql(
+    spark: SparkSession,
+    database: str,
+    sql: str,
+    target: str,
+    every: Duration,
+    lookback: Duration,
+    now: Instant | None = None,
+    time: str = "window_start",
+) -> None:
+    """Like ``downsample``, with any query whose column ``time`` holds the starts of buckets of width ``every``.
+
+    The query sees only the recomputed range, and no older day is opened. Tags that it groups by
+    stay tags, and its other columns become fields.
+    """
+    since = _lower_bound(every, lookback, now)
+    buckets = coerce_by_role(query_sql(spark, database, sql, since=since))
+    tags = tag_names(buckets)
+    fields = [name for name in buckets.columns if name not in (*tags, time)]
+    replace_table(as_table(buckets.where(F.isnotnull(time)), tags, fields, time), database, target, since)
+
+
 def _lower_bound(every: Duration, lookback: Duration, now: Instant | None) -> int:
     oldest = instant_ns(now) - duration_ns(lookback)
     return oldest - oldest % duration_ns(every)
@@ -95,11 +119,47 @@ def write_tiers(
     opened = Database(summaries.sparkSession, database)
     with working_table(merge_summaries(summaries, finest, fields, by), "buckets") as buckets:
 
-        def stage(measurement: str) -> Change:
+        def stage(measurement: str) -> list[Change]:
             tier = summary_table(merge_summaries(buckets, tiers[measurement], fields, by), fields, by)
-            return opened.stage_measurement(measurement, [tier], every_partition)
+            return opened.stage_range(measurement, None, tier)
+
+        staged = run_together(opened.spark, [partial(stage, name) for name in tiers])
+        opened.commit(change for changes in staged for change in changes)
 
-        opened.commit(run_together(opened.spark, [partial(stage, name) for name in tiers]))
+
+def stage_summaries(
+    opened: Database, target: str, buckets: DataFrame, every: Duration, fields: Sequence[str], by: Sequence[str]
+) -> list[Change]:
+    """Merge rows of ``summarize`` into the days of a stored rollup that they fall into."""
+    days = touched_days(buckets)
+    if columns := opened.layouts(F.col("measurement") == target).get(target):
+        stored = opened.view(target, columns, days=days)
+        buckets = merge_summaries(stored.unionByName(buckets, allowMissingColumns=True), every, fields, by)
+    replaced = opened.replacing(opened.own(TABLES, target), days)
+    return [replaced, opened.stage_measurement(target, summary_table(buckets, fields, by))]
+
+
+def expire_rows(
+    spark: SparkSession,
+    database: str,
+    measurement: str,
+    retention: Duration,
+    now: Instant | None = None,
+    summary: str | None = None,
+    every: Duration = "1 hour",
+) -> None:
+    """Fold the rows older than ``retention`` into a summary per series, and take them out of their table.
+
+    The summary, by default ``<measurement>_summary``, holds ``summarize`` of the numeric fields.
+    Both tables change in one commit, so every row counts exactly once, even if it comes late or
+    the run is repeated or interrupted. The files of expired days then appear in ``unused_paths``.
+    """
+    opened, bound = Database(spark, database), instant_ns(now) - duration_ns(retention)
+    expired = opened.scan(measurement, until=bound)
+    fields = [column.name for column in expired.schema if declared_type(role_of(column)) in NUMBER_KINDS]
+    with working_table(summarize(expired, every, fields, tag_names(expired)), "buckets") as buckets:
+        folded = stage_summaries(opened, summary or f"{measurement}_summary", buckets, every, fields, tag_names(expired))
+        opened.commit([*folded, *opened.stage_range(measurement, time_range(None, bound))])
 
 
 def export_database(
@@ -111,11 +171,29 @@ def export_database(
     precision: str = "ns",
     gzip: bool = False,
 ) -> None:
-    """Write stored measurements, by default all, to a folder of line files, as a backup or to move them."""
+    """Write stored measurements, by default all, to an unused folder of line files, as a backup or to move them."""
     opened = Database(spark, database)
-    names = opened.measurements() if measurements is None else measurements
-    if exports := [encode_table(opened.scan(name, since), name, precision) for name in names]:
-        write_lines(union_all(exports), path, gzip)
+    if measurements:
+        lines = union_all([encode_table(opened.scan(name, since), name, precision) for name in measurements])
+    else:
+        lines = encode_lines(opened.points(since=since), precision)
+    write_lines(lines, path, gzip)
+
+
+def restore_database(spark: SparkSession, backup: str, database: str, precision: str = "ns") -> DataFrame:
+    """Load the folder of an ``export_database`` into a database, once only, and return the lines that it refused."""
+    path = Database.create(spark, database).path
+    return ingest_files(spark, backup, path, precision, write_id=WriteId(f"restore {backup}"))
+
+
+def compare_databases(spark: SparkSession, first: str, second: str) -> DataFrame:
+    """Each canonical ``line`` that the two hold a different number of times: ``in_first`` and ``in_second``."""
+    sides = [
+        encode_lines(Database(spark, path).points()).select("line", F.lit(is_first).alias("is_first"))
+        for path, is_first in ((first, True), (second, False))
+    ]
+    counts = F.count_if("is_first").alias("in_first"), F.count_if(~F.col("is_first")).alias("in_second")
+    return union_all(sides).groupBy("line").agg(*counts).where("in_first != in_second")
 
 
 def upsert_points(
@@ -138,6 +216,9 @@ def upsert_points(
     key = ["measurement", "series", "time_ns", "field_key"]
     rows = values.select(*key, version, "value.*")
     store = Store.create(points.sparkSession, path)
-    change = store.stage_merge(MERGED_POINTS, rows, by_day(), lambda r: newest_rows(r, key, [version]))
-    store.commit([change])
-    return store.read(MERGED_POINTS)
+    with working_table(newest_rows(rows, key, [version]), "changes") as changes:
+        days = touched_days(changes)
+        stored = store.read(MERGED_POINTS, changes.schema, days)
+        store.stage(MERGED_POINTS, newest_rows(stored.unionByName(changes), key, [version]))
+        store.commit([store.replacing(MERGED_POINTS, days)])
+    return store.read(MERGED_POINTS, changes.schema)

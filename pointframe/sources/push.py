@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from pointframe.functions.replies import RETRY_DATE_TIME, RETRY_MARGIN_MS, RETRY_SECONDS, THROTTLED
 from pointframe.functions.time import MILLISECOND, instant_ns
+from pointframe.operators.replies import partly_refused
 from pointframe.plans.expand import expand_rows
 from pointframe.plans.scratch import save
+from pointframe.sources.line_files import split_bodies
 
 GZIP_THRESHOLD = 1_000
 # Logged in place of an HTTP status when the sender raised an error instead of replying.
@@ -106,6 +108,25 @@ def final_replies(log: DataFrame) -> DataFrame:
     return log.where(F.isnull("wait_ms"))
 
 
+def dead_letters(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each whole ``line`` that a push of ``pack_lines`` bodies did not deliver, from its log alone.
+
+    ``cause`` is ``line_refused`` or ``batch_failed``, and ``error_message`` the server's reason for
+    that line or for the request. The ``keep`` columns of the log come along.
+    """
+    failures = partly_refused(final_replies(log))
+    refused = failures.select("batch_id", F.inline("refused")).groupBy("batch_id", "line_number")
+    messages = refused.agg(F.min_by("error_message", "item_no").alias("error_message"))
+    whole = F.when(F.isnull("refused"), F.col("reason")).alias("reason")
+    lines = split_bodies(failures.select("batch_id", *keep, "status", whole, "undelivered"), "undelivered")
+    cause = F.when(F.isnotnull("reason"), "batch_failed").otherwise("line_refused").alias("cause")
+    return (
+        lines.join(messages, ["batch_id", "line_number"], "left")
+        .select(*keep, "line", cause, "status", F.coalesce("error_message", "reason").alias("error_message"))
+        .where(F.isnotnull("error_message"))
+    )
+
+
 def _try_send(send: Sender, request: Request) -> Reply:
     try:
         return send(request)

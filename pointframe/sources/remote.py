@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointframe.functions.time import Duration, Instant, duration_ns, instant_ns
+from pointframe.model import SLOT_TYPES
 from pointframe.operators.results import Naming
 from pointframe.operators.sql import Parameter, check_query
 from pointframe.sources.columnar import SavedResults, load_chunks, save_tables
@@ -65,3 +66,26 @@ def extract_remote(
         return fetch(RemoteQuery(database, text, language, shared | row, extras))
 
     return save_tables(load_chunks(slices, load, context, naming), path)
+
+
+def run_requests(
+    requests: DataFrame, fetch: Fetcher, path: str, languages: Sequence[str], naming: Naming = Naming()
+) -> SavedResults:
+    """Run a table of different queries, and save their results at ``path``; see ``save_tables``.
+
+    A request has ``db_name``, ``language``, ``query_text`` and ``params``, which are typed like
+    a point's fields, and may name its result's ``measurement_column``. Its other columns identify
+    it. One without a database, a text or one of the ``languages`` is not sent, but listed as
+    unreadable like those that fail.
+    """
+
+    def load(row: dict) -> pa.Table:
+        values = ((name, [field[slot] for slot in SLOT_TYPES]) for name, field in row["params"] or ())
+        params = {name: next((value for value in slots if value is not None), None) for name, slots in values}
+        check_query(row["query_text"], params)
+        if not row["db_name"] or row["language"] not in languages:
+            raise ValueError(f"a request needs a database and one of the languages {', '.join(languages)}")
+        return fetch(RemoteQuery(row["db_name"], row["query_text"], row["language"], params, {}))
+
+    consumed = ["db_name", "language", "query_text", "params", "measurement_column"]
+    return save_tables(load_chunks(requests, load, consumed, naming), path)

@@ -1,40 +1,37 @@
-"""A folder of Parquet tables that change together or not at all.
+"""A folder of partitioned Parquet tables, with one small marker file per write.
 
-Spark's Parquet writer cannot publish several tables at once, and its overwrite deletes before it
-renames. So every write goes to a new subfolder, and a small numbered catalog file then lists the
-subfolders that count::
+Spark's writer cannot publish several tables at once, and its overwrite deletes before it renames.
+So every write is a partition of its own, which counts once its marker exists::
 
-    _catalog/0000000002.json
-    tables/sensor/write=5f0c.../day=2025-03-01/part-00000.parquet
+    samples/write=5f0c.../day=2025-03-01/part-00000.parquet
+    _writes/5f0c....
 
-Readers see a write whole or not at all, and an interrupted write can simply be run again.
-Nothing is ever deleted; ``unused_paths`` lists what an operator may clear away.
+An interrupted write is never seen and can be run again. The marker of a rewrite lists the folders
+that it supersedes. Nothing is ever deleted; ``unused_paths`` lists what an operator may clear away.
 """
 
 import copy
-import json
+import hashlib
+import threading
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
-from functools import cache
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from pointframe.filesystem import Folder, folder_name
+from pointframe.filesystem import Folder
 from pointframe.functions.time import utc_day
-from pointframe.model import claim_name, fold_case
-from pointframe.plans.execution import collect_at_most, small_table, tasks_for_small_input
-from pointframe.plans.scratch import working_table
+from pointframe.plans.execution import small_table, tasks_for_small_input
 
-# More than the number of days that 64 bits of nanoseconds can name.
-_MAX_PARTITIONS = 250_000
 _FEW_TASKS, _WRITE_TASK_BYTES = 16, 8 << 20
-_CATALOGS = "_catalog/*.json"
+_REWRITE = ".rewrite"
+_COMMIT_LOCK = threading.Lock()
+# Markers never change, so a stream need not read them again in every batch.
+_SUPERSEDED_BY: dict[str, list[str]] = {}
 
-# Chooses partitions by their value, such as "2025-03-01".
-PartitionFilter = Callable[[str], bool]
+# Chooses days, such as "2025-03-01".
+DayFilter = Callable[[str], bool]
 
 
 class WriteConflictError(RuntimeError):
@@ -42,64 +39,44 @@ class WriteConflictError(RuntimeError):
 
 
 class WriteId(NamedTuple):
-    """Names a write so that it is applied once. Each writer's numbers must rise."""
+    """Names a write so that it is applied once."""
 
     writer: str
     number: int = 0
 
+    def token(self) -> str:
+        """The name in a form that fits into a file name."""
+        return hashlib.sha256(f"{self.writer} {self.number}".encode()).hexdigest()[:32]
 
-class Partitioning(NamedTuple):
-    """The column that divides a table's files, and whether the caller has arranged the rows for it."""
 
-    name: str
-    value: Column
-    arranged: bool = False
-
-
-class Change(NamedTuple):
-    """Files that are written but not yet published, and the partitions that they replace.
-
-    A replacement fails if another write has added to those partitions meanwhile, unless it
-    ``tolerates_appends``. Then the added rows stay beside it.
-    """
+class Table(NamedTuple):
+    """A table, or the part of it in which the first partition columns have the values ``within``."""
 
-    table: str
-    schema: T.StructType
-    parts: Sequence[str] = ()
-    replaces: PartitionFilter | None = None
-    tolerates_appends: bool = False
-
-
-@cache
-def by_day(arranged: bool = False) -> Partitioning:
-    """One partition per UTC day of ``time_ns``."""
-    return Partitioning("day", utc_day("time_ns"), arranged)
+    name: str
+    partition_by: Sequence[str] = ()
+    within: Sequence[str] = ()
 
+    def folder(self, write: str, rest: Sequence[str] = ()) -> str:
+        """Where a write keeps these rows; ``rest`` are values for further partition columns."""
+        levels = zip(self.partition_by, [*self.within, *rest])
+        return "/".join([self.name, f"write={write}", *(f"{column}={value}" for column, value in levels)])
 
-def gather_days(rows: DataFrame, *within: str) -> DataFrame:
-    """Shuffle each day's rows into few tasks. Adaptive execution merges thin days and splits crowded ones."""
-    day = claim_name("day", set(map(fold_case, rows.columns)))
-    return rows.withColumn(day, by_day().value).hint("rebalance", *within, day).drop(day)
 
+class Change(NamedTuple):
+    """What staged files supersede, and a check that other writes have not made them invalid."""
 
-def by_hash(key: str, shards: int) -> Partitioning:
-    """A fixed number of partitions, for a table that is updated by key."""
-    return Partitioning("shard", F.pmod(F.xxhash64(key), F.lit(shards)))
+    supersedes: Collection[str] = ()
+    still_fits: Callable[[], bool] | None = None
 
 
-def every_partition(_: str) -> bool:
-    """The ``PartitionFilter`` that chooses a whole table."""
+def every_day(_: str) -> bool:
+    """The ``DayFilter`` that chooses a whole table."""
     return True
 
 
-def one_of(values: Collection[str]) -> PartitionFilter:
-    """The ``PartitionFilter`` that chooses the given values."""
-    return lambda value: value in values
-
-
-def partition_of(part: str) -> str:
-    """The partition value in the name of a table's subfolder."""
-    return part.rpartition("=")[2]
+def touched_days(rows: DataFrame) -> DayFilter:
+    """Chooses the days that some of the rows fall into. 64 bits of nanoseconds span 213,504 days."""
+    return {day for (day,) in rows.select(utc_day("time_ns").cast("string")).distinct().collect()}.__contains__
 
 
 class Store:
@@ -108,18 +85,17 @@ class Store:
     def __init__(self, spark: SparkSession, path: str, create: bool = False):
         if not path:
             raise ValueError("a database folder is required")
-        self.spark = spark
-        self._folder = Folder(spark, path)
-        self.path = self._folder.path
-        self._load_catalog()
-        if not self._version:
+        self.spark, self._folder, self._markers = spark, Folder(spark, path), Folder(spark, f"{path}/_writes")
+        self.path, self._write = self._folder.path, uuid.uuid4().hex
+        self._list_markers()
+        if not self._published:
             if not create:
                 raise FileNotFoundError(f"there is no database at {path}")
             self.commit([])
 
     @classmethod
     def create(cls, spark: SparkSession, path: str) -> Self:
-        """Open the folder, starting an empty catalog if it has none."""
+        """Open the folder, which need not exist yet."""
         return cls(spark, path, create=True)
 
     def in_session(self, spark: SparkSession) -> Self:
@@ -128,125 +104,84 @@ class Store:
         other.spark = spark
         return other
 
-    def tables(self) -> list[str]:
-        """The names of all tables."""
-        return sorted(self._catalog["tables"])
-
-    def schema(self, table: str) -> T.StructType:
-        """The columns of all writes to a table so far; none if there is no such table."""
-        entry = self._catalog["tables"].get(table)
-        return T.StructType.fromJson(entry["schema"]) if entry else T.StructType()
-
-    def parts(self, table: str, partitions: PartitionFilter = every_partition) -> list[str]:
-        """The subfolders that hold the chosen partitions of a table."""
-        parts = self._catalog["tables"].get(table, {}).get("parts", [])
-        return [part for part in parts if partitions(partition_of(part))]
-
-    def read(self, table: str, partitions: PartitionFilter = every_partition) -> DataFrame:
-        """The rows of the chosen partitions. The others are not even listed."""
-        if table not in self._catalog["tables"]:
-            raise LookupError(f"{self.path} has no table {table!r}")
-        return self.read_change(Change(table, self.schema(table), self.parts(table, partitions)))
-
-    def read_change(self, change: Change) -> DataFrame:
-        """The rows that one change adds."""
-        if not change.parts:
-            return small_table(self.spark, [], change.schema)
-        paths = (f"{self.path}/{part}" for part in change.parts)
-        return self.spark.read.schema(change.schema).parquet(*paths)
-
     def has_applied(self, write_id: WriteId | None) -> bool:
         """Whether a write has been published already."""
-        last = write_id and self._catalog["applied"].get(write_id.writer)
-        return last is not None and write_id.number <= last
-
-    def stage(
-        self,
-        table: str,
-        rows: DataFrame,
-        partitioning: Partitioning | None = None,
-        replaces: PartitionFilter | None = None,
-    ) -> Change:
-        """Write rows to a new subfolder of a table, unseen until the change is committed."""
-        folder = f"{_folder_of(table)}/write={uuid.uuid4().hex}"
-        if partitioning is None:
-            rows.hint("rebalance").write.parquet(f"{self.path}/{folder}")
-            return Change(table, rows.schema, [folder], replaces)
-        key = partitioning.name
-        order = [key, "time_ns"] if "time_ns" in rows.columns else [key]
-        keyed = rows.withColumn(key, partitioning.value)
-        arranged = keyed if partitioning.arranged else _arrange(keyed, key)
-        arranged.sortWithinPartitions(*order).write.partitionBy(key).parquet(f"{self.path}/{folder}")
-        return Change(table, rows.schema, self._folder.names(f"{folder}/{key}=*"), replaces)
-
-    def stage_merge(
-        self,
-        table: str,
-        rows: DataFrame,
-        partitioning: Partitioning,
-        combine: Callable[[DataFrame], DataFrame],
-    ) -> Change:
-        """Rewrite the partitions that the rows fall into as ``combine(stored and new rows)``.
-
-        ``combine`` keeps its input's columns and reduces the rows of each key to one.
-        """
-        if not self.parts(table):
-            return self.stage(table, combine(rows), partitioning, every_partition)
-        with working_table(combine(rows), "changes") as changes:
-            touched = touched_partitions(changes, partitioning)
-            merged = combine(self.read(table, touched).unionByName(changes))
-            return self.stage(table, merged, partitioning, touched)
+        return write_id is not None and write_id.token() in self._published
+
+    def parts(self, table: Table, days: DayFilter = every_day) -> list[str]:
+        """The innermost folders that hold the chosen days of a table."""
+        found = self._folder.names(table.folder("*", ["*"] * len(table.partition_by)))
+        return [part for part in found if self._counts(part) and days(part.rpartition("=")[2])]
+
+    def read(self, table: Table, schema: T.StructType | str | None = None, days: DayFilter = every_day) -> DataFrame:
+        """The rows of the chosen days; the files of others are not even listed. See ``read_parts``."""
+        return self.read_parts(self.parts(table, days), schema)
+
+    def read_parts(self, parts: Sequence[str], schema: T.StructType | str | None = None) -> DataFrame:
+        """The rows of some folders. ``schema`` may name partition columns; without it, the files' schemas are merged."""
+        paths = [f"{self._folder.path}/{part}" for part in parts]
+        if schema is None:
+            return self.spark.read.option("mergeSchema", True).parquet(*paths)
+        schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        if not parts:
+            return small_table(self.spark, [], schema)
+        base = f"{self._folder.path}/{parts[0].partition('/')[0]}"
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).to(schema.toNullable())
+
+    def stage(self, table: Table, rows: DataFrame, arranged: bool = False) -> Change:
+        """Write rows, unseen until the next commit. The partition column ``day`` comes from ``time_ns``."""
+        keys = order = list(table.partition_by[len(table.within) :])
+        if "day" in keys:
+            rows, order = rows.withColumn("day", utc_day("time_ns")), [*keys, "time_ns"]
+        rows = rows if arranged else _arrange(rows, keys)
+        in_order = rows.sortWithinPartitions(*order) if order else rows
+        in_order.write.partitionBy(*keys).parquet(f"{self._folder.path}/{table.folder(self._write)}", "append")
+        return Change()
+
+    def staged_parts(self, table: Table) -> list[str]:
+        """The innermost folders that the next commit will add to a table."""
+        return self._folder.names(table.folder(self._write, ["*"] * len(table.partition_by)))
+
+    def replacing(self, table: Table, days: DayFilter = every_day) -> Change:
+        """Supersede days of a table. The commit fails if another write has changed them meanwhile."""
+        parts = self.parts(table, days)
+        return Change(parts, lambda: self.parts(table, days) == parts)
+
+    def superseding(self, parts: Sequence[str]) -> Change:
+        """Supersede just these folders. Rows that are appended meanwhile stay beside the new ones."""
+        return Change(parts, lambda: all(map(self._counts, parts)))
 
     def commit(self, changes: Iterable[Change], write_id: WriteId | None = None) -> None:
-        """Publish changes together. If another writer got in first, they go on top of its work."""
+        """Publish everything that has been staged, by writing one marker."""
         changes = list(changes)
-        replaced = [self._replaced_by(change) for change in changes]
-        while not self.has_applied(write_id):
-            tables = dict(self._catalog["tables"])
-            for change, old_parts in zip(changes, replaced, strict=True):
-                tables[change.table] = self._changed_entry(change, old_parts)
-            applied = self._catalog["applied"] | dict([write_id] if write_id else [])
-            catalog = {"tables": tables, "applied": applied}
-            version = self._version + 1
-            if self._folder.publish_text(_catalog_name(version), json.dumps(catalog)):
-                self._version, self._catalog = version, catalog
-                return
-            self._load_catalog()
-            if self._version < version:
-                raise OSError(f"could not publish {_catalog_name(version)} in {self.path}")
+        checks = [change.still_fits for change in changes if change.still_fits]
+        superseded = [part for change in changes for part in change.supersedes]
+        names = [self._write, write_id.token()] if write_id else [self._write]
+        with _COMMIT_LOCK:
+            if checks:
+                self._list_markers()
+            if not all(still_fits() for still_fits in checks):
+                raise WriteConflictError(f"{self.path} changed while this write was under way")
+            self._markers.publish_text(".".join(names) + _REWRITE * bool(superseded), "\n".join(superseded))
+        self._published, self._superseded = self._published | {*names}, self._superseded | {*superseded}
+        self._write = uuid.uuid4().hex
 
     def unused_paths(self) -> list[str]:
-        """Older catalogs, and data folders that are replaced, abandoned or still being written."""
-        used = {part for table in self.tables() for part in self.parts(table)}
-        partly_used = {part.rpartition("/")[0] for part in used}
-        found = {name for name in self._folder.names(_CATALOGS) if name < _catalog_name(self._version)}
-        for table in self.tables():
-            for write in self._folder.names(f"{_folder_of(table)}/write=*"):
-                found.update(self._folder.names(f"{write}/*=*") if write in partly_used else [write])
-        return sorted(f"{self.path}/{name}" for name in found - used)
-
-    def _replaced_by(self, change: Change) -> set[str]:
-        return set(self.parts(change.table, change.replaces)) if change.replaces else set()
-
-    def _changed_entry(self, change: Change, replaced: set[str]) -> dict:
-        current = self._replaced_by(change)
-        if not (replaced <= current if change.tolerates_appends else replaced == current):
-            raise WriteConflictError(f"{change.table} changed while it was being rewritten")
-        columns = {fold_case(column.name): column for column in self.schema(change.table)}
-        for column in change.schema.toNullable():
-            if columns.setdefault(fold_case(column.name), column) != column:
-                raise WriteConflictError(f"{change.table} holds {column.name} with another type")
-        kept = [part for part in self.parts(change.table) if part not in replaced]
-        schema = T.StructType(list(columns.values()))
-        return {"schema": schema.jsonValue(), "parts": [*kept, *change.parts]}
-
-    def _load_catalog(self) -> None:
-        latest = self._folder.last_name(_CATALOGS)
-        if latest is None:
-            self._version, self._catalog = 0, {"tables": {}, "applied": {}}
-        else:
-            self._version = int(latest.removeprefix("_catalog/").removesuffix(".json"))
-            self._catalog = json.loads(self._folder.read_text(latest))
+        """The data folders that are superseded, abandoned or still being written."""
+        unused = [write for write in self._folder.names("*/write=*") if not self._counts(write)]
+        for depth in {part.count("/") - 1 for part in self._superseded} - {0}:
+            unused += self._superseded.intersection(self._folder.names("*/write=*" + "/*=*" * depth))
+        return sorted(f"{self._folder.path}/{name}" for name in unused)
+
+    def _counts(self, part: str) -> bool:
+        return part.split("/")[1].removeprefix("write=") in self._published and part not in self._superseded
+
+    def _list_markers(self) -> None:
+        markers = self._markers.names("[0-9a-f]*")
+        rewrites = [marker for marker in markers if marker.endswith(_REWRITE)]
+        _SUPERSEDED_BY.update({m: self._markers.read_text(m).split("\n") for m in rewrites if m not in _SUPERSEDED_BY})
+        self._published = {name for marker in markers for name in marker.removesuffix(_REWRITE).split(".")}
+        self._superseded = {part for marker in rewrites for part in _SUPERSEDED_BY[marker]}
 
 
 def few_tasks_for(rows: DataFrame) -> int | None:
@@ -255,27 +190,11 @@ def few_tasks_for(rows: DataFrame) -> int | None:
     return tasks if tasks and tasks <= _FEW_TASKS else None
 
 
-def _arrange(rows: DataFrame, key: str) -> DataFrame:
+def _arrange(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spread rows so that no task gets a crowded partition to itself, and no partition many tiny files.
 
     Adaptive execution does that for a rebalanced write, but splits only what is large in bytes.
     A write for just a few tasks is therefore dealt out evenly.
     """
-    tasks = few_tasks_for(rows)
-    return rows.hint("rebalance", key) if tasks in (None, 1) else rows.repartition(tasks)
-
-
-def _folder_of(table: str) -> str:
-    """A table is named ``name`` or ``group/name``. After a group, the name may be any text."""
-    group, _, name = table.partition("/")
-    return f"{group}/{folder_name(name)}" if name else group
-
-
-def _catalog_name(version: int) -> str:
-    return _CATALOGS.replace("*", f"{version:010d}")
-
-
-def touched_partitions(rows: DataFrame, partitioning: Partitioning) -> PartitionFilter:
-    """Chooses the partitions that some of the rows fall into."""
-    values = rows.select(partitioning.value.cast("string")).distinct()
-    return one_of({value for (value,) in collect_at_most(values, _MAX_PARTITIONS, "partitions")})
+    tasks = few_tasks_for(rows) if keys else None
+    return rows.hint("rebalance", *keys) if tasks in (None, 1) else rows.repartition(tasks)

@@ -27,7 +27,8 @@ class HttpSender:
 
     def __call__(self, request: Request) -> Reply:
         values = {name: request.context[column] for name, column in self.url_params.items()}
-        query = urlencode({name: value for name, value in values.items() if value is not None})
+        texts = {name: json.dumps(value) if isinstance(value, bool) else value for name, value in values.items()}
+        query = urlencode({name: text for name, text in texts.items() if text is not None})
         separator = "&" if "?" in self.url else "?"
         post = urllib.request.Request(self.url + (query and separator + query), request.body)
         post.add_header("Content-Type", "text/plain; charset=utf-8")

@@ -1,30 +1,32 @@
 """Writing tables, points and lines into a database."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointframe.filesystem import folder_name
-from pointframe.functions.time import DAY, Instant, instant_column, instant_ns, iso_day
+from pointframe.filesystem import folder_names
+from pointframe.functions.time import Instant, instant_column, instant_ns
 from pointframe.functions.values import has_text
 from pointframe.model import LINE_ORDER, TIMESTAMP, role_of
 from pointframe.operators.parse import parse_lines
 from pointframe.operators.points import Tags, edit_tags
-from pointframe.operators.schema import VERDICT_COLUMNS, check_points, partial_write, widen_integers, write_order
+from pointframe.operators.schema import (
+    VERDICT_COLUMNS,
+    check_points,
+    infer_columns,
+    partial_write,
+    widen_integers,
+    write_order,
+)
 from pointframe.operators.tables import by_position, clean_table, with_role
-from pointframe.plans.execution import collect_at_most, run_together
 from pointframe.plans.scratch import working_table
-from pointframe.sources.database import Database
+from pointframe.sources.database import REJECTS, Database, create_database, database_path, time_range
 from pointframe.sources.line_files import read_lines
-from pointframe.sources.load import Loader, group_of
-from pointframe.sources.store import Store, WriteId
+from pointframe.sources.load import Loader
+from pointframe.sources.store import Table, WriteId
 
-REFUSED_BATCHES = "refused_batches"
-MAX_DATABASES = 1_000
-
-_DATABASE_GROUP = "_database_group"
+REFUSED_BATCHES = Table("refused_batches")
 
 
 def write_table(
@@ -41,7 +43,7 @@ def write_table(
     """
     opened = Database(table.sparkSession, database)
     if not opened.has_applied(write_id):
-        opened.commit([opened.stage_measurement(measurement, [_storable(table, now)])], write_id)
+        opened.commit([opened.stage_measurement(measurement, _storable(table, now))], write_id)
 
 
 def replace_table(
@@ -52,13 +54,7 @@ def replace_table(
     Days before ``since`` are not rewritten. The table must have no rows before that time.
     """
     opened = Database(table.sparkSession, database)
-    tables, first_day = [_storable(table, not_before=since)], ""
-    if since is not None:
-        bound = instant_ns(since)
-        first_day = iso_day(bound)
-        if measurement in opened.measurements():
-            tables.append(opened.scan(measurement, bound - bound % DAY, bound, origin=True))
-    opened.commit([opened.stage_measurement(measurement, tables, lambda day: day >= first_day)])
+    opened.commit(opened.stage_range(measurement, time_range(since, None), _storable(table, not_before=since)))
 
 
 def _storable(
@@ -148,11 +144,17 @@ def write_checked(
     opened = Database(points.sparkSession, database)
     if opened.has_applied(write_id):
         return opened.rejects().limit(0)
-    loader = Loader(opened, order or write_order(points), write_id, add_columns)
-    if accept_partial is True:
-        return loader.store_rows(points)
-    with working_table(points, "batches") as load:
-        return loader.store_batches(load, accept_partial)
+    loader = Loader(opened, order or write_order(points), accept_partial, write_id, add_columns)
+    return loader.store(points.withColumn("database", F.lit(opened.name)))
+
+
+def fix_types(points: DataFrame, database: str, order: Sequence[str] | None = None) -> None:
+    """Fix the types that ``write_checked`` would, without storing a row.
+
+    The points can then be written in any portions and any order, with the same result.
+    """
+    with working_table(infer_columns(points, order=order), "types") as columns:
+        create_database(points.sparkSession, Database(points.sparkSession, database).path, columns)
 
 
 def ingest_routed(
@@ -160,48 +162,34 @@ def ingest_routed(
     root: str,
     precision: str | Column = "ns",
     now: Column | Instant | None = None,
-) -> dict[str, str]:
+) -> Database:
     """Ingest each batch into the database in its ``db_name``, honouring its ``accept_partial``.
 
-    Databases are folders under ``root``, created as needed, and are returned by name. Batches
-    without a database are refused and listed in the table ``refused_batches`` of ``root``.
+    All databases are written at once, each under its ``database_path`` in ``root``, and are
+    returned as one, with ``db_name`` in every row's origin. Batches without a database are
+    refused and listed in the table ``refused_batches``.
     """
-    spark = lines.sparkSession
-    parent = Store.create(spark, root)
-    parsed = parse_for_write(lines.where(has_text("db_name")), precision, now)
-    routed = parsed.withColumn(_DATABASE_GROUP, group_of(F.col("db_name")))
+    every_database = Database.create(lines.sparkSession, database_path(root, None))
     homeless = lines.where(~has_text("db_name") & has_text("line"))
-    refused = homeless.groupBy("batch_id").agg(F.count("*").alias("n_lines"))
-
-    with working_table(routed, "batches", [_DATABASE_GROUP]) as load:
-        found = collect_at_most(load.select("db_name").distinct(), MAX_DATABASES, "databases")
-        folders = {name: f"{parent.path}/databases/{folder_name(name)}" for (name,) in found}
-
-        def store(name: str) -> None:
-            own = (F.col(_DATABASE_GROUP) == group_of(F.lit(name))) & (F.col("db_name") == name)
-            loader = Loader(Database.create(spark, folders[name]), LINE_ORDER)
-            loader.store_batches(load.where(own).drop(_DATABASE_GROUP), F.col("accept_partial"))
-
-        def list_refused() -> None:
-            parent.commit([parent.stage(REFUSED_BATCHES, refused)])
-
-        run_together(spark, [*(partial(store, name) for name in folders), list_refused])
-    return folders
+    every_database.stage(REFUSED_BATCHES, homeless.groupBy("batch_id").agg(F.count("*").alias("n_lines")))
+    parsed = parse_for_write(lines.where(has_text("db_name")), precision, now)
+    loader = Loader(every_database, [*LINE_ORDER, "db_name"], F.col("accept_partial"))
+    loader.store(parsed.withColumn("database", folder_names(F.col("db_name"))))
+    return every_database
 
 
-def replay_rejects(spark: SparkSession, database: str) -> DataFrame:
+def replay_rejects(spark: SparkSession, database: str, order: Sequence[str] | None = None) -> DataFrame:
     """Store the rejects that failed only because whole numbers were sent to float columns.
 
     They leave the rejects table in the same commit, so a second replay stores nothing. Returns
-    the repaired points.
+    the repaired points. ``order`` names their origin, as in ``write_checked``.
     """
     opened = Database(spark, database)
-    columns, rejects = opened.columns(), opened.rejects()
-    origin = sorted(opened.origin_columns().intersection(rejects.columns))
+    columns, rejects = opened.columns(), opened.rejects().withColumn("database", F.lit(opened.name))
     is_conflict = F.col("outcome") == "conflict"
     retried = rejects.where(is_conflict).withColumn("_before", F.struct(*rejects.columns))
-    widened = widen_integers(retried.drop(*VERDICT_COLUMNS), columns)
-    repaired, failed_again = partial_write(widened, columns)
+    repaired, failed_again = partial_write(widen_integers(retried.drop(*VERDICT_COLUMNS), columns), columns)
     remaining = rejects.where(~is_conflict).unionByName(failed_again.select("_before.*"))
-    Loader(opened, origin).store_repaired(repaired, remaining)
-    return repaired.drop("_before")
+    rewritten = opened.superseding(opened.parts(opened.own(REJECTS)))
+    Loader(opened, order or write_order(rejects)).store(repaired.drop("_before"), remaining, rewritten)
+    return repaired.drop("_before", "database")

@@ -5,46 +5,59 @@ no watermark to stay bounded, so a row may come back after any delay.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pointframe.operators.series import newest_rows
-from pointframe.sources.store import Change, Store, WriteId, by_day, by_hash, touched_partitions
+from pointframe.sources.store import Store, Table, WriteId, touched_days
 from pointframe.streaming.batches import for_each_batch
 
 
-def stream_latest(
-    rows: DataFrame,
-    path: str,
-    table: str,
-    key: str,
-    order: Sequence[str],
-    checkpoint: str,
-    interval: str | None = None,
-    n_shards: int = 16,
-) -> StreamingQuery:
-    """Keep each key's last row in ``order``; one that arrives late never replaces a newer one.
+@dataclass(frozen=True)
+class LatestRows:
+    """Each key's last row in ``order``; one that arrives late never replaces a newer one.
 
-    A micro-batch rewrites only the shards that hold its keys. ``n_shards`` must stay the same
-    for the life of the table.
+    A micro-batch appends only the keys that it changes, and reading takes the newest of each.
+    Once there are ``compact_after`` appends, the next one folds them all into itself.
     """
 
-    def merge(batch: DataFrame, write_id: WriteId) -> None:
-        store = Store(batch.sparkSession, path)
-        if not store.has_applied(write_id):
-            shards = by_hash(key, n_shards)
-            change = store.stage_merge(table, batch, shards, lambda r: newest_rows(r, [key], order))
-            store.commit([change], write_id)
+    path: str
+    table: str
+    schema: T.StructType
+    key: str
+    order: Sequence[str]
+    compact_after: int = 32
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current row of every key."""
+        return self._newest(Store(spark, self.path).read(Table(self.table), self.schema))
 
-    _create_table(rows, path, table)
-    return for_each_batch(rows, merge, checkpoint, interval)
+    def follow(self, rows: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+        """Keep the table current from a stream."""
+        Store.create(rows.sparkSession, self.path)
+        return for_each_batch(rows, self._append, checkpoint, interval)
+
+    def _append(self, batch: DataFrame, write_id: WriteId) -> None:
+        store, table = Store(batch.sparkSession, self.path), Table(self.table)
+        if store.has_applied(write_id):
+            return
+        changes = []
+        if len(parts := store.parts(table)) >= self.compact_after:
+            batch = batch.unionByName(store.read_parts(parts, self.schema))
+            changes.append(store.superseding(parts))
+        store.commit([store.stage(table, self._newest(batch)), *changes], write_id)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return newest_rows(rows, [self.key], self.order)
 
 
 def stream_first_deliveries(
-    rows: DataFrame, path: str, table: str, key: str, checkpoint: str, interval: str | None = None
+    rows: DataFrame, path: str, table: Table, key: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each key once, however often it is delivered.
+    """Append each key once to a table that is partitioned by day, however often it is delivered.
 
     Deliveries of one key must have the same ``time_ns``. A micro-batch is then compared only
     with the stored keys of the days that it touches.
@@ -56,13 +69,8 @@ def stream_first_deliveries(
             return
         new = batch.dropDuplicates([key])
         if store.parts(table):
-            seen = store.read(table, touched_partitions(batch, by_day()))
-            new = new.join(seen.select(key), key, "anti")
-        store.commit([store.stage(table, new, by_day())], write_id)
+            new = new.join(store.read(table, batch.select(key).schema, touched_days(batch)), key, "anti")
+        store.commit([store.stage(table, new)], write_id)
 
-    _create_table(rows, path, table)
+    Store.create(rows.sparkSession, path)
     return for_each_batch(rows, append_new, checkpoint, interval)
-
-
-def _create_table(rows: DataFrame, path: str, table: str) -> None:
-    Store.create(rows.sparkSession, path).commit([Change(table, rows.schema)])

@@ -9,20 +9,27 @@ from pyspark.sql.streaming import StreamingQuery
 from pointframe.functions.values import has_text
 from pointframe.operators.encode import encode_lines
 from pointframe.plans.execution import spread
-from pointframe.sources.line_files import split_bodies
+from pointframe.sources.line_files import FileStep, split_bodies
 from pointframe.sources.store import WriteId
-from pointframe.sources.writer import parse_for_write, write_checked, write_table
-from pointframe.streaming.batches import for_each_batch, stream_writer
+from pointframe.sources.writer import fix_types, parse_for_write, write_checked, write_table
+from pointframe.streaming.batches import await_all, for_each_batch, stream_writer
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of files as they appear in a folder, in the shape of ``read_lines``."""
+def read_line_stream(
+    spark: SparkSession, path: str, files_per_batch: int | None = None, describe: FileStep | None = None
+) -> DataFrame:
+    """The lines of files as they appear in a folder; see ``read_lines``.
+
+    A name that starts with a dot or an underscore marks an upload under way, which is picked up
+    once it has been renamed.
+    """
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return split_bodies(reader.load(path).select(F.col("path").alias("file"), "content"), "content")
+    files = reader.load(path).select(F.col("path").alias("file"), "content")
+    return split_bodies(describe(files) if describe else files, "content")
 
 
 def stream_lines(
@@ -66,18 +73,30 @@ def stream_ingest(
     measurement: str | None = None,
     add_columns: bool = True,
     interval: str | None = None,
+    undivided: DataFrame | None = None,
 ) -> StreamingQuery:
     """Ingest arriving lines, however late, and keep the bad ones as rejects.
 
     Tables and columns are added as they appear, unless ``add_columns`` is off, and their types
     last across restarts. With ``measurement``, well-formed lines of any other are ignored.
     Untimed lines get ``now``, by default the time at which their micro-batch runs.
+
+    First use fixes a type, and a source that limits its micro-batches divides a backlog by file
+    dates. So give the same source without a limit as ``undivided``: the types are then fixed over
+    the whole backlog before any of it is stored.
     """
 
-    def write(batch: DataFrame, write_id: WriteId) -> None:
+    def parse(batch: DataFrame) -> DataFrame:
         points = parse_for_write(spread(batch), precision, now)
-        if measurement is not None:
-            points = points.where(F.isnull("measurement") | (F.col("measurement") == measurement))
-        write_checked(points, database, order=order, write_id=write_id, add_columns=add_columns)
+        is_wanted = F.isnull("measurement") | (F.col("measurement") == measurement)
+        return points if measurement is None else points.where(is_wanted)
+
+    def look_ahead(backlog: DataFrame, _: WriteId) -> None:
+        fix_types(parse(backlog), database, order)
+
+    def write(batch: DataFrame, write_id: WriteId) -> None:
+        write_checked(parse(batch), database, order=order, write_id=write_id, add_columns=add_columns)
 
+    if undivided is not None and add_columns:
+        await_all(for_each_batch(undivided, look_ahead, f"{checkpoint}/types", None))
     return for_each_batch(lines, write, checkpoint, interval)

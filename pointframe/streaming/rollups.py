@@ -1,18 +1,23 @@
 """Rollups that a stream keeps current."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pointframe.functions.time import MICROSECOND, Duration, as_timestamp, duration_ns
+from pointframe.functions.time import EARLIEST_NS, MICROSECOND, Duration, as_timestamp, duration_ns
 from pointframe.operators.rollup import merge_summaries, summarize
+from pointframe.plans.execution import small_table
 from pointframe.plans.scratch import working_table
 from pointframe.sources.database import Database
-from pointframe.sources.maintenance import summary_table
-from pointframe.sources.store import WriteId, by_day, touched_partitions
-from pointframe.streaming.batches import for_each_batch
+from pointframe.sources.maintenance import stage_summaries
+from pointframe.sources.store import Store, Table, WriteId
+from pointframe.streaming.batches import await_all, for_each_batch
+
+_OPEN, _CLOSED, _LATE, _CLOCK = Table("open"), Table("closed", ["day"]), Table("late"), Table("clock")
+_CLOCK_SCHEMA = "newest_ns bigint, closed_until_ns bigint"
 
 
 def stream_downsample(
@@ -57,11 +62,75 @@ def stream_rollup(
         if opened.has_applied(write_id):
             return
         with working_table(summarize(batch, every, fields, by), "buckets") as buckets:
-            days = touched_partitions(buckets, by_day())
-            if target in opened.measurements():
-                stored = opened.scan_days(target, days).select(*buckets.columns)
-                buckets = merge_summaries(stored.unionByName(buckets), every, fields, by)
-            rows = summary_table(buckets, fields, by)
-            opened.commit([opened.stage_measurement(target, [rows], days)], write_id)
+            opened.commit(stage_summaries(opened, target, buckets, every, fields, by), write_id)
 
     return for_each_batch(table, merge, checkpoint, interval)
+
+
+@dataclass(frozen=True)
+class FinalBuckets:
+    """Rows of ``summarize`` over a stream, each appended to a table in ``path`` once and never revised.
+
+    A bucket closes when the newest time seen is ``lateness`` past its end. Unlike a watermark,
+    that is judged only when the stream has caught up, so it does not matter how a backlog is
+    ordered or divided. Rows that come for a closed bucket are set aside, not dropped.
+    """
+
+    stream: DataFrame
+    path: str
+    every: Duration
+    fields: Sequence[str]
+    by: Sequence[str] = ()
+    lateness: Duration = "1 hour"
+
+    def follow(self, checkpoint: str, interval: str | None = None) -> None:
+        """Work off the backlog and close what is due. Given an ``interval``, go on doing so until stopped."""
+        spark = Store.create(self.stream.sparkSession, self.path).spark
+        await_all(for_each_batch(self.stream, self._add, checkpoint, None))
+        self._close(Store(spark, self.path))
+
+        def add_and_close(batch: DataFrame, write_id: WriteId) -> None:
+            self._close(self._add(batch, write_id))
+
+        if interval:
+            await_all(for_each_batch(self.stream, add_and_close, checkpoint, interval))
+
+    def closed(self) -> DataFrame:
+        """The final buckets."""
+        return self._summaries(Store(self.stream.sparkSession, self.path), _CLOSED)
+
+    def late(self) -> DataFrame:
+        """The rows that came after their bucket had closed."""
+        return Store(self.stream.sparkSession, self.path).read(_LATE, self.stream.schema)
+
+    def _add(self, batch: DataFrame, write_id: WriteId) -> Store:
+        store = Store(batch.sparkSession, self.path)
+        if not store.has_applied(write_id):
+            _, closed_until = _read_clock(store)
+            is_late = F.col("time_ns") < closed_until
+            newest, n_late = batch.agg(F.max("time_ns"), F.count_if(is_late)).first()
+            if n_late:
+                store.stage(_LATE, batch.where(is_late))
+            store.stage(_OPEN, summarize(batch.where(~is_late), self.every, self.fields, self.by))
+            store.stage(_CLOCK, small_table(store.spark, [(newest, closed_until)], _CLOCK_SCHEMA), arranged=True)
+            store.commit([], write_id)
+        return store
+
+    def _close(self, store: Store) -> None:
+        newest, closed_until = _read_clock(store)
+        settled = newest - duration_ns(self.lateness)
+        if (until := settled - settled % duration_ns(self.every)) > closed_until:
+            buckets = merge_summaries(self._summaries(store, _OPEN), self.every, self.fields, self.by)
+            store.stage(_CLOSED, buckets.where(F.col("time_ns") < until))
+            store.stage(_OPEN, buckets.where(F.col("time_ns") >= until))
+            store.stage(_CLOCK, small_table(store.spark, [(newest, until)], _CLOCK_SCHEMA), arranged=True)
+            store.commit([store.replacing(_OPEN), store.replacing(_CLOCK)])
+
+    def _summaries(self, store: Store, table: Table) -> DataFrame:
+        return store.read(table, summarize(self.stream, self.every, self.fields, self.by).schema)
+
+
+def _read_clock(store: Store) -> list[int]:
+    """The newest time seen, and the time before which all buckets are closed."""
+    latest = store.read(_CLOCK, _CLOCK_SCHEMA).groupBy().max().first()
+    return [EARLIEST_NS if time is None else time for time in latest]

@@ -261,6 +261,9 @@ class AwkwardTables:
 
         return [(n, payload(), self.arrival()) for n in range(-2, 120)]
 
+    def query_requests(self):
+        return [(1, "db", None, None, "SELECT 1", None, None), (2, "", None, "other", "", [None], "")]
+
     def known_columns(self):
         return [("machine", "value", "float"), ("machine", "Host", "tag"), ("unused", "x", "uinteger")]
 

@@ -216,13 +216,13 @@ def result_columns(payload):
     return [ResultColumn(field, array) for field, array in zip(table.schema, table.columns)]
 
 
-def result_points(payload):
+def result_points(payload, measurement_column=None):
     """(measurement, tags, fields, time) for each row of an Arrow payload."""
     columns = result_columns(payload) or []
     for row in zip(*(column.values for column in columns)):
         measurement, tags, fields, time = None, {}, {}, None
         for column, value in zip(columns, row):
-            if (column.name, column.stored_as) == ("measurement", "string"):
+            if column.name in ("measurement", measurement_column or None) and column.stored_as == "string":
                 measurement = value
             elif column.is_time:
                 time = value

@@ -2,13 +2,14 @@
 
 import io
 import math
+import uuid
 from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
 
-from pointframe.model import POINT_SCHEMA
+from pointframe.model import COLUMNS_SCHEMA, POINT_SCHEMA
 from pointframe.plans.execution import small_table
 
 _KINDS = {float: ("float", "f"), int: ("integer", "i"), str: ("string", "s"), bool: ("boolean", "b")}
@@ -48,6 +49,11 @@ def make_lines(spark, *batches):
     return small_table(spark, rows, "batch_id bigint, line_number bigint, line string")
 
 
+def columns_table(spark, types):
+    """A schema from ``{measurement: {column: type}}``."""
+    return small_table(spark, ((m, *column) for m, columns in types.items() for column in columns.items()), COLUMNS_SCHEMA)
+
+
 def rows_of(frame, *columns):
     """The rows as sorted tuples."""
     return sorted(map(tuple, (frame.select(*columns) if columns else frame).collect()), key=_sort_key)
@@ -110,3 +116,15 @@ def plan_of(frame):
     with redirect_stdout(io.StringIO()) as text:
         frame.explain("formatted")
     return text.getvalue()
+
+
+def count_jobs(spark, action):
+    """The number of Spark jobs that an action starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))

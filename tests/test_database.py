@@ -1,19 +1,23 @@
 """Writing to a database, reading it back, and what survives failures and reruns."""
 
+import re
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import pointframe as pf
-from pointframe.functions.time import DAY, MINUTE
+from pointframe.functions.time import DAY, HOUR, MINUTE
 from pointframe.model import role_of
 from pointframe.plans.execution import small_table
-from pointframe.sources.store import Store, every_partition
+from pointframe.sources.database import database_path
+from pointframe.sources.slots import SLOTS_PER_TYPE
+from pointframe.sources.store import Store
 from pointframe.sources.writer import REFUSED_BATCHES, ingest_routed
 from tests import brute_force
-from tests.helpers import make_lines, make_points, plain_points, rows_of, values_of
+from tests.helpers import count_jobs, make_lines, make_points, plain_points, plan_of, rows_of, values_of
 
 
 def stat_table(spark, *rows):
@@ -39,8 +43,9 @@ def test_a_line_comes_back_as_typed_columns_in_name_order(spark, database):
     ]
     row = (100, True, 2048.0, "intel", "empty", 1700000000, 1700000000 * 10**9)
     assert rows_of(table.withColumn("time", F.unix_seconds("time"))) == [row]
-    (file,) = Path(database).glob("tables/host10/write=*/day=2023-11-14/*.parquet")
-    assert {"disk_free", "isActive", "time_ns"} < set(pq.read_schema(file).names)
+    (file,) = Path(database).glob("tables/write=*/database=main/table=host10/day=2023-11-14/*.parquet")
+    in_file = pq.ParquetFile(file).read(["i0", "b0", "f0", "s0", "t0", "time_ns"]).to_pylist()
+    assert in_file == [{"i0": 100, "b0": True, "f0": 2048.0, "s0": "intel", "t0": "empty", "time_ns": row[-1]}]
 
 
 def test_the_schema_grows_and_binds_later_writes(spark, database):
@@ -49,7 +54,7 @@ def test_the_schema_grows_and_binds_later_writes(spark, database):
     rejects = pf.write_points(later, database)
     assert rows_of(rejects, "line_number", "outcome") == [(1, "conflict"), (3, "malformed")]
     opened = pf.Database(spark, database)
-    assert opened.column_types() == {"m": {"env": "tag", "v": "float", "V": "string"}}
+    assert rows_of(opened.columns()) == [("m", "V", "string"), ("m", "env", "tag"), ("m", "v", "float")]
     assert opened.scan("m").columns == ["V", "env", "time", "time_ns", "v"]
     expected = [("m", {"env": "test"}, {"v": 1.0}, 1), ("m", {}, {"V": "upper"}, 3)]
     assert plain_points(opened.points("line_number bigint")) == expected
@@ -96,11 +101,84 @@ def test_a_missing_database_or_measurement_is_an_error(spark, database, tmp_path
     assert pf.Database(spark, database).rejects().isEmpty()
 
 
-def test_a_runaway_schema_stores_nothing(spark, database, monkeypatch):
-    monkeypatch.setattr("pointframe.sources.load.MAX_COLUMNS", 2)
-    with pytest.raises(ValueError, match="more than 2 columns"):
-        pf.ingest_lines(make_lines(spark, ["m a=1,b=1,c=1"]), database)
-    assert pf.Database(spark, database).tables() == []
+def test_columns_beyond_the_slots_are_stored_like_any_other(spark, database):
+    tags, fields = ({f"{kind}{n:03}": f"{n}" for n in range(SLOTS_PER_TYPE + 2)} for kind in ("tag", "text"))
+    points = [("m", tags, fields, 1), ("narrow", {}, {"v": 1.0}, 2)]
+    pf.write_points(make_points(spark, *points), database)
+    row = spark.sql("SELECT 'a' AS tag129, 'b' AS text000, 'c' AS new, 3L AS time, 3L AS line_number")
+    pf.write_table(pf.as_table(row, ["tag129"], ["text000", "new"], "time", keep=["line_number"]), database, "m")
+    pf.compact_files(spark, database)
+    opened = pf.Database(spark, database)
+    added = ("m", {"tag129": "a"}, {"text000": "b", "new": "c"}, 3)
+    assert plain_points(opened.points("line_number bigint")) == [*points, added]
+    assert rows_of(opened.scan("m"), "tag129", "text129", "new") == [("129", "129", None), ("a", None, "c")]
+
+
+def test_many_measurements_and_databases_take_no_more_jobs_than_few(spark, tmp_path):
+    def load(n_tables):
+        columns = (f"concat('m', id % {n_tables}, ' v=1 1') AS line", f"string(id % {n_tables // 2}) AS db_name")
+        lines = spark.range(400).selectExpr("id AS batch_id", "1L AS line_number", "true AS accept_partial", *columns)
+        return ingest_routed(lines, str(tmp_path / str(n_tables)))
+
+    assert count_jobs(spark, lambda: load(200)) <= count_jobs(spark, lambda: load(2))
+    points = pf.Database(spark, database_path(str(tmp_path / "200"), None)).points()
+    assert plan_of(points).count("time_ns:bigint") == 1
+    assert values_of(points.groupBy("measurement").count(), "count") == [2] * 200
+
+
+def test_a_commit_writes_one_empty_marker_however_long_the_history(spark, database):
+    for time in range(3):
+        pf.write_table(stat_table(spark, (time * DAY, 1.0)), database, "m")
+    assert [marker.stat().st_size for marker in Path(database).glob("_writes/[!.]*")] == [0] * 4
+
+
+def test_sql_can_order_and_bin_exact_times_and_prune_days(spark, database):
+    pf.write_table(stat_table(spark, (1_000_000_001, 1.0), (1_000_000_999, 2.0), (DAY, 3.0)), database, "m")
+    sql = "SELECT time, v FROM m WHERE time > $after AND _day = DATE '1970-01-01' ORDER BY time DESC LIMIT 1"
+    newest = pf.query_sql(spark, database, sql, {"after": 1_000_000_000}, exact_time=True)
+    assert plain_points(pf.result_points(newest)) == [(None, {}, {"v": 2.0}, 1_000_000_999)]
+    assert values_of(pf.row_maps(newest), "record") == ['{"time":1000000999,"v":2.0}']
+    assert re.search(r"PartitionFilters: .*1970-01-01", plan_of(newest))
+    binned = pf.query_sql(spark, database, "SELECT DISTINCT date_bin('1 second', time) FROM m", exact_time=True)
+    assert rows_of(binned) == [(10**9,), (DAY,)]
+
+
+def test_overlapping_sql_rollups_hold_each_bucket_once_and_open_no_older_day(spark, database):
+    pf.write_table(stat_table(spark, (0, 9.0), *((DAY + n * 10 * MINUTE, float(n)) for n in range(12))), database, "m")
+    # The older day is damaged on purpose, so that opening it would fail.
+    for file in Path(database).glob("**/day=1970-01-01/*.parquet"):
+        file.write_bytes(b"damaged")
+    sql = "SELECT date_bin('30 minutes', time) AS window_start, sum(v) AS v FROM m GROUP BY 1"
+    for minutes in (70, 100, 100):
+        pf.downsample_with_sql(spark, database, sql, "rolled", "30m", "1h", DAY + minutes * MINUTE)
+    assert stored(spark, database, "rolled") == [(DAY + n * 30 * MINUTE, 9.0 * n + 3) for n in range(4)]
+
+
+def test_expired_rows_count_once_even_if_they_are_late_or_a_run_breaks_off(spark, database, monkeypatch):
+    def expire():
+        pf.expire_rows(spark, database, "m", "1 day", now=2 * DAY + HOUR)
+
+    pf.write_table(stat_table(spark, (0, 1.0), (DAY + HOUR - 1, 2.0), (DAY + HOUR, 4.0), (3 * DAY, 8.0)), database, "m")
+    expire()
+    pf.write_table(stat_table(spark, (5, 3.0)), database, "m")
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="lost"):
+        patched.setattr(Store, "commit", mock.Mock(side_effect=OSError("lost")))
+        expire()
+    expire()
+    expire()
+    assert stored(spark, database) == [(DAY + HOUR, 4.0), (3 * DAY, 8.0)]
+    summary = pf.scan_measurement(spark, database, "m_summary")
+    assert rows_of(summary, "time_ns", "count_v", "avg_v") == [(0, 2, 2.0), (DAY, 1, 2.0)]
+    assert sum(path.endswith("table=m/day=1970-01-01") for path in pf.Database(spark, database).unused_paths()) == 2
+
+
+def test_writers_that_add_clashing_columns_at_once_cannot_both_commit(spark, database):
+    writers = [pf.Database(spark, database) for _ in range(3)]
+    first, *others = (w.declare("m", types) for w, types in zip(writers, [{"a": "float"}, {"b": "float"}, {"a": "tag"}]))
+    writers[0].commit([first])
+    for writer, change in zip(writers[1:], others):
+        with pytest.raises(pf.WriteConflictError):
+            writer.commit([change])
 
 
 def test_a_scan_opens_no_file_of_other_days(spark, database):
@@ -120,7 +198,8 @@ def test_an_interrupted_write_is_unseen_and_a_named_one_applies_once(spark, data
     with monkeypatch.context() as patched, pytest.raises(OSError, match="lost"):
         patched.setattr(Store, "commit", crash)
         load()
-    assert pf.Database(spark, database).tables() == []
+    opened = pf.Database(spark, database)
+    assert opened.columns().isEmpty() and opened.rows().isEmpty() and opened.rejects().isEmpty()
     assert (load().count(), load().count()) == (1, 0)
     assert stored(spark, database) == [(1, 1.0)]
     assert pf.Database(spark, database).rejects().count() == 1
@@ -128,11 +207,11 @@ def test_an_interrupted_write_is_unseen_and_a_named_one_applies_once(spark, data
 
 def test_concurrent_appends_both_count_but_a_stale_rewrite_fails(spark, database):
     first, second, rewriter = (pf.Database(spark, database) for _ in range(3))
-    rewrite = rewriter.stage_measurement("m", [stat_table(spark, (9, 9.0))], every_partition)
-    first.commit([first.stage_measurement("m", [stat_table(spark, (1, 1.0))])])
-    second.commit([second.stage_measurement("m", [stat_table(spark, (2, 2.0))])])
+    rewrite = rewriter.stage_range("m", None, stat_table(spark, (9, 9.0)))
+    first.commit([first.stage_measurement("m", stat_table(spark, (1, 1.0)))])
+    second.commit([second.stage_measurement("m", stat_table(spark, (2, 2.0)))])
     with pytest.raises(pf.WriteConflictError):
-        rewriter.commit([rewrite])
+        rewriter.commit(rewrite)
     assert stored(spark, database) == [(1, 1.0), (2, 2.0)]
     assert values_of(first.scan("m"), "v") == [1.0]
 
@@ -160,9 +239,10 @@ def test_batches_go_to_their_own_databases(spark, tmp_path):
     calls = [(1, "a", None), (2, "A", False), (3, None, None)]
     options = small_table(spark, calls, "batch_id bigint, db_name string, accept_partial boolean")
     lines = make_lines(spark, ["m v=1 1", "bad"], ["m v=2i 2", "bad"], ["m v=3 3"]).join(options, "batch_id")
-    folders = ingest_routed(lines, str(tmp_path))
+    ingest_routed(lines, str(tmp_path))
+    folders = {name: database_path(str(tmp_path), name) for name in ("a", "A")}
     assert {name: stored(spark, folder) for name, folder in folders.items()} == {"a": [(1, 1.0)], "A": []}
-    assert pf.Database(spark, folders["A"]).column_types() == {"m": {"v": "integer"}}
+    assert rows_of(pf.Database(spark, folders["A"]).columns()) == [("m", "v", "integer")]
     assert values_of(pf.Database(spark, folders["A"]).rejects(), "batch_id") == [2]
     assert rows_of(Store(spark, str(tmp_path)).read(REFUSED_BATCHES)) == [(3, 1)]
 
@@ -195,7 +275,7 @@ def test_compaction_keeps_rows_that_arrive_meanwhile_but_never_applies_twice(spa
     for time in (1, 2):
         pf.write_table(stat_table(spark, (time, 0.0)), database, "m")
     first, second = pf.Database(spark, database), pf.Database(spark, database)
-    rewrites = [compactor.stage_compaction(*compactor.tables()) for compactor in (first, second)]
+    rewrites = [compactor.stage_compaction() for compactor in (first, second)]
     pf.write_table(stat_table(spark, (3, 0.0)), database, "m")
     first.commit(rewrites[:1])
     with pytest.raises(pf.WriteConflictError):
@@ -208,3 +288,8 @@ def test_a_database_survives_export_and_import(spark, database, tmp_path):
     pf.ingest_lines(make_lines(spark, lines), database)
     pf.export_database(spark, database, str(tmp_path / "backup"), gzip=True)
     assert values_of(pf.read_lines(spark, str(tmp_path / "backup")), "line") == sorted(lines)
+    restored = str(tmp_path / "restored")
+    for _ in range(2):
+        assert pf.restore_database(spark, str(tmp_path / "backup"), restored).isEmpty()
+    pf.ingest_lines(make_lines(spark, lines[1:2]), database)
+    assert rows_of(pf.compare_databases(spark, database, restored)) == [(lines[1], 2, 1)]

@@ -1,14 +1,18 @@
 """Every job, on the sample tables and on tables of edge cases, against SQL or a brute-force version."""
 
+import gzip
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from pointframe.jobs.catalog import JOBS
 from pointframe.jobs.sql import expected_sql, stated_jobs
+from pointframe.sources.database import scan_measurement
 from pointframe.sources.line_files import read_lines
 from tests import brute_force
 from tests.awkward_inputs import write_inputs
@@ -37,12 +41,59 @@ def test_empty_inputs_give_empty_results(spark, tmp_path, name):
     assert_matches_sql(JOBS[name](spark, inputs), inputs, expected_sql(name))
 
 
-@pytest.mark.parametrize("name", ["downsample_write_back", "rollup_tiers", "compact_sensor_readings", "upsert_points"])
+@pytest.mark.parametrize(
+    "name", ["downsample_write_back", "downsample_by_sql", "rollup_tiers", "compact_sensor_readings", "upsert_points"]
+)
 def test_a_rerun_into_the_same_folder_changes_nothing(spark, data_dir, tmp_path, name):
     JOBS[name](spark, data_dir, str(tmp_path))
     assert_matches_sql(JOBS[name](spark, data_dir, str(tmp_path)), data_dir, expected_sql(name))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "copy_results_to_lines",
+        "downsample_all_measurements",
+        "export_business_tables",
+        "export_database",
+        "export_points_to_files",
+        "migrate_lines",
+        "multiline_text_round_trip",
+        "route_line_requests",
+        "write_line_files",
+    ],
+)
+def test_an_export_refuses_a_used_folder_before_it_writes(spark, data_dir, tmp_path, name):
+    (tmp_path / "earlier run").touch()
+    with pytest.raises(FileExistsError):
+        JOBS[name](spark, data_dir, str(tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["earlier run"]
+
+
+@pytest.mark.parametrize(("name", "pattern"), [("export_points_to_files", "*.gz"), ("copy_results_to_lines", "lines/*.txt")])
+def test_an_export_leaves_exactly_its_lines_in_files(spark, data_dir, tmp_path, name, pattern):
+    lines = values_of(JOBS[name](spark, data_dir, str(tmp_path)), "line")
+    written = b"".join(file.read_bytes() for file in tmp_path.glob(pattern))
+    text = (gzip.decompress(written) if pattern.endswith("gz") else written).decode()
+    assert sorted(text.split("\n")) == sorted("".join(f"{line}\n" for line in lines).split("\n"))
+
+
+def test_documents_that_lines_cannot_carry_are_set_aside(spark, tmp_path):
+    columns = {"doc_id": [1, 2], "text": ["a", "b"], "lang": ["en", "en"], "source": ["web", "c:\\"], "n_chars": [1, 1]}
+    pq.write_table(pa.table(columns), tmp_path / "documents.parquet")
+    carried = JOBS["multiline_text_round_trip"](spark, str(tmp_path), str(tmp_path / "output"))
+    assert values_of(carried, "doc_id") == [1]
+    assert values_of(spark.read.parquet(str(tmp_path / "output" / "set_aside")), "doc_id") == [2]
+
+
+def test_every_rollup_is_stored_as_a_table_of_its_own(spark, data_dir, tmp_path):
+    buckets = JOBS["downsample_all_measurements"](spark, data_dir, str(tmp_path))
+    of_one_field = buckets.where("measurement = 'temperature' AND field_key = 'value'")
+    table = scan_measurement(spark, str(tmp_path), "temperature_downsampled").dropna(subset="`count(value)`")
+    assert "location" in table.columns and not table.isEmpty()
+    assert_same_rows(table.select("time_ns", "`max(value)`"), of_one_field.select("time_ns", "max_value").collect())
+
+
 def test_a_migration_writes_its_lines_and_quarantines_the_rest(spark, data_dir, tmp_path):
     rewritten = JOBS["migrate_lines"](spark, data_dir, str(tmp_path))
     assert values_of(read_lines(spark, str(tmp_path / "lines")), "line") == values_of(rewritten, "line")

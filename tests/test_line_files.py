@@ -81,3 +81,22 @@ def test_a_folder_is_ingested_with_unreadable_files_set_aside(spark, database, t
     listed = rows_of(rejects, F.substring("file", -1, 1), "line_number", "line")
     assert listed == [("1", 3, 'm s="open 2'), ("1", 4, "m s=3 3"), ("2", 0, None)]
     assert rejects.where("line IS NULL").first().error_message == UNREADABLE_FILE
+
+
+@pytest.mark.parametrize("range_bytes", [None, 4])
+def test_hidden_names_are_read_but_not_the_files_that_spark_leaves_behind(spark, tmp_path, range_bytes):
+    pf.write_lines(make_lines(spark, ["written"]), str(tmp_path))
+    (tmp_path / "_more").mkdir()
+    for name in ("_b.lp", ".c", "_more/d"):
+        (tmp_path / name).write_text(f"in {name}")
+    lines = pf.read_lines(spark, str(tmp_path), range_bytes=range_bytes, describe=lambda files: files.selectExpr("*", "7 AS n"))
+    assert rows_of(lines, "line", "n") == [("in .c", 7), ("in _b.lp", 7), ("in _more/d", 7), ("written", 7)]
+
+
+def test_a_used_folder_is_refused_unless_lines_are_appended(spark, tmp_path):
+    lines = make_lines(spark, ["a"])
+    pf.write_lines(lines, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        pf.write_lines(lines, str(tmp_path))
+    pf.write_lines(lines, str(tmp_path), append=True)
+    assert rows_of(pf.read_lines(spark, str(tmp_path)), "line") == [("a",), ("a",)]

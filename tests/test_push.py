@@ -1,6 +1,7 @@
 """Building requests, sending them and reading the replies. All replies are made up for the tests."""
 
 import json
+import re
 import uuid
 from datetime import datetime
 from email.message import Message
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 
 import pointframe as pf
 from pointframe.jobs.inputs import SCHEMAS
-from pointframe.jobs.pushes import load_battery_reports
+from pointframe.jobs.pushes import load_battery_reports, push_lines_with_retry, route_line_requests, send_point_batches
 from pointframe.plans.execution import small_table
 from pointframe.plans.ordering import POSITIONS_PER_SLICE
 from pointframe.sources.push import NO_REPLY, final_replies, pause_ms
 from pointframe.sources.remote import RemoteQuery
-from tests.helpers import make_lines, rows_of, run_sql, values_of
+from tests.awkward_inputs import write_inputs
+from tests.helpers import make_lines, plan_of, rows_of, run_sql, values_of
 
 NOON = datetime(2025, 3, 1, 12, 0, 0, 999)
 ITEM = {"error_message": "bad", "line_number": 2, "original_line": "m v"}
@@ -40,11 +42,70 @@ def test_bodies_keep_order_and_skip_empty_lines_and_batches(spark):
     assert values_of(pf.batch_lines(lines, max_bytes=2), "body") == ["a", "b", "c\nd"]
 
 
-def test_the_default_size_bound_cuts_whole_batches_but_not_chunks_of_lines(spark, monkeypatch):
-    monkeypatch.setattr("pointframe.operators.batching.MAX_BODY_BYTES", 6)
-    lines = make_lines(spark, "abcde")
-    assert values_of(pf.batch_lines(lines), "body") == ["a\nb\nc", "d\ne"]
-    assert values_of(pf.batch_lines(lines, 2), "body") == ["a\nb", "c\nd", "e"]
+def test_without_a_limit_a_batch_is_one_body_and_its_text_is_shuffled_once(spark):
+    bodies = pf.batch_lines(make_lines(spark, "abcde"))
+    assert re.findall(r"\) (Exchange|Window)", plan_of(bodies)) == ["Exchange"]
+    assert rows_of(bodies) == [(1, 1, 5, "a\nb\nc\nd\ne")]
+
+
+@pytest.mark.parametrize("failing", [1, 2])
+def test_a_resumed_push_queues_exactly_the_chunks_that_failed_or_were_not_sent(spark, tmp_path, failing):
+    def send(request):
+        return pf.Reply(500 if request.context["chunk_no"] == failing else 204)
+
+    lines = make_lines(spark, ["a", "", "b", "c", "d", "e", "f", "g"], ["h"])
+    log = pf.push_batches(pf.batch_lines(lines, 2).where("batch_id = 1 AND chunk_no != 3"), send, str(tmp_path / "log"))
+    expected = [(line, "batch_failed") for line in ("ab", "cd")[failing - 1]] + [(line, "unanswered") for line in "efh"]
+    assert rows_of(pf.unsent_lines(lines, log), "line", "cause") == expected
+
+
+class Recorder:
+    """A sender that keeps each request as a file."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def __call__(self, request):
+        options = {name: request.context.get(name) for name in ("db_name", "time_unit", "accept_partial", "unit_problem")}
+        seen = options | {"body": request.text().decode(), "gzipped": request.body.startswith(b"\x1f\x8b")}
+        (self.folder / f"{request.context['batch_id']}.request").write_text(json.dumps(seen))
+        return pf.Reply(204)
+
+    def requests(self, *members):
+        seen = ((int(file.stem), json.loads(file.read_text())) for file in self.folder.glob("*.request"))
+        return sorted((batch_id, *map(request.get, members)) for batch_id, request in seen)
+
+
+def test_point_batches_are_sent_compressed_and_only_with_a_database(spark, data_dir, tmp_path):
+    recorder = Recorder(tmp_path)
+    built = send_point_batches(spark, data_dir, send=recorder)
+    assert not built.where("db_name IS NULL").isEmpty() and not built.where("gzipped").isEmpty()
+    expected = rows_of(built.dropna(), "batch_id", "db_name", "body", "gzipped", F.lit("nanosecond"))
+    assert recorder.requests("db_name", "body", "gzipped", "time_unit") == sorted(expected)
+    assert {accept_partial for _, accept_partial in recorder.requests("accept_partial")} == {True, False}
+
+
+def test_lines_travel_with_their_options_and_unclear_batches_are_flagged_or_held_back(spark, tmp_path_factory):
+    inputs, output = write_inputs(tmp_path_factory.mktemp("inputs")), tmp_path_factory.mktemp("output")
+    relayed, pushed = (Recorder(tmp_path_factory.mktemp("requests")) for _ in range(2))
+    outcomes, options = route_line_requests(spark, inputs, str(output), relayed), ("db_name", "time_unit", "accept_partial")
+    push_lines_with_retry(spark, inputs, send=pushed)
+
+    sent, held = outcomes.where("outcome = 'sent'"), outcomes.where("outcome != 'sent'")
+    assert relayed.requests(*options) == sorted(rows_of(sent, "batch_id", *options))
+    assert set(relayed.requests(*options, "body")) < set(pushed.requests(*options, "body"))
+    flagged = rows_of(held.where("outcome != 'no_database'"), "batch_id", "outcome")
+    assert flagged and set(flagged) <= set(pushed.requests("unit_problem"))
+    kept = spark.read.parquet(str(output / "held_back")).groupBy("batch_id", "outcome").count()
+    assert rows_of(kept) == rows_of(held, "batch_id", "outcome", "n_lines")
+
+
+def test_spellings_of_one_unit_agree_and_different_units_do_not(spark):
+    units = [(1, "ns"), (1, None), (1, "nanosecond"), (2, "s"), (2, "ms"), (3, "s"), (3, "ms"), (3, "h")]
+    rows = [(batch_id, number, "m v=1", unit) for number, (batch_id, unit) in enumerate(units)]
+    bodies = pf.batch_with_units(small_table(spark, rows, "batch_id int, line_number int, line string, time_unit string"))
+    expected = [(1, "nanosecond", None), (2, None, "mixed_units"), (3, None, "unknown_unit")]
+    assert rows_of(bodies, "batch_id", "time_unit", "unit_problem") == expected
 
 
 def test_a_batch_of_many_slices_is_cut_exactly(spark):
@@ -164,7 +225,7 @@ def test_a_chunked_push_can_be_resumed_from_its_own_log(spark, tmp_path):
 
     lines = make_lines(spark, ["a", "b", "", "c", "d", "e"])
     log = pf.push_batches(pf.batch_lines(lines, 2), send, str(tmp_path / "log"))
-    unsent = pf.unsent_lines(pf.assign_chunks(lines, 2), log, by=["batch_id", "chunk_no"])
+    unsent = pf.unsent_lines(pf.assign_chunks(lines, 2), log)
     assert rows_of(unsent, "line_number", "line") == [(5, "d")]
 
 
@@ -193,3 +254,9 @@ def test_the_flight_fetcher_sends_the_query_as_a_ticket():
     ticket = json.loads(do_get.call_args.args[0].ticket)
     assert ticket == {"database": "db", "sql_query": "SELECT $a", "query_type": "sql", "params": {"a": 1}}
     assert result.num_rows == 1
+
+
+@pytest.mark.parametrize("body", ['{"message":"a"},"x":{"y":1}', '{"message":"a"},{}', '{"message":"a"}],"x":[1'])
+def test_a_body_that_only_starts_like_json_is_its_own_reason(spark, body):
+    reasons = pf.failure_reasons(make_replies(spark, pf.Reply(400, (), body)))
+    assert rows_of(reasons, "reason", "reason_source") == [(body, "body")]

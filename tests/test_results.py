@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 import pointframe as pf
 from pointframe.model import role_of
+from pointframe.operators.results import chunk_values
 from pointframe.operators.tables import with_role
 from pointframe.plans.execution import small_table
-from pointframe.sources.columnar import ROWS_PER_CHUNK, decode_payloads, profile_columns
+from pointframe.sources.columnar import COLUMNS_PER_TYPE, ROWS_PER_CHUNK, decode_payloads, profile_columns
 from tests.awkward_inputs import arrow_payload
-from tests.helpers import plain_points, rows_of, values_of
+from tests.helpers import count_jobs, plain_points, rows_of, values_of
 
 
 def table_of(spark, **columns):
@@ -103,9 +104,10 @@ def test_a_store_may_have_its_own_names_for_roles(spark):
         ("t", pa.array(["x"]), "store::tag"),
         ("v", pa.array([Decimal("1.5")]), "store::field::float"),
         ("nested", pa.array([[1]]), None),
+        ("raw", pa.array([b"\0\1"]), None),
         naming=naming,
     )
-    assert plain_points(pf.chunk_points(chunks)) == [("m", {"t": "x"}, {"v": 1.5, "nested": None}, None)]
+    assert plain_points(pf.chunk_points(chunks)) == [("m", {"t": "x"}, {"v": 1.5, "nested": "[1]", "raw": "AAE="}, None)]
 
 
 def test_a_result_of_many_chunks_keeps_its_row_numbers(spark):
@@ -122,12 +124,37 @@ def test_files_of_different_schemas_become_one_table_each(spark, tmp_path):
     # The last file is deliberately cut short.
     for name, content in enumerate([timed, timed, arrow_payload(("v", pa.array([1.5, None]), None)), timed[:-20]]):
         (folder / str(name)).write_bytes(content)
-    saved = pf.save_tables(pf.read_arrow(spark, str(folder)), str(tmp_path / "saved"))
-    reopened = (spark.read.parquet(str(tmp_path / "saved" / "tables" / layout)) for layout in saved.tables)
-    tables = {tuple(table.columns): table for table in reopened}
+    (folder / "4").touch()
+    (folder / "_hidden").write_bytes(timed)
+    pf.save_tables(pf.read_arrow(spark, str(folder)), str(tmp_path / "saved"))
+    saved = pf.open_tables(spark, str(tmp_path / "saved"))
+    tables = {tuple(table.columns): table for table in map(saved.table, values_of(saved.layouts, "layout"))}
     assert rows_of(tables["v",]) == [(1.5,), (None,)]
-    assert plain_points(pf.result_points(tables["time", "t"])) == [(None, {"t": "x"}, {}, 7)] * 2
-    assert [row.file[-1] for row in saved.unreadable.collect()] == ["3"]
+    assert plain_points(pf.result_points(tables["time", "t"])) == [(None, {"t": "x"}, {}, 7)] * 3
+    assert [file[-1] for file in values_of(saved.unreadable, "file")] == ["3", "4"]
+
+
+def test_any_number_of_layouts_of_any_width_is_saved_by_the_same_jobs(spark, tmp_path):
+    def save(*widths):
+        payloads = [(n, arrow_payload(*((f"c{at}", pa.array([at]), None) for at in range(n)))) for n in widths]
+        chunks = decode_payloads(small_table(spark, payloads, "width int, payload binary"))
+        return count_jobs(spark, lambda: pf.save_tables(chunks, str(tmp_path / str(len(widths)))))
+
+    widths = [*range(1, 30), COLUMNS_PER_TYPE + 2]
+    assert save(*widths) <= save(1, 2)
+    saved = pf.open_tables(spark, str(tmp_path / "30"))
+    fields = [point[2] for point in plain_points(pf.chunk_points(saved.read_back()))]
+    assert sorted(fields, key=len) == [{f"c{at}": at for at in range(n)} for n in widths]
+    widest = saved.layouts.orderBy(F.size("headings").desc()).first().layout
+    assert rows_of(saved.table(widest)) == [tuple(range(widths[-1]))]
+
+
+def test_times_beyond_64_bits_are_held_if_zoned_and_else_become_text(spark):
+    ticks = [2**40, -(2**40), 1]
+    columns = [(name, pa.array(ticks, pa.timestamp("s", zone)), None) for name, zone in (("a", "UTC"), ("b", None))]
+    values = sorted(rows_of(chunk_values(chunks_of(spark, *columns)), "column_no", "row_no", "i", "s"))
+    zoned, zoneless = [(2**63 - 1, None), (-(2**63), None)], [(None, str(tick * 10**9)) for tick in ticks[:2]]
+    assert [row[2:] for row in values] == [*zoned, (10**9, None), *zoneless, (10**9, None)]
 
 
 def test_an_extract_fetches_every_slice_and_reports_failed_ones(spark, tmp_path):
@@ -138,7 +165,8 @@ def test_an_extract_fetches_every_slice_and_reports_failed_ones(spark, tmp_path)
 
     slices = pf.time_slices(spark, 0, 10, 4)
     saved = pf.extract_remote(slices, fetch, "db", "SELECT 1", str(tmp_path / "saved"), {"p": None}, "other")
-    asked = sorted(fields["asked"] for _, _, fields, _ in plain_points(pf.result_points(*saved.tables.values())))
+    table = saved.table(*values_of(saved.layouts, "layout"))
+    asked = sorted(fields["asked"] for _, _, fields, _ in plain_points(pf.result_points(table)))
     assert list(map(json.loads, asked)) == [
         ["db", "other", {"p": None, "since_ns": 0, "until_ns": 4}],
         ["db", "other", {"p": None, "since_ns": 8, "until_ns": 10}],

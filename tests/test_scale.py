@@ -17,7 +17,8 @@ from pointframe.operators.models import fit_states
 from pointframe.plans.execution import spread, tasks_for_small_input
 from pointframe.plans.joins import lookup
 from pointframe.plans.ordering import Running, number_rows, quantile_cuts, running_through
-from pointframe.plans.scratch import scratch_path, working_table
+from pointframe.plans.scratch import materialize, scratch_path, working_table
+from pointframe.streaming.batches import await_all, stream_writer
 from tests.helpers import assert_matches_sql, plan_of, rows_of, values_of
 
 N_ROWS = 30_000
@@ -60,6 +61,21 @@ def test_a_rollup_reads_only_its_columns_and_shuffles_once_after_combining(spark
     assert len(re.findall(r"\) Exchange", plan)) == 1 and "partial_avg" in plan
 
 
+def test_numbered_means_are_sorted_once(spark, data_dir):
+    with mock.patch("pointframe.plans.ordering.materialize", side_effect=materialize) as written:
+        JOBS["mean_by_time"](spark, data_dir)
+    assert plan_of(written.call_args.args[0]).count("rangepartitioning") == 1
+
+
+def test_a_streams_lookup_beyond_the_broadcast_limit_spreads_its_hot_key(spark, skewed, without_adaptation, tmp_path):
+    skewed.write.parquet(str(tmp_path / "rows"))
+    stream = spark.readStream.schema(skewed.schema).parquet(str(tmp_path / "rows"))
+    joined = lookup(stream, spark.range(50).toDF("key"), "key", "inner", 0).withColumn("task", F.spark_partition_id())
+    await_all(stream_writer(joined, str(tmp_path / "progress"), None).start(str(tmp_path / "joined"), "parquet"))
+    tasks = values_of(spark.read.parquet(str(tmp_path / "joined")), "task")
+    assert len(tasks) == skewed.where("key < 50").count() and largest_share(tasks) < 0.4
+
+
 def test_only_small_inputs_are_dealt_out(spark):
     small, large = spark.range(10**6), spark.range(10**14)
     assert spread(large) is large

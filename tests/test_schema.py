@@ -6,9 +6,8 @@ import pytest
 
 import pointframe as pf
 from pointframe.operators.sequential import replay_in_order
-from pointframe.sources.database import columns_table
 from tests import brute_force
-from tests.helpers import make_lines, make_points, rows_of
+from tests.helpers import columns_table, count_jobs, make_lines, make_points, rows_of
 
 SUNROOM = [
     "home,room=Sunroom temp=96 1735545600",
@@ -58,3 +57,12 @@ def test_sequential_replay_follows_a_chain_of_rejections(spark, shapes_per_pass)
     replayed = replay_in_order(points.repartition(4), known, shapes_per_pass=shapes_per_pass)
     expected = brute_force.replay(shapes, {("mixed", "a"): "string"})
     assert [row[1:] for row in rows_of(replayed, "line_number", "accepted", "n_new_columns")] == expected
+
+
+def test_undisputed_keys_need_no_further_pass(spark):
+    def replay(n_keys):
+        points = make_points(spark, *(("m", {}, {f"once{n}": 1.0, "v": [1, 1.0][n % 2]}) for n in range(n_keys)))
+        replayed = replay_in_order(points, columns_table(spark, {}), shapes_per_pass=3)
+        assert rows_of(replayed.where("accepted").groupBy().sum("n_new_columns")) == [(n_keys // 2 + 1,)]
+
+    assert count_jobs(spark, lambda: replay(400)) <= count_jobs(spark, lambda: replay(2)) + 2

@@ -1,5 +1,9 @@
 """Streams give the batch result however they are divided, stopped and restarted."""
 
+import json
+import os
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +16,7 @@ from pointframe.jobs.sql import expected_sql
 from pointframe.plans.execution import small_table
 from pointframe.sources.store import Store
 from pointframe.streaming.batches import await_all, stream_writer
+from pointframe.streaming.keyed import LatestRows
 from tests.awkward_inputs import write_inputs
 from tests.helpers import assert_matches_sql, make_points, rows_of, values_of
 
@@ -20,6 +25,7 @@ COMMITTING_JOBS = [
     "stream_ingest_lines",
     "durable_sensor_ingest",
     "stream_downsample",
+    "stream_closed_buckets",
     "stream_rollup_with_late_rows",
     "stream_latest_values",
     "stream_drop_redeliveries",
@@ -59,6 +65,77 @@ def test_a_crash_between_commit_and_progress_doubles_nothing(spark, whole, tmp_p
     assert_matches_sql(JOBS[name](spark, str(inputs), output), whole, expected_sql(name))
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "order"),
+    [("stream_ingest_lines", "raw_lines", "batch_id"), ("stream_closed_buckets", "battery_readings", "measured_at")],
+)
+def test_a_backlog_taken_file_by_file_and_newest_first_gives_the_same_rows(spark, data_dir, tmp_path, name, table, order):
+    rows, folder = pq.read_table(f"{data_dir}/{table}.parquet").sort_by([(order, "descending")]), tmp_path / "inputs"
+    (folder / f"{table}.parquet").mkdir(parents=True)
+    pq.write_table(pq.read_table(f"{data_dir}/known_columns.parquet")[:0], folder / "known_columns.parquet")
+    for number, (start, end) in enumerate([(0, 20), (20, 1_000), (1_000, len(rows))], start=1):
+        pq.write_table(rows[start:end], file := folder / f"{table}.parquet" / f"{number}.parquet")
+        os.utime(file, (number, number))
+    result = JOBS[name](spark, str(folder), str(tmp_path / "output"), files_per_batch=1)
+    assert len(list(tmp_path.glob("output/progress/commits/[0-9]"))) == 3
+    assert_matches_sql(result, folder, expected_sql(name))
+
+
+def test_the_lowest_batch_fixes_a_type_although_its_file_comes_last(spark, database, tmp_path):
+    (tmp_path / "uploads").mkdir()
+    for age, (name, line) in enumerate([("2", "m v=1i 2"), ("1", "m v=1 1")], start=1):
+        (tmp_path / "uploads" / name).write_text(line)
+        os.utime(tmp_path / "uploads" / name, (age, age))
+    divided, whole = (pf.read_line_stream(spark, str(tmp_path / "uploads"), limit) for limit in (1, None))
+    await_all(pf.stream_ingest(divided, database, str(tmp_path / "progress"), undivided=whole))
+    assert values_of(pf.Database(spark, database).rejects(), "line") == ["m v=1i 2"]
+
+
+def test_final_buckets_are_never_revised_and_late_rows_are_set_aside(spark, tmp_path):
+    source, schema = str(tmp_path / "rows"), "time_ns bigint, v double"
+
+    def feed(*rows):
+        small_table(spark, [(hour * HOUR, v) for hour, v in rows], schema).write.mode("append").parquet(source)
+        buckets = pf.FinalBuckets(spark.readStream.schema(schema).parquet(source), str(tmp_path / "hours"), "1h", ["v"])
+        buckets.follow(str(tmp_path / "progress"))
+        return rows_of(buckets.closed(), "time_ns", "sum_v"), rows_of(buckets.late())
+
+    assert feed((10, 1.0), (11, 5.0), (12, 7.0)) == ([(10 * HOUR, 1.0)], [])
+    assert feed((10, 99.0), (11, 1.0), (13, 0.0)) == ([(10 * HOUR, 1.0), (11 * HOUR, 6.0)], [(10 * HOUR, 99.0)])
+
+
+def test_latest_rows_are_appended_and_compacted_now_and_then(spark, tmp_path):
+    source, n_writes = str(tmp_path / "rows"), []
+    stream = spark.range(0).selectExpr("id AS key", "id AS version")
+    table = LatestRows(str(tmp_path / "state"), "latest", stream.schema, "key", ["version"], compact_after=2)
+    for rows in ([(1, 5), (2, 5)], [(1, 4)], [(2, 6)]):
+        small_table(spark, rows, stream.schema).write.mode("append").parquet(source)
+        await_all(table.follow(spark.readStream.schema(stream.schema).parquet(source), str(tmp_path / "progress")))
+        n_writes.append(len({Path(file).parent for file in table.read(spark).inputFiles()}))
+    assert n_writes == [1, 2, 1] and rows_of(table.read(spark)) == [(1, 5), (2, 6)]
+
+
+def test_a_continuous_push_keeps_what_is_refused_or_fails_and_resumes(spark, tmp_path):
+    def send(request):
+        lines = request.text().decode().split("\n")
+        if "m down=true 1" in lines:
+            raise ConnectionError("reset")
+        # The reply is made up for the test.
+        item = {"error_message": "too old", "line_number": 2}
+        return pf.Reply(400, body=json.dumps({"error": "partial write of line protocol occurred", "data": [item]}))
+
+    source, path = str(tmp_path / "lines"), str(tmp_path / "letters")
+    for lines in (["m v=1 1", "m down=true 1"], ['m s="a\nb" 1', 'm s="c\nd" 2', "m v=3 3"]):
+        small_table(spark, zip(lines), "line string").coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema("line string").parquet(source)
+        await_all(pf.stream_push(stream, send, "plant", path, str(tmp_path / "progress")))
+    assert rows_of(pf.read_dead_letters(spark, path), "line", "cause", "error_message") == [
+        ("m down=true 1", "batch_failed", "ConnectionError: reset"),
+        ('m s="c\nd" 2', "line_refused", "too old"),
+        ("m v=1 1", "batch_failed", "ConnectionError: reset"),
+    ]
+
+
 def test_an_export_resumes_where_it_stopped(spark, whole, tmp_path):
     inputs, output, name = tmp_path / "inputs", str(tmp_path / "output"), "stream_export_points"
     for half in (0, 1):
