@@ -2,13 +2,14 @@
 
 import os
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer, pre_tokenizers
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from pointframe.llm.arrays import bounded_batches, cut_at, flat_bytes, places_within
 from pointframe.llm.frames import id_and_text, one_row_per_id
@@ -16,7 +17,7 @@ from pointframe.llm.frames import id_and_text, one_row_per_id
 TOKEN_ID = np.dtype("<u4")
 
 _BATCH_BYTES = 16 << 20
-_TEXTS_PER_CALL = 1024
+_WORDS_PER_CALL = 128
 # The first UTF-8 byte of every character that can count as white space.
 _WHITE_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -39,51 +40,78 @@ def tokenize_into_pieces(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A task has one core, and the library would start a thread for each of the machine's.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        encode = _Encoder(definition.value)
         for batch in bounded_batches(batches, _BATCH_BYTES):
-            ids, bounds = _encode(tokenizer, batch["text"])
+            ids, bounds = encode(batch["text"])
             yield _pieces(batch["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
 
-    texts = one_row_per_id(id_and_text(docs, id_col, text_col), "doc_id")
+    texts = one_row_per_id(id_and_text(docs, id_col, text_col), "doc_id").withColumn("text", F.make_valid_utf8("text"))
     return texts.mapInArrow(tokenize, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts in a row, and their bounds. Each distinct word is encoded once, where that is safe."""
-    data, text_bounds = flat_bytes(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    if _starts_afresh_at_words(tokenizer):
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces] = ~np.isin(data[spaces + 1], _WHITE_SPACE_LEADS)
-    is_cut[text_bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    words = cut_at(data, cuts).dictionary_encode()
-
-    encoded = [pa.array([], pa.large_binary())]
-    for start in range(0, len(words.dictionary), _TEXTS_PER_CALL):
-        some = [word.decode(errors="replace") for word in words.dictionary.slice(start, _TEXTS_PER_CALL).to_numpy(False)]
-        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        encoded.append(cut_at(np.fromiter(chain.from_iterable(ids), TOKEN_ID), np.cumsum([0, *map(len, ids)])))
-    id_bytes, word_bounds = flat_bytes(pa.concat_arrays(encoded).take(words.indices))
-    return id_bytes.view(TOKEN_ID), word_bounds[np.searchsorted(cuts, text_bounds)] // TOKEN_ID.itemsize
-
-
-def _starts_afresh_at_words(tokenizer: Tokenizer) -> bool:
-    """Whether no token can reach across the start of a space that precedes a visible character."""
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+class _Encoder:
+    """Gives the ids of a batch of texts in a row, and their bounds."""
+
+    def __init__(self, definition: str):
+        # A task has one core, and the library would start a thread for each of the machine's.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._token_bytes = _token_bytes(self._tokenizer) if _works_word_by_word(self._tokenizer) else None
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, text_bounds = flat_bytes(texts)
+        if self._token_bytes is None:
+            ids = [np.array(own, TOKEN_ID) for own in self._encode_each(data, text_bounds)]
+            return np.concatenate(ids), np.cumsum([0, *map(len, ids)])
+        is_cut = _word_starts(data)
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = cut_at(data, cuts).dictionary_encode()
+        id_bytes, word_bounds = flat_bytes(self._encode_words(words.dictionary).take(words.indices))
+        return id_bytes.view(TOKEN_ID), word_bounds[np.searchsorted(cuts, text_bounds)] // TOKEN_ID.itemsize
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each distinct word. Words are encoded many at a time, and told apart by their tokens' sizes."""
+        data, bounds = flat_bytes(words)
+        starts_call = ~_word_starts(data)[bounds] | (np.arange(len(bounds)) % _WORDS_PER_CALL == 0)
+        ids = np.fromiter(chain.from_iterable(self._encode_each(data, bounds[starts_call])), TOKEN_ID)
+        return cut_at(ids, np.searchsorted(self._token_bytes[ids].cumsum(), bounds, "right"))
+
+    def _encode_each(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
+        for start, end in pairwise(bounds):
+            yield self._tokenizer.encode_batch_fast([data[start:end].tobytes().decode()], add_special_tokens=False)[0].ids
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For every byte and the end: whether it is a space before a visible character."""
+    spaces, is_start = np.flatnonzero(data[:-1] == ord(" ")), np.zeros(len(data) + 1, bool)
+    is_start[spaces] = ~np.isin(data[spaces + 1], _WHITE_SPACE_LEADS)
+    return is_start
+
+
+def _works_word_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether this is a byte-level BPE whose tokens spell the text exactly and never reach across ``_word_starts``."""
+    model, splitter, added = tokenizer.model, tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
-        tokenizer.normalizer is None
+        isinstance(model, models.BPE)
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
-        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
+        and not (splitter.add_prefix_space or model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
+        and None not in map(tokenizer.token_to_id, splitter.alphabet())
     )
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """The size of each id's text. A byte-level vocabulary spells every byte as one character."""
+    sizes = {token_id: len(token) for token, token_id in tokenizer.get_vocab().items()}
+    sizes |= {token_id: len(token.content.encode()) for token_id, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
+
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
     n_pieces = -(-sizes // capacity)
     owners, numbers = np.repeat(np.arange(len(sizes)), n_pieces), places_within(n_pieces)
