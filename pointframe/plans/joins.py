@@ -13,9 +13,14 @@ _SMALLEST_HOT_SHARE = 0.001
 _STREAM_SALTS = 32
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is small enough to be sent to every task."""
+    return estimated_bytes(table) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark one side of a join for broadcast if its size allows; a larger one is shuffled as usual."""
-    return F.broadcast(table) if estimated_bytes(table) <= BROADCAST_BYTES else table
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
