@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pointframe.functions.values import quoted
 from pointframe.llm.frames import id_and_text, settle
 from pointframe.plans.execution import evaluate_once
-from pointframe.plans.joins import broadcast_if_small, lookup
+from pointframe.plans.joins import broadcast_if_small, fits_broadcast, lookup
 
 _TOKEN = r"[\p{L}\p{M}\p{N}]+"
+_BLOOM_WORDS, _BLOOM_BITS_PER_SEED = 1 << 21, 4
 
 
 def _hashed_offsets(mask: str) -> list[int]:
@@ -76,6 +77,8 @@ def find_overlaps(
     item_seeds = settle(item_seeds.withColumnRenamed("start", "item_start"), "benchmark-seeds")
 
     doc_seeds = _seeds(evaluate_once(texts, tokens=_tokens("text")), ["doc"], rule)
+    if not fits_broadcast(item_seeds):
+        doc_seeds = _possible_hits(doc_seeds, item_seeds)
     hits = lookup(doc_seeds, item_seeds, "seed", "inner")
     alignment = F.struct("item", "item_size", (F.col("start") - F.col("item_start")).alias("shift"))
     alignments = settle(hits.groupBy("doc").agg(F.collect_set(alignment).alias("alignments")), "alignments")
@@ -152,6 +155,15 @@ def _seeds(rows: DataFrame, keys: Sequence[str], rule: OverlapRule) -> DataFrame
     )
 
 
+def _possible_hits(doc_seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
+    """Pass seeds through a Bloom filter of fixed size, so that nearly all misses are spared the shuffle."""
+    word = F.pmod(F.shiftright("seed", 6 * _BLOOM_BITS_PER_SEED), F.lit(_BLOOM_WORDS)).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {6 * n}) & 63))" for n in range(_BLOOM_BITS_PER_SEED)))
+    bloom = item_seeds.groupBy(word).agg(F.bit_or(bits).alias("bits"))
+    probed = doc_seeds.select("*", word).join(F.broadcast(bloom), "word")
+    return settle(probed.where(bits.bitwiseAND(F.col("bits")) == bits).select(doc_seeds.columns), "possible-hits")
+
+
 def _passages(hit_texts: DataFrame) -> DataFrame:
     """Cut out the tokens that lie opposite each item, so that whole documents travel no further."""
     aligned = evaluate_once(hit_texts, tokens=_tokens("text")).select("doc", "tokens", F.inline("alignments"))

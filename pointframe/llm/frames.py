@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,6 +89,21 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def rank_by_luck(rows: DataFrame, group: str, n_slices: int | Column, ties: Sequence[str] = ()) -> DataFrame:
+    """Add or replace ``rank``: each row's place in its group, from 0, by the 64-bit hash ``luck`` and then ``ties``.
+
+    A group is numbered in ``n_slices`` ranges of the hash side by side, which never changes a rank.
+    """
+    if isinstance(n_slices, int) and n_slices == 1:
+        place = F.row_number().over(Window.partitionBy(group).orderBy("luck", *ties))
+        return rows.withColumn("rank", place.cast("bigint") - 1)
+    sliced = rows.withColumn("slice", F.shiftright(F.shiftright("luck", 32) * n_slices, 32))
+    earlier = F.sum("count").over(Window.partitionBy(group).orderBy("slice")) - F.col("count")
+    starts = sliced.groupBy(group, "slice").count().select(group, "slice", earlier.alias("earlier"))
+    in_slice = F.row_number().over(Window.partitionBy(group, "slice").orderBy("luck", *ties)) - 1
+    return sliced.join(starts, [group, "slice"]).withColumn("rank", F.col("earlier") + in_slice).drop("slice", "earlier")
+
+
 def find_copies(digests: DataFrame) -> DataFrame:
     """Each ``doc_id`` that shares its ``digest`` with another, and the smallest such id as ``original``."""
     groups = digests.where(F.isnotnull("digest")).groupBy("digest")

@@ -138,7 +138,12 @@ def identify_languages(
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4, text_col: str = "text") -> DataFrame:
-    """The rows, unchanged, that ``identify_languages`` gives a language with at least ``min_score``."""
+    """The rows, unchanged, that ``identify_languages`` gives a language with at least ``min_score``.
+
+    A model that knows no language can only rule out the texts without letters.
+    """
+    if not model.languages:
+        return docs.where(F.col(quoted(text_col)).rlike(r"\p{L}"))
     judged = identify_languages(docs.select(F.struct("*").alias("row"), F.col(quoted(text_col)).alias("text")), model)
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= min_score)).select("row.*")
 

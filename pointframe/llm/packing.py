@@ -14,10 +14,10 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointframe.llm.frames import settle, whole_row
+from pointframe.llm.frames import rank_by_luck, settle, whole_row
 from pointframe.plans.execution import small_table
 from pointframe.plans.joins import broadcast_if_small, lookup
 
@@ -124,8 +124,5 @@ def _ranked_by_length(rows: DataFrame, histogram: np.ndarray) -> DataFrame:
     """Number the ``n`` pieces of each length from 0, in windows of about the square root of ``n`` rows."""
     slicing = ((length, math.isqrt(n)) for length, n in enumerate(histogram.tolist()) if n)
     n_slices = broadcast_if_small(small_table(rows.sparkSession, slicing, "length bigint, n_slices bigint"))
-    sliced = rows.join(n_slices, "length").withColumn("slice", F.pmod(F.xxhash64("key"), "n_slices"))
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")
-    starts = sliced.groupBy("length", "slice").count().select("length", "slice", earlier.alias("earlier"))
-    in_slice = F.row_number().over(Window.partitionBy("length", "slice").orderBy("key")) - 1
-    return sliced.join(starts, ["length", "slice"]).withColumn("rank", F.col("earlier") + in_slice)
+    hashed = rows.join(n_slices, "length").withColumn("luck", F.xxhash64("key"))
+    return rank_by_luck(hashed, "length", F.col("n_slices"), ["key"])

@@ -12,26 +12,29 @@ import json
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointframe.functions.values import quoted, truncating_div
-from pointframe.llm.frames import comparable_values, whole_row
+from pointframe.functions.values import truncating_div
+from pointframe.llm.frames import comparable_values, rank_by_luck, whole_row
 
 
-def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, max_partitions: int = 2048) -> DataFrame:
+def shuffle_into_shards(
+    rows: DataFrame, n_shards: int, seed: int = 0, max_partitions: int = 1024, rows_per_task: int = 100_000
+) -> DataFrame:
     """Add ``shard`` and ``slot``, each row's place in a uniformly random order.
 
     Shards differ by at most one row, and slots count from 0 without gaps. Randomness comes from
     hashing the rows with ``seed``, so the result depends neither on the cluster nor on retried
-    tasks. The input is read twice and must not be random itself.
+    tasks. The input is read more than once and must not be random itself.
 
     Every row gets a place of its own, whatever nulls it holds and however often it is repeated.
     Columns named ``shard`` or ``slot`` are replaced, and an empty table stays empty.
-    ``max_partitions`` bounds both sides of the matrix, which is all that the driver holds.
+    ``max_partitions`` bounds both sides of the matrix, which is all that is held in one place.
+    Partitions beyond ``rows_per_task`` are permuted by several tasks, with the same result.
     """
-    if n_shards < 1 or max_partitions < 1:
-        raise ValueError("n_shards and max_partitions must be positive")
+    if min(n_shards, max_partitions, rows_per_task) < 1:
+        raise ValueError("n_shards, max_partitions and rows_per_task must be positive")
     n_sources = min(math.isqrt(rows.count()) // 4 + 1, max_partitions)
     cells_per_shard = max(n_sources // n_shards, 1)
 
@@ -43,13 +46,14 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, max_parti
     cell_sizes = np.array([_even_parts(size, cells_per_shard) for size in _even_parts(source_sizes.sum(), n_shards)])
     matrix = communication_matrix(source_sizes, cell_sizes.ravel(), np.random.default_rng(seed))
 
-    permuted = dealt.withColumn("rank", F.row_number().over(Window.partitionBy("source").orderBy("luck")) - 1)
-    in_cell = Window.partitionBy("cell").orderBy(F.xxhash64("luck", "rank"), "source", "rank")
+    permuted = rank_by_luck(dealt, "source", int(source_sizes.max()) // rows_per_task + 1)
+    sent = _with_cell(permuted, matrix).withColumn("luck", F.xxhash64("luck", "rank"))
+    received = rank_by_luck(sent, "cell", int(cell_sizes.max()) // rows_per_task + 1, ["source", "rank"])
     first_slots = _constant((cell_sizes.cumsum(axis=1) - cell_sizes).ravel())
-    return _with_cell(permuted, matrix).select(
+    return received.select(
         "row.*",
         truncating_div("cell", cells_per_shard).cast("int").alias("shard"),
-        (first_slots[F.col("cell")] + F.row_number().over(in_cell) - 1).alias("slot"),
+        (first_slots[F.col("cell")] + F.col("rank")).alias("slot"),
     )
 
 

@@ -58,9 +58,11 @@ def test_odd_texts_and_clashing_columns(spark, model):
     assert_same_rows(keep_identified(docs, model), [("ДАНИ", "x", 1)] * 2)
 
 
-def test_a_model_without_languages_identifies_nothing(spark):
+def test_a_model_without_languages_identifies_nothing_and_rejects_no_words(spark):
     docs = small_table(spark, [("kati", None)], "text string, lang string")
-    assert_same_rows(identify_languages(docs, train_language_model(docs)), [("kati", None, "und", 0.0, [])])
+    model = train_language_model(docs)
+    assert_same_rows(identify_languages(docs, model), [("kati", None, "und", 0.0, [])])
+    assert_same_rows(keep_identified(docs, model), [("kati", None)])
 
 
 def test_the_job_is_accurate_on_held_out_documents(spark, data_dir):

@@ -22,6 +22,7 @@ def test_the_order_is_random_and_depends_only_on_the_seed(spark):
     rows = spark.range(20_000)
     placed = rows_of(shuffle_into_shards(rows, 4))
     assert placed == rows_of(shuffle_into_shards(rows.repartition(5), 4)) != rows_of(shuffle_into_shards(rows, 4, 1))
+    assert placed == rows_of(shuffle_into_shards(rows, 4, rows_per_task=100))
     cells = Counter((row_id // 2_000, shard, slot // 1_000) for row_id, shard, slot in placed)
     chi_squared = sum((n - 100) ** 2 / 100 for n in cells.values())
     assert len(cells) == 200 and 110 < chi_squared < 240
