@@ -17,6 +17,7 @@ from pointframe.plans.scratch import materialize, save
 from pointframe.sources import maintenance
 from pointframe.sources.database import Database
 from pointframe.sources.line_files import count_copies, read_lines, read_records, write_lines
+from pointframe.sources.store import few_tasks_for
 
 # measurement -> (tags, fields, time)
 BUSINESS_TABLES = {
@@ -41,8 +42,12 @@ def export_points_to_files(
     In a unit other than nanoseconds, a point timed beyond 64 bits has a null line and is not in
     the files.
     """
+    folder = unused_output_folder(spark, output)
     lines = encode_lines(raw_points(spark, data_dir), precision).select("point_id", "line")
-    write_lines(lines, unused_output_folder(spark, output), gzip)
+    if few_tasks_for(lines):
+        # For so few points, planning the encoder a second time costs more than keeping the lines.
+        lines = materialize(lines, "lines")
+    write_lines(lines, folder, gzip)
     return lines
 
 

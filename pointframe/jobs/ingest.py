@@ -24,10 +24,10 @@ from pointframe.jobs.inputs import (
 )
 from pointframe.model import LINE_ORDER, SLOT_TYPES, TAG
 from pointframe.operators import schema
-from pointframe.operators.encode import encode_lines, table_line
+from pointframe.operators.encode import encode_lines, with_lines
 from pointframe.operators.parse import well_formed
-from pointframe.operators.points import point_values
-from pointframe.operators.results import row_maps
+from pointframe.operators.points import point_values, with_measurement
+from pointframe.operators.results import result_points, row_maps
 from pointframe.operators.sequential import replay_in_order
 from pointframe.operators.tables import pick_columns
 from pointframe.plans.ordering import number_as_ordered
@@ -161,8 +161,9 @@ def ingest_and_query_records(
     unseen = MACHINE_COLUMNS.keys() - database.scan("machine", missing_ok=True).columns
     database.commit([database.declare("machine", {name: MACHINE_COLUMNS[name] for name in unseen})])
     result = number_as_ordered(query_sql(spark, database.path, sql, {"region": region}, exact_time=True))
-    delivered = result.withColumns({"line": table_line(result, "machine", time="time"), "time_ns": F.col("time")})
-    return row_maps(delivered, keep=("row_no", "time_ns", "line")).select("row_no", "time_ns", "record", "line")
+    records = row_maps(result.withColumn("row", F.struct("*")), keep=("row", "row_no")).select("row.*", "record")
+    points = with_measurement(result_points(records, keep=("row_no", "record")), "machine")
+    return with_lines(points).select("row_no", "time_ns", "record", "line")
 
 
 def repair_and_replay_rejects(

@@ -131,7 +131,7 @@ def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingested_database(spark: SparkSession, data_dir: str, output: str | None, accept_partial: bool = True) -> Database:
-    """A ``seeded_database`` into which all lines have been ingested. The same files are never ingested twice."""
+    """A ``seeded_database`` into which all lines have been ingested. A rerun on the same input adds nothing."""
     path, lines = seeded_database(spark, data_dir, output), raw_lines(spark, data_dir)
     once = WriteId("\n".join(sorted(lines.inputFiles())), estimated_bytes(lines))
     ingest_lines(lines, path, F.col("time_unit"), accept_partial, arrival_ns(), write_id=once)

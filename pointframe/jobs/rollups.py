@@ -175,7 +175,8 @@ def expire_old_readings(
         for field in MOTION_FIELDS
     )
     hours = union_all([table.withColumn("tier", F.lit(tier)) for tier, table in tiers.items()])
-    listed = hours.select("tier", F.col("id").cast("bigint").alias("sensor_id"), "time_ns", F.inline(F.array(*per_field)))
+    sensor_id = F.col("id").cast("bigint").alias("sensor_id")
+    listed = hours.select("tier", sensor_id, "time_ns", F.inline(F.array(*per_field)))
     return listed.where("n_values > 0").select(
         "tier", "sensor_id", "field_key", "time_ns", "n_values", "avg_value", "max_value"
     )

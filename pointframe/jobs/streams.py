@@ -66,7 +66,8 @@ def stream_ingest_lines(
     """Ingest arriving lines into tables whose schemas grow, and report what became of each batch."""
     path, source = seeded_database(spark, data_dir, output), partial(stream_input, spark, data_dir, "raw_lines")
     options = {"interval": interval, "undivided": source() if files_per_batch else None}
-    await_all(stream_ingest(source(files_per_batch), path, f"{path}/progress", F.col("time_unit"), arrival_ns(), **options))
+    lines, progress = source(files_per_batch), f"{path}/progress"
+    await_all(stream_ingest(lines, path, progress, F.col("time_unit"), arrival_ns(), **options))
     database = Database(spark, path)
     stored = database.points(LINE_ORIGIN).select("batch_id", "time_ns", F.size("fields").alias("n_values"))
     rejected = database.rejects(LINE_ORIGIN).select("batch_id", "outcome")
@@ -99,7 +100,7 @@ def follow_upload_folder(
     await_all(stream_ingest(source(files_per_batch), path, progress, F.col("time_unit"), arrival_ns(), **options))
 
     database = Database(spark, path)
-    stored = encode_lines(database.points(UPLOAD_ORIGIN)).select(*UPLOAD_ORDER, F.lit("stored").alias("outcome"), "line")
+    stored = encode_lines(database.points(UPLOAD_ORIGIN)).selectExpr(*UPLOAD_ORDER, "'stored' AS outcome", "line")
     outcome = F.when(F.col("readable"), F.col("outcome")).otherwise("unreadable")
     rejects = database.rejects(f"{UPLOAD_ORIGIN}, readable boolean, line string")
     return stored.union(rejects.select(*UPLOAD_ORDER, outcome, "line"))

@@ -75,7 +75,8 @@ def batch_with_units(lines: DataFrame) -> DataFrame:
     units = F.collect_set(unit)
     problem = F.when(F.count(unit) < F.count("*"), "unknown_unit").when(F.size(units) > 1, "mixed_units")
     stated = F.when(problem.isNull(), F.get(units, 0)).alias("time_unit")
-    return lines.where(has_text("line")).groupBy("batch_id").agg(*_body_columns(), stated, problem.alias("unit_problem"))
+    batches = lines.where(has_text("line")).groupBy("batch_id")
+    return batches.agg(*_body_columns(), stated, problem.alias("unit_problem"))
 
 
 def _body_columns() -> list[Column]:

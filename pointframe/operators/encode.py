@@ -5,7 +5,6 @@ from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pointframe.functions.line_format import (
     escape_measurement,
@@ -14,8 +13,8 @@ from pointframe.functions.line_format import (
     untimed_line,
     value_text,
 )
-from pointframe.functions.values import any_of, quoted
-from pointframe.model import KINDS, POINT_COLUMNS, TAG, declared_type, role_of
+from pointframe.functions.points import clean_fields, clean_tags
+from pointframe.model import POINT_COLUMNS, TAG, declared_type, role_of
 from pointframe.operators.points import writable_points
 from pointframe.operators.tables import by_position, clean_table
 from pointframe.operators.times import exact_time
@@ -39,6 +38,12 @@ def encode_at_precisions(points: DataFrame, precisions: Mapping[str, str]) -> Da
     return encoded.withColumns(lines).drop("_untimed")
 
 
+def with_lines(points: DataFrame, precision: str = "ns") -> DataFrame:
+    """Like ``encode_lines`` for named points, but one that is left without a field stays, with a null ``line``."""
+    cleaned = evaluate_once(points, tags=clean_tags(), fields=clean_fields())
+    return cleaned.withColumn("line", F.when(F.size("fields") > 0, timed_line(untimed_line(), "time_ns", precision)))
+
+
 def rewrite_lines(parsed: DataFrame, precision: str = "ns") -> DataFrame:
     """Replace each well-formed ``line`` of ``parse_lines`` by its canonical line; others stay as they are."""
     canonical = timed_line(untimed_line(), "time_ns", precision)
@@ -55,25 +60,18 @@ def encode_table(table: DataFrame, measurement: str, precision: str = "ns") -> D
     if not measurement:
         raise ValueError("a measurement needs a name")
     plain, columns = by_position(clean_table(table))
-    times = [F.col(name) for name, column in columns.items() if column.name == "time_ns"]
-    kept = [F.col(name).alias(c.name) for name, c in columns.items() if role_of(c) is None and c.name != "time_ns"]
-    line = timed_line(_untimed(columns, measurement), times[0] if times else F.lit(None).cast("bigint"), precision)
-    return evaluate_once(plain, line=line).select(*kept, "line")
-
-
-def table_line(table: DataFrame, measurement: str, time: str = "time_ns") -> Column:
-    """The canonical line of a clean table's row, such as a stored one; null if it has no field."""
-    columns = {quoted(column.name): column for column in table.schema}
-    fields = (name for name, column in columns.items() if declared_type(role_of(column)) in KINDS)
-    return F.when(any_of(map(F.isnotnull, fields)), timed_line(_untimed(columns, measurement), time, "ns"))
-
-
-def _untimed(columns: Mapping[str, T.StructField], measurement: str) -> Column:
-    series, fields = [escape_measurement(F.lit(measurement))], []
+    series, fields, kept = [escape_measurement(F.lit(measurement))], [], []
+    time = F.lit(None).cast("bigint")
     for name, column in sorted(columns.items(), key=lambda item: item[1].name):
-        if column_type := declared_type(role_of(column)):
+        column_type = declared_type(role_of(column))
+        if column_type:
             (series if column_type == TAG else fields).append(_pair(column.name, column_type, name))
-    return F.concat_ws(" ", F.concat_ws(",", *series), F.concat_ws(",", *fields))
+        elif column.name == "time_ns":
+            time = F.col(name)
+        elif role_of(column) is None:
+            kept.append(F.col(name).alias(column.name))
+    untimed = F.concat_ws(" ", F.concat_ws(",", *series), F.concat_ws(",", *fields))
+    return evaluate_once(plain, line=timed_line(untimed, time, precision)).select(*kept, "line")
 
 
 @lru_cache(maxsize=1_024)

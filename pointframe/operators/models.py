@@ -27,13 +27,13 @@ def fit_states(rows: DataFrame, features: Sequence[str], n_states: int, seed: in
     vectors = rows.select(array_to_vector(F.array(*features)).alias("features"))
     means = KMeans(k=n_states, maxIter=100, tol=1e-3, seed=seed)
     centres = [] if rows.isEmpty() else [centre.tolist() for centre in means.fit(vectors).clusterCenters()]
-    # Outliers and copies can draw all the seeding samples. The rows furthest from any centre make up for that.
-    while 0 < len(centres) < n_states:
-        distance = _nearest(enumerate(centres), features)["distance"]
-        gap, furthest = rows.select(F.max(F.struct(distance, F.array(*features)))).first()[0]
-        if not gap:
-            break
-        centres.append(furthest)
+    if len(centres) < n_states and len(distinct := rows.select(*features).distinct().take(n_states + 1)) <= n_states:
+        centres = [list(map(float, row)) for row in distinct]
+    else:
+        # Outliers and copies can draw all the seeding samples. The rows furthest from any centre make up for that.
+        for _ in range(n_states - len(centres)):
+            distance = _nearest(enumerate(centres), features)["distance"]
+            centres.append(rows.select(F.max_by(F.array(*features), F.struct(distance, *features))).first()[0])
     return small_table(rows.sparkSession, enumerate(sorted(centres)), _CENTRES_SCHEMA)
 
 

@@ -86,21 +86,23 @@ def coerce_by_role(table: DataFrame) -> DataFrame:
     return plain.select(*coerced)
 
 
-def result_points(table: DataFrame) -> DataFrame:
+def result_points(table: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Split a table into uncleaned points by the roles of its columns.
 
     Columns without a role, such as aggregates, are fields; those that hold a timestamp become
-    integer nanoseconds. ``time_ns`` wins over ``time``, which is less exact.
+    integer nanoseconds. ``time_ns`` wins over ``time``, which may be less exact. The ``keep``
+    columns pass through.
     """
     plain, columns = by_position(coerce_by_role(table))
     parts: dict[str | None, dict[str, Column]] = defaultdict(dict)
+    kept = {name: columns.pop(name) for name, column in list(columns.items()) if column.name in keep}
     for name, column in sorted(columns.items(), key=lambda item: item[1].name == "time_ns"):
         value, stored_as = _stored_value(name, column)
         role = role_of(column) or (TIMESTAMP if column.name == "time_ns" else None)
         part = point_part(column.name, role, stored_as)
         if part == "field" and stored_as == "other":
             raise TypeError(f"column {column.name!r} holds nested values, which no field can")
-        parts[part][column.name] = field_value(kind_of(column.dataType), value) if part == "field" else value
+        parts[part][column.name] = _as_field(column, value) if part == "field" else value
 
     def as_map(part: str) -> Column:
         return F.create_map(*(item for key, value in parts[part].items() for item in (F.lit(key), value)))
@@ -109,6 +111,7 @@ def result_points(table: DataFrame) -> DataFrame:
         return next(reversed(parts[part].values()), F.lit(None))
 
     return plain.select(
+        *(F.col(name).alias(column.name) for name, column in kept.items()),
         last("measurement").cast("string").alias("measurement"),
         F.map_filter(as_map(TAG).cast(TAGS_TYPE), lambda _, value: value.isNotNull()).alias("tags"),
         as_map("field").cast(FIELDS_TYPE).alias("fields"),
@@ -116,6 +119,14 @@ def result_points(table: DataFrame) -> DataFrame:
     )
 
 
+def _as_field(column: T.StructField, value: Column) -> Column:
+    """Spark has no unsigned type, so only the role tells that kind from an integer."""
+    field = field_value(kind := kind_of(column.dataType), value)
+    if (kind, declared_type(role_of(column))) == ("integer", "uinteger"):
+        return F.when(value >= 0, field_value("uinteger", value)).otherwise(field)
+    return field
+
+
 def _stored_value(name: str, column: T.StructField) -> tuple[Column, str]:
     """A table column as a float, integer, string, boolean or time in nanoseconds, and which it is."""
     value, data_type = F.col(name), column.dataType

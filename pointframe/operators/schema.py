@@ -216,5 +216,6 @@ def widen_integers(points: DataFrame, columns: DataFrame) -> DataFrame:
     def widened(key: Column, field: Column) -> Column:
         return F.when(F.array_contains("_misfits", key), field_value("float", field["i"])).otherwise(field)
 
-    marked = _with_summary_of_shape(points, columns, F.collect_list(F.when(misfits, F.col("column_name"))).alias("_misfits"))
+    names = F.collect_list(F.when(misfits, F.col("column_name")))
+    marked = _with_summary_of_shape(points, columns, names.alias("_misfits"))
     return marked.withColumn("fields", F.transform_values("fields", widened)).drop("_misfits")

@@ -290,7 +290,8 @@ def _typed_rows(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
     for slot, width in zip(SLOT_TYPES, widths, strict=True):
         values += [f"get(get(_{slot}, {at}), _at) AS {slot}{at}" for at in range(min(width or 0, COLUMNS_PER_TYPE))]
         if (width or 0) > COLUMNS_PER_TYPE:
-            values.append(f"transform(slice(_{slot}, {COLUMNS_PER_TYPE + 1}, {width}), c -> get(c, _at)) AS more_{slot}")
+            further = f"slice(_{slot}, {COLUMNS_PER_TYPE + 1}, {width})"
+            values.append(f"transform({further}, _column -> get(_column, _at)) AS more_{slot}")
     arranged = by_type.where("n_rows > 0").hint("rebalance", "layout")
     rows = arranged.withColumn("_at", F.explode(F.sequence(F.lit(0), F.col("n_rows") - 1)))
     return rows.selectExpr("layout", f"struct({', '.join([*keys, 'first_row_no + _at AS row_no'])}) AS source", *values)

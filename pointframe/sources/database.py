@@ -25,6 +25,7 @@ from pointframe.model import (
     COLUMNS_SCHEMA,
     POINT_SCHEMA,
     ROLE_KEY,
+    SLOT_OF,
     TIME_COLUMNS,
     TIMESTAMP,
     declared_type,
@@ -58,6 +59,7 @@ COLUMN_KEY = (*TABLE_KEY, "column_name")
 DAY_COLUMN = "_day"
 
 _MAIN, _EVERY_DATABASE = "main", "*"
+_ROW_SCHEMA = "database string, day date, measurement string, time_ns bigint, time timestamp"
 _STORED_COLUMNS_SCHEMA = f"database string, {COLUMNS_SCHEMA}, slot string"
 _REJECT_SCHEMA = ", ".join([POINT_SCHEMA, *(f"{name} string" for name in VERDICT_COLUMNS)])
 
@@ -199,8 +201,8 @@ class Database(Store):
         added = assign_slots(types, stored)
         rows = _in_slots(plain, columns, stored | added).withColumn("measurement", F.lit(measurement))
         rows = rows if kept is None else rows.unionByName(kept, allowMissingColumns=True)
-        writes = partial(self._stage_layout, measurement, added), partial(self.stage, self.own(TABLES, measurement), rows)
-        return run_together(self.spark, writes)[0]
+        write_rows = partial(self.stage, self.own(TABLES, measurement), rows)
+        return run_together(self.spark, [partial(self._stage_layout, measurement, added), write_rows])[0]
 
     def stage_range(self, measurement: str, times: range | None, table: DataFrame | None = None) -> list[Change]:
         """Let a table's rows, or none, take the place of a measurement's rows in a range of times, or of all."""
@@ -236,8 +238,8 @@ class Database(Store):
         times: range | None = None,
         days: DayFilter = every_day,
     ) -> DataFrame:
-        in_range, placed = _days_of(times), "database string, day date, measurement string"
-        schema = _ddl(placed, "time_ns bigint, time timestamp", origin and f"origin struct<{origin}>", *slots_schema(slots))
+        in_range = _days_of(times)
+        schema = _ddl(_ROW_SCHEMA, origin and f"origin struct<{origin}>", *slots_schema(slots))
         rows = self.read(self.own(TABLES, measurement), schema, lambda day: days(day) and in_range(day))
         return rows.where(F.col("time_ns").between(times[0], times[-1])) if times else rows
 
@@ -248,7 +250,9 @@ class Database(Store):
 
     def _stage_layout(self, measurement: str, added: Mapping[str, StoredColumn]) -> Change:
         rows = [(self.name, measurement, name, *column) for name, column in added.items()]
-        return self.stage_columns(small_table(self.spark, rows, _STORED_COLUMNS_SCHEMA).coalesce(1)) if rows else Change()
+        if not rows:
+            return Change()
+        return self.stage_columns(small_table(self.spark, rows, _STORED_COLUMNS_SCHEMA).coalesce(1))
 
 
 def time_range(since: Instant | None, until: Instant | None) -> range | None:
@@ -299,7 +303,9 @@ def create_database(spark: SparkSession, path: str, known: DataFrame | None = No
     if known is not None:
         stored = database.stored_columns()
         listed = gather(known).withColumn("database", F.lit(database.name))
-        types = listed.groupBy(*COLUMN_KEY).agg(F.min("column_type").alias("column_type"))
+        refusal = F.raise_error(F.concat_ws(" ", F.lit("unknown column type"), "column_type"))
+        checked = F.when(F.col("column_type").isin(*SLOT_OF), F.col("column_type")).otherwise(refusal)
+        types = listed.groupBy(*COLUMN_KEY).agg(F.min(checked).alias("column_type"))
         added = with_slots(types.join(stored, list(COLUMN_KEY), "anti"), stored, TABLE_KEY)
         database.commit([database.stage_columns(added)])
     return database
@@ -335,7 +341,8 @@ def query_sql(
     # Only the measurements that the text could refer to are opened.
     text, name = (F.lower(F.upper(F.translate(words, '"`', ""))) for words in (F.lit(sql), F.col("measurement")))
     layouts = opened.layouts(text.contains(name))
-    options = {"times": time_range(since, until), "exact_time": exact_time, "with_day": DAY_COLUMN in re.findall(r"\w+", sql)}
+    with_day = DAY_COLUMN in re.findall(r"\w+", sql)
+    options = {"times": time_range(since, until), "exact_time": exact_time, "with_day": with_day}
 
     def source(measurement: str) -> TableSource:
         return lambda session: opened.in_session(session).view(measurement, layouts[measurement], **options)

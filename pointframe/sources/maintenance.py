@@ -157,8 +157,9 @@ def expire_rows(
     opened, bound = Database(spark, database), instant_ns(now) - duration_ns(retention)
     expired = opened.scan(measurement, until=bound)
     fields = [column.name for column in expired.schema if declared_type(role_of(column)) in NUMBER_KINDS]
-    with working_table(summarize(expired, every, fields, tag_names(expired)), "buckets") as buckets:
-        folded = stage_summaries(opened, summary or f"{measurement}_summary", buckets, every, fields, tag_names(expired))
+    target, tags = summary or f"{measurement}_summary", tag_names(expired)
+    with working_table(summarize(expired, every, fields, tags), "buckets") as buckets:
+        folded = stage_summaries(opened, target, buckets, every, fields, tags)
         opened.commit([*folded, *opened.stage_range(measurement, time_range(None, bound))])
 
 

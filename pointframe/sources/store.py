@@ -15,6 +15,7 @@ import hashlib
 import threading
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
+from itertools import groupby
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from pointframe.filesystem import Folder
 from pointframe.functions.time import utc_day
 from pointframe.plans.execution import small_table, tasks_for_small_input
 
-_FEW_TASKS, _WRITE_TASK_BYTES = 16, 8 << 20
+_FEW_PATHS, _FEW_TASKS, _WRITE_TASK_BYTES = 32, 16, 8 << 20
 _REWRITE = ".rewrite"
 _COMMIT_LOCK = threading.Lock()
 # Markers never change, so a stream need not read them again in every batch.
@@ -110,18 +111,23 @@ class Store:
 
     def parts(self, table: Table, days: DayFilter = every_day) -> list[str]:
         """The innermost folders that hold the chosen days of a table."""
-        found = self._folder.names(table.folder("*", ["*"] * len(table.partition_by)))
-        return [part for part in found if self._counts(part) and days(part.rpartition("=")[2])]
+        return [part for part in self._leaves(table, "*") if self._counts(part, days)]
 
     def read(self, table: Table, schema: T.StructType | str | None = None, days: DayFilter = every_day) -> DataFrame:
         """The rows of the chosen days; the files of others are not even listed. See ``read_parts``."""
-        return self.read_parts(self.parts(table, days), schema)
+        folders = []
+        for parent, leaves in groupby(self._leaves(table, "*"), lambda part: part.rpartition("/")[0]):
+            wanted = {part: self._counts(part, days) for part in leaves}
+            # Spark starts a job to list more than a few paths, so a folder stands for all its parts.
+            is_whole = all(wanted.values()) and "=" in parent and len(wanted) <= _FEW_PATHS
+            folders += [parent] if is_whole else filter(wanted.get, wanted)
+        return self.read_parts(folders, schema)
 
     def read_parts(self, parts: Sequence[str], schema: T.StructType | str | None = None) -> DataFrame:
-        """The rows of some folders. ``schema`` may name partition columns; without it, the files' schemas are merged."""
+        """The rows of some folders. ``schema`` may name partition columns; by default the files' own are merged."""
         paths = [f"{self._folder.path}/{part}" for part in parts]
         if schema is None:
-            return self.spark.read.option("mergeSchema", True).parquet(*paths)
+            return self.spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*paths)
         schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         if not parts:
             return small_table(self.spark, [], schema)
@@ -140,7 +146,7 @@ class Store:
 
     def staged_parts(self, table: Table) -> list[str]:
         """The innermost folders that the next commit will add to a table."""
-        return self._folder.names(table.folder(self._write, ["*"] * len(table.partition_by)))
+        return self._leaves(table, self._write)
 
     def replacing(self, table: Table, days: DayFilter = every_day) -> Change:
         """Supersede days of a table. The commit fails if another write has changed them meanwhile."""
@@ -173,8 +179,12 @@ class Store:
             unused += self._superseded.intersection(self._folder.names("*/write=*" + "/*=*" * depth))
         return sorted(f"{self._folder.path}/{name}" for name in unused)
 
-    def _counts(self, part: str) -> bool:
-        return part.split("/")[1].removeprefix("write=") in self._published and part not in self._superseded
+    def _leaves(self, table: Table, write: str) -> list[str]:
+        return self._folder.names(table.folder(write, ["*"] * len(table.partition_by)))
+
+    def _counts(self, part: str, days: DayFilter = every_day) -> bool:
+        write = part.split("/")[1].removeprefix("write=")
+        return write in self._published and part not in self._superseded and days(part.rpartition("=")[2])
 
     def _list_markers(self) -> None:
         markers = self._markers.names("[0-9a-f]*")

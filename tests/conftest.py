@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
         # Far from UTC and with a clock change inside the sample data, to expose any dependence on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = get_session("local[*]", settings)
+    session = get_session("local[8]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -51,7 +51,8 @@ def make_lines(spark, *batches):
 
 def columns_table(spark, types):
     """A schema from ``{measurement: {column: type}}``."""
-    return small_table(spark, ((m, *column) for m, columns in types.items() for column in columns.items()), COLUMNS_SCHEMA)
+    rows = ((measurement, *column) for measurement, columns in types.items() for column in columns.items())
+    return small_table(spark, rows, COLUMNS_SCHEMA)
 
 
 def rows_of(frame, *columns):

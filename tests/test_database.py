@@ -174,7 +174,8 @@ def test_expired_rows_count_once_even_if_they_are_late_or_a_run_breaks_off(spark
 
 def test_writers_that_add_clashing_columns_at_once_cannot_both_commit(spark, database):
     writers = [pf.Database(spark, database) for _ in range(3)]
-    first, *others = (w.declare("m", types) for w, types in zip(writers, [{"a": "float"}, {"b": "float"}, {"a": "tag"}]))
+    claims = [{"a": "float"}, {"b": "float"}, {"a": "tag"}]
+    first, *others = (writer.declare("m", types) for writer, types in zip(writers, claims))
     writers[0].commit([first])
     for writer, change in zip(writers[1:], others):
         with pytest.raises(pf.WriteConflictError):

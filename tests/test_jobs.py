@@ -70,7 +70,9 @@ def test_an_export_refuses_a_used_folder_before_it_writes(spark, data_dir, tmp_p
     assert [file.name for file in tmp_path.iterdir()] == ["earlier run"]
 
 
-@pytest.mark.parametrize(("name", "pattern"), [("export_points_to_files", "*.gz"), ("copy_results_to_lines", "lines/*.txt")])
+@pytest.mark.parametrize(
+    ("name", "pattern"), [("export_points_to_files", "*.gz"), ("copy_results_to_lines", "lines/*.txt")]
+)
 def test_an_export_leaves_exactly_its_lines_in_files(spark, data_dir, tmp_path, name, pattern):
     lines = values_of(JOBS[name](spark, data_dir, str(tmp_path)), "line")
     written = b"".join(file.read_bytes() for file in tmp_path.glob(pattern))

@@ -89,7 +89,7 @@ def test_hidden_names_are_read_but_not_the_files_that_spark_leaves_behind(spark,
     (tmp_path / "_more").mkdir()
     for name in ("_b.lp", ".c", "_more/d"):
         (tmp_path / name).write_text(f"in {name}")
-    lines = pf.read_lines(spark, str(tmp_path), range_bytes=range_bytes, describe=lambda files: files.selectExpr("*", "7 AS n"))
+    lines = pf.read_lines(spark, str(tmp_path), True, range_bytes, lambda files: files.selectExpr("*", "7 AS n"))
     assert rows_of(lines, "line", "n") == [("in .c", 7), ("in _b.lp", 7), ("in _more/d", 7), ("written", 7)]
 
 

@@ -66,7 +66,8 @@ class Recorder:
         self.folder = folder
 
     def __call__(self, request):
-        options = {name: request.context.get(name) for name in ("db_name", "time_unit", "accept_partial", "unit_problem")}
+        names = ("db_name", "time_unit", "accept_partial", "unit_problem")
+        options = {name: request.context.get(name) for name in names}
         seen = options | {"body": request.text().decode(), "gzipped": request.body.startswith(b"\x1f\x8b")}
         (self.folder / f"{request.context['batch_id']}.request").write_text(json.dumps(seen))
         return pf.Reply(204)
@@ -88,7 +89,8 @@ def test_point_batches_are_sent_compressed_and_only_with_a_database(spark, data_
 def test_lines_travel_with_their_options_and_unclear_batches_are_flagged_or_held_back(spark, tmp_path_factory):
     inputs, output = write_inputs(tmp_path_factory.mktemp("inputs")), tmp_path_factory.mktemp("output")
     relayed, pushed = (Recorder(tmp_path_factory.mktemp("requests")) for _ in range(2))
-    outcomes, options = route_line_requests(spark, inputs, str(output), relayed), ("db_name", "time_unit", "accept_partial")
+    options = ("db_name", "time_unit", "accept_partial")
+    outcomes = route_line_requests(spark, inputs, str(output), relayed)
     push_lines_with_retry(spark, inputs, send=pushed)
 
     sent, held = outcomes.where("outcome = 'sent'"), outcomes.where("outcome != 'sent'")
@@ -103,7 +105,8 @@ def test_lines_travel_with_their_options_and_unclear_batches_are_flagged_or_held
 def test_spellings_of_one_unit_agree_and_different_units_do_not(spark):
     units = [(1, "ns"), (1, None), (1, "nanosecond"), (2, "s"), (2, "ms"), (3, "s"), (3, "ms"), (3, "h")]
     rows = [(batch_id, number, "m v=1", unit) for number, (batch_id, unit) in enumerate(units)]
-    bodies = pf.batch_with_units(small_table(spark, rows, "batch_id int, line_number int, line string, time_unit string"))
+    lines = small_table(spark, rows, "batch_id int, line_number int, line string, time_unit string")
+    bodies = pf.batch_with_units(lines)
     expected = [(1, "nanosecond", None), (2, None, "mixed_units"), (3, None, "unknown_unit")]
     assert rows_of(bodies, "batch_id", "time_unit", "unit_problem") == expected
 

@@ -107,7 +107,8 @@ def test_a_store_may_have_its_own_names_for_roles(spark):
         ("raw", pa.array([b"\0\1"]), None),
         naming=naming,
     )
-    assert plain_points(pf.chunk_points(chunks)) == [("m", {"t": "x"}, {"v": 1.5, "nested": "[1]", "raw": "AAE="}, None)]
+    fields = {"v": 1.5, "nested": "[1]", "raw": "AAE="}
+    assert plain_points(pf.chunk_points(chunks)) == [("m", {"t": "x"}, fields, None)]
 
 
 def test_a_result_of_many_chunks_keeps_its_row_numbers(spark):

@@ -19,7 +19,7 @@ from pointframe.plans.joins import lookup
 from pointframe.plans.ordering import Running, number_rows, quantile_cuts, running_through
 from pointframe.plans.scratch import materialize, scratch_path, working_table
 from pointframe.streaming.batches import await_all, stream_writer
-from tests.helpers import assert_matches_sql, plan_of, rows_of, values_of
+from tests.helpers import assert_matches_sql, count_jobs, plan_of, rows_of, values_of
 
 N_ROWS = 30_000
 
@@ -76,6 +76,11 @@ def test_a_streams_lookup_beyond_the_broadcast_limit_spreads_its_hot_key(spark,
     assert len(tasks) == skewed.where("key < 50").count() and largest_share(tasks) < 0.4
 
 
+def test_a_large_export_is_a_single_job(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("pointframe.plans.execution._UNSPLITTABLE_BYTES", 0)
+    assert count_jobs(spark, lambda: JOBS["export_points_to_files"](spark, data_dir)) == 1
+
+
 def test_only_small_inputs_are_dealt_out(spark):
     small, large = spark.range(10**6), spark.range(10**14)
     assert spread(large) is large

@@ -69,7 +69,7 @@ def test_a_crash_between_commit_and_progress_doubles_nothing(spark, whole, tmp_p
     ("name", "table", "order"),
     [("stream_ingest_lines", "raw_lines", "batch_id"), ("stream_closed_buckets", "battery_readings", "measured_at")],
 )
-def test_a_backlog_taken_file_by_file_and_newest_first_gives_the_same_rows(spark, data_dir, tmp_path, name, table, order):
+def test_a_backlog_taken_newest_file_first_gives_the_same_rows(spark, data_dir, tmp_path, name, table, order):
     rows, folder = pq.read_table(f"{data_dir}/{table}.parquet").sort_by([(order, "descending")]), tmp_path / "inputs"
     (folder / f"{table}.parquet").mkdir(parents=True)
     pq.write_table(pq.read_table(f"{data_dir}/known_columns.parquet")[:0], folder / "known_columns.parquet")
