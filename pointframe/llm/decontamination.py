@@ -158,7 +158,8 @@ def _seeds(rows: DataFrame, keys: Sequence[str], rule: OverlapRule) -> DataFrame
 def _possible_hits(doc_seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
     """Pass seeds through a Bloom filter of fixed size, so that nearly all misses are spared the shuffle."""
     word = F.pmod(F.shiftright("seed", 6 * _BLOOM_BITS_PER_SEED), F.lit(_BLOOM_WORDS)).alias("word")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {6 * n}) & 63))" for n in range(_BLOOM_BITS_PER_SEED)))
+    places = (f"int(shiftright(seed, {6 * n}) & 63)" for n in range(_BLOOM_BITS_PER_SEED))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
     bloom = item_seeds.groupBy(word).agg(F.bit_or(bits).alias("bits"))
     probed = doc_seeds.select("*", word).join(F.broadcast(bloom), "word")
     return settle(probed.where(bits.bitwiseAND(F.col("bits")) == bits).select(doc_seeds.columns), "possible-hits")

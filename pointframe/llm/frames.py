@@ -101,7 +101,8 @@ def rank_by_luck(rows: DataFrame, group: str, n_slices: int | Column, ties: Sequ
     earlier = F.sum("count").over(Window.partitionBy(group).orderBy("slice")) - F.col("count")
     starts = sliced.groupBy(group, "slice").count().select(group, "slice", earlier.alias("earlier"))
     in_slice = F.row_number().over(Window.partitionBy(group, "slice").orderBy("luck", *ties)) - 1
-    return sliced.join(starts, [group, "slice"]).withColumn("rank", F.col("earlier") + in_slice).drop("slice", "earlier")
+    ranked = sliced.join(starts, [group, "slice"]).withColumn("rank", F.col("earlier") + in_slice)
+    return ranked.drop("slice", "earlier")
 
 
 def find_copies(digests: DataFrame) -> DataFrame:

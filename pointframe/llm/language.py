@@ -171,7 +171,8 @@ def _surprise(counts: np.ndarray) -> np.ndarray:
 def _word_costs(words: Words, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     """A row of costs for each language, and whether any language uses each word's script."""
     trigrams, spellings, scripts = _features(words.vocabulary, model.costs.shape[1] // 2)
-    nats = np.array([np.add.reduceat(row.take(trigrams), words.vocabulary.firsts) + row[spellings] for row in model.costs])
+    firsts = words.vocabulary.firsts
+    nats = np.array([np.add.reduceat(row.take(trigrams), firsts) + row[spellings] for row in model.costs])
     is_known = model.uses_script.any(axis=0)[scripts]
     is_candidate = model.uses_script[:, scripts] | ~is_known
     nats -= nats.min(axis=0, where=is_candidate, initial=np.inf)
@@ -201,8 +202,9 @@ def cheapest_labels(costs: np.ndarray, continues: np.ndarray, penalty: int) -> n
 
 def _judge(words: Words, n_texts: int, model: LanguageModel, penalty: int) -> pa.StructArray:
     names = pa.array([*model.languages, UNDETERMINED])
-    n_languages, nothing = len(model.languages), np.empty(0, np.int64)
-    predicted, scores, firsts, lasts, labels = np.full(n_texts, n_languages), np.zeros(n_texts), nothing, nothing, nothing
+    n_languages = len(model.languages)
+    predicted, scores = np.full(n_texts, n_languages), np.zeros(n_texts)
+    firsts = lasts = labels = np.empty(0, np.int64)
     if n_languages and len(words.owners):
         costs, is_known = _word_costs(words, model)
         labels = cheapest_labels(costs, words.continues(), penalty)

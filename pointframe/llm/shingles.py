@@ -54,7 +54,8 @@ def shared_tokens(texts: DataFrame, n_words: int, n_shingles: int) -> DataFrame:
             distinct, which, counts = np.unique(shingles, return_inverse=True, return_counts=True)
             is_hot, announced = counts[which] >= _HOT_IN_BATCH, distinct[counts >= _HOT_IN_BATCH]
             yield _parcels("plain", shingles[~is_hot], doc_ids[~is_hot], shingles[~is_hot], n_ranges)
-            yield _parcels("hot", shingles[is_hot], doc_ids[is_hot], scramble(doc_ids[is_hot].view(np.uint64)), n_ranges)
+            by_document = scramble(doc_ids[is_hot].view(np.uint64))
+            yield _parcels("hot", shingles[is_hot], doc_ids[is_hot], by_document, n_ranges)
             yield _parcels("announced", announced, np.zeros(len(announced), np.int64), announced, n_ranges)
 
     parcels = texts.mapInArrow(post, "hash_range bigint, kind string, shingles array<bigint>, doc_ids array<bigint>")

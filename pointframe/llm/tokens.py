@@ -81,7 +81,8 @@ class _Encoder:
 
     def _encode_each(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
         for start, end in pairwise(bounds):
-            yield self._tokenizer.encode_batch_fast([data[start:end].tobytes().decode()], add_special_tokens=False)[0].ids
+            text = data[start:end].tobytes().decode()
+            yield self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
@@ -99,7 +100,8 @@ def _works_word_by_word(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and tokenizer.normalizer is None
-        and not (splitter.add_prefix_space or model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and not splitter.add_prefix_space
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
         and None not in map(tokenizer.token_to_id, splitter.alphabet())
     )

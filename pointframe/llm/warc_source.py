@@ -35,7 +35,7 @@ _PLACE_COLUMNS = "content_length bigint, file string, offset bigint"
 _CONTENT_COLUMNS = "headers map<string, string>, http_head string, payload binary"
 
 _SUFFIXES, _CUTS_SUFFIX = (".warc", ".warc.gz"), ".cuts"
-_BATCH_BYTES, _ROW_BYTES = 8 << 20, 1024
+_BATCH_BYTES, _ROW_BYTES, _ROWS_AT_ONCE = 8 << 20, 1024, 256
 _PARTITION_BYTES, _FILE_BYTES, _CUT_BYTES = 128 << 20, 1 << 30, 4 << 20
 # What opening a file costs, so that a partition does not get endlessly many tiny ones.
 _OPEN_BYTES = 256 << 10
@@ -177,7 +177,8 @@ class WarcWriter(ds.DataSourceArrowWriter):
         self._filesystem.create_dir(self._root)
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFiles:
-        rows = (row for batch in iterator for at in range(0, len(batch), 256) for row in batch[at : at + 256].to_pylist())
+        slices = (batch[at : at + _ROWS_AT_ONCE] for batch in iterator for at in range(0, len(batch), _ROWS_AT_ONCE))
+        rows = chain.from_iterable(some.to_pylist() for some in slices)
         records, names = map(self._encode, rows), []
         for first in records:
             names += self._write_file(chain([first], records))

@@ -1,6 +1,6 @@
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 import regex
@@ -55,7 +55,8 @@ def test_overlaps_equal_brute_force(spark):
         part = " ".join(item.split()[rng.randint(0, 1) : rng.randint(10, 40)])
         texts.append(f"{prose(rng, rng.randint(0, 2))} {edited(rng, part, rng.randint(0, len(part.split()) // 4))}")
     items += [None, "", items[-1]]
-    expected = [(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if overlaps(tokens(text), tokens(item))]
+    pairs = product(enumerate(map(tokens, texts)), enumerate(map(tokens, items)))
+    expected = [(doc_id, item_id) for (doc_id, doc), (item_id, item) in pairs if overlaps(doc, item)]
     found = find_overlaps(make_docs(spark, texts), benchmark_of(spark, items))
     assert 30 < len(expected) and rows_of(found, "doc_id", "item_id") == expected
     assert rows_of(found.where("doc_id = 0 and item_id = 5")) == [(0, 5, 30_000, 0, 60, 0)]
@@ -70,7 +71,8 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 def test_odd_rows_and_clashing_columns(spark):
     item = "one two three four five six seven eight"
     rows = [(1, item, "a"), (1, item, "a"), (None, item, "b"), (2, None, "c"), (3, "", None), (3, "", None)]
-    docs, benchmark = small_table(spark, rows, "doc_id bigint, text string, item_id string"), benchmark_of(spark, [item])
+    docs = small_table(spark, rows, "doc_id bigint, text string, item_id string")
+    benchmark = benchmark_of(spark, [item])
     flags = [(1, True, 1, 0, 8)] * 2 + [(None, True, 1, 0, 8), (2, False, 0, None, 0)] + [(3, False, 0, None, 0)] * 2
     assert_same_rows(flag_contaminated(docs, benchmark), flags)
     assert_same_rows(drop_contaminated(docs, benchmark), rows[3:])
@@ -81,4 +83,5 @@ def test_the_job_equals_brute_force(spark, data_dir):
     items = [tokens(row["text"]) for row in input_rows(data_dir, "benchmark")]
     docs = {row["doc_id"]: tokens(row["text"]) for row in input_rows(data_dir, "documents")}
     expected = sorted(doc_id for doc_id, doc in docs.items() if any(overlaps(doc, item) for item in items))
-    assert expected and values_of(jobs.benchmark_contamination(spark, data_dir).where("contaminated"), "doc_id") == expected
+    flagged = jobs.benchmark_contamination(spark, data_dir).where("contaminated")
+    assert expected and values_of(flagged, "doc_id") == expected

@@ -61,7 +61,12 @@ def test_shards_list_every_document_with_its_checksum(spark, data_dir):
 @pytest.mark.parametrize("job", BUILT_IN_ONLY, ids=name_of)
 def test_no_step_runs_python_in_tasks(spark, data_dir, monkeypatch, job):
     plans, materialize = [], frames.materialize
-    monkeypatch.setattr(frames, "materialize", lambda rows, label: plans.append(plan_of(rows)) or materialize(rows, label))
+
+    def noting_the_plan(rows, label):
+        plans.append(plan_of(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(frames, "materialize", noting_the_plan)
     plans.append(plan_of(job(spark, data_dir)))
     assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", "".join(plans))
 

@@ -76,7 +76,8 @@ def test_the_exchange_saves_a_sequence_that_greedy_filling_needs():
 def test_pieces_take_the_planned_places_however_the_input_is_divided(spark):
     rng = random.Random(10)
     lengths = [17] * 100 + [rng.randint(1, 64) for _ in range(200)]
-    pieces = small_table(spark, [(at, 0, n, "x") for at, n in enumerate(lengths)], "doc_id int, piece int, length int, rank string")
+    rows = [(doc_id, 0, length, "x") for doc_id, length in enumerate(lengths)]
+    pieces = small_table(spark, rows, "doc_id int, piece int, length int, rank string")
     packed = pack_pieces(pieces, 64)
     plans = [list(one_by_one(lengths, 64, int(64 * share))) for share in EXCHANGE_FLOORS]
     assert sequences_of(packed, 64) == min(plans, key=len)

@@ -70,4 +70,5 @@ def test_odd_vectors(spark):
 def test_scores_beyond_the_precision_of_doubles_are_exact(spark):
     big = 2**29
     vectors = {1: np.array([big, 1]), 2: np.array([big, 2]), 3: np.array([big, 3])}
-    assert_same_rows(top_k(table(spark, vectors), table(spark, vectors), 1), best_of_all(vectors, vectors, 1, METRICS[0]))
+    found = top_k(table(spark, vectors), table(spark, vectors), 1)
+    assert_same_rows(found, best_of_all(vectors, vectors, 1, "inner_product"))

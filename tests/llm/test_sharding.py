@@ -43,7 +43,8 @@ def test_the_matrix_is_exact_for_a_trillion_rows():
 
 def test_odd_rows_each_get_a_place_and_are_written(spark, tmp_path):
     rows = [(None, None, 1), (None, None, 1), (1, "", None), (1, "x" * 500_000, 2), (2, None, 3)]
-    docs = small_table(spark, rows, "rank bigint, source string, shard int").withColumn("row", F.create_map(F.lit(1), "rank"))
+    docs = small_table(spark, rows, "rank bigint, source string, shard int")
+    docs = docs.withColumn("row", F.create_map(F.lit(1), "rank"))
     write_shards(shuffle_into_shards(docs, 2), str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert rows_of(written, "rank", "source") == rows_of(docs, "rank", "source")

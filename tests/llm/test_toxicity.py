@@ -50,7 +50,8 @@ def test_near_copies_of_one_toxic_text_do_not_taint_its_other_words(spark, examp
     rng = random.Random(5)
     harmless = prose(rng, 200, "bb")
     copies = small_table(spark, [(f"snarkwit {edited(rng, harmless, 2)}", 1, None) for _ in range(30)], EXAMPLES)
-    found = by_id(score_toxicity(make_docs(spark, [harmless, "a grumblefoot"]), train_toxicity_model(examples.union(copies))))
+    model = train_toxicity_model(examples.union(copies))
+    found = by_id(score_toxicity(make_docs(spark, [harmless, "a grumblefoot"]), model))
     assert found[0].toxicity < 0.5 <= found[1].toxicity
 
 
