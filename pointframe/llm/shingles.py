@@ -18,8 +18,9 @@ from pointframe.llm.arrays import bounded_batches, places_within, run_starts, sc
 
 _SHINGLES_PER_RANGE = 1 << 21
 _FEWEST_RANGES = 64
-# A shingle is hot once this many documents of one batch have it.
-_HOT_IN_BATCH = 16
+_POSTING_BATCH_BYTES = 4 << 20
+# A shingle is hot once this many documents have it in one batch, or in a range that has outgrown its size.
+_HOT_DOCUMENTS = 16
 
 
 def shingle_summaries(texts: DataFrame, n_words: int) -> DataFrame:
@@ -48,11 +49,11 @@ def shared_tokens(texts: DataFrame, n_words: int, n_shingles: int) -> DataFrame:
     n_ranges = max(n_shingles // _SHINGLES_PER_RANGE + 1, _FEWEST_RANGES)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches):
+        for batch in bounded_batches(batches, _POSTING_BATCH_BYTES):
             owners, shingles = _shingle_sets(batch["text"], n_words)
             doc_ids = batch["doc_id"].to_numpy()[owners]
             distinct, which, counts = np.unique(shingles, return_inverse=True, return_counts=True)
-            is_hot, announced = counts[which] >= _HOT_IN_BATCH, distinct[counts >= _HOT_IN_BATCH]
+            is_hot, announced = counts[which] >= _HOT_DOCUMENTS, distinct[counts >= _HOT_DOCUMENTS]
             yield _parcels("plain", shingles[~is_hot], doc_ids[~is_hot], shingles[~is_hot], n_ranges)
             by_document = scramble(doc_ids[is_hot].view(np.uint64))
             yield _parcels("hot", shingles[is_hot], doc_ids[is_hot], by_document, n_ranges)
@@ -101,23 +102,43 @@ def _parcels(kind: str, shingles: np.ndarray, doc_ids: np.ndarray, routes: np.nd
     )
 
 
-def _fold_range(parcels: pa.Table) -> pa.Table:
-    """Drop the shingles of a range that only one document has, and name the others after their documents."""
-
-    def postings(kind: str) -> list[np.ndarray]:
-        chosen = parcels.filter(pc.equal(parcels["kind"], kind))
-        return [pc.list_flatten(chosen[name]).to_numpy() for name in ("shingles", "doc_ids")]
-
-    shingles, doc_ids = postings("plain")
+def _fold_range(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn a range's postings into tokens. Those of hot shingles are passed on at once, which bounds the memory."""
+    hot, waiting, n_waiting, limit = np.empty(0, np.int64), [], 0, 2 * _SHINGLES_PER_RANGE
+    for batch in parcels:
+        yield _weighed(*_postings(batch, "hot"))
+        hot = np.union1d(hot, _postings(batch, "announced")[0])
+        waiting.append(_postings(batch, "plain"))
+        n_waiting += waiting[-1].shape[1]
+        if n_waiting > limit:
+            postings = np.hstack(waiting)
+            distinct, counts = np.unique(postings[0], return_counts=True)
+            hot = np.union1d(hot, distinct[counts >= _HOT_DOCUMENTS])
+            is_hot = np.isin(postings[0], hot)
+            yield _weighed(*postings[:, is_hot])
+            waiting, n_waiting = [postings[:, ~is_hot]], np.count_nonzero(~is_hot)
+            limit = max(limit, 2 * n_waiting)
+    yield _named_after_documents(*np.hstack(waiting), hot)
+
+
+def _postings(parcels: pa.RecordBatch, kind: str) -> np.ndarray:
+    """A row of shingles above a row of their documents."""
+    chosen = parcels.filter(pc.equal(parcels["kind"], kind))
+    return np.stack([chosen[name].flatten().to_numpy() for name in ("shingles", "doc_ids")])
+
+
+def _named_after_documents(shingles: np.ndarray, doc_ids: np.ndarray, hot: np.ndarray) -> pa.RecordBatch:
+    """Drop the shingles that only one document has. The token of any other but a hot one hashes its documents."""
     distinct, which, counts = np.unique(shingles, return_inverse=True, return_counts=True)
-    is_announced = np.isin(distinct, np.unique(postings("announced")[0]), assume_unique=True)
-    is_shared = ((counts > 1) | is_announced)[which]
+    is_hot = np.isin(distinct, hot, assume_unique=True)
+    is_shared = ((counts > 1) | is_hot)[which]
     which, doc_ids = which[is_shared], doc_ids[is_shared]
     signatures = np.zeros(len(distinct), np.uint64)
     np.add.at(signatures, which, scramble(doc_ids.view(np.uint64)) | np.uint64(1))
-    tokens = np.where(is_announced, distinct, signatures.view(np.int64))[which]
+    return _weighed(np.where(is_hot, distinct, signatures.view(np.int64))[which], doc_ids)
+
 
-    hot_shingles, hot_ids = postings("hot")
-    listed = pa.table({"doc_id": np.append(doc_ids, hot_ids), "token": np.append(tokens, hot_shingles)})
+def _weighed(tokens: np.ndarray, doc_ids: np.ndarray) -> pa.RecordBatch:
+    listed = pa.table({"doc_id": doc_ids, "token": tokens})
     counted = listed.group_by(["doc_id", "token"], use_threads=False).aggregate([([], "count_all")])
-    return counted.rename_columns({"count_all": "weight"})
+    return pa.record_batch([column.combine_chunks() for column in counted], ["doc_id", "token", "weight"])

@@ -2,10 +2,11 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pointframe.llm import jaccard, jobs
+from pointframe.llm import jaccard, jobs, shingles
 from pointframe.llm.components import connected_components
 from pointframe.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from pointframe.plans.execution import small_table
@@ -91,6 +92,22 @@ def test_a_large_family_of_near_copies_is_not_compared_pair_by_pair(spark, monke
     assert sum(compared) < 10 * 1500
 
 
+def test_a_range_does_not_hold_on_to_a_shingle_that_is_common_only_over_many_batches(monkeypatch):
+    monkeypatch.setattr(shingles, "_SHINGLES_PER_RANGE", 20)
+    one, sent = np.ones(1, np.uint64), []
+
+    def parcels():
+        for doc_id in range(500):
+            sent.append(doc_id)
+            yield shingles._parcels("plain", 7 * one, np.array([doc_id]), one, 1)
+
+    received = []
+    for batch in shingles._fold_range(parcels()):
+        received += batch.to_pylist()
+        assert len(sent) - len(received) <= 41
+    assert sorted(tuple(row.values()) for row in received) == [(doc_id, 7, 1) for doc_id in sent]
+
+
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
     rows = [(3, "a b", 1), (3, "a b", 1), (5, "A b", 2), (7, None, 3), (8, None, None), (None, "c", 4), (9, "d", 5)]
     docs = small_table(spark, [*rows, (9, "e", 6)], "doc_id bigint, text string, component_id int")
