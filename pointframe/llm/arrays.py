@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 _LANE_STEPS = 64
 
 
@@ -18,6 +18,8 @@ def bounded_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BY
         starts = run_starts((sizes.cumsum() - sizes) // max_bytes)
         for start, end in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, end - start)
+        # Python workers outlive their tasks, and Arrow would keep its largest footprint for good.
+        pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,7 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,11 +11,10 @@ from pointframe.functions.values import ColumnOrName, quoted
 from pointframe.plans.joins import broadcast_if_small, lookup
 from pointframe.plans.scratch import materialize
 
-_STEP_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Both the JVM and Python hold several copies of the batch under way.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
-}
+TRANSFER_BYTES = 8 << 20
+
+_TRANSFER_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 TextJudge = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.StructArray]]
 
@@ -54,6 +52,15 @@ def whole_row(rows: DataFrame, replaced: Sequence[str] = ()) -> Column:
     return F.struct(*(quoted(name) for name in rows.columns if name.lower() not in hidden)).alias("row")
 
 
+def limit_transfers(spark: SparkSession) -> None:
+    """Have the session send texts to Python in small batches, unless it has chosen a size itself.
+
+    Both sides hold several copies of the batch under way, outside the heap that Spark accounts for.
+    """
+    if spark.conf.get(_TRANSFER_LIMIT, None) is None:
+        spark.conf.set(_TRANSFER_LIMIT, TRANSFER_BYTES)
+
+
 def annotate(rows: DataFrame, text_col: str, judge: TextJudge, schema: str) -> DataFrame:
     """Add or replace the columns of ``schema``, which ``judge`` makes from batches of ``text`` alone.
 
@@ -63,6 +70,7 @@ def annotate(rows: DataFrame, text_col: str, judge: TextJudge, schema: str) -> D
     def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return judge(pa.record_batch({"text": some}) for some in texts)
 
+    limit_transfers(rows.sparkSession)
     added = T.StructType.fromDDL(schema)
     # Spark would evaluate a deterministic function again for every filter on its result.
     verdict = F.arrow_udf(run, added).asNondeterministic()(F.col(quoted(text_col)).cast("string"))
@@ -85,8 +93,13 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
     A job of many steps then needs disk for its largest step only, and a lost executor costs no
     more than the step under way.
     """
-    with _step_settings(rows.sparkSession):
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
         return materialize(rows, label)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def rank_by_luck(rows: DataFrame, group: str, n_slices: int | Column, ties: Sequence[str] = ()) -> DataFrame:
@@ -116,15 +129,3 @@ def find_copies(digests: DataFrame) -> DataFrame:
 def without_copies(texts: DataFrame, copies: DataFrame) -> DataFrame:
     """Of each group that ``find_copies`` found, keep only the original."""
     return texts.join(broadcast_if_small(copies.where("doc_id != original").select("doc_id")), "doc_id", "anti")
-
-
-@contextmanager
-def _step_settings(spark: SparkSession) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
-    for name, value in _STEP_SETTINGS.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 
 from pointframe.functions.values import quoted, truncating_div
 from pointframe.llm.components import connected_components
-from pointframe.llm.frames import find_copies, id_and_text, one_row_per_id, settle, whole_row, without_copies
+from pointframe.llm.frames import (
+    find_copies,
+    id_and_text,
+    limit_transfers,
+    one_row_per_id,
+    settle,
+    whole_row,
+    without_copies,
+)
 from pointframe.llm.shingles import shared_tokens, shingle_summaries
 from pointframe.plans.joins import broadcast_if_small, lookup
 
@@ -101,6 +109,7 @@ def drop_near_duplicates(
 def _build_index(docs: DataFrame, percent: int, n_words: int, id_col: str, text_col: str) -> _Index:
     if not 0 < percent <= 100 or n_words < 1:
         raise ValueError("percent must be from 1 to 100, and n_words positive")
+    limit_transfers(docs.sparkSession)
     texts = one_row_per_id(id_and_text(docs, id_col, text_col), "doc_id")
     summaries = settle(shingle_summaries(texts, n_words), "shingle-sets")
     copies = find_copies(summaries)

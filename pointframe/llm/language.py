@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pointframe.functions.values import quoted
 from pointframe.llm.arrays import BATCH_BYTES, bounded_batches, lists_of, run_starts, scan, structs_of
-from pointframe.llm.frames import annotate
+from pointframe.llm.frames import annotate, limit_transfers
 from pointframe.llm.words import Vocabulary, Words, WordSplitter
 from pointframe.plans.execution import collect_at_most
 
@@ -80,6 +80,7 @@ class LanguageModel:
 
 def train_language_model(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Count features over all texts that have a language. Rows with a null in either column teach nothing."""
+    limit_transfers(docs.sparkSession)
     labelled = docs.select(*(F.col(quoted(name)).cast("string") for name in (text_col, lang_col)))
     labelled = labelled.toDF("text", "lang").where(F.isnotnull("lang"))
     sizes = dict(collect_at_most(labelled.groupBy("lang").count(), _MODEL_CELLS // _FEWEST_BUCKETS // 2, "languages"))
@@ -89,7 +90,7 @@ def train_language_model(docs: DataFrame, text_col: str = "text", lang_col: str
 
     def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, counts = WordSplitter(), np.zeros(shape)
-        for batch in bounded_batches(batches):
+        for batch in bounded_batches(batches, 2 * BATCH_BYTES):
             words = split(batch["text"])
             spoken = pc.index_in(batch["lang"], pa.array(languages)).to_numpy()[words.owners]
             trigrams, spellings, scripts = _features(words.vocabulary, n_buckets)

@@ -23,7 +23,16 @@ from pyspark.sql import functions as F
 
 from pointframe.functions.values import truncating_div
 from pointframe.llm.arrays import bounded_batches, flat_bytes, places_within, run_starts
-from pointframe.llm.frames import digest, find_copies, id_and_text, one_row_per_id, settle, utf8, without_copies
+from pointframe.llm.frames import (
+    digest,
+    find_copies,
+    id_and_text,
+    limit_transfers,
+    one_row_per_id,
+    settle,
+    utf8,
+    without_copies,
+)
 from pointframe.llm.suffix_table import END, sorted_suffixes
 from pointframe.plans.joins import broadcast_if_small, lookup
 from pointframe.plans.scratch import working_folder
@@ -62,6 +71,7 @@ def remove_repeats(
     if min(min_bytes, max_windows, max_excerpts) < 1:
         raise ValueError("min_bytes, max_windows and max_excerpts must be positive")
     stride = 1 << (min(max_windows, max(min_bytes // 2, 1)).bit_length() - 1)
+    limit_transfers(docs.sparkSession)
     texts = one_row_per_id(id_and_text(docs, id_col, text_col), "doc_id").withColumn("text", utf8("text"))
     long_texts = texts.where(F.length("text") >= min_bytes)
     copies = find_copies(settle(long_texts.select("doc_id", digest(F.col("text")).alias("digest")), "digests"))

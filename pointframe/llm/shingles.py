@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from pointframe.llm.arrays import bounded_batches, places_within, run_starts, scramble, starts_run
 
-_SHINGLES_PER_RANGE = 1 << 21
+_SHINGLES_PER_RANGE = 1 << 20
 _FEWEST_RANGES = 64
 _POSTING_BATCH_BYTES = 4 << 20
 # A shingle is hot once this many documents have it in one batch, or in a range that has outgrown its size.

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from pointframe.llm.arrays import bounded_batches, cut_at, flat_bytes, places_within
-from pointframe.llm.frames import id_and_text, one_row_per_id
+from pointframe.llm.frames import TRANSFER_BYTES, id_and_text, limit_transfers, one_row_per_id
 
 TOKEN_ID = np.dtype("<u4")
 
-_BATCH_BYTES = 16 << 20
-_WORDS_PER_CALL = 128
+_WORDS_PER_CALL, _WORDS_REMEMBERED = 128, 500_000
 # The first UTF-8 byte of every character that can count as white space.
 _WHITE_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -37,11 +36,12 @@ def tokenize_into_pieces(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
+    limit_transfers(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _Encoder(definition.value)
-        for batch in bounded_batches(batches, _BATCH_BYTES):
+        for batch in bounded_batches(batches, TRANSFER_BYTES):
             ids, bounds = encode(batch["text"])
             yield _pieces(batch["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
 
@@ -59,6 +59,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(self._tokenizer) if _works_word_by_word(self._tokenizer) else None
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = flat_bytes(texts)
@@ -68,12 +69,19 @@ class _Encoder:
         is_cut = _word_starts(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = cut_at(data, cuts).dictionary_encode()
-        id_bytes, word_bounds = flat_bytes(self._encode_words(words.dictionary).take(words.indices))
+        id_bytes, word_bounds = flat_bytes(self._look_up(cut_at(data, cuts)))
         return id_bytes.view(TOKEN_ID), word_bounds[np.searchsorted(cuts, text_bounds)] // TOKEN_ID.itemsize
 
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Only those that no earlier batch had are encoded, each once."""
+        n_known = len(self._known_words)
+        numbered = pa.concat_arrays([self._known_words, words]).dictionary_encode()
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(numbered.dictionary[n_known:])])
+        self._known_words, self._known_ids = numbered.dictionary[:_WORDS_REMEMBERED], ids[:_WORDS_REMEMBERED]
+        return ids.take(numbered.indices[n_known:])
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """The ids of each distinct word. Words are encoded many at a time, and told apart by their tokens' sizes."""
+        """Words are encoded many at a time, and then told apart by the sizes of their tokens."""
         data, bounds = flat_bytes(words)
         starts_call = ~_word_starts(data)[bounds] | (np.arange(len(bounds)) % _WORDS_PER_CALL == 0)
         ids = np.fromiter(chain.from_iterable(self._encode_each(data, bounds[starts_call])), TOKEN_ID)
