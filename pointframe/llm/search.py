@@ -31,8 +31,8 @@ _VALUES_PER_GATHER = 1 << 17
 _DENSE_SHARE = 1 / 32
 # Bounds are loosened by this share of the squared norms, far more than rounding can amount to.
 _ROUNDING = 1e-9
-# Up to these squared norms, no score overflows.
-_LARGEST_NORM = {"bigint": 2.0**60, "double": 1e300}
+# No inner product exceeds the larger squared norm, and no squared distance four times that.
+_LARGEST_SCORE = {"bigint": 9.2e18, "double": 1e300}
 
 
 class _Block(NamedTuple):
@@ -64,15 +64,16 @@ def top_k(
     do the scores, without rounding. A shorter vector counts as padded with zeros.
 
     A vector takes no part if it is null, has a null or non-finite component, or is so long that a
-    score could overflow (a norm beyond 2^30 for integers). Neither does a row without an id. Rows
-    that share an id count as the greatest of them, and an empty table gives no rows.
+    score could overflow its 64 bits. Neither does a row without an id. Rows that share an id count
+    as the greatest of them, and an empty table gives no rows.
     ``block_values`` is the number of components in a block, which bounds a task's memory.
     """
     if k < 1 or metric not in METRICS:
         raise ValueError(f"k must be positive, and the metric one of {METRICS}")
     element_types = (table.schema[vector_col].dataType.elementType for table in (queries, vectors))
     number = "bigint" if all(isinstance(kind, T.IntegralType) for kind in element_types) else "double"
-    queries, vectors = (_usable(table, id_col, vector_col, number) for table in (queries, vectors))
+    limit = _LARGEST_SCORE[number] / (1 if metric == "inner_product" else 4)
+    queries, vectors = (_usable(table, id_col, vector_col, number, limit) for table in (queries, vectors))
     n_query_blocks = _count_blocks(queries, block_values, 1)
     enough_tasks = 4 * vectors.sparkSession.sparkContext.defaultParallelism
     n_row_blocks = _count_blocks(vectors, block_values, enough_tasks // n_query_blocks)
@@ -94,13 +95,13 @@ def top_k(
     return found.select("query_id", rank.alias("rank"), "vec_id", score.alias("score")).where(F.col("rank") <= k)
 
 
-def _usable(table: DataFrame, id_col: str, vector_col: str, number: str) -> DataFrame:
+def _usable(table: DataFrame, id_col: str, vector_col: str, number: str, max_squared_norm: float) -> DataFrame:
     rows = table.select(
         F.col(quoted(id_col)).cast("bigint").alias("id"),
         F.col(quoted(vector_col)).cast(f"array<{number}>").alias("vector"),
     )
     squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
-    return settle(one_row_per_id(rows.where(squared_norm <= _LARGEST_NORM[number]), "id"), "vectors")
+    return settle(one_row_per_id(rows.where(squared_norm <= max_squared_norm), "id"), "vectors")
 
 
 def _count_blocks(rows: DataFrame, block_values: int, wished: int) -> int:

@@ -19,8 +19,10 @@ from pointframe.llm.arrays import bounded_batches, places_within, run_starts, sc
 _SHINGLES_PER_RANGE = 1 << 20
 _FEWEST_RANGES = 64
 _POSTING_BATCH_BYTES = 4 << 20
-# A shingle is hot once this many documents have it in one batch, or in a range that has outgrown its size.
-_HOT_DOCUMENTS = 16
+# A shingle is hot once this many documents have it.
+_HOT_IN_BATCH, _HOT_IN_CORPUS = 16, 1 << 14
+
+_PARCELS = "hash_range bigint, kind string, shingles array<bigint>, doc_ids array<bigint>"
 
 
 def shingle_summaries(texts: DataFrame, n_words: int) -> DataFrame:
@@ -53,13 +55,14 @@ def shared_tokens(texts: DataFrame, n_words: int, n_shingles: int) -> DataFrame:
             owners, shingles = _shingle_sets(batch["text"], n_words)
             doc_ids = batch["doc_id"].to_numpy()[owners]
             distinct, which, counts = np.unique(shingles, return_inverse=True, return_counts=True)
-            is_hot, announced = counts[which] >= _HOT_DOCUMENTS, distinct[counts >= _HOT_DOCUMENTS]
+            is_hot, announced = counts[which] >= _HOT_IN_BATCH, distinct[counts >= _HOT_IN_BATCH]
             yield _parcels("plain", shingles[~is_hot], doc_ids[~is_hot], shingles[~is_hot], n_ranges)
             by_document = scramble(doc_ids[is_hot].view(np.uint64))
             yield _parcels("hot", shingles[is_hot], doc_ids[is_hot], by_document, n_ranges)
             yield _parcels("announced", announced, np.zeros(len(announced), np.int64), announced, n_ranges)
 
-    parcels = texts.mapInArrow(post, "hash_range bigint, kind string, shingles array<bigint>, doc_ids array<bigint>")
+    # A retried task has to form the same batches, or it would find other shingles hot.
+    parcels = texts.sortWithinPartitions("doc_id").mapInArrow(post, _PARCELS)
     folded = parcels.groupBy("hash_range").applyInArrow(_fold_range, "doc_id bigint, token bigint, weight bigint")
     return folded.groupBy("doc_id", "token").sum("weight").toDF("doc_id", "token", "weight")
 
@@ -113,7 +116,7 @@ def _fold_range(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if n_waiting > limit:
             postings = np.hstack(waiting)
             distinct, counts = np.unique(postings[0], return_counts=True)
-            hot = np.union1d(hot, distinct[counts >= _HOT_DOCUMENTS])
+            hot = np.union1d(hot, distinct[counts >= _HOT_IN_CORPUS])
             is_hot = np.isin(postings[0], hot)
             yield _weighed(*postings[:, is_hot])
             waiting, n_waiting = [postings[:, ~is_hot]], np.count_nonzero(~is_hot)
@@ -130,7 +133,7 @@ def _postings(parcels: pa.RecordBatch, kind: str) -> np.ndarray:
 def _named_after_documents(shingles: np.ndarray, doc_ids: np.ndarray, hot: np.ndarray) -> pa.RecordBatch:
     """Drop the shingles that only one document has. The token of any other but a hot one hashes its documents."""
     distinct, which, counts = np.unique(shingles, return_inverse=True, return_counts=True)
-    is_hot = np.isin(distinct, hot, assume_unique=True)
+    is_hot = np.isin(distinct, hot, assume_unique=True) | (counts >= _HOT_IN_CORPUS)
     is_shared = ((counts > 1) | is_hot)[which]
     which, doc_ids = which[is_shared], doc_ids[is_shared]
     signatures = np.zeros(len(distinct), np.uint64)

@@ -94,6 +94,7 @@ def test_a_large_family_of_near_copies_is_not_compared_pair_by_pair(spark, monke
 
 def test_a_range_does_not_hold_on_to_a_shingle_that_is_common_only_over_many_batches(monkeypatch):
     monkeypatch.setattr(shingles, "_SHINGLES_PER_RANGE", 20)
+    monkeypatch.setattr(shingles, "_HOT_IN_CORPUS", 30)
     one, sent = np.ones(1, np.uint64), []
 
     def parcels():
