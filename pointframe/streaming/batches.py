@@ -1,11 +1,14 @@
 """Starting streams, and applying each micro-batch exactly once."""
 
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pointframe.sources.store import WriteId
+from pointframe.sources.store import WriteConflictError, WriteId
+
+_RETRIES_AFTER_CONFLICT = 3
 
 
 def stream_writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
@@ -23,12 +26,18 @@ def for_each_batch(
     """Hand each micro-batch to ``write``, with the id under which it has to commit.
 
     After a crash Spark offers the last batch again under the same id, and the commit is
-    skipped. The id names the query, not its folder, so a new checkpoint starts afresh.
+    skipped. The id names the query, not its folder, so a new checkpoint starts afresh. A batch that
+    loses a race with another stream, over new columns for instance, is written again.
     """
 
     def write_batch(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(batch, WriteId(f"stream-{query_id or checkpoint}", number))
+        write_id = WriteId(f"stream-{query_id or checkpoint}", number)
+        for _ in range(_RETRIES_AFTER_CONFLICT):
+            with suppress(WriteConflictError):
+                write(batch, write_id)
+                return
+        write(batch, write_id)
 
     return stream_writer(stream, checkpoint, interval).foreachBatch(write_batch).start()
 

@@ -33,7 +33,8 @@ def stream_push(
     Refused lines, and all lines of a request that fails as a whole, are appended to the dead
     letters in ``path``, and the stream goes on. After a stop some lines may be sent again.
     """
-    address = {"db_name": F.lit(database), "time_unit": F.lit("nanosecond"), "accept_partial": F.lit(True)}
+    db_name = F.lit(database).cast("string")
+    address = {"db_name": db_name, "time_unit": F.lit("nanosecond"), "accept_partial": F.lit(True)}
 
     def push(batch: DataFrame, write_id: WriteId) -> None:
         store = Store(batch.sparkSession, path)

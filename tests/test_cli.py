@@ -6,8 +6,9 @@ import pytest
 
 import pointframe as pf
 from pointframe.cli import main
+from pointframe.functions.time import DAY
 from pointframe.jobs.sql import expected_sql
-from tests.helpers import assert_matches_sql, rows_of, run_sql
+from tests.helpers import assert_matches_sql, make_lines, rows_of, run_sql
 
 
 @pytest.fixture
@@ -73,3 +74,17 @@ def test_mistakes_are_reported_without_a_traceback(run, data_dir, tmp_path):
 def test_any_job_can_be_run_by_name(spark, run, data_dir, tmp_path):
     assert run("run", "filter_recent", data_dir, "--set", "lookback=60m", "--result", tmp_path / "r") == (0, "")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "r")), data_dir, expected_sql("filter_recent"))
+
+
+def test_backup_restore_retention_and_a_continuous_push(spark, run, database, data_dir, tmp_path):
+    backup, restored = tmp_path / "backup", tmp_path / "restored"
+    pf.ingest_lines(make_lines(spark, ["m v=1 1", f"m v=2 {3 * DAY + 1}"]), database)
+    assert run("export", database, backup) == (0, "")
+    assert "is not empty" in run("export", database, backup)[1]
+    assert run("restore", backup, restored, "--compare-with", database) == (0, "rejected: 0\npoints that differ: 0")
+
+    status, unused = run("expire", restored, "m", "2 days", "--now", "1970-01-04")
+    assert status == 0 and unused.endswith("table=m/day=1970-01-01")
+    assert str(3 * DAY + 1) in run("query", restored, "SELECT min(time) FROM m", "--exact-time")[1]
+    folders = (tmp_path / "letters", tmp_path / "progress")
+    assert run("follow-temperatures", data_dir, *folders, "--dry-run") == (0, "dead letters: 0")

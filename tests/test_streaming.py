@@ -91,6 +91,17 @@ def test_the_lowest_batch_fixes_a_type_although_its_file_comes_last(spark, datab
     assert values_of(pf.Database(spark, database).rejects(), "line") == ["m v=1i 2"]
 
 
+def test_two_streams_can_add_columns_to_one_measurement_at_once(spark, database, tmp_path):
+    streams = []
+    for field in "ab":
+        (tmp_path / field).mkdir()
+        (tmp_path / field / "lines").write_text(f"m {field}=1 1")
+        lines = pf.read_line_stream(spark, str(tmp_path / field))
+        streams.append(pf.stream_ingest(lines, database, str(tmp_path / f"progress of {field}")))
+    await_all(*streams)
+    assert rows_of(pf.scan_measurement(spark, database, "m"), "a", "b") == [(1.0, None), (None, 1.0)]
+
+
 def test_final_buckets_are_never_revised_and_late_rows_are_set_aside(spark, tmp_path):
     source, schema = str(tmp_path / "rows"), "time_ns bigint, v double"
 
