@@ -158,7 +158,7 @@ def _repeated_windows(excerpts: DataFrame, stride: int, max_excerpts: int, folde
     name = digest(F.concat("core", F.length("left").cast("string").cast("binary"), F.lit(b":"), "left", "right"))
     copied_names = distinct.where(F.isnull("doc_id")).select(name.alias("name"))
     named = excerpts.select("doc_id", "start", (n_symbols - stride + 1).alias("n_windows"), name.alias("name"))
-    found = settle(named.join(copied_names, "name", "semi").drop("name"), "copied-excerpts")
+    found = settle(lookup(named, copied_names, "name", "semi", broadcast_bytes=0).drop("name"), "copied-excerpts")
 
     cores = distinct.groupBy("core").agg(
         F.count("*").alias("n_excerpts"), F.count("doc_id").alias("n_owned"), F.sum(n_symbols).alias("n_symbols")
