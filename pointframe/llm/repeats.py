@@ -15,6 +15,7 @@ collection of whole documents, Spark forms many small collections of short strin
 import hashlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +39,8 @@ from pointframe.plans.joins import broadcast_if_small, lookup
 from pointframe.plans.scratch import working_folder
 
 _COLLECTION_SYMBOLS = 1 << 16
-_COLLECTIONS_PER_TASK, _TASKS_PER_CORE = 16, 64
-_WINDOWS_PER_STEP = 1 << 16
+_COLLECTIONS_PER_TASK, _TASKS_PER_SLOT = 16, 64
+_WINDOWS_PER_STEP, _EXCERPTS_PER_BATCH = 1 << 16, 1 << 12
 _NARROWING = 8
 _HASH_BASE = 0x9E3779B97F4A7C15
 _FIRST_CORE_SYMBOL = 257
@@ -99,7 +100,8 @@ def _excerpts(texts: DataFrame, min_bytes: int, stride: int) -> DataFrame:
     cores = settle(texts.mapInArrow(partial(_pick_cores, min_bytes, stride), _CORES), "cores")
     recurring = cores.groupBy("core_hash").count().where("count > 1").select("core_hash")
     wanted = lookup(cores, settle(recurring, "recurring-cores"), "core_hash", "semi", broadcast_bytes=0)
-    places = wanted.groupBy("doc_id").agg(F.collect_list(F.array("start", "n_left", "n_windows")).alias("places"))
+    in_order = F.sort_array(F.collect_list(F.array("start", "n_left", "n_windows")))
+    places = wanted.groupBy("doc_id").agg(in_order.alias("places"))
     with_places = texts.join(settle(places, "excerpt-places"), "doc_id")
     return settle(with_places.mapInArrow(partial(_cut_excerpts, min_bytes, stride), _EXCERPTS), "excerpts")
 
@@ -139,13 +141,15 @@ def _pick_cores(min_bytes: int, stride: int, batches: Iterator[pa.RecordBatch])
 
 def _cut_excerpts(min_bytes: int, stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     core_bytes = min_bytes - stride + 1
-    for batch in bounded_batches(batches):
-        rows = []
-        for doc_id, text, places in zip(*batch.to_pydict().values(), strict=True):
-            for start, n_left, n_windows in sorted(places):
+
+    def excerpts(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for doc_id, text, places in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), batch["places"]):
+            for start, n_left, n_windows in map(np.ndarray.tolist, places.values.flatten().to_numpy().reshape(-1, 3)):
                 excerpt = text[start : start + n_windows - 1 + min_bytes]
                 core = hashlib.blake2b(excerpt[n_left : n_left + core_bytes], digest_size=16).digest()
-                rows.append((doc_id, start, core, excerpt[:n_left], excerpt[n_left + core_bytes :]))
+                yield doc_id, start, core, excerpt[:n_left], excerpt[n_left + core_bytes :]
+
+    for rows in batched(chain.from_iterable(map(excerpts, bounded_batches(batches))), _EXCERPTS_PER_BATCH):
         yield pa.record_batch(list(zip(*rows, strict=True)), ["doc_id", "start", "core", "left", "right"])
 
 
@@ -179,8 +183,8 @@ def _repeated_windows(excerpts: DataFrame, stride: int, max_excerpts: int, folde
 
 def _search_collections(excerpts: DataFrame, n_collections: int, stride: int, folder: str) -> DataFrame:
     """A collection is small in bytes but slow to sort, so the number of tasks is not left to adaptive execution."""
-    cores = excerpts.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(max(n_collections // _COLLECTIONS_PER_TASK, cores), n_collections, _TASKS_PER_CORE * cores)
+    n_slots = excerpts.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(max(n_collections // _COLLECTIONS_PER_TASK, n_slots), n_collections, _TASKS_PER_SLOT * n_slots)
     dealt = excerpts.withColumn("collection", F.pmod(F.xxhash64("core"), F.lit(n_collections)))
     collections = dealt.repartition(n_tasks, "collection").groupBy("collection")
     return collections.applyInArrow(lambda collection: _search_collection(collection, stride, folder), _WINDOWS)
