@@ -136,6 +136,8 @@ class Store:
 
     def stage(self, table: Table, rows: DataFrame, arranged: bool = False) -> Change:
         """Write rows, unseen until the next commit. The partition column ``day`` comes from ``time_ns``."""
+        if "*" in table.within:
+            raise ValueError("a write has to name one database")
         keys = order = list(table.partition_by[len(table.within) :])
         if "day" in keys:
             rows, order = rows.withColumn("day", utc_day("time_ns")), [*keys, "time_ns"]
