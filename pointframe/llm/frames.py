@@ -11,9 +11,7 @@ from pointframe.functions.values import ColumnOrName, quoted
 from pointframe.plans.joins import broadcast_if_small, lookup
 from pointframe.plans.scratch import materialize
 
-TRANSFER_BYTES = 8 << 20
-
-_TRANSFER_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_LIMIT, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 TextJudge = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.StructArray]]
@@ -58,7 +56,7 @@ def limit_transfers(spark: SparkSession) -> None:
     Both sides hold several copies of the batch under way, outside the heap that Spark accounts for.
     """
     if spark.conf.get(_TRANSFER_LIMIT, None) is None:
-        spark.conf.set(_TRANSFER_LIMIT, TRANSFER_BYTES)
+        spark.conf.set(_TRANSFER_LIMIT, _TRANSFER_BYTES)
 
 
 def annotate(rows: DataFrame, text_col: str, judge: TextJudge, schema: str) -> DataFrame:

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from pointframe.llm.arrays import bounded_batches, cut_at, flat_bytes, places_within
-from pointframe.llm.frames import TRANSFER_BYTES, id_and_text, limit_transfers, one_row_per_id
+from pointframe.llm.frames import id_and_text, limit_transfers, one_row_per_id
 
 TOKEN_ID = np.dtype("<u4")
 
-_WORDS_PER_CALL, _WORDS_REMEMBERED = 128, 500_000
+_BATCH_BYTES = 3 << 20
+_WORDS_PER_CALL, _WORDS_REMEMBERED = 128, 150_000
 # The first UTF-8 byte of every character that can count as white space.
 _WHITE_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -41,7 +42,7 @@ def tokenize_into_pieces(
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _Encoder(definition.value)
-        for batch in bounded_batches(batches, TRANSFER_BYTES):
+        for batch in bounded_batches(batches, _BATCH_BYTES):
             ids, bounds = encode(batch["text"])
             yield _pieces(batch["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
 
