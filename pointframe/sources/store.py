@@ -115,11 +115,11 @@ class Store:
 
     def read(self, table: Table, schema: T.StructType | str | None = None, days: DayFilter = every_day) -> DataFrame:
         """The rows of the chosen days; the files of others are not even listed. See ``read_parts``."""
-        folders = []
+        folders, sees_siblings = [], len(table.within) < len(table.partition_by)
         for parent, leaves in groupby(self._leaves(table, "*"), lambda part: part.rpartition("/")[0]):
             wanted = {part: self._counts(part, days) for part in leaves}
             # Spark starts a job to list more than a few paths, so a folder stands for all its parts.
-            is_whole = all(wanted.values()) and "=" in parent and len(wanted) <= _FEW_PATHS
+            is_whole = sees_siblings and all(wanted.values()) and len(wanted) <= _FEW_PATHS
             folders += [parent] if is_whole else filter(wanted.get, wanted)
         return self.read_parts(folders, schema)
 

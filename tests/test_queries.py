@@ -80,7 +80,7 @@ def test_failed_queries_leave_nothing_behind(spark, database):
 def test_filters_reach_the_files(temperature):
     found = pf.filter_recent(pf.filter_equals(temperature, {"location": "north"}), 8, now=10)
     assert values_of(found, "value") == [60.0]
-    assert "EqualTo(location,north)" in plan_of(found) and "GreaterThanOrEqual(time_ns,2)" in plan_of(found)
+    assert "EqualTo(t0,north)" in plan_of(found) and "GreaterThanOrEqual(time_ns,2)" in plan_of(found)
     assert pf.filter_equals(temperature, {"location": "North"}).isEmpty()
     with pytest.raises(LookupError, match="absent"):
         pf.filter_equals(temperature, {"absent": 1})
