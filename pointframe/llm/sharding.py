@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointframe.functions.values import truncating_div
-from pointframe.llm.frames import comparable_values, rank_by_luck, whole_row
+from pointframe.llm.frames import comparable_values, rank_by_luck, settle, whole_row
+from pointframe.plans.joins import lookup
 
 
 def shuffle_into_shards(
@@ -28,7 +29,8 @@ def shuffle_into_shards(
     hashing the rows with ``seed``, so the result depends neither on the cluster nor on retried
     tasks. The input is read more than once and must not be random itself.
 
-    Every row gets a place of its own, whatever nulls it holds and however often it is repeated.
+    Every row gets a place of its own, whatever nulls it holds and however often it is repeated,
+    and copies of a row are scattered like any other rows.
     Columns named ``shard`` or ``slot`` are replaced, and an empty table stays empty.
     ``max_partitions`` bounds both sides of the matrix, which is all that is held in one place.
     Partitions beyond ``rows_per_task`` are permuted by several tasks, with the same result.
@@ -39,6 +41,7 @@ def shuffle_into_shards(
     cells_per_shard = max(n_sources // n_shards, 1)
 
     hashed = rows.select(whole_row(rows, ("shard", "slot")), _row_hash(rows, seed).alias("luck"))
+    hashed = _tell_copies_apart(hashed, rows_per_task)
     dealt = hashed.withColumn("source", F.pmod(F.xxhash64("luck"), F.lit(n_sources)).cast("int"))
     source_sizes = np.zeros(n_sources, np.int64)
     for source, size in dealt.groupBy("source").count().collect():
@@ -84,6 +87,19 @@ def _hypergeometric(urn: np.ndarray, n_draws: int, rng: np.random.Generator) ->
     return taken
 
 
+def _tell_copies_apart(hashed: DataFrame, rows_per_task: int) -> DataFrame:
+    """Equal rows have equal ``luck`` and would stay together, so each copy's number is hashed into it."""
+    repeated = settle(hashed.groupBy("luck").count().where("count > 1"), "repeated-hashes")
+    if repeated.isEmpty():
+        return hashed
+    copies = lookup(hashed, repeated, "luck", "inner").withColumnRenamed("luck", "content")
+    # Copies are interchangeable, so any order will do once it is written down for retried tasks.
+    in_order = settle(copies.withColumn("luck", F.xxhash64(F.monotonically_increasing_id())), "repeated-rows")
+    numbered = rank_by_luck(in_order, "content", truncating_div("count", rows_per_task) + 1)
+    apart = settle(numbered.select("row", F.xxhash64("content", "rank").alias("luck")), "numbered-copies")
+    return lookup(hashed, repeated, "luck", "anti").unionByName(apart)
+
+
 def _with_cell(permuted: DataFrame, matrix: np.ndarray) -> DataFrame:
     """Find by bisection the ``cell`` whose run holds each row's rank."""
     run_starts = _constant(matrix.cumsum(axis=1) - matrix)

@@ -28,6 +28,23 @@ def test_the_order_is_random_and_depends_only_on_the_seed(spark):
     assert len(cells) == 200 and 110 < chi_squared < 240
 
 
+def test_copies_of_a_row_part_as_often_as_any_two_rows(spark):
+    twice = spark.range(8_000).select(F.col("id") % 4_000).toDF("id")
+    placed = rows_of(shuffle_into_shards(twice, 4))
+    assert [row_id for row_id, _, _ in placed] == sorted([*range(4_000)] * 2)
+    assert 900 < sum(first[1] == second[1] for first, second in zip(placed[::2], placed[1::2])) < 1_100
+
+
+@pytest.mark.usefixtures("either_join")
+def test_a_row_that_is_a_third_of_the_table_spreads_over_all_shards(spark):
+    rows = spark.range(12_000).select(F.greatest("id", F.lit(3_999)).alias("id"))
+    placed = rows_of(shuffle_into_shards(rows, 8, rows_per_task=500))
+    assert sorted(place for _, *place in placed) == [[shard, slot] for shard in range(8) for slot in range(1_500)]
+    copies = Counter(shard for row_id, shard, _ in placed if row_id == 3_999)
+    assert copies.total() == 4_000 and all(430 < copies[shard] < 570 for shard in range(8))
+    assert placed == rows_of(shuffle_into_shards(rows.repartition(3), 8))
+
+
 def test_the_matrix_follows_the_hypergeometric_law():
     rng, sources, targets = np.random.default_rng(5), np.array([4, 0, 6]), np.array([3, 7])
     seen = Counter(communication_matrix(sources, targets, rng)[0, 0] for _ in range(4_000))
