@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pointframe.functions.values import ColumnOrName, quoted
 from pointframe.llm.frames import settle, whole_row
-from pointframe.plans.joins import broadcast_if_small, lookup
+from pointframe.plans.joins import lookup
 
 _PADDING = " \t\r"
 
@@ -40,7 +40,7 @@ def remove_boilerplate(
     keyed = pages.select(
         whole_row(pages, ("n_lines", "n_dropped")),
         F.xxhash64(site, F.isnull(site)).alias("site"),
-        _page_key(pages, site, text).alias("page"),
+        _page_key(site, text).alias("page"),
     )
     text = F.col("row")[text_col].cast("string")
     lines = (
@@ -53,7 +53,7 @@ def remove_boilerplate(
     hits = lookup(lines, boilerplate, ["site", "line"], "semi")
     dropped = settle(hits.groupBy("page").agg(F.collect_set("position").alias("dropped")), "dropped-lines")
 
-    joined = keyed.join(broadcast_if_small(dropped), "page", "left").withColumn("lines", F.split(text, "\n"))
+    joined = lookup(keyed, dropped, "page").withColumn("lines", F.split(text, "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     rebuilt = F.array_join(F.transform(kept, lambda position: F.get("lines", position)), "\n")
     cleaned = F.when(F.isnull("dropped"), text).otherwise(rebuilt)
@@ -74,7 +74,7 @@ def _frequent_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataF
     return with_totals.where(F.col("count") / F.col("n_pages") > max_ratio).select("site", "line")
 
 
-def _page_key(pages: DataFrame, site: Column, text: Column) -> Column:
-    """Equal only for equal pages of one site. The other columns spread a large group of copies over all tasks."""
-    others = (quoted(name) for name, kind in pages.dtypes if "<" not in kind)
-    return F.struct(F.xxhash64(site, F.isnull(site), text).alias("content"), F.xxhash64(*others).alias("rest"))
+def _page_key(site: Column, text: Column) -> Column:
+    """128 bits that are equal for equal pages of one site, which lose the same lines."""
+    halves = (F.xxhash64(F.lit(half), site, F.isnull(site), text).alias(half) for half in ("high", "low"))
+    return F.struct(*halves)

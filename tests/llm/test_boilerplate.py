@@ -31,3 +31,12 @@ def test_odd_rows_and_clashing_columns(spark):
     expected = [(None, "", 7, 1, 1)] * 2 + [(None, long_page, 7, 50_002, 2)]
     expected += [(None, None, 7, 0, 0), (None, "", 7, 0, 0), ("", "ad", 7, 1, 0)]
     assert_same_rows(remove_boilerplate(pages, "site"), expected)
+
+
+@pytest.mark.usefixtures("either_join")
+@pytest.mark.parametrize("extra", ["current_timestamp()", "parse_json('[1]')"])
+def test_further_columns_have_no_say(spark, extra):
+    texts = ["menu\ncopied"] * 2 + [f"menu\nown {at}" for at in range(4)]
+    pages = small_table(spark, [("a", text) for text in texts], "host string, text string")
+    cleaned = remove_boilerplate(pages.withColumn("extra", F.expr(extra)), "host")
+    assert rows_of(cleaned, "text", "n_dropped") == [(text.removeprefix("menu\n"), 1) for text in texts]
