@@ -25,14 +25,19 @@ def read_warc(
     payloads: bool = True,
     header_columns: Sequence[str] = (),
     partition_bytes: int | None = None,
+    report_damage: bool = False,
 ) -> DataFrame:
     """The records of a WARC file, or of all ``.warc`` and ``.warc.gz`` files under a folder.
 
     The main headers are columns, and so are the ``header_columns`` (``Page-ID`` as ``page_id``);
     the others are in the map ``headers``. An HTTP message is divided into ``http_head`` and
     ``payload``; without ``payloads`` both are null and nothing but headers is decoded. Conditions
-    on header columns in ``where`` are pushed down. A folder without archives gives no rows, and a
-    damaged file is an error that names it.
+    on header columns in ``where`` are pushed down. A folder without archives gives no rows.
+
+    A damaged file is an error that names it. With ``report_damage``, reading goes on at the next
+    record instead, and the bytes in between become one row of the ``record_type`` ``damaged``: their
+    ``file``, ``offset`` and ``content_length``, and the reason in ``headers['error']``. ``where``
+    applies to those rows too. Only gzipped files have checksums that reveal a changed payload.
 
     Later filters are left to Spark on purpose. It keeps one set of pushed filters per load, so two
     different filters on one DataFrame would each get the other's rows.
@@ -40,7 +45,7 @@ def read_warc(
     _register(spark)
     size = partition_bytes or spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     options = {"payloads": payloads, "header_columns": ",".join(header_columns), "partition_bytes": size}
-    records = spark.read.format("warc").options(**options).load(Folder(spark, path).uri)
+    records = spark.read.format("warc").options(report_damage=report_damage, **options).load(Folder(spark, path).uri)
     return (records if where is None else records.where(where)).where(F.spark_partition_id() >= 0)
 
 

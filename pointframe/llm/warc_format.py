@@ -11,6 +11,7 @@ _GZIP_MAGIC, _GZIP_WITH_EXTRA = b"\x1f\x8b", b"\x1f\x8b\x08\x04"
 _SKIP_HEADER = "<4s5xBH2sHII"
 _SKIP_HEADER_BYTES = struct.calcsize(_SKIP_HEADER)
 _BLANK_LINE = b"\r\n\r\n"
+_VERSION_LINE, _MEMBER_START = re.compile(rb"WARC/\d\.\d+\r\n"), re.compile(_GZIP_MAGIC)
 _PEEK_BYTES, _CHUNK_BYTES, _MOST_HEADER_BYTES = 1024, 1 << 20, 16 << 20
 
 
@@ -41,17 +42,36 @@ def join_http(head: str, body: bytes) -> bytes:
     return head.encode() + _BLANK_LINE + body
 
 
+def next_record_start(file: BinaryIO, after: int, end: int, is_gzip: bool) -> int:
+    """Where to go on after damage: the first later offset at which a record seems to start, or else ``end``."""
+    for base in range(after + 1, end, _CHUNK_BYTES):
+        file.seek(base)
+        chunk = file.read(_CHUNK_BYTES + _PEEK_BYTES)
+        for found in (_MEMBER_START if is_gzip else _VERSION_LINE).finditer(chunk):
+            if not is_gzip or _inflates_to_record(chunk[found.start() : found.start() + _PEEK_BYTES]):
+                return min(base + found.start(), end)
+    return end
+
+
+def _inflates_to_record(packed: bytes) -> bool:
+    try:
+        return bool(_VERSION_LINE.match(zlib.decompressobj(16 + zlib.MAX_WBITS).decompress(packed, 16)))
+    except zlib.error:
+        return False
+
+
 class RecordScanner:
     """Yields the offset and headers of each record that starts in a range of a file.
 
     A record's block is decoded only if ``block`` is called before moving on. Otherwise it is sought
     past; only a gzip member that does not state its size has to be inflated to find its end.
-    Header names are in lower case. Damaged or cut-off data raises ``ValueError``.
+    Header names are in lower case. Damaged or cut-off data raises ``ValueError``, and ``offset`` is
+    then the start of the record or gzip member at fault.
     """
 
     def __init__(self, file: BinaryIO, start: int, end: int):
         self._file, self._end = file, end
-        self._member_start, self._member_end, self._member_left = start, None, 0
+        self.offset, self._member_end, self._member_left = start, None, 0
         self._inflater, self._buffer, self._block_left = None, b"", 0
         file.seek(start)
         self._is_gzip = file.read(2) == _GZIP_MAGIC
@@ -59,12 +79,13 @@ class RecordScanner:
 
     def __iter__(self) -> Iterator[tuple[int, dict[str, str]]]:
         while self._find_record():
-            offset = self._member_start if self._is_gzip else self._file.tell() - len(self._buffer)
-            if offset >= self._end:
+            if not self._is_gzip:
+                self.offset = self._file.tell() - len(self._buffer)
+            if self.offset >= self._end:
                 return
             headers = self._read_headers()
             self._block_left = int(headers["content-length"])
-            yield offset, headers
+            yield self.offset, headers
             self._skip_block()
 
     def block(self) -> bytes:
@@ -138,14 +159,14 @@ class RecordScanner:
         return b""
 
     def _open_member(self) -> bool:
-        self._member_start, self._member_end = self._file.tell(), None
-        if self._member_start >= self._end:
+        self.offset, self._member_end = self._file.tell(), None
+        if self.offset >= self._end:
             return False
         head = self._file.read(_SKIP_HEADER_BYTES).ljust(_SKIP_HEADER_BYTES)
-        self._file.seek(self._member_start)
+        self._file.seek(self.offset)
         magic, _, _, field, field_size, packed_size, self._member_left = struct.unpack(_SKIP_HEADER, head)
         states_size = (magic, field, field_size) == (_GZIP_WITH_EXTRA, b"sl", 8)
-        if states_size and _SKIP_HEADER_BYTES < packed_size <= self._end - self._member_start:
-            self._member_end = self._member_start + packed_size
+        if states_size and _SKIP_HEADER_BYTES < packed_size <= self._end - self.offset:
+            self._member_end = self.offset + packed_size
         self._inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
         return True

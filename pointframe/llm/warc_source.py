@@ -8,10 +8,10 @@ parsed, so the payloads of unwanted records are never decoded.
 import io
 import operator
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Generator, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import chain, pairwise
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,7 +19,7 @@ from pyspark.sql import datasource as ds
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from pointframe.llm.warc_format import RecordScanner, encode_record, join_http, split_http
+from pointframe.llm.warc_format import RecordScanner, encode_record, join_http, next_record_start, split_http
 
 # The standard headers that have columns of their own.
 HEADER_COLUMNS = {
@@ -31,6 +31,8 @@ HEADER_COLUMNS = {
     "refers_to": "WARC-Refers-To",
     "content_type": "Content-Type",
 }
+# The record type of a row that stands for unreadable bytes.
+DAMAGED = "damaged"
 _PLACE_COLUMNS = "content_length bigint, file string, offset bigint"
 _CONTENT_COLUMNS = "headers map<string, string>, http_head string, payload binary"
 
@@ -101,6 +103,7 @@ class WarcReader(ds.DataSourceReader):
         self._filesystem, self._root = fs.FileSystem.from_uri(options["path"])
         self._partition_bytes = int(options.get("partition_bytes", _PARTITION_BYTES))
         self._with_payloads = options.get("payloads", "true").lower() == "true"
+        self._report_damage = options.get("report_damage", "false").lower() == "true"
         self._header_columns = {column: header.lower() for column, header in header_columns.items()}
         self._schema = to_arrow_schema(schema)
         self._predicates: list[Predicate] = []
@@ -147,15 +150,37 @@ class WarcReader(ds.DataSourceReader):
 
     def _records(self, part: FileRange) -> Iterator[dict]:
         with io.BufferedReader(self._filesystem.open_input_file(part.path), 1 << 16) as file:
-            scanner, offset = RecordScanner(file, part.start, part.end), part.start
-            try:
-                for offset, headers in scanner:
-                    row = {column: headers.pop(header, None) for column, header in self._header_columns.items()}
-                    row |= {"content_length": int(headers.pop("content-length")), "file": part.path, "offset": offset}
-                    if all(predicate(row) for predicate in self._predicates):
-                        yield row | {"headers": headers} | self._content(scanner, row["content_type"])
-            except ValueError as error:
-                raise ValueError(f"{part.path} cannot be read past offset {offset}: {error}") from error
+            while part.start < part.end:
+                resume_at = yield from self._records_up_to_damage(file, part)
+                part = part._replace(start=resume_at)
+
+    def _records_up_to_damage(self, file: BinaryIO, part: FileRange) -> Generator[dict, None, int]:
+        """Returns the offset to go on from. A row is held back until its gzip checksum has been passed."""
+        scanner, held = RecordScanner(file, part.start, part.end), []
+        try:
+            for offset, headers in scanner:
+                yield from held
+                row, held = self._header_row(part.path, offset, headers), []
+                if self._is_wanted(row):
+                    held = [row | self._content(scanner, row["content_type"])]
+        except ValueError as error:
+            if not self._report_damage:
+                raise ValueError(f"{part.path} cannot be read past offset {scanner.offset}: {error}") from error
+            yield from (row for row in held if row["offset"] < scanner.offset)
+            resume_at = next_record_start(file, scanner.offset, part.end, part.path.endswith(".gz"))
+            report = {"warc-type": DAMAGED, "content-length": resume_at - scanner.offset, "error": str(error)}
+            yield from filter(self._is_wanted, [self._header_row(part.path, scanner.offset, report)])
+            return resume_at
+        yield from held
+        return part.end
+
+    def _header_row(self, path: str, offset: int, headers: dict) -> dict:
+        row = {column: headers.pop(header, None) for column, header in self._header_columns.items()}
+        length = int(headers.pop("content-length"))
+        return row | {"content_length": length, "file": path, "offset": offset, "headers": headers}
+
+    def _is_wanted(self, row: dict) -> bool:
+        return all(predicate(row) for predicate in self._predicates)
 
     def _content(self, scanner: RecordScanner, content_type: str | None) -> dict:
         if not self._with_payloads:

@@ -3,6 +3,7 @@ import gzip
 import hashlib
 import io
 import random
+from itertools import accumulate
 
 import pytest
 from pyspark.errors import PythonException
@@ -116,6 +117,27 @@ def test_the_error_names_the_damaged_file(spark, tmp_path):
         read_warc(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize("compress", [True, False])
+def test_damage_can_be_reported_while_all_other_records_are_read(spark, tmp_path, compress):
+    rng = random.Random(3)
+    payloads = [rng.randbytes(1_500_000 if at == 2 else 3_000) for at in range(7)]
+    records = [encode_record({"WARC-Type": "resource"}, payload, compress) for payload in payloads]
+    # The records are damaged on purpose: two lose their start, one its checksum and the last its end.
+    damaged = {at: b"?" * 5 + records[at][5:] for at in (0, 2)} | {6: records[6][:-100]}
+    if compress:
+        damaged[4] = records[4][:-8] + bytes(8)
+    records = [damaged.get(at, record) for at, record in enumerate(records)]
+    (tmp_path / f"crawl.warc{'.gz' * compress}").write_bytes(b"".join(records))
+
+    offsets = [0, *accumulate(map(len, records))]
+    intact = [(offsets[at], "resource", len(data), data) for at, data in enumerate(payloads) if at not in damaged]
+    reports = [(offsets[at], "damaged", len(data), None) for at, data in damaged.items()]
+    conditions = {None: intact + reports, "record_type = 'resource'": intact, "headers.error is not null": reports}
+    for where, expected in conditions.items():
+        found = read_warc(spark, str(tmp_path), where, report_damage=True)
+        assert_same_rows(found.select("offset", "record_type", "content_length", "payload"), expected)
+
+
 def test_the_job_reads_back_every_page(spark, data_dir):
     pages = [(row["page_id"], row["html"]) for row in input_rows(data_dir, "pages")]
     assert_same_rows(jobs.archive_round_trip(spark, data_dir), expected_listing(pages))
