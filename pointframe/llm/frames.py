@@ -100,6 +100,13 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def repeatable(rows: DataFrame) -> DataFrame:
+    """Make all reads see the same rows, by writing them down if their plan is random or reads the clock."""
+    plan = rows._jdf.queryExecution().analyzed()
+    clock = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern").CURRENT_LIKE()
+    return rows if plan.deterministic() and not plan.containsPattern(clock) else settle(rows, "input")
+
+
 def rank_by_luck(rows: DataFrame, group: str, n_slices: int | Column, ties: Sequence[str] = ()) -> DataFrame:
     """Add or replace ``rank``: each row's place in its group, from 0, by the 64-bit hash ``luck`` and then ``ties``.
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointframe.functions.values import truncating_div
-from pointframe.llm.frames import comparable_values, rank_by_luck, settle, whole_row
+from pointframe.llm.frames import comparable_values, rank_by_luck, repeatable, settle, whole_row
 from pointframe.plans.joins import lookup
 
 
@@ -27,16 +27,18 @@ def shuffle_into_shards(
 
     Shards differ by at most one row, and slots count from 0 without gaps. Randomness comes from
     hashing the rows with ``seed``, so the result depends neither on the cluster nor on retried
-    tasks. The input is read more than once and must not be random itself.
+    tasks. The input is read more than once, so one that is random or reads the clock is written down first.
 
     Every row gets a place of its own, whatever nulls it holds and however often it is repeated,
-    and copies of a row are scattered like any other rows.
-    Columns named ``shard`` or ``slot`` are replaced, and an empty table stays empty.
+    and copies of a row are scattered like any other rows. Columns named ``shard`` or ``slot`` are
+    replaced, and an empty table stays empty.
+
     ``max_partitions`` bounds both sides of the matrix, which is all that is held in one place.
     Partitions beyond ``rows_per_task`` are permuted by several tasks, with the same result.
     """
     if min(n_shards, max_partitions, rows_per_task) < 1:
         raise ValueError("n_shards, max_partitions and rows_per_task must be positive")
+    rows = repeatable(rows)
     n_sources = min(math.isqrt(rows.count()) // 4 + 1, max_partitions)
     cells_per_shard = max(n_sources // n_shards, 1)
 

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pointframe.llm.frames import repeatable
 from pointframe.llm.sharding import communication_matrix, shuffle_into_shards, write_shards
 from pointframe.plans.execution import small_table
 from tests.helpers import rows_of
@@ -45,6 +46,14 @@ def test_a_row_that_is_a_third_of_the_table_spreads_over_all_shards(spark):
     assert placed == rows_of(shuffle_into_shards(rows.repartition(3), 8))
 
 
+@pytest.mark.parametrize("extra", ["current_timestamp()", "uuid()"])
+def test_columns_that_change_between_reads_leave_no_gaps(spark, extra):
+    rows = spark.range(2_000)
+    placed = shuffle_into_shards(rows.withColumn("extra", F.expr(extra)).where("id >= 0"), 4)
+    assert rows_of(placed, "shard", "slot") == [(shard, slot) for shard in range(4) for slot in range(500)]
+    assert repeatable(rows) is rows
+
+
 def test_the_matrix_follows_the_hypergeometric_law():
     rng, sources, targets = np.random.default_rng(5), np.array([4, 0, 6]), np.array([3, 7])
     seen = Counter(communication_matrix(sources, targets, rng)[0, 0] for _ in range(4_000))
