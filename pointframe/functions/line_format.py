@@ -41,7 +41,8 @@ def _replace_each(text: ColumnOrName, pairs: Iterable[tuple[str, str]]) -> Colum
 
 def escape_name(text: ColumnOrName) -> Column:
     """A key or tag value as a line holds it."""
-    return _replace_each(text, NAME_ESCAPES.items())
+    name = as_column(text)
+    return F.when(name.rlike(f"[{''.join(NAME_ESCAPES)}]"), _replace_each(name, NAME_ESCAPES.items())).otherwise(name)
 
 
 def escape_measurement(text: ColumnOrName) -> Column:
@@ -71,6 +72,11 @@ def read_tag(pair: Column) -> Column:
     return F.struct(_read_key(pair), escaped.otherwise(F.substring_index(pair, "=", -1)).alias("value"))
 
 
+def split_tag(pair: Column) -> Column:
+    """The entry of a ``key=value`` that is unescaped already and has just one equals sign."""
+    return F.struct(F.substring_index(pair, "=", 1).alias("key"), F.substring_index(pair, "=", -1).alias("value"))
+
+
 def read_field(pair: Column) -> Column:
     """The entry that a valid ``key=value`` among the fields stands for.
 

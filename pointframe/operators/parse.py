@@ -12,6 +12,7 @@ from pointframe.functions.line_format import (
     VALUE,
     read_field,
     read_tag,
+    split_tag,
     unescape_name,
 )
 from pointframe.functions.points import has_value, key_error, sorted_entries
@@ -47,7 +48,7 @@ def parse_lines(
     is_valid = F.isnull("_error")
     parsed = evaluate_once(
         checked,
-        measurement=F.when(is_valid, unescape_name(F.get("_series_pieces", 0))),
+        measurement=F.when(is_valid, F.col("_measurement")),
         tags=F.when(is_valid, F.map_from_entries("_tags")),
         fields=F.when(is_valid, F.map_from_entries("_fields")),
         time_ns=F.when(is_valid, F.coalesce("_time", instant_column(now))),
@@ -59,12 +60,15 @@ def parse_lines(
 @cache
 def _parsing_steps() -> list[dict[str, Column]]:
     """The working columns of a parse, in steps that each use the ones before."""
-    line, series = F.col("line"), F.col("_series")
-    rest = F.substr(line, F.length(series) + 2)
-    is_plain = ~line.contains("\\") & ~line.contains('"')
-    series_pieces = F.when(~series.contains("\\"), F.split(series, ",")).otherwise(
+    line, series, rest = F.col("line"), F.col("_series"), F.col("_rest")
+    is_plain = ~rest.contains("\\") & ~rest.contains('"')
+    # Where every comma and equals sign separates, the series is unescaped as a whole, not name by name.
+    is_simple = ~series.contains(r"\,") & ~series.contains(r"\=")
+    unescaped = F.when(series.contains("\\"), unescape_name(series)).otherwise(series)
+    series_pieces = F.when(is_simple, F.split(unescaped, ",")).otherwise(
         F.regexp_extract_all(series, F.lit(_SERIES_PIECE))
     )
+    name, tag_pieces = F.get("_series_pieces", 0), F.slice("_series_pieces", 2, F.size("_series_pieces"))
     field_pieces = F.when(is_plain, F.split(F.substring_index(rest, " ", 1), ",")).otherwise(
         F.regexp_extract_all(rest, F.lit(_FIELD_PIECE))
     )
@@ -79,9 +83,10 @@ def _parsing_steps() -> list[dict[str, Column]]:
     )
     return [
         {"_series": F.regexp_extract(line, _WHOLE_LINE, 1)},
-        {"_series_pieces": series_pieces},
+        {"_series_pieces": series_pieces, "_rest": F.substr(line, F.length(series) + 2)},
         {
-            "_tags": F.transform(F.filter("_series_pieces", lambda _, at: at > 0), read_tag),
+            "_measurement": F.when(is_simple, name).otherwise(unescape_name(name)),
+            "_tags": F.when(is_simple, F.transform(tag_pieces, split_tag)).otherwise(F.transform(tag_pieces, read_tag)),
             "_fields": F.transform(F.when(series != "", field_pieces), read_field),
             "_time": F.when(is_timed, F.try_multiply(last_word.try_cast("bigint"), "_scale")),
         },

@@ -25,11 +25,11 @@ from pointframe.operators.schema import (
     split_by_verdict,
     with_shape_id,
 )
-from pointframe.plans.execution import gather, run_together
+from pointframe.plans.execution import gather, run_together, unfused_sql
 from pointframe.plans.joins import lookup
 from pointframe.plans.scratch import working_table
 from pointframe.sources.database import COLUMN_KEY, REJECTS, TABLE_KEY, TABLES, Database
-from pointframe.sources.slots import slot_type, used_slots, with_slots
+from pointframe.sources.slots import listed_sql, slot_lists_sql, slot_type, used_slots, with_slots
 from pointframe.sources.store import Change, WriteId, few_tasks_for
 
 _LAYOUT = ("_table", "_positions", "_overflow")
@@ -88,12 +88,13 @@ class Loader:
                 F.collect_list(F.when(~has_slot, F.col("column_name"))).alias("_overflow"),
                 F.collect_list(F.when(F.isnotnull("is_new"), F.struct(*columns.columns))).alias("_columns"),
             )
+            .withColumn("_positions", F.expr(slot_lists_sql("_positions")))
         )
 
     def _stage_rows(self, accepted: DataFrame, columns: DataFrame, few_tasks: int | None) -> Change:
         """Shuffle once, by table and day. Adaptive execution splits a crowded day, or in a small load a salt does."""
         origin = ", ".join(quoted(name) for name in self.order if name not in POINT_COLUMNS)
-        values = [*TABLE_KEY, "_table AS table", "time_ns", *_slot_values(used_slots(columns))]
+        values = [*TABLE_KEY, f"{unfused_sql('_table')} AS table", "time_ns", *_slot_values(used_slots(columns))]
         rows = accepted.selectExpr(*values, *[f"struct({origin}) AS origin"] * bool(origin))
         rows = rows.withColumns({"time": as_timestamp("time_ns"), "day": utc_day("time_ns")})
         if few_tasks:
@@ -106,7 +107,7 @@ class Loader:
 
 def _slot_values(slots: Sequence[str | None]) -> Iterator[str]:
     for slot in slots:
-        position = f"try_element_at(_positions, '{slot}')"
+        position = slot and listed_sql("_positions", slot)
         if slot is None:
             for part in ("tags", "fields"):
                 yield f"map_filter({part}, (_key, _value) -> array_contains(_overflow, _key)) AS more_{part}"

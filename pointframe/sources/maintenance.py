@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pointframe.functions.points import sorted_entries
 from pointframe.functions.time import Duration, Instant, duration_ns, instant_column, instant_ns
 from pointframe.model import NUMBER_KINDS, declared_type, role_of
-from pointframe.operators.encode import encode_lines, encode_table
+from pointframe.operators.encode import encode_table
 from pointframe.operators.points import writable_points
 from pointframe.operators.results import coerce_by_role
 from pointframe.operators.rollup import bucket_aggregate, merge_summaries, summarize, summary_mean
@@ -177,7 +177,7 @@ def export_database(
     if measurements:
         lines = union_all([encode_table(opened.scan(name, since), name, precision) for name in measurements])
     else:
-        lines = encode_lines(opened.points(since=since), precision)
+        lines = opened.lines(since, precision)
     write_lines(lines, path, gzip)
 
 
@@ -190,7 +190,7 @@ def restore_database(spark: SparkSession, backup: str, database: str, precision:
 def compare_databases(spark: SparkSession, first: str, second: str) -> DataFrame:
     """Each canonical ``line`` that the two hold a different number of times: ``in_first`` and ``in_second``."""
     sides = [
-        encode_lines(Database(spark, path).points()).select("line", F.lit(is_first).alias("is_first"))
+        Database(spark, path).lines().select("line", F.lit(is_first).alias("is_first"))
         for path, is_first in ((first, True), (second, False))
     ]
     counts = F.count_if("is_first").alias("in_first"), F.count_if(~F.col("is_first")).alias("in_second")

@@ -7,13 +7,16 @@ has in each measurement. Columns beyond the slots go into two maps, so any numbe
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pointframe.functions.line_format import escape_name, value_text
 from pointframe.functions.values import sql_text
-from pointframe.model import FIELDS_TYPE, SLOT_OF, TAG, TAGS_TYPE, role_for, spark_type
+from pointframe.model import FIELDS_TYPE, SLOT_OF, SLOT_TYPES, TAG, TAGS_TYPE, VALUE_TYPE, role_for, spark_type
+from pointframe.plans.execution import unfused_sql
 from pointframe.plans.joins import broadcast_if_small
 
 SLOTS_PER_TYPE = 128
@@ -53,6 +56,55 @@ def read_sql(name: str, column: StoredColumn) -> str:
     return f"try_element_at(more_fields, {sql_text(name)}).{SLOT_OF[column.column_type]}"
 
 
+def slot_lists_sql(by_slot: str) -> str:
+    """SQL that turns a map keyed by slot into a struct of one list per type, in which ``f2`` is ``f[2]``.
+
+    Spark searches a map entry by entry, which is too slow to do for every slot of every row.
+    """
+    lists = []
+    for letter in _TYPE_OF_LETTER:
+        numbers = f"transform(map_keys({by_slot}), _s -> if(startswith(_s, '{letter}'), int(substr(_s, 2)), NULL))"
+        value = f"try_element_at({by_slot}, concat('{letter}', string(_n)))"
+        lists.append(f"transform(sequence(0, array_max({numbers})), _n -> {value}) AS {letter}")
+    return f"struct({', '.join(lists)})"
+
+
+def listed_sql(lists: str, slot: str) -> str:
+    """SQL for a slot's element in a struct of one list per type; null if it has none."""
+    return f"get({lists}.{slot[0]}, {slot[1:]})"
+
+
+def named_map_sql(part: str, slots: Iterable[str], names: str) -> str:
+    """SQL for the ``tags`` or ``fields`` of a stored row. Only a slot that holds a value is given an entry."""
+    nothing = f"CAST(array() AS array<struct<key:string,value:{'string' if part == 'tags' else VALUE_TYPE}>>)"
+    entries = [unfused_sql(nothing)]
+    for slot in slots:
+        if (slot_type(slot) == TAG) == (part == "tags"):
+            entry = f"struct({listed_sql(names, slot)} AS key, {_value_sql(slot)} AS value)"
+            entries.append(f"if({_holds_value_sql(slot)}, array({entry}), {nothing})")
+    return f"coalesce(map_from_entries(concat({', '.join(entries)})), map())"
+
+
+@cache
+def slot_text(slot: str, labels: str) -> Column:
+    """A slot's label and then its value as a line holds it; null if it has no value."""
+    text = escape_name(slot) if slot_type(slot) == TAG else value_text(slot_type(slot), F.col(slot))
+    return F.when(F.expr(_holds_value_sql(slot)), F.concat(F.expr(listed_sql(labels, slot)), text))
+
+
+def _holds_value_sql(slot: str) -> str:
+    conditions = {TAG: f"{slot} != ''", "float": f"abs({slot}) < double('inf')"}
+    return conditions.get(slot_type(slot), f"{slot} IS NOT NULL")
+
+
+def _value_sql(slot: str) -> str:
+    if (kind := slot_type(slot)) == TAG:
+        return slot
+    values = {name: f"{data_type.simpleString()}(NULL)" for name, data_type in SLOT_TYPES.items()}
+    values[SLOT_OF[kind]] = slot
+    return f"struct('{kind}' AS kind, {', '.join(f'{value} AS {name}' for name, value in values.items())})"
+
+
 def assign_slots(types: Mapping[str, str], stored: Mapping[str, StoredColumn]) -> dict[str, StoredColumn]:
     """Place those of one table's columns that its measurement does not have yet. A changed type is an error."""
     taken, added = Counter(column.column_type for column in stored.values()), {}

@@ -294,3 +294,33 @@ def test_a_database_survives_export_and_import(spark, database, tmp_path):
         assert pf.restore_database(spark, str(tmp_path / "backup"), restored).isEmpty()
     pf.ingest_lines(make_lines(spark, lines[1:2]), database)
     assert rows_of(pf.compare_databases(spark, database, restored)) == [(lines[1], 2, 1)]
+
+
+@pytest.mark.parametrize("n_extra", [0, SLOTS_PER_TYPE + 2])
+def test_stored_lines_are_those_of_the_stored_points(spark, database, n_extra):
+    first = [
+        ("a b,c=d", {"z": "x y", "m=": "1,2\n"}, {"z z": 3e7, "s": 'say "\\"\n', "on": True}, -1_500),
+        ("narrow", {}, {"v": -0.0} | {f"n{n}": n for n in range(n_extra)}, 2_000),
+    ]
+    later = [("a b,c=d", {"a": "\t", "é": "\\"}, {"a b": 1e-9, "a!": 7, "s": ""}, 3_000)]
+    assert pf.Database(spark, database).lines().isEmpty()
+    for points in (first, later):
+        pf.write_points(make_points(spark, *points), database)
+    opened = pf.Database(spark, database)
+    # An equals sign stays bare in a measurement.
+    expected = sorted(brute_force.encode(*point).replace("c\\=d", "c=d") for point in first + later)
+    assert values_of(opened.lines(), "line") == expected
+    assert rows_of(opened.lines(0, "us")) == rows_of(pf.encode_lines(opened.points(since=0), "us"), "line")
+
+
+def test_a_wide_measurement_adds_no_map_work_to_the_rows_of_others(spark, database):
+    def searches_in_a_write(width):
+        points = make_points(spark, ("wide", {}, {f"v{n}": n for n in range(width)}, 1), ("m", {}, {"v": 1}, 1))
+        with mock.patch.object(Store, "stage", autospec=True, side_effect=Store.stage) as stage:
+            pf.write_points(points, database)
+        (rows,) = (call.args[2] for call in stage.call_args_list if call.args[1].name == "tables")
+        return plan_of(rows).count("element_at")
+
+    assert searches_in_a_write(2) == searches_in_a_write(40)
+    for read in (pf.Database(spark, database).points(), pf.compare_databases(spark, database, database)):
+        assert not re.search("map_filter|transform_keys", plan_of(read))
