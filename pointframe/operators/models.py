@@ -15,6 +15,8 @@ from pointframe.plans.joins import lookup
 from pointframe.plans.scratch import materialize
 
 _CENTRES_SCHEMA = "state int, centre array<double>"
+# K-means holds a task's rows as objects, many times their size in Parquet, and reads them in every pass.
+_FIT_TASK_ROWS = 500_000
 
 # Values this many interquartile ranges from their group's median are spikes, not cycle.
 _SPIKE_RANGES = 3.0
@@ -24,7 +26,8 @@ _PRIOR_SAMPLES = 0.5
 
 def fit_states(rows: DataFrame, features: Sequence[str], n_states: int, seed: int = 1) -> DataFrame:
     """The ``centre`` of each ``state`` by k-means on finite features, numbered in centre order."""
-    vectors = rows.select(array_to_vector(F.array(*features)).alias("features"))
+    values = _in_bounded_tasks(rows.select(*(F.col(name).alias(f"x{at}") for at, name in enumerate(features))))
+    vectors = values.select(array_to_vector(F.array(*values.columns)).alias("features"))
     means = KMeans(k=n_states, maxIter=100, tol=1e-3, seed=seed)
     centres = [] if rows.isEmpty() else [centre.tolist() for centre in means.fit(vectors).clusterCenters()]
     if len(centres) < n_states and len(distinct := rows.select(*features).distinct().take(n_states + 1)) <= n_states:
@@ -37,6 +40,17 @@ def fit_states(rows: DataFrame, features: Sequence[str], n_states: int, seed: in
     return small_table(rows.sparkSession, enumerate(sorted(centres)), _CENTRES_SCHEMA)
 
 
+def _in_bounded_tasks(rows: DataFrame) -> DataFrame:
+    """All the rows, dealt out anew if a task holds more than ``_FIT_TASK_ROWS`` of them."""
+    total, largest = rows.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    if not total or largest <= _FIT_TASK_ROWS:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * math.ceil(total / (cores * _FIT_TASK_ROWS))
+    # K-means pairs rows with their norms from a second read, so both reads must give one order.
+    return rows.repartition(tasks).sortWithinPartitions(*rows.columns)
+
+
 def nearest_state(centres: DataFrame, features: Sequence[str]) -> Column:
     """The state whose centre, of those that ``fit_states`` gave, is nearest to a row's features."""
     return _nearest(centres.select("state", "centre").collect(), features)["state"]

@@ -6,6 +6,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -138,6 +139,16 @@ def test_all_states_are_found_among_floods_of_copies(spark):
     assert values_of(fit_states(rows.where("x > 1"), ["x"], 4), "state") == [0, 1]
 
 
+def test_states_are_fitted_on_all_rows_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("pointframe.operators.models._FIT_TASK_ROWS", 2_000, raising=False)
+    rows = spark.range(0, N_ROWS, numPartitions=2).selectExpr("double(id % 2 * 100 + id % 3) AS x")
+    with mock.patch.object(KMeans, "fit", autospec=True, side_effect=KMeans.fit) as fit:
+        centres = fit_states(rows, ["x"], 2)
+    per_task = values_of(fit.call_args.args[1].groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == N_ROWS and max(per_task) <= 2_000
+    assert values_of(centres, F.col("centre")[0]) == pytest.approx([1, 101])
+
+
 def test_working_tables_live_in_the_shared_folder_and_are_cleared(spark):
     with working_table(spark.range(3), "test") as table:
         file = Path(table.inputFiles()[0].removeprefix("file://"))
