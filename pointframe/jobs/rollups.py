@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointframe.functions.line_format import tag_text
+from pointframe.functions.points import sorted_entries
 from pointframe.functions.values import finite, has_text, is_finite, non_empty
 from pointframe.jobs.inputs import (
     MOTION_FIELDS,
@@ -136,14 +137,15 @@ def downsample_all_measurements(
     rollups are returned; one that cannot be stored, since a tag has a statistic's name, is an error.
     """
     path, suffix = create_database(spark, unused_output_folder(spark, output)).path, "_downsampled"
-    with working_table(parsed_lines(spark, data_dir), "parsed") as parsed:
+    malformed_text = F.when(F.isnotnull("error_message"), F.col("line"))
+    with working_table(parsed_lines(spark, data_dir).withColumn("line", malformed_text), "parsed") as parsed:
         points = rollup.rollup_points(rollup.rollup_fields(well_formed(parsed), every), suffix)
         writes = partial(write_points, points, path), partial(save, malformed(parsed), f"{path}/quarantine")
         rejects, _ = run_together(spark, writes)
     if refused := rejects.first():
         raise ValueError(f"a rollup of {refused.measurement} could not be stored: {refused.error_message}")
-    buckets = rollup.rollup_rows(Database(spark, path).points(), suffix)
-    return buckets.withColumn("tag_text", tag_text("series")).select(
+    stored = Database(spark, path).points().withColumn("tag_text", tag_text(sorted_entries("tags")))
+    return rollup.rollup_rows(stored, suffix, keep=["tag_text"]).select(
         "measurement", "tag_text", "field_key", "time_ns", "n_values", "avg_value", "max_value"
     )
 

@@ -159,8 +159,11 @@ def rollup_points(rollup: DataFrame, suffix: str) -> DataFrame:
         entry("max", "float", "max_value"),
     )
     # A group has one row per field of its measurement, however many points it stands for.
-    fields = F.map_from_entries(F.flatten(F.collect_list(entries))).alias("fields")
-    return rollup.groupBy("measurement", "series", "time_ns").agg(fields).select(
+    fields = F.map_from_entries(F.flatten(F.collect_list("entries"))).alias("fields")
+    point = ["measurement", "series", "time_ns"]
+    # Leading with a hash lets the aggregate's sort tell points apart without comparing arrays.
+    grouped = rollup.withColumn("entries", entries).groupBy(F.xxhash64(*point), *point)
+    return grouped.agg(fields).select(
         F.concat("measurement", F.lit(suffix)).alias("measurement"),
         F.map_from_entries("series").alias("tags"),
         "fields",
@@ -168,17 +171,20 @@ def rollup_points(rollup: DataFrame, suffix: str) -> DataFrame:
     )
 
 
-def rollup_rows(points: DataFrame, suffix: str) -> DataFrame:
-    """The inverse of ``rollup_points``."""
+def rollup_rows(points: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The inverse of ``rollup_points``. A point's columns in ``keep`` are repeated in each of its rows."""
 
     def statistic(name: str, slot: str) -> Column:
         return F.try_element_at("fields", F.concat(F.lit(f"{name}("), "field_key", F.lit(")")))[slot]
 
     counts = F.filter(F.map_keys("fields"), lambda key: key.startswith("count("))
     keys = F.transform(counts, lambda key: F.substring(key, len("count(") + 1, F.length(key) - len("count()")))
-    return points.withColumn("field_key", F.explode(keys)).select(
-        F.left("measurement", F.length("measurement") - len(suffix)).alias("measurement"),
-        sorted_entries("tags").alias("series"),
+    measurement = F.left("measurement", F.length("measurement") - len(suffix))
+    named = points.withColumns({"measurement": measurement, "series": sorted_entries("tags")})
+    return named.withColumn("field_key", F.explode(keys)).select(
+        *map(quoted, keep),
+        "measurement",
+        "series",
         "field_key",
         "time_ns",
         statistic("count", "i").alias("n_values"),

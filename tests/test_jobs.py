@@ -16,7 +16,16 @@ from pointframe.sources.database import scan_measurement
 from pointframe.sources.line_files import read_lines
 from tests import brute_force
 from tests.awkward_inputs import write_inputs
-from tests.helpers import assert_matches_sql, assert_same_rows, input_rows, run_sql, values_of
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    input_rows,
+    make_lines,
+    plan_of,
+    rows_of,
+    run_sql,
+    values_of,
+)
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
@@ -96,6 +105,16 @@ def test_every_rollup_is_stored_as_a_table_of_its_own(spark, data_dir, tmp_path)
     assert_same_rows(table.select("time_ns", "`max(value)`"), of_one_field.select("time_ns", "max_value").collect())
 
 
+def test_rollups_spell_their_tags_once_per_point_and_quarantine_whole_lines(spark, tmp_path):
+    lines = make_lines(spark, ["m,b=x\\ y,a=1 v=1,n=2i 1", 'm,a=1,b=x\\ y v=3,s="text" 2', "m v=; 3"])
+    lines.write.parquet(str(tmp_path / "raw_lines.parquet"))
+    buckets = JOBS["downsample_all_measurements"](spark, str(tmp_path), str(tmp_path / "output"))
+    per_point, _, per_field = plan_of(buckets).partition("explode(")
+    assert rows_of(buckets) == [("m", "a=1,b=x\\ y", "n", 0, 1, 2.0, 2.0), ("m", "a=1,b=x\\ y", "v", 0, 2, 2.0, 3.0)]
+    assert values_of(spark.read.parquet(str(tmp_path / "output" / "quarantine")), "line") == ["m v=; 3"]
+    assert "array_join" in per_point and "array_join" not in per_field
+
+
 def test_a_migration_writes_its_lines_and_quarantines_the_rest(spark, data_dir, tmp_path):
     rewritten = JOBS["migrate_lines"](spark, data_dir, str(tmp_path))
     assert values_of(read_lines(spark, str(tmp_path / "lines")), "line") == values_of(rewritten, "line")
