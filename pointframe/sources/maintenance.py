Merge and write with one shuffle in upsert_points

Symptom: upsert_points shuffled 403 MB to merge 12 MB of points (300,000 rows).
Evidence: Each load shuffled every field row three times: to fold the load (75 MB in all), to merge it with the stored days (105 MB) and to lay out the files (164 MB). Spreading the input took the other 58 MB.
Fix: One shuffle by ranges of time and series, and one sort, now serve both the merge and the write. Points that are resent very often are still folded inside each task first, so a hot key does not land in one task. Nothing is broadcast.
Effect: at 1 GB of input CPU 807 -> 793 s, shuffle 4.23 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.01 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3456 -> 2442 s, shuffle 22.70 -> 8.73 GB, spill 2.68 -> 0.00 GB, read 6.91 -> 6.18 GB, longest task 43 -> 30 s, peak JVM execution memory of a task 906 -> 403 MB; with hot keys, at 1 GB of input CPU 989 -> 563 s, shuffle 4.23 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.01 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointframe.functions.points import sorted_entries
-from pointframe.functions.time import Duration, Instant, duration_ns, instant_column, instant_ns
+from pointframe.functions.time import Duration, Instant, duration_ns, instant_column, instant_ns, utc_day
 from pointframe.model import NUMBER_KINDS, declared_type, role_of
 from pointframe.operators.encode import encode_table
 from pointframe.operators.points import writable_points
@@ -16,6 +16,7 @@ from pointframe.operators.rollup import bucket_aggregate, merge_summaries, summa
 from pointframe.operators.series import newest_rows
 from pointframe.operators.tables import as_table, clean_table, tag_names
 from pointframe.operators.times import time_state
+from pointframe.plans.crowding import find_crowding
 from pointframe.plans.execution import run_together, union_all
 from pointframe.plans.scratch import working_table
 from pointframe.sources.database import TABLES, Database, query_sql, scan_measurement, time_range
@@ -205,21 +206,29 @@ def upsert_points(
     It has a row per field, taken from the point with the highest ``version`` that has it, so a
     null never erases a value and merging the same points again changes nothing. Types are not
     checked. Only the days that the points fall into are rewritten.
+
+    One shuffle, by ranges of time and series, serves both the merge and the write: it brings a
+    point's versions together, gives each task few days, and divides a crowded day or moment.
     """
     usable = writable_points(points.where(time_state(points) != "too_large"))
-    values = usable.select(
+    timed = usable.select(
         "measurement",
         sorted_entries("tags").alias("series"),
         F.coalesce(F.col("time_ns").cast("bigint"), instant_column(now)).alias("time_ns"),
         version,
         "fields",
-    ).select("*", F.explode("fields").alias("field_key", "value"))
-    key = ["measurement", "series", "time_ns", "field_key"]
-    rows = values.select(*key, version, "value.*")
+    )
+    point = ["time_ns", "measurement", "series"]
+    key = [*point, "field_key"]
     store = Store.create(points.sparkSession, path)
-    with working_table(newest_rows(rows, key, [version]), "changes") as changes:
-        days = touched_days(changes)
-        stored = store.read(MERGED_POINTS, changes.schema, days)
-        store.stage(MERGED_POINTS, newest_rows(stored.unionByName(changes), key, [version]))
+    with working_table(timed, "changes") as changes:
+        days, is_crowded = touched_days(changes), find_crowding(changes, point).is_crowded
+        values = changes.select("*", F.explode("fields").alias("field_key", "value"))
+        rows = values.select("measurement", "series", "time_ns", "field_key", version, "value.*")
+        stored = store.read(MERGED_POINTS, rows.schema, days)
+        versions = union_all([stored, rows.where(~is_crowded), newest_rows(rows.where(is_crowded), key, [version])])
+        placed = versions.repartitionByRange(*point).withColumn("day", utc_day("time_ns"))
+        # Led by day and time, the merge's sort is also the one that the write needs.
+        store.stage(MERGED_POINTS, newest_rows(placed, ["day", *key], [version]), arranged=True, has_day=True)
         store.commit([store.replacing(MERGED_POINTS, days)])
-    return store.read(MERGED_POINTS, changes.schema)
+    return store.read(MERGED_POINTS, rows.schema)

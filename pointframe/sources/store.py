@@ -134,13 +134,16 @@ class Store:
         base = f"{self._folder.path}/{parts[0].partition('/')[0]}"
         return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).to(schema.toNullable())
 
-    def stage(self, table: Table, rows: DataFrame, arranged: bool = False) -> Change:
-        """Write rows, unseen until the next commit. The partition column ``day`` comes from ``time_ns``."""
+    def stage(self, table: Table, rows: DataFrame, arranged: bool = False, has_day: bool = False) -> Change:
+        """Write rows, unseen until the next commit. The partition column ``day`` comes from ``time_ns``.
+
+        With ``has_day`` the rows bring that column, so that Spark can tell if they are in order already.
+        """
         if "*" in table.within:
             raise ValueError("a write has to name one database")
         keys = order = list(table.partition_by[len(table.within) :])
         if "day" in keys:
-            rows, order = rows.withColumn("day", utc_day("time_ns")), [*keys, "time_ns"]
+            rows, order = rows if has_day else rows.withColumn("day", utc_day("time_ns")), [*keys, "time_ns"]
         rows = rows if arranged else _arrange(rows, keys)
         in_order = rows.sortWithinPartitions(*order) if order else rows
         in_order.write.partitionBy(*keys).parquet(f"{self._folder.path}/{table.folder(self._write)}", "append")
