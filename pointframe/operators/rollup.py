Shuffle each field once in downsample_all_measurements

Symptom: downsample_all_measurements shuffled 309 MB to roll up 14 MB of lines (400,000 rows).
Evidence: Values were shuffled by series, field and hour (92 MB), although combining hardly thinned them out, and then again as wide entries to gather each point's fields (128 MB).
Fix: One shuffle by series and hour now serves both steps, in a number of tasks that grows with the data, and a point's entries are built afterwards in key order. Dense inputs and hot series are still combined inside each task first; one scan of the parsed keys finds them. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1603 -> 1432 s, shuffle 3.03 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.11 GB, longest task 39 -> 32 s, peak JVM execution memory of a task 377 -> 310 MB; at 6 GB of input CPU 5952 -> 5233 s, shuffle 16.76 -> 8.06 GB, spill 4.39 -> 4.57 GB, read 5.44 -> 6.40 GB, longest task 146 -> 116 s, peak JVM execution memory of a task 919 -> 906 MB; with hot keys, at 1 GB of input CPU 1701 -> 1583 s, shuffle 3.03 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.11 GB, longest task 44 -> 36 s, peak JVM execution memory of a task 377 -> 310 MB.

@@ -1,12 +1,13 @@
 """Aggregates over half-open time buckets aligned to the Unix epoch.
 
 Every aggregate here is combined inside each task before the shuffle, so a crowded bucket or
-series costs no more than any other.
+series costs no more than any other. ``rollup_fields`` skips that step for rows that it would not thin out.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointframe.functions.points import field_value, sorted_entries
@@ -14,6 +15,12 @@ from pointframe.functions.time import Duration, Instant, bucket_start, duration_
 from pointframe.functions.values import finite, is_finite, quoted
 from pointframe.model import NUMBER_KINDS
 from pointframe.operators.query import latest, sort_by_time
+from pointframe.plans.crowding import find_crowding
+from pointframe.plans.execution import shuffle_partitions
+
+_SERIES_KEY = ("measurement", "series")
+# The rollups of so many fields take some tens of megabytes of a task's memory.
+_TASK_FIELDS = 1 << 16
 
 
 def bucket_aggregate(
@@ -134,35 +141,64 @@ def fill_buckets(
 def rollup_fields(points: DataFrame, every: Duration) -> DataFrame:
     """Count, mean and maximum of every numeric field per series and bucket, whatever the schema.
 
-    ``series`` holds the tag entries, sorted by key.
+    ``series`` holds the tag entries, sorted by key. All fields of a series and bucket end up in one
+    task, so ``rollup_points`` needs no shuffle of its own. The points are read more than once.
     """
+    keyed = points.select("measurement", sorted_entries("tags").alias("series"), "time_ns", "fields")
+    start, by = bucket_start("time_ns", every), [*_SERIES_KEY, "field_key"]
+    timed = keyed.where(F.isnotnull("time_ns"))
+    is_crowded, n_fields = find_crowding(timed, [*_SERIES_KEY, start], F.size("fields"))
+
     field = F.col("field")
     value = F.coalesce(field["f"], field["i"].cast("double"))
-    values = points.select(
-        "measurement", sorted_entries("tags").alias("series"), "time_ns", "fields"
-    ).select("*", F.explode("fields").alias("field_key", "field"))
+    values = timed.select("*", F.explode("fields").alias("field_key", "field"))
     aggs = {"n_values": F.count("*"), "avg_value": F.avg(value), "max_value": F.max(value)}
     numeric = values.where(field["kind"].isin(*NUMBER_KINDS))
-    return bucket_aggregate(numeric, every, aggs, ["measurement", "series", "field_key"])
+    finished = bucket_aggregate(numeric.where(is_crowded), every, aggs, by)
+    single = numeric.where(~is_crowded).select(
+        *by, start.alias("time_ns"), F.lit(1).alias("n_values"), value.alias("avg_value"), value.alias("max_value")
+    )
+    tasks = _rollup_tasks(points.sparkSession, n_fields)
+    placed = finished.unionByName(single).repartition(tasks, *_SERIES_KEY, "time_ns")
+    # A group has one finished row or else only single values, so its mean needs no weights.
+    return placed.groupBy(*by, "time_ns").agg(
+        F.sum("n_values").alias("n_values"),
+        F.avg("avg_value").alias("avg_value"),
+        F.max("max_value").alias("max_value"),
+    )
+
+
+def _rollup_tasks(spark: SparkSession, n_fields: int) -> int:
+    """Up to four times the session's usual number of tasks, since each holds four aggregation steps at once.
+
+    Every core gets equally many, so that the files they write are shared evenly when they are read.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    wanted = min(n_fields // _TASK_FIELDS + 1, 4 * shuffle_partitions(spark))
+    return cores * math.ceil(wanted / cores)
 
 
 def rollup_points(rollup: DataFrame, suffix: str) -> DataFrame:
     """Rows of ``rollup_fields`` as points with the fields ``count(x)``, ``avg(x)`` and ``max(x)``."""
 
-    def entry(statistic: str, kind: str, column: str) -> Column:
-        key = F.concat(F.lit(f"{statistic}("), "field_key", F.lit(")"))
-        return F.struct(key.alias("key"), field_value(kind, F.col(column)).alias("value"))
+    def entries(row: Column) -> Column:
+        def entry(statistic: str, kind: str, column: str) -> Column:
+            key = F.concat(F.lit(f"{statistic}("), row["field_key"], F.lit(")"))
+            return F.struct(key.alias("key"), field_value(kind, row[column]).alias("value"))
+
+        return F.array(
+            entry("count", "integer", "n_values"),
+            entry("avg", "float", "avg_value"),
+            entry("max", "float", "max_value"),
+        )
 
-    entries = F.array(
-        entry("count", "integer", "n_values"),
-        entry("avg", "float", "avg_value"),
-        entry("max", "float", "max_value"),
-    )
     # A group has one row per field of its measurement, however many points it stands for.
-    fields = F.map_from_entries(F.flatten(F.collect_list("entries"))).alias("fields")
-    point = ["measurement", "series", "time_ns"]
+    rows = F.collect_list(F.struct("field_key", "n_values", "avg_value", "max_value"))
+    # In key order, points with the same fields have one shape, whose types a write checks once.
+    fields = F.map_from_entries(F.flatten(F.transform(F.sort_array(rows), entries))).alias("fields")
+    point = [*_SERIES_KEY, "time_ns"]
     # Leading with a hash lets the aggregate's sort tell points apart without comparing arrays.
-    grouped = rollup.withColumn("entries", entries).groupBy(F.xxhash64(*point), *point)
+    grouped = rollup.groupBy(F.xxhash64(*point), *point)
     return grouped.agg(fields).select(
         F.concat("measurement", F.lit(suffix)).alias("measurement"),
         F.map_from_entries("series").alias("tags"),

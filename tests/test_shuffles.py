@@ -11,8 +11,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 import pointframe as pf
-from pointframe.functions.time import DAY
-from tests.helpers import make_points, plan_of, rows_of, values_of
+from pointframe.functions.time import DAY, EARLIEST_NS, HOUR
+from pointframe.operators.rollup import rollup_fields, rollup_points, rollup_rows
+from tests.helpers import assert_same_rows, make_points, plan_of, rows_of, values_of
 
 N_POINTS = 10_000
 
@@ -90,3 +91,47 @@ def test_upserts_take_empty_loads_null_versions_and_repeated_points(spark, tmp_p
                 ("m", None, "x", 4, None, 4, None, None),
             ]
         )
+
+
+@pytest.mark.parametrize(
+    ("sensor", "n_shuffles", "combines_first"),
+    [("id % 7000", 1, False), ("if(id % 5 = 0, 0, id)", 2, True), ("id % 50", 2, True)],
+    ids=["sparse", "one hot series", "dense"],
+)
+def test_a_rollup_shuffles_twice_only_what_combining_thins_out(spark, sensor, n_shuffles, combines_first):
+    points = numbered_points(spark, sensor, f"id % 2 * {HOUR} + id")
+    rolled_up = rollup_points(rollup_fields(points, "2 hours"), "_2h")
+    plan = plan_of(rolled_up)
+    assert count_nodes("Exchange", plan) == n_shuffles
+    assert bool(re.search(r"hashpartitioning\(.*field_key", plan)) == combines_first
+
+    per_series = points.groupBy(F.col("tags")["sensor"]).agg(F.count("*"), F.avg("id"), F.max("id").cast("double"))
+    rows = rollup_rows(rolled_up, "_2h").where("field_key = 'v'")
+    assert_same_rows(rows.selectExpr("series[0].value", "n_values", "avg_value", "max_value"), per_series.collect())
+    assert set(values_of(rolled_up, F.size("fields"))) == {6}
+
+
+def test_a_rollup_takes_more_tasks_for_more_fields(spark, monkeypatch):
+    monkeypatch.setattr("pointframe.operators.rollup._TASK_FIELDS", 1_000, raising=False)
+    rollups = rollup_fields(numbered_points(spark, "id", "id"), "1 hour")
+    assert max(Counter(values_of(rollups, F.spark_partition_id())).values()) < 1_500
+
+
+@pytest.mark.parametrize("copies", [1, 4])
+def test_a_rollup_keeps_null_keys_and_counts_repeats(spark, copies):
+    points = make_points(
+        spark,
+        *[
+            ("m", {"a": "1", "b": None}, {"x": 1, "s": "text"}, 1),
+            ("m", {"b": None, "a": "1"}, {"x": 2.0, "y": None}, 2),
+            (None, None, {"x": 3}, -1),
+            ("m", {}, {"x": 4}, EARLIEST_NS),
+            ("untimed", {}, {"x": 5}),
+            ("without fields", {}, {}, 1),
+        ]
+        * copies,
+    ).coalesce(1)
+    assert Counter(rows_of(rollup_fields(points, "1 hour").drop("series"))) == Counter(
+        [("m", "x", 0, 2 * copies, 1.5, 2.0), (None, "x", -HOUR, copies, 3.0, 3.0), ("m", "x", None, copies, 4.0, 4.0)]
+    )
+    assert rollup_points(rollup_fields(points.limit(0), "1 hour"), "_1h").isEmpty()
